@@ -98,18 +98,16 @@ def trend_basis(
     )
 
 
-def score_basis(selected_hedges: DataFrame) -> DataFrame:
-    """The return of one rule's hedges. The index return runs from one sized day to the next, across any gap."""
-    return (
-        selected_hedges.where("sized")
-        .withColumn("mbs_rtn", simple_return("mbs_px", by_day("book_id")))
-        .selectExpr("book_id", "trade_date", "contract", "mbs_rtn", "tsy_rtn", _BASIS_RETURN)
+def score_basis(sized_hedges: DataFrame) -> DataFrame:
+    """The return of one rule's hedges. The index return runs from one hedged day to the next, across any gap."""
+    return sized_hedges.withColumn("mbs_rtn", simple_return("mbs_px", by_day("book_id"))).selectExpr(
+        "book_id", "trade_date", "contract", "mbs_rtn", "tsy_rtn", _BASIS_RETURN
     )
 
 
-def rule_basis(rule_hedges: DataFrame) -> DataFrame:
-    """The return of every rule's hedges, all sized and priced alike, on the days when that is possible."""
-    return rule_hedges.selectExpr(
+def rule_basis(sized_hedges: DataFrame) -> DataFrame:
+    """The return of every rule's hedges, all priced alike, on the days with feasible weights and both returns."""
+    return sized_hedges.selectExpr(
         "book_id", "hedge_rule", "trade_date", "contract", "mbs_weight", "tsy_weight", _BASIS_RETURN
     ).where("basis_rtn IS NOT NULL")
 

@@ -1,60 +1,62 @@
-"""A book's calendars, which decide what "the previous day" means when its series have different gaps."""
+"""A book's calendar, which decides what "the previous day" means when its contracts have different gaps.
+
+It consists of the days on which any of the book's contracts is quoted.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hedgerow.functions.series import before_today, by_day, through_today
+from hedgerow.functions.series import by_day, through_today
 from hedgerow.operators.combine import fan_out, per_book
 
+# A set of days is held as one 64-bit mask per period of 64 days.
+_PERIOD = "shiftright(unix_date({}), 6)"
+_DAY_BIT = "shiftleft(1L, unix_date(trade_date) & 63)"
+
 
-def book_days(book_contracts: DataFrame, futures_levels: DataFrame, index_returns: DataFrame) -> DataFrame:
-    """The days on which a book's index and any of its contracts are quoted, with the columns of `index_returns`.
+def unquoted_days(book_contracts: DataFrame, contract_rows: DataFrame) -> DataFrame:
+    """The days of each book's calendar that a contract lacks in ``contract_rows``, from its first row on.
 
-    ``prev_futures_date`` is the last earlier day on which any of its contracts was quoted. ``prev_date`` is the
-    last earlier day in this table, and ``prev_mod_dur`` the index's duration then.
+    Calendars are combined as bit masks, so daily rows are never shuffled and only the gaps become rows.
     """
-    quoted = per_book(book_contracts, futures_levels.select("contract", "trade_date"))
-    futures_days = quoted.select("book_id", "index_code", "trade_date").distinct()
-    book = by_day("book_id")
-    earlier = {
-        "prev_futures_date": F.lag("trade_date").over(book),
-        "prev_date": F.expr("max(IF(mod_dur IS NULL, NULL, trade_date))").over(before_today(book)),
-        "prev_mod_dur": F.expr("last(mod_dur, true)").over(before_today(book)),
-    }
+    masks = contract_rows.groupBy("contract", F.expr(f"{_PERIOD.format('trade_date')} AS period")).agg(
+        F.expr(f"bit_or({_DAY_BIT}) AS quoted")
+    )
+    calendars = per_book(book_contracts, masks).groupBy("book_id", "period").agg(F.expr("bit_or(quoted) AS open"))
+    starts = contract_rows.groupBy("contract").agg(F.expr("min(trade_date) AS first_date"))
     return (
-        futures_days.join(index_returns, ["index_code", "trade_date"], "left")
-        .withColumns(earlier)
-        .where("mod_dur IS NOT NULL")
-        .drop("index_code")
+        fan_out(book_contracts, calendars, "book_id")
+        .join(starts, "contract")
+        .where(f"period >= {_PERIOD.format('first_date')}")
+        .join(masks, ["contract", "period"], "left")
+        .selectExpr("*", "open & ~coalesce(quoted, 0L) AS missing")
+        .where("missing <> 0")
+        .selectExpr("*", "explode(sequence(0, 63)) AS day")
+        .where("bit_get(missing, day) = 1 AND period * 64 + day > unix_date(first_date)")
+        .selectExpr(*book_contracts.columns, "date_from_unix_date(period * 64 + day) AS trade_date")
     )
 
 
-def on_book_calendar(rows: DataFrame) -> DataFrame:
-    """Give each book's contract a row on every day that the book has in ``rows``, from the contract's first on.
+def on_book_calendar(book_contracts: DataFrame, contract_rows: DataFrame, unquoted_days: DataFrame) -> DataFrame:
+    """Each book's contracts on every day of its calendar. Rows that are not ``quoted`` have null values.
 
-    The added rows are null apart from ``book_id``, ``contract`` and ``trade_date``.
+    A plain lag over the result is a lag on the book's calendar.
     """
-    days = rows.select("book_id", "trade_date").distinct()
-    starts = rows.groupBy("book_id", "contract").agg(F.expr("min(trade_date) AS first_date"))
-    grid = fan_out(starts, days, "book_id").where("trade_date >= first_date").drop("first_date")
-    return grid.join(rows.hint("merge"), ["book_id", "contract", "trade_date"], "left")
+    quoted = per_book(book_contracts, contract_rows).selectExpr("*", "true AS quoted")
+    return quoted.unionByName(unquoted_days.selectExpr("*", "false AS quoted"), allowMissingColumns=True)
 
 
-def panel_returns(book_contracts: DataFrame, contract_returns: DataFrame, fill: bool = True) -> DataFrame:
-    """Each book's contracts and their returns, aligned on the days on which any of them is quoted.
+def panel_returns(aligned: DataFrame, fill: bool = True) -> DataFrame:
+    """Prices and returns across the gaps, from `contract_returns` put `on_book_calendar`.
 
     An unquoted day repeats the last price, so its return is 0 and the next quoted day takes the whole move.
     Without ``fill``, the price is null on such a day, and so is ``rtn`` on it and on the next.
     """
-    returns = contract_returns.select("contract", "trade_date", "px", "rtn", "bps", "bps_complete")
-    aligned = on_book_calendar(per_book(book_contracts, returns))
     series = by_day("book_id", "contract")
     if fill:
         aligned = aligned.withColumn("last_px", F.last("px", ignorenulls=True).over(through_today(series)))
-        prices = ["last_px AS px", "IF(px IS NULL, try_divide(last_px, last_px) - 1, rtn) AS rtn"]
+        prices = ["last_px AS px", "IF(quoted, rtn, try_divide(last_px, last_px) - 1) AS rtn"]
     else:
-        aligned = aligned.withColumn("lag_px", F.lag("px").over(series))
-        prices = ["px", "IF(lag_px IS NULL, NULL, rtn) AS rtn"]
-    return aligned.selectExpr(
-        "book_id", "contract", "trade_date", "px IS NOT NULL AS quoted", *prices, "bps", "bps_complete"
-    )
+        aligned = aligned.withColumn("was_quoted", F.lag("quoted").over(series))
+        prices = ["px", "IF(was_quoted, rtn, NULL) AS rtn"]
+    return aligned.selectExpr("book_id", "contract", "trade_date", "quoted", *prices, "bps", "bps_complete")

@@ -13,24 +13,33 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into the session's full number of partitions, or one per core if none is configured.
+
+    Adaptive execution merges partitions by their size in bytes. That leaves too few tasks for a step that
+    multiplies its rows or works hard on each.
+    """
+    spark = rows.sparkSession
+    n_partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    return rows.repartition(int(n_partitions), *keys)
+
+
 def fan_out(holders: DataFrame, series: DataFrame, key: str) -> DataFrame:
     """Inner join on ``key`` that gives each row of ``holders`` its own copy of a daily series.
 
     One contract may be listed by a large share of all books. Adaptive execution cannot see that skew, because
     both inputs are small for that key and only their product is large. So a key with n holders is salted into
     about sqrt(n) parts, which keeps both the copying of its series and each part's output near sqrt(n) series.
-    The number of partitions is pinned for the same reason: sizing them by their input would merge too many.
     """
     hot_keys = (
         holders.groupBy(key)
         .agg(F.expr(f"int(ceil(sqrt(count(*) / {_UNSALTED_HOLDERS}))) AS _salts"))
         .where("_salts > 1")
     )
-    n_partitions = int(holders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         with_salt = rows.join(hot_keys, key, "left").selectExpr(*rows.columns, f"{salt} AS _salt")
-        return with_salt.repartition(n_partitions, key, "_salt")
+        return spread(with_salt, key, "_salt")
 
     one_salt = f"pmod(hash({', '.join(holders.columns)}), coalesce(_salts, 1))"
     every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"

@@ -5,24 +5,17 @@ Contracts start on different dates, so only the common sample compares them fair
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.functions.series import by_day, compounded, running_sum
 from hedgerow.operators.combine import stack
+from hedgerow.operators.ranking import BOOK_DAY
 
 SIGNAL = "signal"
 
-
-def common_days(fixed: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Each group's days, marked ``common`` if every contract that the group ever has is present."""
-    n_contracts = fixed.groupBy(*groups).agg(F.expr("count(DISTINCT contract) AS n_contracts"))
-    return (
-        fixed.groupBy(*groups, "trade_date")
-        .agg(F.expr("count(*) AS n_present"))
-        .join(n_contracts, list(groups), "left")
-        .selectExpr(*groups, "trade_date", "n_present = n_contracts AS common")
-    )
+# Percent returns compound; duration-scaled changes add up.
+_ACCUMULATE = {"rtn": compounded, "bps": running_sum}
 
 
 def cumulative_spread(basis_spreads: DataFrame) -> DataFrame:
@@ -32,70 +25,86 @@ def cumulative_spread(basis_spreads: DataFrame) -> DataFrame:
 
 def cumulative_basis(constant_basis_return: DataFrame) -> DataFrame:
     """The complete returns of each fixed contract, compounded over the full and the common sample."""
-    fixed = constant_basis_return.where("complete")
-    return (
-        fixed.join(common_days(fixed, ["book_id"]), ["book_id", "trade_date"])
-        .withColumns(_compounded_samples("book_id", "contract"))
-        .select("book_id", "contract", "trade_date", "cum_full", "cum_common")
+    fixed = constant_basis_return.where("complete").selectExpr(*BOOK_DAY, "contract", "basis_rtn AS rtn")
+    marked = fixed.join(common_days(fixed, ["rtn"]), BOOK_DAY, "left")
+    return _with_totals(marked, "contract", ["rtn"]).selectExpr(
+        "book_id", "contract", "trade_date", "rtn_full AS cum_full", "rtn_common AS cum_common"
     )
 
 
 def basis_comparison(constant_basis_return: DataFrame, selected_basis: DataFrame, label: str = SIGNAL) -> DataFrame:
     """A rule's basis, under ``label``, compounded beside every fixed contract's on the days both tables have."""
-    fixed = constant_basis_return.select("book_id", "contract", "trade_date", "basis_rtn")
-    chosen = selected_basis.select("book_id", "trade_date", "basis_rtn")
-    return _side_by_side(fixed, chosen, ["book_id"], "basis_rtn", label).withColumns(
-        _compounded_samples("book_id", "strategy")
-    ).drop("common")
+    fixed = constant_basis_return.selectExpr(*BOOK_DAY, "contract", "basis_rtn AS rtn")
+    chosen = selected_basis.selectExpr(*BOOK_DAY, "basis_rtn AS rtn")
+    return (
+        _side_by_side(fixed, chosen, ["rtn"], label)
+        .where("rtn IS NOT NULL")
+        .selectExpr(
+            "book_id", "strategy", "trade_date", "rtn AS basis_rtn", "rtn_full AS cum_full", "rtn_common AS cum_common"
+        )
+    )
 
 
-def short_legs(panel_returns: DataFrame, choices: DataFrame, contract_returns: DataFrame, bps: str = "bps") -> DataFrame:
-    """The profit of shorting the daily choice (strategy 'signal') and each fixed contract, on the days with a choice.
+def short_leg_comparison(panel_returns: DataFrame, chosen_returns: DataFrame, bps: str = "bps") -> DataFrame:
+    """The profit of shorting the daily choice (strategy 'signal') and each fixed contract, on days with a choice.
 
-    Each row comes in two units: 'rtn', and 'bps' from the column named by ``bps``. ``common`` marks the days on
-    which every strategy has a value in that unit. The chosen contract must be quoted on its day.
+    It comes in two units: 'rtn', and 'bps' from the column of both tables that ``bps`` names.
     """
-    in_units = f"stack(2, 'rtn', -rtn, 'bps', -{bps}) AS (unit, pnl)"
-    fixed = panel_returns.selectExpr("book_id", "contract", "trade_date", in_units).where("pnl IS NOT NULL")
-    chosen = (
-        choices.select("book_id", "trade_date", "contract")
-        .join(contract_returns, ["contract", "trade_date"])
-        .selectExpr("book_id", "trade_date", in_units)
+    shorted = ["-rtn AS rtn", f"-{bps} AS bps"]
+    fixed = panel_returns.selectExpr(*BOOK_DAY, "contract", *shorted)
+    chosen = chosen_returns.selectExpr(*BOOK_DAY, *shorted)
+    per_unit = ", ".join(
+        f"struct('{unit}' AS unit, {unit} AS pnl, {unit}_full AS cum_full, {unit}_common AS cum_common)"
+        for unit in _ACCUMULATE
+    )
+    return (
+        _side_by_side(fixed, chosen, list(_ACCUMULATE), SIGNAL)
+        .selectExpr("*", f"inline(array({per_unit}))")
+        .where("pnl IS NOT NULL")
+        .select("book_id", "unit", "strategy", "trade_date", "pnl", "cum_full", "cum_common")
     )
-    return _side_by_side(fixed, chosen, ["book_id", "unit"], "pnl", SIGNAL)
-
-
-def short_leg_curves(short_legs: DataFrame) -> DataFrame:
-    """`short_legs` accumulated over the full and the common sample."""
-    totals = {"cum_full": _accumulated("pnl"), "cum_common": _accumulated("IF(common, pnl, NULL)")}
-    return short_legs.withColumns(totals).drop("common")
 
 
-def common_short_leg_curves(short_legs: DataFrame) -> DataFrame:
-    """The common sample of `short_legs` alone, accumulated."""
-    return short_legs.where("common").drop("common").withColumn("cum_pnl", _accumulated("pnl"))
+def trend_short_leg(panel_returns: DataFrame, weakest_legs: DataFrame) -> DataFrame:
+    """The common sample of `short_leg_comparison` for the weakest trend, with changes between days with a duration."""
+    return (
+        short_leg_comparison(panel_returns, weakest_legs, bps="bps_complete")
+        .where("cum_common IS NOT NULL")
+        .selectExpr("book_id", "unit", "strategy", "trade_date", "pnl", "cum_common AS cum_pnl")
+    )
 
 
-def _side_by_side(fixed: DataFrame, chosen: DataFrame, groups: Sequence[str], value: str, label: str) -> DataFrame:
-    """The non-null values of both tables as strategies, on the days that both have a row for."""
-    day = [*groups, "trade_date"]
-    days = common_days(fixed, groups).join(chosen, day).selectExpr(*day, f"common AND {value} IS NOT NULL AS common")
-    strategies = stack(
-        fixed.withColumnRenamed("contract", "strategy"),
-        chosen.where(f"{value} IS NOT NULL").withColumn("strategy", F.lit(label)),
+def common_days(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Each book's days, with ``all_<value>``: whether every contract that ever has that value has it on the day."""
+    ever = (
+        rows.groupBy("book_id", "contract")
+        .agg(*(F.expr(f"max({value}) AS {value}") for value in values))
+        .groupBy("book_id")
+        .agg(*(F.expr(f"count({value}) AS ever_{value}") for value in values))
+    )
+    return (
+        rows.groupBy(*BOOK_DAY)
+        .agg(*(F.expr(f"count({value}) AS today_{value}") for value in values))
+        .join(ever, "book_id", "left")
+        .selectExpr(*BOOK_DAY, *(f"today_{value} = ever_{value} AS all_{value}" for value in values))
     )
-    return strategies.join(days, day).select(*groups, "strategy", "trade_date", value, "common")
 
 
-def _compounded_samples(*keys: str) -> dict[str, Column]:
-    series = by_day(*keys)
-    return {
-        "cum_full": compounded(F.col("basis_rtn"), series),
-        "cum_common": compounded(F.expr("IF(common, basis_rtn, NULL)"), series),
-    }
+def _side_by_side(fixed: DataFrame, chosen: DataFrame, units: Sequence[str], label: str) -> DataFrame:
+    """Both tables as strategies with their totals, on the days that both have a row for."""
+    days = (
+        common_days(fixed, units)
+        .join(chosen, BOOK_DAY)
+        .selectExpr(*BOOK_DAY, *(f"all_{unit} AND {unit} IS NOT NULL AS all_{unit}" for unit in units))
+    )
+    strategies = stack(fixed.withColumnRenamed("contract", "strategy"), chosen.withColumn("strategy", F.lit(label)))
+    return _with_totals(strategies.join(days.hint("merge"), BOOK_DAY), "strategy", units)
 
 
-def _accumulated(pnl: str) -> Column:
-    """Percent returns compound; duration-scaled changes add up."""
-    series, value = by_day("book_id", "unit", "strategy"), F.expr(pnl)
-    return F.when(F.expr("unit = 'rtn'"), compounded(value, series)).otherwise(running_sum(value, series))
+def _with_totals(rows: DataFrame, strategy: str, units: Sequence[str]) -> DataFrame:
+    """Add ``<unit>_full`` and ``<unit>_common``; the latter is null outside the common sample."""
+    series, totals = by_day("book_id", strategy), {}
+    for unit in units:
+        totals[f"{unit}_full"] = _ACCUMULATE[unit](F.expr(unit), series)
+        totals[f"{unit}_common"] = _ACCUMULATE[unit](F.expr(f"IF(all_{unit}, {unit}, NULL)"), series)
+    return rows.withColumns(totals)

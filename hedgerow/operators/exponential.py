@@ -126,7 +126,7 @@ def _solve(rows: DataFrame, keys: Sequence[str], recurrences: Mapping[str, _Recu
         scales[scale] = accumulated(decay)
         sums[total] = F.expr(f"sum(coalesce(({inflow}) / {scale}, 0D))").over(in_block)
         carry = f"aggregate(_ends, 0D, (carry, block) -> block.{scale} * (carry + block.{total}))"
-        results.append(f"{scale} * ({carry} + {total}) AS {name}")
+        results.append(f"{scale} * (IF(_block = 0, 0D, {carry}) + {total}) AS {name}")
 
     block_end = f"IF(_step % {block_rows} = {block_rows - 1}, struct({', '.join([*scales, *sums])}), NULL)"
     return (

@@ -10,6 +10,8 @@ from hedgerow.functions.series import by_day
 from hedgerow.operators.combine import per_book
 from hedgerow.settings import BOUND_SLACK, DEFAULTS
 
+SQUARED_GAP = "(ctd_dur - mod_dur) * (ctd_dur - mod_dur)"
+
 _LEG_COLUMNS = ["book_id", "contract", "trade_date", "mod_dur", "ctd_dur"]
 _WEIGHT_COLUMNS = ["mbs_weight", "tsy_weight", "lag_mbs_weight", "lag_tsy_weight"]
 
@@ -84,40 +86,20 @@ def bounded_hedge_weights(bounded_hedges: DataFrame) -> DataFrame:
 
 def duration_gap(legs: DataFrame) -> DataFrame:
     """The squared same-day gap between a contract's and the index's duration, and its logarithm (null at 0)."""
-    gap = "(ctd_dur - mod_dur) * (ctd_dur - mod_dur)"
     return legs.where("ctd_dur IS NOT NULL").selectExpr(
-        "book_id", "contract", "trade_date", "ctd_dur", "mod_dur", f"{gap} AS gap", f"ln({gap}) AS log_gap"
+        "book_id", "contract", "trade_date", "ctd_dur", "mod_dur", f"{SQUARED_GAP} AS gap", "ln(gap) AS log_gap"
     )
 
 
-def selected_hedges(
-    choices: DataFrame,
-    book_days: DataFrame,
-    contract_returns: DataFrame,
-    min_weight: float = DEFAULTS.selected_min_weight,
-) -> DataFrame:
-    """Any daily choices of a contract, with both legs' values and weights known the evening before.
-
-    A choice is absent if its contract or the index is unquoted that day. The weights come from the index's
-    previous duration and the contract's on the book's previous futures day; ``sized`` tells whether both exist.
-    """
-    legs = (
-        choices.join(book_days, ["book_id", "trade_date"])
-        .join(contract_returns.withColumnRenamed("rtn", "tsy_rtn"), ["contract", "trade_date"])
-        .selectExpr(
-            "*",
-            "IF(lag_date = prev_futures_date, lag_ctd_dur, NULL) AS sizing_dur",
-            "sizing_dur IS NOT NULL AND lag_mod_dur IS NOT NULL AS sized",
-        )
-    )
-    return with_bounded_weights(legs, min_weight, "sizing_dur", "lag_mod_dur")
+def sized_hedges(choices: DataFrame, min_weight: float = DEFAULTS.selected_min_weight) -> DataFrame:
+    """The quoted `rule_choices` with bounded weights from the previous day's durations, where both of those exist."""
+    sizeable = choices.where("quoted AND lag_ctd_dur IS NOT NULL AND lag_mod_dur IS NOT NULL")
+    return with_bounded_weights(sizeable.withColumnRenamed("rtn", "tsy_rtn"), min_weight, "lag_ctd_dur", "lag_mod_dur")
 
 
-def selected_hedge_weights(selected_hedges: DataFrame) -> DataFrame:
-    """The weights of one rule's `selected_hedges`, on the days when the earlier durations exist."""
-    return selected_hedges.where("sized").select(
-        "book_id", "trade_date", "contract", "feasible", "mbs_weight", "tsy_weight"
-    )
+def selected_hedge_weights(sized_hedges: DataFrame) -> DataFrame:
+    """The weights of one rule's `sized_hedges`."""
+    return sized_hedges.select("book_id", "trade_date", "contract", "feasible", "mbs_weight", "tsy_weight")
 
 
 def hedge_sheet(matched_contract: DataFrame, hedge_weights: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from hedgerow.functions.dates import month_start
 from hedgerow.functions.series import before_today, by_day
 from hedgerow.functions.statistics import sharpe_ratio, total_return
-from hedgerow.operators.selection import MATCH_RULE, RATIO_PREFIX
+from hedgerow.operators.ranking import OVER_BOOK_DAY
+from hedgerow.operators.selection import RULE_SPAN
 from hedgerow.settings import TIE_TOLERANCE
 
 # The bracket around the median is several times wider than the rank error of the sketch that finds it.
@@ -39,9 +40,9 @@ def hedge_rule_league(rule_basis: DataFrame, n_rules: int) -> DataFrame:
 def rule_win_rates(league: DataFrame) -> DataFrame:
     """How often and by how much each rule's Sharpe ratio beats that of duration matching, over all books."""
     rated = league.where("sharpe IS NOT NULL")
-    baseline = rated.where(f"hedge_rule = '{MATCH_RULE}'").selectExpr("book_id", "sharpe AS match_sharpe")
+    baseline = rated.where("hedge_rule = 'match'").selectExpr("book_id", "sharpe AS match_sharpe")
     edges = (
-        rated.where(f"hedge_rule <> '{MATCH_RULE}'")
+        rated.where("hedge_rule <> 'match'")
         .join(baseline, "book_id")
         .selectExpr("hedge_rule", "sharpe - match_sharpe AS edge")
     )
@@ -74,7 +75,7 @@ def walk_forward_span(ratio_basis: DataFrame, n_rules: int, min_train_days: int
     past = before_today(by_day("book_id", "span"))
     months = (
         _days_with_every_rule(ratio_basis, n_rules)
-        .withColumn("span", F.expr(f"int(substr(hedge_rule, {len(RATIO_PREFIX) + 1}))"))
+        .withColumn("span", F.expr(RULE_SPAN))
         .withColumns({"n_past": F.count("*").over(past), "past_sharpe": sharpe_ratio("basis_rtn", over=past)})
         .groupBy("book_id", month_start(), "span")
         .agg(
@@ -96,9 +97,4 @@ def walk_forward_span(ratio_basis: DataFrame, n_rules: int, min_train_days: int
 
 
 def _days_with_every_rule(rule_basis: DataFrame, n_rules: int) -> DataFrame:
-    """A book has one row per rule and day here, so one shuffle by book is safe and serves every later step."""
-    return (
-        rule_basis.repartition("book_id")
-        .withColumn("n_rules", F.count("*").over(Window.partitionBy("book_id", "trade_date")))
-        .where(f"n_rules = {n_rules}")
-    )
+    return rule_basis.selectExpr("*", f"count(*) {OVER_BOOK_DAY} AS n_rules").where(f"n_rules = {n_rules}")

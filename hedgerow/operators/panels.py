@@ -4,11 +4,12 @@ There are two families. `futures_panel` and `index_series` keep only complete da
 changes. `futures_levels` and `index_levels` carry levels only, for the studies that work in percent returns.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hedgerow.functions.series import before_today, by_day, simple_return
 from hedgerow.functions.tickers import CONVEXITY_FIELD, DURATION_FIELD, INDEX_ENDINGS, index_code, ticker_root
+from hedgerow.operators.combine import spread
 from hedgerow.operators.quotes import closing_columns
 
 RISK_FIELDS = {"ctd_dur": f"field_name = '{DURATION_FIELD}'", "ctd_cnvx": f"field_name = '{CONVEXITY_FIELD}'"}
@@ -22,12 +23,14 @@ def futures_panel(futures_quotes: DataFrame) -> DataFrame:
     A price counts only if its own full ticker has both risk fields that day. A contract's first day and days
     with a zero divisor are left out, but still serve as the previous day.
     """
-    per_ticker = closing_columns(futures_quotes, "ticker", FUTURES_FIELDS).dropna()
-    latest = "max(struct(px, ctd_dur.quote_value AS ctd_dur, ctd_cnvx.quote_value AS ctd_cnvx)) AS day"
+    per_ticker = closing_columns(futures_quotes, "ticker", FUTURES_FIELDS).dropna().withColumn("contract", ticker_root())
+    # The few tickers that share a root and day are ordered by their price quotes, and the last one counts.
+    next_date = F.lead("trade_date").over(Window.partitionBy("contract").orderBy("trade_date", "px"))
     per_contract = (
-        per_ticker.groupBy("trade_date", ticker_root().alias("contract"))
-        .agg(F.expr(latest))
-        .selectExpr("contract", "trade_date", "day.px.quote_value AS px", "day.ctd_dur", "day.ctd_cnvx")
+        spread(per_ticker, "contract")
+        .withColumn("next_date", next_date)
+        .where("next_date IS DISTINCT FROM trade_date")
+        .selectExpr("contract", "trade_date", *(f"{name}.quote_value AS {name}" for name in FUTURES_FIELDS))
     )
     return _with_changes(per_contract, "contract", "ctd_dur").dropna()
 
@@ -58,22 +61,18 @@ def index_levels(index_quotes: DataFrame) -> DataFrame:
 
 
 def contract_returns(futures_levels: DataFrame) -> DataFrame:
-    """`futures_levels` with each contract's returns since its own previous row, and that row's day and duration.
+    """`futures_levels` with each contract's returns since its own previous row.
 
     ``rtn`` is in percent terms and ``bps`` is the price change over duration. ``bps_complete`` measures the
     change since the last row that had a duration.
     """
     series = by_day("contract")
     earlier = {
-        "lag_date": F.lag("trade_date").over(series),
         "lag_px": F.lag("px").over(series),
-        "lag_ctd_dur": F.lag("ctd_dur").over(series),
         "complete_px": F.expr("last(IF(ctd_dur IS NULL, NULL, px), true)").over(before_today(series)),
     }
     return futures_levels.withColumns(earlier).selectExpr(
         *futures_levels.columns,
-        "lag_date",
-        "lag_ctd_dur",
         "try_divide(px, lag_px) - 1 AS rtn",
         "try_divide(px - lag_px, ctd_dur) AS bps",
         "try_divide(px - complete_px, ctd_dur) AS bps_complete",

@@ -45,12 +45,12 @@ def convexity_vs_exposure(constant_basis_return: DataFrame, futures_levels: Data
     )
 
 
-def mean_duration_gap(legs: DataFrame, selected_hedges: DataFrame) -> DataFrame:
+def mean_duration_gap(legs: DataFrame, choices: DataFrame) -> DataFrame:
     """The mean absolute duration gap of each fixed contract and of one rule's choices (strategy 'signal')."""
     gap = "abs(ctd_dur - mod_dur) AS abs_gap"
     gaps = stack(
         legs.selectExpr("book_id", "contract AS strategy", gap),
-        selected_hedges.selectExpr("book_id", f"'{SIGNAL}' AS strategy", gap),
+        choices.selectExpr("book_id", f"'{SIGNAL}' AS strategy", gap),
     )
     return (
         gaps.where("abs_gap IS NOT NULL")

@@ -25,7 +25,8 @@ _COLLINEAR_RETURNS = 1e-13
 def common_return_series(book_contracts: DataFrame, crossover_signal: DataFrame) -> DataFrame:
     """The trend return of each of a book's contracts as a packed series, on the days when all have one."""
     returns = per_book(book_contracts, crossover_signal)
-    shared = returns.join(common_days(returns, ["book_id"]).where("common"), ["book_id", "trade_date"], "left_semi")
+    days = common_days(returns, ["signal_rtn"]).where("all_signal_rtn")
+    shared = returns.join(days, ["book_id", "trade_date"], "left_semi")
     return pack_series(shared.withColumnRenamed("contract", "series"), ["book_id", "series"], "signal_rtn")
 
 

@@ -5,47 +5,41 @@ Scores within the tie tolerance of the lowest are tied, and null scores do not c
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hedgerow.settings import TIE_TOLERANCE
 
 BOOK_DAY = ["book_id", "trade_date"]
+OVER_BOOK_DAY = "OVER (PARTITION BY book_id, trade_date)"
 
 
 def all_lowest(candidates: DataFrame, score: str) -> DataFrame:
     """Every candidate that ties for the lowest ``score``."""
-    return (
-        candidates.withColumn("_lowest", F.min(score).over(Window.partitionBy(*BOOK_DAY)))
-        .where(f"{score} <= _lowest + {TIE_TOLERANCE}D")
-        .drop("_lowest")
-    )
+    with_lowest = candidates.selectExpr("*", f"min({score}) {OVER_BOOK_DAY} AS _lowest")
+    return with_lowest.where(f"{score} <= _lowest + {TIE_TOLERANCE}D").drop("_lowest")
 
 
 def lowest(candidates: DataFrame, score: str) -> DataFrame:
     """The one candidate with the lowest ``score``; of tied ones, the first by contract name."""
-    others = [column for column in candidates.columns if column not in BOOK_DAY]
-    first_by_name = [F.expr(f"min_by({column}, contract) AS {column}") for column in others]
-    return all_lowest(candidates, score).groupBy(*BOOK_DAY).agg(*first_by_name)
+    tied = all_lowest(candidates, score).selectExpr("*", f"min(contract) {OVER_BOOK_DAY} AS _winner")
+    return tied.where("contract = _winner").drop("_winner")
 
 
-def lowest_of_each(candidates: DataFrame, label: str, scores: Mapping[int, str]) -> DataFrame:
-    """Like `lowest`, for several score columns in one pass.
+def lowest_per_rule(candidates: DataFrame, scores: Mapping[str, str]) -> DataFrame:
+    """Like `lowest` for each of several rules, given as names with the SQL expression that they minimise.
 
-    Returns ``book_id``, ``trade_date``, the key of ``scores`` in the column ``label``, ``contract`` and ``score``.
-    Only the winners are multiplied by the number of scores; the candidates are shuffled once.
+    A winner keeps its columns and gains ``hedge_rule`` and ``score``. All rules share one shuffle and one sort.
     """
-    day = Window.partitionBy(*BOOK_DAY)
-    lows = {f"_lowest_{score}": F.min(score).over(day) for score in scores.values()}
-    winners = ", ".join(
-        f"min(IF({score} <= _lowest_{score} + {TIE_TOLERANCE}D, "
-        f"struct({key} AS {label}, contract, {score} AS score), NULL))"
-        for key, score in scores.items()
-    )
+    rules = list(scores)
+    winners = [f"_winner_{rule}" for rule in rules]
+    outcomes = ", ".join(f"struct('{r}' AS hedge_rule, _score_{r} AS score, _winner_{r} AS _winner)" for r in rules)
+    first_tied = f"min(IF(_score_{{0}} <= _lowest_{{0}} + {TIE_TOLERANCE}D, contract, NULL)) {OVER_BOOK_DAY}"
     return (
-        candidates.withColumns(lows)
-        .groupBy(*BOOK_DAY)
-        .agg(F.expr(f"array({winners}) AS _winners"))
-        .selectExpr(*BOOK_DAY, "inline(_winners)")
-        .where("contract IS NOT NULL")
+        candidates.selectExpr("*", *(f"{score} AS _score_{rule}" for rule, score in scores.items()))
+        .selectExpr("*", *(f"min(_score_{rule}) {OVER_BOOK_DAY} AS _lowest_{rule}" for rule in rules))
+        .selectExpr("*", *(f"{first_tied.format(rule)} AS _winner_{rule}" for rule in rules))
+        .where(f"contract IN ({', '.join(winners)})")
+        .selectExpr(*candidates.columns, f"inline(array({outcomes}))")
+        .where("contract = _winner")
+        .drop("_winner")
     )

@@ -3,56 +3,70 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hedgerow.operators.calendars import on_book_calendar
-from hedgerow.operators.combine import per_book
+from hedgerow.functions.series import by_day
 from hedgerow.operators.exponential import with_carried_means
+from hedgerow.operators.hedges import SQUARED_GAP
+from hedgerow.operators.ranking import OVER_BOOK_DAY
 from hedgerow.settings import DEFAULTS
 
-_KEY = ["book_id", "contract", "trade_date"]
+LOGISTIC_SCORE = "trend / (1 + exp(-lag_gap))"
+RATIO_SCORE = "IF(trend < 0, IF(lag_gap = 0, double('-inf'), trend / lag_gap), trend * lag_gap)"
 
+_INPUTS = ["book_id", "contract", "trade_date", "trend", "lag_gap"]
 
-def score_inputs(
-    book_contracts: DataFrame, ensemble_trend: DataFrame, futures_levels: DataFrame, book_days: DataFrame
-) -> DataFrame:
-    """Each candidate's ``trend``, and ``lag_gap``, its squared duration gap on the book's previous day.
 
-    A contract without a duration on exactly that day is no candidate; an older gap never stands in.
+def hedge_candidates(aligned: DataFrame, index_returns: DataFrame) -> DataFrame:
+    """A book's contracts, quoted or not, beside its index on each calendar day that the index has too.
+
+    ``aligned`` comes from `on_book_calendar`. ``lag_ctd_dur`` is the contract's duration on the calendar's
+    previous day, and ``lag_gap`` its squared duration gap on the previous day of this table. Each is null if
+    the contract had no duration on exactly that day; an older one never stands in.
     """
-    durations = futures_levels.where("ctd_dur IS NOT NULL").selectExpr("contract", "trade_date AS prev_date", "ctd_dur")
+    series = by_day("book_id", "contract")
     return (
-        per_book(book_contracts, ensemble_trend)
-        .join(book_days, ["book_id", "trade_date"])
-        .join(durations, ["contract", "prev_date"])
-        .selectExpr(*_KEY, "trend", "(ctd_dur - prev_mod_dur) * (ctd_dur - prev_mod_dur) AS lag_gap")
+        aligned.join(index_returns, ["index_code", "trade_date"], "left")
+        .withColumn("lag_ctd_dur", F.lag("ctd_dur").over(series))
+        .where("mod_dur IS NOT NULL")
+        .withColumn("lag_gap", F.expr(f"lag({SQUARED_GAP})").over(series))
     )
 
 
-def logistic_score(score_inputs: DataFrame) -> DataFrame:
+def logistic_score(candidates: DataFrame) -> DataFrame:
     """The trend times the logistic function of the gap, so between half and all of the trend."""
-    return score_inputs.selectExpr("*", "sqrt(lag_gap) AS lag_abs_gap", "trend / (1 + exp(-lag_gap)) AS score")
+    return _scorable(candidates).selectExpr("*", "sqrt(lag_gap) AS lag_abs_gap", f"{LOGISTIC_SCORE} AS score")
 
 
-def ratio_score(score_inputs: DataFrame) -> DataFrame:
-    """A falling trend divided by the gap, or any other trend times it; a falling exact match scores minus infinity."""
-    return score_inputs.selectExpr(
-        "*",
-        "CASE WHEN trend >= 0 THEN trend * lag_gap WHEN lag_gap = 0 THEN double('-inf') ELSE trend / lag_gap END AS score",
-    )
+def ratio_score(candidates: DataFrame) -> DataFrame:
+    """A falling trend divided by the gap, or any other trend times it. A falling exact match is minus infinity."""
+    return _scorable(candidates).selectExpr("*", f"{RATIO_SCORE} AS score")
 
 
-def with_smoothed_scores(scores: DataFrame, spans: Sequence[int] = DEFAULTS.smoothing_spans) -> DataFrame:
-    """Scores on their book's calendar, with one ``mean_<span>`` column per span. Infinite scores count as missing."""
-    finite = scores.selectExpr(*_KEY, "score", "IF(abs(score) = double('inf'), NULL, score) AS finite_score")
-    return with_carried_means(on_book_calendar(finite), ["book_id", "contract"], "finite_score", spans)
+def with_smoothed_scores(candidates: DataFrame, spans: Sequence[int] = DEFAULTS.smoothing_spans) -> DataFrame:
+    """Add ``mean_<span>``, the ratio score smoothed and carried over the days on which the book has any score.
+
+    Infinite scores count as missing. The book's other days neither age the means nor have one.
+    """
+    scored = candidates.selectExpr(
+        "*",
+        f"nullif({RATIO_SCORE}, double('-inf')) AS _finite_score",
+        f"bool_or(trend IS NOT NULL AND lag_gap IS NOT NULL) {OVER_BOOK_DAY} AS _scored_day",
+    )
+    smoothed = with_carried_means(scored, ["book_id", "contract", "_scored_day"], "_finite_score", spans)
+    return smoothed.drop("_finite_score", "_scored_day")
 
 
-def smoothed_score(scores: DataFrame, spans: Sequence[int] = DEFAULTS.smoothing_spans) -> DataFrame:
+def smoothed_score(candidates: DataFrame, spans: Sequence[int] = DEFAULTS.smoothing_spans) -> DataFrame:
     """`with_smoothed_scores` with one row per span, from each contract's first finite score on."""
     per_span = ", ".join(f"struct({span} AS span, mean_{span} AS score)" for span in spans)
     return (
-        with_smoothed_scores(scores, spans)
-        .selectExpr(*_KEY, f"inline(array({per_span}))")
+        with_smoothed_scores(candidates, spans)
+        .selectExpr("*", f"inline(array({per_span}))")
         .where("score IS NOT NULL")
         .select("book_id", "span", "contract", "trade_date", "score")
     )
+
+
+def _scorable(candidates: DataFrame) -> DataFrame:
+    return candidates.where("trend IS NOT NULL AND lag_gap IS NOT NULL").select(*_INPUTS)

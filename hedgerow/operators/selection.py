@@ -2,24 +2,80 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.functions.series import by_day
-from hedgerow.operators.combine import per_book, stack
-from hedgerow.operators.hedges import with_lagged_weights, with_neutral_weights
-from hedgerow.operators.ranking import BOOK_DAY, all_lowest, lowest, lowest_of_each
-from hedgerow.operators.scores import with_smoothed_scores
-from hedgerow.settings import DEFAULTS
+from hedgerow.operators.combine import per_book
+from hedgerow.operators.hedges import SQUARED_GAP, with_lagged_weights, with_neutral_weights
+from hedgerow.operators.ranking import BOOK_DAY, OVER_BOOK_DAY, all_lowest, lowest, lowest_per_rule
+from hedgerow.operators.scores import LOGISTIC_SCORE, RATIO_SCORE, with_smoothed_scores
+
+# What each rule minimises, apart from the ratio rules.
+PLAIN_RULES = {
+    "match": "(lag_ctd_dur - lag_mod_dur) * (lag_ctd_dur - lag_mod_dur)",
+    "trend": "IF(rtn IS NULL OR ctd_dur IS NULL, NULL, trend)",
+    "logistic": LOGISTIC_SCORE,
+}
+
+# A ratio rule is named by this prefix and its smoothing span, 0 meaning unsmoothed.
+RATIO_PREFIX = "ratio_"
+IS_RATIO_RULE = f"startswith(hedge_rule, '{RATIO_PREFIX}')"
+RULE_SPAN = f"try_cast(substr(hedge_rule, {len(RATIO_PREFIX) + 1}) AS int)"
 
-UNSMOOTHED = 0
 
-# A ratio rule is named by this prefix and its span.
-RATIO_PREFIX = "ratio_"
-MATCH_RULE = "match"
-OTHER_RULES = (MATCH_RULE, "trend", "logistic")
+def ratio_rules(spans: Sequence[int]) -> list[str]:
+    """The names of the unsmoothed ratio rule and of those smoothed at ``spans``."""
+    return [f"{RATIO_PREFIX}{span}" for span in (0, *spans)]
+
+
+def rule_choices(candidates: DataFrame, rules: Sequence[str]) -> DataFrame:
+    """The row of `hedge_candidates` that each named rule picks per book and day, with ``hedge_rule`` and ``score``.
+
+    The rules look only at earlier days, so 'match' and the smoothed rules can pick a contract that then turns
+    out not to be ``quoted``. No runner-up steps in.
+    """
+    scores, spans = {}, []
+    for rule in rules:
+        span = rule.removeprefix(RATIO_PREFIX)
+        if rule in PLAIN_RULES:
+            scores[rule] = PLAIN_RULES[rule]
+        elif span == rule or not span.isdecimal():
+            raise ValueError(f"unknown rule {rule!r}; choose from {', '.join(PLAIN_RULES)} and {RATIO_PREFIX}<span>")
+        elif int(span) == 0:
+            scores[rule] = RATIO_SCORE
+        else:
+            spans.append(int(span))
+            scores[rule] = f"mean_{spans[-1]}"
+    return lowest_per_rule(with_smoothed_scores(candidates, spans) if spans else candidates, scores)
+
+
+def lagged_duration_match(choices: DataFrame) -> DataFrame:
+    """The quoted choices of the 'match' rule in `rule_choices`, with the day's own durations."""
+    return choices.where("hedge_rule = 'match' AND quoted").select(*BOOK_DAY, "contract", "ctd_dur", "mod_dur")
+
+
+def logistic_selection(choices: DataFrame) -> DataFrame:
+    """The choices of the 'logistic' rule in `rule_choices`."""
+    return choices.where("hedge_rule = 'logistic'").select(*BOOK_DAY, "contract", "score")
+
 
-_MISMATCH = "(mod_dur - ctd_dur) * (mod_dur - ctd_dur) AS mse"
+def score_selection(choices: DataFrame) -> DataFrame:
+    """The choices of the ratio rules in `rule_choices`, by span."""
+    return choices.where(IS_RATIO_RULE).selectExpr("book_id", f"{RULE_SPAN} AS span", "trade_date", "contract", "score")
+
+
+def weakest_legs(book_contracts: DataFrame, contract_days: DataFrame) -> DataFrame:
+    """The contract with the lowest trend, even if all are rising, among those with a return and a duration.
+
+    This is the 'trend' rule on all days, whether or not the index is quoted.
+    """
+    return lowest(per_book(book_contracts, contract_days.dropna(subset=["trend", "rtn", "ctd_dur"])), "trend")
+
+
+def weakest_trend(weakest_legs: DataFrame) -> DataFrame:
+    """The choices of `weakest_legs`, with their trend, return and duration."""
+    return weakest_legs.select(*BOOK_DAY, "contract", "trend", "rtn", "ctd_dur")
 
 
 def matched_legs(legs: DataFrame) -> DataFrame:
@@ -27,12 +83,9 @@ def matched_legs(legs: DataFrame) -> DataFrame:
 
     A book's first day has no earlier choice and is left out.
     """
-    chosen = with_neutral_weights(lowest(legs.selectExpr("*", _MISMATCH), "mse"))
-    return (
-        with_lagged_weights(chosen, "book_id")
-        .withColumn("lag_contract", F.lag("contract").over(by_day("book_id")))
-        .where("lag_contract IS NOT NULL")
-    )
+    chosen = with_neutral_weights(lowest(legs.selectExpr("*", f"{SQUARED_GAP} AS mse"), "mse"))
+    with_previous = chosen.withColumn("lag_contract", F.lag("contract").over(by_day("book_id")))
+    return with_lagged_weights(with_previous, "book_id").where("lag_contract IS NOT NULL")
 
 
 def matched_contract(matched_legs: DataFrame) -> DataFrame:
@@ -42,58 +95,5 @@ def matched_contract(matched_legs: DataFrame) -> DataFrame:
 
 def best_matches_with_ties(legs: DataFrame) -> DataFrame:
     """Every contract that shares the day's closest duration, and how many do."""
-    tied = all_lowest(legs.selectExpr(*BOOK_DAY, "contract", _MISMATCH), "mse")
-    return tied.withColumn("n_tied", F.count("*").over(Window.partitionBy(*BOOK_DAY)))
-
-
-def lagged_duration_match(book_contracts: DataFrame, futures_levels: DataFrame, book_days: DataFrame) -> DataFrame:
-    """The contract whose duration matched best on the book's previous futures day, with today's durations.
-
-    If the winner is unquoted today the day is absent; no runner-up steps in.
-    """
-    durations = futures_levels.select("contract", "trade_date", "ctd_dur")
-    earlier = durations.dropna().selectExpr("contract", "trade_date AS prev_futures_date", "ctd_dur")
-    candidates = (
-        per_book(book_contracts, earlier)
-        .join(book_days, ["book_id", "prev_futures_date"])
-        .selectExpr(*BOOK_DAY, "contract", "mod_dur", "(ctd_dur - lag_mod_dur) * (ctd_dur - lag_mod_dur) AS lag_mse")
-    )
-    return (
-        lowest(candidates, "lag_mse")
-        .join(durations, ["contract", "trade_date"])
-        .select(*BOOK_DAY, "contract", "ctd_dur", "mod_dur")
-    )
-
-
-def weakest_trend(book_contracts: DataFrame, ensemble_trend: DataFrame, contract_returns: DataFrame) -> DataFrame:
-    """The contract with the lowest trend, even if all are rising, among those with a return and a duration."""
-    candidates = (
-        ensemble_trend.join(contract_returns, ["contract", "trade_date"])
-        .where("rtn IS NOT NULL AND ctd_dur IS NOT NULL")
-        .select("contract", "trade_date", "trend", "rtn", "ctd_dur")
-    )
-    return lowest(per_book(book_contracts, candidates), "trend").select(*BOOK_DAY, "contract", "trend", "rtn", "ctd_dur")
-
-
-def lowest_score(scores: DataFrame) -> DataFrame:
-    """The contract with the lowest ``score``."""
-    return lowest(scores.select(*BOOK_DAY, "contract", "score"), "score")
-
-
-def score_selection(scores: DataFrame, spans: Sequence[int] = DEFAULTS.smoothing_spans) -> DataFrame:
-    """The contract with the lowest score, unsmoothed (span 0) and at each smoothing span.
-
-    A smoothed score is carried over days without a quote, so an unquoted contract can win.
-    """
-    columns = {UNSMOOTHED: "score", **{span: f"mean_{span}" for span in spans}}
-    winners = lowest_of_each(with_smoothed_scores(scores, spans), "span", columns)
-    return winners.select("book_id", "span", "trade_date", "contract", "score")
-
-
-def rule_choices(score_selection: DataFrame, **other_rules: DataFrame) -> DataFrame:
-    """The choices of every span and of the rules given by name, stacked under a ``hedge_rule`` label."""
-    labelled = [(score_selection, f"concat('{RATIO_PREFIX}', span)")]
-    labelled += [(choices, f"'{name}'") for name, choices in other_rules.items()]
-    return stack(
-        *(rows.selectExpr("book_id", f"{label} AS hedge_rule", "trade_date", "contract") for rows, label in labelled)
-    )
+    tied = all_lowest(legs.selectExpr(*BOOK_DAY, "contract", f"{SQUARED_GAP} AS mse"), "mse")
+    return tied.selectExpr("*", f"count(*) {OVER_BOOK_DAY} AS n_tied")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hedgerow.functions.series import by_day, change
 from hedgerow.functions.statistics import sharpe_ratio
-from hedgerow.operators.combine import per_book
+from hedgerow.operators.combine import per_book, spread
 from hedgerow.operators.exponential import with_exponential_means, with_normalised_mean
 from hedgerow.settings import DEFAULTS, SpanPair
 
@@ -41,10 +41,7 @@ def trend_grid(futures_levels: DataFrame, pairs: Sequence[SpanPair] = DEFAULTS.g
 
     The signal is undefined, and the row absent, until the contract's price has moved.
     """
-    prices = futures_levels.select("contract", "trade_date", "px")
-    shorts, longs = zip(*pairs)
-    means = with_exponential_means(prices, ["contract"], "px", shorts, deviation_spans=longs)
-    return _signal_per_pair(means, pairs, scale="deviation_{long}").select(
+    return _row_per_pair(_with_grid_signals(futures_levels, pairs), pairs).select(
         "contract", "short_window", "trade_date", "long_window", "px", "signal", "lag_signal"
     )
 
@@ -54,6 +51,13 @@ def ensemble_trend(trend_grid: DataFrame) -> DataFrame:
     return trend_grid.groupBy("contract", "trade_date").agg(F.expr("avg(lag_signal) AS trend"))
 
 
+def with_trend(futures_levels: DataFrame, pairs: Sequence[SpanPair] = DEFAULTS.grid_pairs) -> DataFrame:
+    """Add the ``trend`` of `ensemble_trend`, null where it has no row, without making the grid's rows first."""
+    total = " + ".join(f"lag_signal_{short}_{long}" for short, long in pairs)
+    signals = _with_grid_signals(futures_levels, pairs)
+    return signals.selectExpr(*futures_levels.columns, f"({total}) / {len(pairs)} AS trend")
+
+
 def rate_features(misc_series: DataFrame, books: DataFrame, window: int = DEFAULTS.rate_window) -> DataFrame:
     """Two features of every mortgage rate that a book uses, as one long table.
 
@@ -84,15 +88,9 @@ def short_breadth(book_contracts: DataFrame, ensemble_trend: DataFrame) -> DataF
     )
 
 
-def short_duration(
-    book_contracts: DataFrame, ensemble_trend: DataFrame, futures_levels: DataFrame, index_levels: DataFrame
-) -> DataFrame:
+def short_duration(book_contracts: DataFrame, contract_days: DataFrame, index_levels: DataFrame) -> DataFrame:
     """The mean duration of a book's falling contracts beside its index's duration, on days with any."""
-    falling = (
-        ensemble_trend.join(futures_levels, ["contract", "trade_date"])
-        .where("trend < 0 AND ctd_dur IS NOT NULL")
-        .select("contract", "trade_date", "ctd_dur")
-    )
+    falling = contract_days.where("trend < 0 AND ctd_dur IS NOT NULL").select("contract", "trade_date", "ctd_dur")
     return (
         per_book(book_contracts, falling)
         .groupBy("book_id", "index_code", "trade_date")
@@ -104,7 +102,7 @@ def short_duration(
 
 def _crossovers(futures_panel: DataFrame, pairs: Sequence[SpanPair]) -> DataFrame:
     means = with_exponential_means(futures_panel, ["contract"], "px", [span for pair in pairs for span in pair])
-    return _signal_per_pair(means, pairs, scale="px").selectExpr(
+    return _row_per_pair(_with_signals(means, pairs, scale="px"), pairs).selectExpr(
         "contract",
         "short_window",
         "long_window",
@@ -119,24 +117,30 @@ def _crossovers(futures_panel: DataFrame, pairs: Sequence[SpanPair]) -> DataFram
     )
 
 
-def _signal_per_pair(means: DataFrame, pairs: Sequence[SpanPair], scale: str) -> DataFrame:
-    """One row per input row and pair whose signal and lagged signal are both defined.
+def _with_grid_signals(futures_levels: DataFrame, pairs: Sequence[SpanPair]) -> DataFrame:
+    shorts, longs = zip(*pairs)
+    means = with_exponential_means(spread(futures_levels, "contract"), ["contract"], "px", shorts, longs)
+    return _with_signals(means, pairs, scale="deviation_{long}")
+
 
-    ``scale`` names the divisor and may mention the pair's ``{long}`` span. The pairs stay side by side until
-    the lag has been taken, so the windows see each day once.
+def _with_signals(means: DataFrame, pairs: Sequence[SpanPair], scale: str) -> DataFrame:
+    """Add each pair's signal and its lag side by side, so that the windows see each day only once.
+
+    ``scale`` names the divisor and may mention the pair's ``{long}`` span.
     """
+    signals = {
+        f"signal_{short}_{long}": F.expr(f"try_divide(excess_{long} - excess_{short}, {scale.format(long=long)})")
+        for short, long in pairs
+    }
     series = by_day("contract")
-    signals, per_pair = {}, []
-    for short, long in pairs:
-        signal = f"signal_{short}_{long}"
-        signals[signal] = F.expr(f"try_divide(excess_{long} - excess_{short}, {scale.format(long=long)})")
-        per_pair.append(
-            f"struct({short} AS short_window, {long} AS long_window, mean_{short} AS short_mean, "
-            f"mean_{long} AS long_mean, {signal} AS signal, lag_{signal} AS lag_signal)"
-        )
-    return (
-        means.withColumns(signals)
-        .withColumns({f"lag_{signal}": F.lag(signal).over(series) for signal in signals})
-        .selectExpr("*", f"inline(array({', '.join(per_pair)}))")
-        .where("signal IS NOT NULL AND lag_signal IS NOT NULL")
+    return means.withColumns(signals).withColumns({f"lag_{name}": F.lag(name).over(series) for name in signals})
+
+
+def _row_per_pair(signals: DataFrame, pairs: Sequence[SpanPair]) -> DataFrame:
+    """One row per input row and pair whose signal and lagged signal are both defined."""
+    per_pair = ", ".join(
+        f"struct({short} AS short_window, {long} AS long_window, mean_{short} AS short_mean, mean_{long} AS long_mean, "
+        f"signal_{short}_{long} AS signal, lag_signal_{short}_{long} AS lag_signal)"
+        for short, long in pairs
     )
+    return signals.selectExpr("*", f"inline(array({per_pair}))").where("signal IS NOT NULL AND lag_signal IS NOT NULL")

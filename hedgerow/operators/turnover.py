@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from hedgerow.functions.dates import weekdays_between
 from hedgerow.functions.series import by_day
 from hedgerow.functions.statistics import sample_std
-from hedgerow.operators.combine import fan_out, stack
-from hedgerow.operators.selection import MATCH_RULE, RATIO_PREFIX
+from hedgerow.operators.combine import fan_out
+from hedgerow.operators.ranking import OVER_BOOK_DAY
+from hedgerow.operators.selection import IS_RATIO_RULE, RATIO_PREFIX, RULE_SPAN
 
 _BOOK_SPAN = ["book_id", "span"]
 
 
-def duration_tracking(rule_hedges: DataFrame) -> DataFrame:
-    """The same-day duration of every rule's choice beside the index's."""
-    return rule_hedges.select("book_id", "hedge_rule", "trade_date", "contract", "ctd_dur", "mod_dur")
+def duration_tracking(choices: DataFrame) -> DataFrame:
+    """The same-day duration of every quoted choice in `rule_choices` beside the index's."""
+    return choices.where("quoted").select("book_id", "hedge_rule", "trade_date", "contract", "ctd_dur", "mod_dur")
 
 
 def duration_by_contract(duration_match: DataFrame) -> DataFrame:
@@ -39,14 +40,17 @@ def duration_columns(duration_by_contract: DataFrame, book_id: int, contracts: l
     return book.groupBy("trade_date", "mod_dur").pivot("contract", contracts).max("hedge_dur")
 
 
-def selection_vs_match(score_selection: DataFrame, duration_match: DataFrame, futures_levels: DataFrame) -> DataFrame:
-    """Each span's choice and its duration beside the pure duration match, on the days both are quoted."""
-    matches = duration_match.selectExpr("book_id", "trade_date", "contract AS match_contract", "ctd_dur AS match_dur")
+def selection_vs_match(duration_tracking: DataFrame) -> DataFrame:
+    """Each ratio rule's choice and its duration beside those of the 'match' rule, on the days that have both."""
+    match = "max(IF(hedge_rule = 'match', {}, NULL)) " + OVER_BOOK_DAY
     return (
-        score_selection.join(matches, ["book_id", "trade_date"])
-        .join(futures_levels, ["contract", "trade_date"])
+        duration_tracking.selectExpr(
+            "*", f"{match.format('contract')} AS match_contract", f"{match.format('ctd_dur')} AS match_dur"
+        )
+        .where(f"{IS_RATIO_RULE} AND match_contract IS NOT NULL")
         .selectExpr(
-            *_BOOK_SPAN,
+            "book_id",
+            f"{RULE_SPAN} AS span",
             "trade_date",
             "contract",
             "ctd_dur AS signal_dur",
@@ -57,14 +61,13 @@ def selection_vs_match(score_selection: DataFrame, duration_match: DataFrame, fu
     )
 
 
-def duration_dispersion(ratio_hedges: DataFrame, duration_match: DataFrame) -> DataFrame:
-    """The standard deviation of the duration of each ratio rule's hedge, of the matched hedge and of the index."""
-    durations = stack(
-        ratio_hedges.selectExpr("book_id", "hedge_rule AS series", "ctd_dur AS duration"),
-        duration_match.selectExpr("book_id", f"stack(2, '{MATCH_RULE}', ctd_dur, 'index', mod_dur) AS (series, duration)"),
-    )
-    return durations.groupBy("book_id", "series").agg(
-        F.expr("count(duration) AS n_days"), sample_std("duration").alias("dur_std")
+def duration_dispersion(duration_tracking: DataFrame) -> DataFrame:
+    """The standard deviation of each rule's hedge duration, and of the index's on the days of the 'match' rule."""
+    return (
+        duration_tracking.selectExpr("*", "stack(2, hedge_rule, ctd_dur, 'index', mod_dur) AS (series, duration)")
+        .where("series <> 'index' OR hedge_rule = 'match'")
+        .groupBy("book_id", "series")
+        .agg(F.expr("count(duration) AS n_days"), sample_std("duration").alias("dur_std"))
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hedgerow.operators import basis
-from hedgerow.plans.tables import CROSSOVERS, FUTURES_LEVELS, LEVELS, PANELS, SCORING, SMOOTHING, Tables
+from hedgerow.plans.tables import CANDIDATES, CROSSOVERS, FUTURES_LEVELS, PANELS, Tables
 
 
 def constant_basis_bps(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -23,17 +23,18 @@ def adaptive_basis(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def trend_basis(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store the daily percent return of hedging with the weakest-trending contract."""
-    return Tables(spark, data_dir, **options).store(*LEVELS, "trend_basis").trend_basis
+    return Tables(spark, data_dir, **options).store("book_contracts", "trend_basis").trend_basis
 
 
 def score_basis(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Daily percent return of hedging with the contract chosen by logistic score."""
-    return Tables(spark, data_dir, **options).store(*SCORING).score_basis
+    return Tables(spark, data_dir, **options).store(*CANDIDATES).score_basis
 
 
 def rule_basis(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Daily percent return of every selection rule, all sized and priced alike so that they can be compared."""
-    return Tables(spark, data_dir, **options).store(*SMOOTHING, "contract_returns").rule_basis
+    tables = Tables(spark, data_dir, **options).store(*CANDIDATES)
+    return tables.basis_of(*tables.all_rules)
 
 
 def basis_trend_blend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -55,19 +56,19 @@ def cumulative_basis(spark: SparkSession, data_dir: str, **options) -> DataFrame
 def cumulative_score_basis(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Compound the basis chosen by logistic score beside every fixed-contract basis on the same days."""
     tables = Tables(spark, data_dir, **options)
-    return tables.store(*SCORING, "contract_returns", "constant_basis_return", "score_basis").cumulative_score_basis
+    return tables.store(*CANDIDATES, "constant_basis_return", "score_basis").cumulative_score_basis
 
 
 def trend_short_leg(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Compare shorting the weakest-trending contract with shorting each fixed one, over the days all share."""
     tables = Tables(spark, data_dir, **options)
-    return tables.store(*FUTURES_LEVELS, "contract_returns", "panel_returns", "weakest_trend").trend_short_leg
+    return tables.store(*FUTURES_LEVELS, "unquoted_days", "contract_days", "panel_returns", "weakest_legs").trend_short_leg
 
 
 def score_short_leg(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Compare shorting the contract chosen by logistic score with shorting each fixed one."""
     tables = Tables(spark, data_dir, **options)
-    return tables.store(*SCORING, "contract_returns", "panel_returns", "logistic_selection").score_short_leg
+    return tables.store(*CANDIDATES, "panel_returns", "logistic_choices").score_short_leg
 
 
 def strategy_panel(spark: SparkSession, data_dir: str, **options) -> DataFrame:

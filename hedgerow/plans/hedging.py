@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hedgerow.operators import hedges, scores, selection
-from hedgerow.plans.tables import FUTURES_LEVELS, LEVELS, PANELS, SCORING, SMOOTHING, Tables
+from hedgerow.plans.tables import CANDIDATES, LEVELS, PANELS, Tables
 
 
 def duration_hedge_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -32,18 +32,18 @@ def duration_gap(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def logistic_score(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Score each candidate by its trend, weighted logistically by the previous day's duration gap."""
-    return Tables(spark, data_dir, **options).store(*SCORING).logistic_score
+    return scores.logistic_score(Tables(spark, data_dir, **options).store(*CANDIDATES).candidates)
 
 
 def ratio_score(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Score each candidate so that both a falling trend and a close duration match lower the score."""
-    return Tables(spark, data_dir, **options).store(*SCORING).ratio_score
+    return scores.ratio_score(Tables(spark, data_dir, **options).store(*CANDIDATES).candidates)
 
 
 def smoothed_score(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Smooth the ratio scores at several spans, carrying them across missing days, to damp switching."""
-    tables = Tables(spark, data_dir, **options).store(*SMOOTHING)
-    return scores.smoothed_score(tables.ratio_score, tables.settings.smoothing_spans)
+    tables = Tables(spark, data_dir, **options).store(*CANDIDATES)
+    return scores.smoothed_score(tables.candidates, tables.settings.smoothing_spans)
 
 
 def matched_contract(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -64,19 +64,19 @@ def lagged_duration_match(spark: SparkSession, data_dir: str, **options) -> Data
 
 def weakest_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Choose the contract with the lowest trend as the short leg each day."""
-    return Tables(spark, data_dir, **options).store(*FUTURES_LEVELS).weakest_trend
+    return Tables(spark, data_dir, **options).store("book_contracts").weakest_trend
 
 
 def logistic_selection(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Choose the contract with the lowest logistic score each day."""
-    return Tables(spark, data_dir, **options).store(*SCORING).logistic_selection
+    return selection.logistic_selection(Tables(spark, data_dir, **options).store(*CANDIDATES).logistic_choices)
 
 
 def score_selection(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Choose the contract with the lowest ratio score each day, unsmoothed and at every smoothing span."""
-    return Tables(spark, data_dir, **options).store(*SMOOTHING).score_selection
+    return Tables(spark, data_dir, **options).store(*CANDIDATES).score_selection
 
 
 def selected_hedge_weights(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store the weights of the hedge chosen by logistic score, sized from earlier durations."""
-    return Tables(spark, data_dir, **options).store(*SCORING, "selected_hedge_weights").selected_hedge_weights
+    return Tables(spark, data_dir, **options).store(*CANDIDATES, "selected_hedge_weights").selected_hedge_weights

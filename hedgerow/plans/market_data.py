@@ -89,4 +89,4 @@ def contract_coverage(spark: SparkSession, data_dir: str, **options) -> DataFram
 
 def panel_returns(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Align each book's contracts on one calendar, with prices carried and returns taken across the gaps."""
-    return Tables(spark, data_dir, **options).store("book_contracts", "contract_returns").panel_returns
+    return Tables(spark, data_dir, **options).store("book_contracts", "futures_levels").panel_returns

@@ -30,8 +30,7 @@ PANELS = ("book_contracts", "futures_panel", "index_series")
 CROSSOVERS = ("book_contracts", "crossover_signal")
 FUTURES_LEVELS = ("book_contracts", "futures_levels")
 LEVELS = (*FUTURES_LEVELS, "index_returns")
-SCORING = (*LEVELS, "book_days", "ensemble_trend")
-SMOOTHING = (*SCORING, "score_inputs")
+CANDIDATES = (*LEVELS, "unquoted_days", "contract_days")
 
 
 class Tables(Workspace):
@@ -109,12 +108,13 @@ class Tables(Workspace):
         return panels.index_returns(self.index_levels)
 
     @table_using()
-    def book_days(self):
-        return calendars.book_days(self.book_contracts, self.futures_levels, self.index_returns)
+    def unquoted_days(self):
+        return calendars.unquoted_days(self.book_contracts, self.futures_levels)
 
     @table_using()
     def panel_returns(self):
-        return calendars.panel_returns(self.book_contracts, self.contract_returns)
+        returns = self.contract_days if self.stores("contract_days") else self.contract_returns
+        return calendars.panel_returns(calendars.on_book_calendar(self.book_contracts, returns, self.unquoted_days))
 
     # Trend signals
 
@@ -127,8 +127,16 @@ class Tables(Workspace):
         return signals.trend_grid(self.futures_levels, self.settings.grid_pairs)
 
     @table_using("grid_pairs")
+    def contract_days(self):
+        """Levels, returns and trend per contract and day. The trend comes from the stored grid if there is one."""
+        if self.stores("trend_grid"):
+            trends = signals.ensemble_trend(self.trend_grid)
+            return self.contract_returns.join(trends, ["contract", "trade_date"], "left")
+        return panels.contract_returns(signals.with_trend(self.futures_levels, self.settings.grid_pairs))
+
+    @table
     def ensemble_trend(self):
-        return signals.ensemble_trend(self.trend_grid)
+        return self.contract_days.where("trend IS NOT NULL").select("contract", "trade_date", "trend")
 
     @table
     def rate_features(self):
@@ -140,7 +148,7 @@ class Tables(Workspace):
 
     @table
     def short_duration(self):
-        return signals.short_duration(self.book_contracts, self.ensemble_trend, self.futures_levels, self.index_returns)
+        return signals.short_duration(self.book_contracts, self.contract_days, self.index_returns)
 
     # Benchmark replication
 
@@ -223,7 +231,8 @@ class Tables(Workspace):
 
     @table
     def return_legs(self):
-        return hedges.return_legs(self.book_contracts, self.contract_returns, self.index_returns)
+        returns = self.contract_days if self.stores("contract_days") else self.contract_returns
+        return hedges.return_legs(self.book_contracts, returns, self.index_returns)
 
     @table
     def bounded_hedges(self):
@@ -247,9 +256,13 @@ class Tables(Workspace):
 
     # Selection by trend alone
 
+    @table
+    def weakest_legs(self):
+        return selection.weakest_legs(self.book_contracts, self.contract_days)
+
     @table
     def weakest_trend(self):
-        return selection.weakest_trend(self.book_contracts, self.ensemble_trend, self.contract_returns)
+        return selection.weakest_trend(self.weakest_legs)
 
     @table
     def trend_basis(self):
@@ -261,26 +274,46 @@ class Tables(Workspace):
 
     @table
     def trend_short_leg(self):
-        legs = curves.short_legs(self.panel_returns, self.weakest_trend, self.contract_returns, bps="bps_complete")
-        return curves.common_short_leg_curves(legs)
+        return curves.trend_short_leg(self.panel_returns, self.weakest_legs)
 
-    # Selection by logistic score
+    # Selection by duration, or by trend and duration
 
-    @table_using("grid_pairs")
-    def score_inputs(self):
-        return scores.score_inputs(self.book_contracts, self.ensemble_trend, self.futures_levels, self.book_days)
+    @table
+    def candidates(self):
+        aligned = calendars.on_book_calendar(self.book_contracts, self.contract_days, self.unquoted_days)
+        return scores.hedge_candidates(aligned, self.index_returns)
+
+    def choices(self, *rules):
+        return selection.rule_choices(self.candidates, rules)
+
+    def basis_of(self, *rules):
+        return basis.rule_basis(hedges.sized_hedges(self.choices(*rules), self.settings.selected_min_weight))
+
+    @property
+    def ratio_rules(self):
+        return selection.ratio_rules(self.settings.smoothing_spans)
+
+    @property
+    def all_rules(self):
+        return [*selection.PLAIN_RULES, *self.ratio_rules]
+
+    @table_using()
+    def lagged_duration_match(self):
+        return selection.lagged_duration_match(self.choices("match"))
 
     @table
-    def logistic_score(self):
-        return scores.logistic_score(self.score_inputs)
+    def hedge_rule_league(self):
+        return league.hedge_rule_league(self.basis_of(*self.all_rules), len(self.all_rules))
+
+    # The logistic rule against fixed contracts
 
     @table
-    def logistic_selection(self):
-        return selection.lowest_score(self.logistic_score)
+    def logistic_choices(self):
+        return self.choices("logistic")
 
     @table
     def logistic_hedges(self):
-        return self._hedges_of(self.logistic_selection)
+        return hedges.sized_hedges(self.logistic_choices, self.settings.selected_min_weight)
 
     @table
     def selected_hedge_weights(self):
@@ -296,42 +329,35 @@ class Tables(Workspace):
 
     @table
     def score_short_leg(self):
-        legs = curves.short_legs(self.panel_returns, self.logistic_selection, self.contract_returns)
-        return curves.short_leg_curves(legs)
+        return curves.short_leg_comparison(self.panel_returns, self.logistic_choices)
 
     @table
     def mean_duration_gap(self):
-        return performance.mean_duration_gap(self.return_legs, self.logistic_hedges)
+        return performance.mean_duration_gap(self.return_legs, self.logistic_choices)
 
     @table
     def sharpe_vs_gap(self):
         return performance.sharpe_vs_gap(self.cumulative_score_basis, self.mean_duration_gap)
 
-    # Selection by smoothed ratio score, against pure duration matching
+    # The ratio rules against duration matching
 
     @table
-    def ratio_score(self):
-        return scores.ratio_score(self.score_inputs)
+    def span_choices(self):
+        columns = ["book_id", "hedge_rule", "trade_date", "contract", "score", "quoted", "ctd_dur", "mod_dur"]
+        return self.choices("match", *self.ratio_rules).select(*columns)
 
     @table
     def score_selection(self):
-        return selection.score_selection(self.ratio_score, self.settings.smoothing_spans)
-
-    @table_using()
-    def lagged_duration_match(self):
-        return selection.lagged_duration_match(self.book_contracts, self.futures_levels, self.book_days)
-
-    @table
-    def ratio_hedges(self):
-        return self._hedges_of(selection.rule_choices(self.score_selection))
+        choices = self.span_choices if self.stores("span_choices") else self.choices(*self.ratio_rules)
+        return selection.score_selection(choices)
 
     @table
     def selection_vs_match(self):
-        return turnover.selection_vs_match(self.score_selection, self.lagged_duration_match, self.futures_levels)
+        return turnover.selection_vs_match(turnover.duration_tracking(self.span_choices))
 
     @table
     def duration_dispersion(self):
-        return turnover.duration_dispersion(self.ratio_hedges, self.lagged_duration_match)
+        return turnover.duration_dispersion(turnover.duration_tracking(self.span_choices))
 
     @table
     def holding_periods(self):
@@ -345,34 +371,6 @@ class Tables(Workspace):
     def turnover_summary(self):
         return turnover.turnover_summary(self.score_selection, self.holding_periods, self.duration_dispersion)
 
-    # All rules side by side
-
-    @table
-    def rule_hedges(self):
-        return self._hedges_of(
-            selection.rule_choices(
-                self.score_selection,
-                match=self.lagged_duration_match,
-                trend=self.weakest_trend,
-                logistic=self.logistic_selection,
-            )
-        )
-
-    @table
-    def rule_basis(self):
-        return basis.rule_basis(self.rule_hedges)
-
-    @table
-    def hedge_rule_league(self):
-        return league.hedge_rule_league(self.rule_basis, self.n_ratio_rules + len(selection.OTHER_RULES))
-
-    @property
-    def n_ratio_rules(self):
-        return 1 + len(self.settings.smoothing_spans)
-
-    def _hedges_of(self, choices):
-        return hedges.selected_hedges(choices, self.book_days, self.contract_returns, self.settings.selected_min_weight)
-
     # Co-movement and fitted models
 
     @table_using("grid_pairs")

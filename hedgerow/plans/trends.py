@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hedgerow.operators import custom, replication, signals
-from hedgerow.plans.tables import CROSSOVERS, LEVELS, Tables
+from hedgerow.plans.tables import CROSSOVERS, Tables
 
 
 def crossover_signal(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -39,7 +39,7 @@ def short_breadth(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def short_duration(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Compare the mean duration of a book's falling contracts with the duration that it needs to hedge."""
-    return Tables(spark, data_dir, **options).store(*LEVELS).short_duration
+    return Tables(spark, data_dir, **options).store("book_contracts").short_duration
 
 
 def inverse_vol_weights(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -44,6 +44,10 @@ class Workspace:
             build.result()
         return self
 
+    def stores(self, name: str) -> bool:
+        """Whether this run stores the table, which makes it the cheapest source for whatever it contains."""
+        return name in self._to_store
+
     def stored(self, name: str) -> StoredTable:
         """The place of a table in ``out_dir``. It counts as usable only for the same inputs and relevant settings."""
         uses = getattr(getattr(type(self), name, None), "uses", ())

@@ -11,6 +11,8 @@ _TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Quotes compress to a few bytes a row, so even a small file is worth splitting between tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # A study generates some hundreds of classes. Evicting them means compiling and warming them up all over again.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,7 +11,7 @@ from hedgerow.functions.series import by_day
 from hedgerow.functions.tickers import CONVEXITY_FIELD, DURATION_FIELD, index_code
 from hedgerow.operators.combine import fan_out, per_book, stack
 from hedgerow.operators.exponential import smoothing_factor
-from hedgerow.operators.hedges import with_neutral_weights
+from hedgerow.operators.hedges import SQUARED_GAP, with_neutral_weights
 from hedgerow.operators.ranking import lowest
 from hedgerow.settings import DEFAULTS, SpanPair
 
@@ -80,7 +80,7 @@ def hedge_matches(arrived: DataFrame, known: DataFrame, book_contracts: DataFram
     candidates = (
         fan_out(book_contracts.drop("index_code"), with_index, "book_id")
         .join(_contract_durations(known), ["contract", "trade_date"])
-        .selectExpr("*", "(ctd_dur - mod_dur) * (ctd_dur - mod_dur) AS gap")
+        .selectExpr("*", f"{SQUARED_GAP} AS gap")
     )
     return with_neutral_weights(lowest(candidates, "gap").select("book_id", "trade_date", "contract", "ctd_dur", "mod_dur"))
 
