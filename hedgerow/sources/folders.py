@@ -38,9 +38,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
-    def file_count(self) -> int:
-        """The number of files in the folder and below it."""
-        return self._files.getContentSummary(self._location).getFileCount()
+    def size(self, name: str = ".") -> int:
+        """The number of bytes in the named entry, or in the whole folder."""
+        return self._files.getContentSummary(self._hadoop_path(self._location, name)).getLength()
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if there is no such file."""

@@ -30,7 +30,7 @@ class _Manifest:
     """What one finished write holds. ``keys`` is empty when that is the whole table."""
 
     schema: dict
-    file_count: int
+    n_bytes: int
     stamp: str
     keys: Sequence[str]
     precedence: Sequence[str]
@@ -48,11 +48,11 @@ class StoredTable:
         self._stamp = stamp
 
     def is_usable(self) -> bool:
-        """Whether the table was finished under this stamp, and all its files are present and open as Parquet."""
+        """Whether the table was finished under this stamp, and all its files are whole and open as Parquet."""
         try:
             versions = self._current_versions()
             for folder, manifest in versions:
-                if manifest.stamp != self._stamp or folder.file_count() != manifest.file_count + 1:
+                if manifest.stamp != self._stamp or folder.size() - folder.size(_MANIFEST) != manifest.n_bytes:
                     return False
                 self._load(folder, manifest).count()
         except (Py4JJavaError, PySparkException, ValueError):
@@ -114,7 +114,7 @@ class StoredTable:
     def _add_version(self, rows: DataFrame, keys: Sequence[str] = (), precedence: Sequence[str] = ()) -> DataFrame:
         folder = Folder(self._spark, self.next_version_path())
         rows.write.parquet(folder.path)
-        manifest = _Manifest(rows.schema.jsonValue(), folder.file_count(), self._stamp, keys, precedence)
+        manifest = _Manifest(rows.schema.jsonValue(), folder.size(), self._stamp, keys, precedence)
         folder.write_text(_MANIFEST, json.dumps(asdict(manifest)))
         return self._load(folder, manifest)
 
