@@ -1,6 +1,7 @@
 """A book's calendar, which decides what "the previous day" means when its contracts have different gaps.
 
-It consists of the days on which any of the book's contracts is quoted.
+It consists of the days on which any of the book's contracts is quoted. Sets of days are combined as bit masks,
+so finding a calendar never shuffles daily rows.
 """
 
 from pyspark.sql import DataFrame
@@ -14,18 +15,18 @@ _PERIOD = "shiftright(unix_date({}), 6)"
 _DAY_BIT = "shiftleft(1L, unix_date(trade_date) & 63)"
 
 
-def unquoted_days(book_contracts: DataFrame, contract_rows: DataFrame) -> DataFrame:
-    """The days of each book's calendar that a contract lacks in ``contract_rows``, from its first row on.
+def calendar_lengths(book_contracts: DataFrame, contract_rows: DataFrame) -> DataFrame:
+    """``n_book_days``, the number of days on which any of a book's contracts has a row."""
+    calendars = _book_masks(book_contracts, _contract_masks(contract_rows))
+    return calendars.groupBy("book_id").agg(F.expr("sum(bit_count(open)) AS n_book_days"))
 
-    Calendars are combined as bit masks, so daily rows are never shuffled and only the gaps become rows.
-    """
-    masks = contract_rows.groupBy("contract", F.expr(f"{_PERIOD.format('trade_date')} AS period")).agg(
-        F.expr(f"bit_or({_DAY_BIT}) AS quoted")
-    )
-    calendars = per_book(book_contracts, masks).groupBy("book_id", "period").agg(F.expr("bit_or(quoted) AS open"))
+
+def unquoted_days(book_contracts: DataFrame, contract_rows: DataFrame) -> DataFrame:
+    """The days of each book's calendar that a contract lacks in ``contract_rows``, from its first row on."""
+    masks = _contract_masks(contract_rows)
     starts = contract_rows.groupBy("contract").agg(F.expr("min(trade_date) AS first_date"))
     return (
-        fan_out(book_contracts, calendars, "book_id")
+        fan_out(book_contracts, _book_masks(book_contracts, masks), "book_id")
         .join(starts, "contract")
         .where(f"period >= {_PERIOD.format('first_date')}")
         .join(masks, ["contract", "period"], "left")
@@ -60,3 +61,12 @@ def panel_returns(aligned: DataFrame, fill: bool = True) -> DataFrame:
         aligned = aligned.withColumn("was_quoted", F.lag("quoted").over(series))
         prices = ["px", "IF(was_quoted, rtn, NULL) AS rtn"]
     return aligned.selectExpr("book_id", "contract", "trade_date", "quoted", *prices, "bps", "bps_complete")
+
+
+def _contract_masks(contract_rows: DataFrame) -> DataFrame:
+    period = F.expr(f"{_PERIOD.format('trade_date')} AS period")
+    return contract_rows.groupBy("contract", period).agg(F.expr(f"bit_or({_DAY_BIT}) AS quoted"))
+
+
+def _book_masks(book_contracts: DataFrame, contract_masks: DataFrame) -> DataFrame:
+    return per_book(book_contracts, contract_masks).groupBy("book_id", "period").agg(F.expr("bit_or(quoted) AS open"))

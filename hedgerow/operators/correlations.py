@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hedgerow.functions.series import by_day, change
 from hedgerow.operators.combine import per_book, stack
 from hedgerow.operators.moments import pack_series
-from hedgerow.operators.replication import LEVELS
+from hedgerow.operators.replication import LEVELS, STACKED_LEVELS
 from hedgerow.operators.signals import RATE_TREND
 
 # A strategy's label starts with the prefix of its family.
@@ -22,7 +22,7 @@ _PEARSON = (
 def signal_series(trend_grid: DataFrame) -> DataFrame:
     """The lagged signal of each contract and span pair as a packed series, labelled like 'ABCD05 8&32'."""
     packed = pack_series(trend_grid, ["contract", "short_window", "long_window"], "lag_signal")
-    return packed.selectExpr("contract", "concat(contract, ' ', short_window, '&', long_window) AS series", "points")
+    return packed.withColumn("series", F.expr("concat(contract, ' ', short_window, '&', long_window)"))
 
 
 def covariance_matrix(moments: DataFrame) -> DataFrame:
@@ -48,27 +48,22 @@ def strategy_panel(
     The benchmark enters as its daily change, null on its first day. The two replicas enter as cumulative
     levels, or also as changes with ``difference_replicas``.
     """
-    differenced = LEVELS.values() if difference_replicas else [LEVELS["Benchmark"]]
-    labelled_levels = ", ".join(f"'{label}', {column}" for label, column in LEVELS.items())
-    replicated = trend_replication.withColumns(
-        {column: change(column, by_day("book_id")) for column in differenced}
-    ).selectExpr("book_id", "trade_date", f"stack({len(LEVELS)}, {labelled_levels}) AS (name, level)")
-
-    def family(rows: DataFrame, name: str, label: str, value: str) -> DataFrame:
-        return rows.selectExpr(
-            "book_id", f"{label} AS strategy", "trade_date", f"'{name}' AS family", f"{value} AS signal_bps"
-        )
-
-    return stack(
-        family(basis_spreads, "basis", f"'{BASIS_PREFIX}' || strategy", "spread"),
-        family(per_book(book_contracts, crossover_signal), "trend", f"'{TREND_PREFIX}' || contract", "signal_bps"),
-        family(replicated, "trend", f"'{TREND_PREFIX}' || name", "level"),
-    )
+    basis, futures, replicated = _strategies(basis_spreads, crossover_signal, trend_replication, difference_replicas)
+    return stack(basis, per_book(book_contracts, futures).select(*basis.columns), replicated)
 
 
-def strategy_series(strategy_panel: DataFrame) -> DataFrame:
-    """`strategy_panel` as packed series."""
-    return pack_series(strategy_panel.withColumnRenamed("strategy", "series"), ["book_id", "series"], "signal_bps")
+def strategy_series(
+    book_contracts: DataFrame,
+    basis_spreads: DataFrame,
+    crossover_signal: DataFrame,
+    trend_replication: DataFrame,
+    difference_replicas: bool = False,
+) -> DataFrame:
+    """`strategy_panel` as packed series. A contract's trend is packed once, before books get their copies."""
+    basis, futures, replicated = _strategies(basis_spreads, crossover_signal, trend_replication, difference_replicas)
+    own = [pack_series(rows, ["book_id", "strategy"], "signal_bps") for rows in (basis, replicated)]
+    shared = per_book(book_contracts, pack_series(futures, ["contract", "strategy"], "signal_bps"))
+    return stack(*own, shared.select(*own[0].columns)).withColumnRenamed("strategy", "series")
 
 
 def strategy_correlation(strategy_moments: DataFrame) -> DataFrame:
@@ -101,3 +96,21 @@ def rate_and_signal_series(
     signals = matched.selectExpr("book_id", "contract AS series", "trade_date", "lag_signal")
     rates = matched.selectExpr("book_id", "feature AS series", "trade_date", "feature_value AS lag_signal").distinct()
     return pack_series(stack(signals, rates), ["book_id", "series"], "lag_signal")
+
+
+def _strategies(
+    basis_spreads: DataFrame, crossover_signal: DataFrame, trend_replication: DataFrame, difference_replicas: bool
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Labelled daily rows of the basis strategies per book, the trends per contract and the replicas per book."""
+    differenced = LEVELS.values() if difference_replicas else [LEVELS["Benchmark"]]
+    changes = {column: change(column, by_day("book_id")) for column in differenced}
+    replicated = trend_replication.withColumns(changes).selectExpr("*", f"{STACKED_LEVELS} AS (name, level)")
+
+    def family(rows: DataFrame, owner: str, name: str, label: str, value: str) -> DataFrame:
+        return rows.selectExpr(owner, f"{label} AS strategy", "trade_date", f"'{name}' AS family", f"{value} AS signal_bps")
+
+    return (
+        family(basis_spreads, "book_id", "basis", f"'{BASIS_PREFIX}' || strategy", "spread"),
+        family(crossover_signal, "contract", "trend", f"'{TREND_PREFIX}' || contract", "signal_bps"),
+        family(replicated, "book_id", "trend", f"'{TREND_PREFIX}' || name", "level"),
+    )

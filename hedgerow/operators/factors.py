@@ -7,21 +7,13 @@ not depend on the length of the history, is decomposed in one place.
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hedgerow.operators.combine import per_book
 from hedgerow.operators.moments import as_matrices
 
 _NEGLIGIBLE_SHARE = 1e-9
 
 
-def signal_days(book_contracts: DataFrame, signal_series: DataFrame) -> DataFrame:
-    """``n_book_days``, the number of days on which any of a book's signals has a value."""
-    days = signal_series.selectExpr("contract", "explode(points.day) AS day").distinct()
-    return per_book(book_contracts, days).groupBy("book_id").agg(F.expr("count(DISTINCT day) AS n_book_days"))
-
-
-def principal_components(moments: DataFrame, signal_days: DataFrame, n_loadings: int = 3) -> DataFrame:
+def principal_components(moments: DataFrame, calendar_lengths: DataFrame, n_loadings: int = 3) -> DataFrame:
     """Each book's components, largest first, of its series set to 0 on missing days, centred and not scaled.
 
     The first ``n_loadings`` components come with ``series`` and their ``loadings``: a unit vector whose entry
@@ -30,7 +22,7 @@ def principal_components(moments: DataFrame, signal_days: DataFrame, n_loadings:
     return (
         moments.select("book_id", "series_a", "series_b", "n_days", "mean_a", "products")
         .groupBy("book_id")
-        .cogroup(signal_days.groupBy("book_id"))
+        .cogroup(calendar_lengths.groupBy("book_id"))
         .applyInArrow(
             lambda pairs, days: _decompose(pairs, days, n_loadings),
             "book_id bigint, component int, variance_ratio double, series array<string>, loadings array<double>",

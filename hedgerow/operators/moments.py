@@ -24,13 +24,14 @@ _CANCELLATION = 1e-4
 
 
 def pack_series(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per daily series, with its non-null values in the array ``points``, which may be empty."""
-    point = f"IF({value} IS NULL, NULL, struct(unix_date(trade_date) AS day, {value} AS value))"
-    return rows.groupBy(*keys).agg(F.expr(f"collect_list({point}) AS points"))
+    """One row per daily series, with its non-null ``values`` and their ``days`` as two arrays, possibly empty."""
+    point = f"IF({value} IS NULL, NULL, struct(trade_date, {value} AS value))"
+    packed = rows.groupBy(*keys).agg(F.expr(f"collect_list({point}) AS points"))
+    return packed.selectExpr(*keys, "points.trade_date AS days", "points.value AS values")
 
 
 def pairwise_moments(packed: DataFrame, tile_size: int = 128) -> DataFrame:
-    """One row per book and ordered pair of the series in ``packed`` (``book_id``, ``series``, ``points``).
+    """One row per book and ordered pair of its series, from `pack_series` by ``book_id`` and ``series``.
 
     Over the pair's ``n_days`` shared days, ``mean_a`` and ``mean_b`` are the means, ``squares_a`` and
     ``squares_b`` the sums of squared deviations from them, and ``products`` the sum of products of deviations.
@@ -40,18 +41,18 @@ def pairwise_moments(packed: DataFrame, tile_size: int = 128) -> DataFrame:
     large_books = (
         packed.groupBy("book_id").agg(F.expr(f"int(ceil(count(*) / {tile_size})) AS n_tiles")).where("n_tiles > 1")
     )
-    blocks = ["book_id", "low_tile", "high_tile"]
     return (
         packed.join(large_books, "book_id", "left")
         .selectExpr(
-            "*",
+            "book_id",
+            "series",
+            "days",
+            "values",
             "pmod(hash(series), coalesce(n_tiles, 1)) AS tile",
             "explode(sequence(0, coalesce(n_tiles, 1) - 1)) AS partner",
         )
-        .selectExpr(
-            "book_id", "series", "points", "tile", "least(tile, partner) AS low_tile", "greatest(tile, partner) AS high_tile"
-        )
-        .groupBy(*blocks)
+        .selectExpr("*", "least(tile, partner) AS low_tile", "greatest(tile, partner) AS high_tile")
+        .groupBy("book_id", "low_tile", "high_tile")
         .applyInArrow(_block_moments, _SCHEMA)
     )
 
@@ -66,7 +67,7 @@ def as_matrices(moments: pa.Table, *columns: str) -> tuple[list[str], list[np.nd
 def _block_moments(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
     book_id, low_tile, high_tile = (part.as_py() for part in key)
     block = block.sort_by("series")
-    counts, means, squares, products = _shared_moments(_dense(block["points"].combine_chunks()))
+    counts, means, squares, products = _shared_moments(_dense(block))
     tiles = block["tile"].to_numpy()
     a, b = np.nonzero(np.add.outer(tiles, tiles) == low_tile + high_tile)
     return pa.table(
@@ -84,13 +85,13 @@ def _block_moments(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
     )
 
 
-def _dense(points: pa.ListArray) -> np.ndarray:
+def _dense(block: pa.Table) -> np.ndarray:
     """A matrix of series by day, NaN where a series has no value."""
-    flat = points.flatten()
-    days, columns = np.unique(flat.field("day").to_numpy(), return_inverse=True)
-    values = np.full((len(points), len(days)), np.nan)
-    values[pc.list_parent_indices(points).to_numpy(), columns] = flat.field("value").to_numpy()
-    return values
+    days = pc.list_flatten(block["days"]).combine_chunks().dictionary_encode()
+    rows = pc.list_parent_indices(block["days"].combine_chunks()).to_numpy()
+    matrix = np.full((len(block), len(days.dictionary)), np.nan)
+    matrix[rows, days.indices.to_numpy()] = pc.list_flatten(block["values"]).to_numpy()
+    return matrix
 
 
 def _shared_moments(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -10,29 +10,28 @@ from pyspark.sql import functions as F
 from hedgerow.functions.series import before_today, by_day, simple_return
 from hedgerow.functions.tickers import CONVEXITY_FIELD, DURATION_FIELD, INDEX_ENDINGS, index_code, ticker_root
 from hedgerow.operators.combine import spread
-from hedgerow.operators.quotes import closing_columns
+from hedgerow.operators.quotes import daily_closes
 
+# The columns of the daily tables, each with the condition that picks its quotes.
+PRICE_FIELDS = {"px": "feed = 'futures_prices'"}
 RISK_FIELDS = {"ctd_dur": f"field_name = '{DURATION_FIELD}'", "ctd_cnvx": f"field_name = '{CONVEXITY_FIELD}'"}
-FUTURES_FIELDS = {"px": "feed = 'futures_prices'", **RISK_FIELDS}
-INDEX_FIELDS = {name: f"endswith(ticker_root, '{ending}')" for name, ending in INDEX_ENDINGS.items()}
+FUTURES_FIELDS = PRICE_FIELDS | RISK_FIELDS
+INDEX_FIELDS = {
+    name: f"feed = 'index_quotes' AND endswith(ticker_root, '{ending}')" for name, ending in INDEX_ENDINGS.items()
+}
 
 
-def futures_panel(futures_quotes: DataFrame) -> DataFrame:
-    """Price, duration, convexity and changes per contract and day, from price and risk quotes.
+def futures_panel(ticker_closes: DataFrame) -> DataFrame:
+    """Price, duration, convexity and changes per contract and day, from `daily_closes` by full ticker.
 
     A price counts only if its own full ticker has both risk fields that day. A contract's first day and days
     with a zero divisor are left out, but still serve as the previous day.
     """
-    per_ticker = closing_columns(futures_quotes, "ticker", FUTURES_FIELDS).dropna().withColumn("contract", ticker_root())
+    per_ticker = ticker_closes.dropna().withColumn("contract", ticker_root())
     # The few tickers that share a root and day are ordered by their price quotes, and the last one counts.
     next_date = F.lead("trade_date").over(Window.partitionBy("contract").orderBy("trade_date", "px"))
-    per_contract = (
-        spread(per_ticker, "contract")
-        .withColumn("next_date", next_date)
-        .where("next_date IS DISTINCT FROM trade_date")
-        .selectExpr("contract", "trade_date", *(f"{name}.quote_value AS {name}" for name in FUTURES_FIELDS))
-    )
-    return _with_changes(per_contract, "contract", "ctd_dur").dropna()
+    last_of_day = spread(per_ticker, "contract").withColumn("next", next_date).where("next IS DISTINCT FROM trade_date")
+    return _with_changes(_values(last_of_day, "contract", FUTURES_FIELDS), "contract", "ctd_dur").dropna()
 
 
 def index_series(index_quotes: DataFrame) -> DataFrame:
@@ -45,12 +44,16 @@ def index_series(index_quotes: DataFrame) -> DataFrame:
 
 def misc_series(aux_quotes: DataFrame) -> DataFrame:
     """The daily value of every trend benchmark, volatility index and mortgage rate."""
-    return _closing_values(aux_quotes.withColumnRenamed("ticker_root", "series"), "series", {"quote_value": "true"})
+    closes = daily_closes(aux_quotes, ["ticker_root"], {"close": "feed = 'aux_quotes'"})
+    return closes.selectExpr("ticker_root AS series", "trade_date", "close.quote_value")
+
 
+def futures_levels(root_closes: DataFrame, book_contracts: DataFrame) -> DataFrame:
+    """Price, duration and convexity of the listed contracts, from `daily_closes` by root.
 
-def futures_levels(futures_quotes: DataFrame, book_contracts: DataFrame) -> DataFrame:
-    """Price, duration and convexity of the listed contracts, on days with a price and either risk field."""
-    days = _closing_values(futures_quotes.withColumnRenamed("ticker_root", "contract"), "contract", FUTURES_FIELDS)
+    A day needs a price and either risk field.
+    """
+    days = _values(root_closes, "ticker_root AS contract", FUTURES_FIELDS)
     priced = days.where("px IS NOT NULL AND coalesce(ctd_dur, ctd_cnvx) IS NOT NULL")
     return priced.join(book_contracts.select("contract").distinct(), "contract", "left_semi")
 
@@ -87,14 +90,13 @@ def index_returns(index_levels: DataFrame) -> DataFrame:
     ).selectExpr("index_code", "trade_date", "px AS mbs_px", "mod_dur", "lag_mod_dur", "mbs_rtn")
 
 
-def _closing_values(quotes: DataFrame, key: str, fields: dict[str, str]) -> DataFrame:
-    values = (f"{name}.quote_value AS {name}" for name in fields)
-    return closing_columns(quotes, key, fields).selectExpr(key, "trade_date", *values)
+def _values(closes: DataFrame, key: str, fields: dict[str, str]) -> DataFrame:
+    return closes.selectExpr(key, "trade_date", *(f"{name}.quote_value AS {name}" for name in fields))
 
 
 def _index_days(index_quotes: DataFrame) -> DataFrame:
     coded = index_quotes.withColumn("index_code", index_code()).where("index_code IS NOT NULL")
-    return _closing_values(coded, "index_code", INDEX_FIELDS)
+    return _values(daily_closes(coded, ["index_code"], INDEX_FIELDS), "index_code", INDEX_FIELDS)
 
 
 def _with_changes(days: DataFrame, key: str, duration: str) -> DataFrame:

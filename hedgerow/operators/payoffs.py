@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hedgerow.functions.series import by_day, change, rolling
 from hedgerow.operators.combine import fan_out, stack
-from hedgerow.operators.replication import LEVELS
+from hedgerow.operators.replication import LEVELS, STACKED_LEVELS
 from hedgerow.settings import DEFAULTS
 
 
@@ -28,10 +28,9 @@ def rate_payoff_profile(
 def trend_payoff_profile(replicas: DataFrame, window: int = DEFAULTS.payoff_window) -> DataFrame:
     """``pnl_30``, the change of the benchmark and each replica over ``window`` rows, beside the day's mean signal."""
     book = by_day("book_id")
-    labelled = ", ".join(f"'{label}', {column}" for label, column in LEVELS.items())
     return (
         replicas.withColumns({column: change(column, book, window) for column in LEVELS.values()})
-        .selectExpr("*", f"stack({len(LEVELS)}, {labelled}) AS (series, pnl_30)")
+        .selectExpr("*", f"{STACKED_LEVELS} AS (series, pnl_30)")
         .where("pnl_30 IS NOT NULL")
         .select("book_id", "series", "trade_date", "pnl_30", "mean_signal")
     )

@@ -10,8 +10,8 @@ from hedgerow.functions.tickers import PRICE_FIELD, ticker_root
 
 DAILY_KEY = ["feed", "ticker_root", "field_name", "trade_date"]
 
-# Of two quotes for one day the later counts, and of two for the same instant the correction.
-PRECEDENCE = ["quote_ts", "quote_id"]
+# The greatest of these counts: of two quotes for one day the later, and of two for one instant the correction.
+_RANKED_QUOTE = "struct(quote_ts, quote_id, quote_value)"
 
 # What a usable quote satisfies, under the reason for rejecting it otherwise, in the order tested.
 _REQUIREMENTS = {
@@ -47,38 +47,35 @@ def normalise(raw: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def closing_quotes(quotes: DataFrame, keys: Sequence[str] = DAILY_KEY) -> DataFrame:
-    """The usable quote that counts for each combination of ``keys``.
-
-    The result is again a table of quotes, and reducing it together with further quotes gives what reducing
-    everything at once would. Each task reduces its own rows first, so a heavily quoted ticker is never
-    shuffled whole.
-    """
-    others = [column for column in ("quote_value", "ticker", "ticker_root") if column not in keys]
-    latest = F.max(F.struct(*PRECEDENCE, *others)).alias("_latest")
-    return quotes.where(IS_USABLE).groupBy(*keys).agg(latest).select(*keys, "_latest.*")
+def usable_quotes(quotes: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """The usable quotes of ``fields``, which maps a name for each field to the SQL condition that picks it."""
+    return quotes.where(f"{IS_USABLE} AND ({' OR '.join(fields.values())})")
 
 
-def closing_columns(quotes: DataFrame, key: str, fields: Mapping[str, str]) -> DataFrame:
-    """One row per ``key`` and day, with the counting quote of several fields side by side.
+def daily_closes(quotes: DataFrame, keys: Sequence[str], fields: Mapping[str, str]) -> DataFrame:
+    """One row per ``keys`` and day, with the quote that counts for each of ``fields`` side by side.
 
-    ``fields`` maps each output column to the SQL condition that picks its quotes. A column holds the struct
-    (``quote_ts``, ``quote_id``, ``quote_value``), or null. Choosing and pivoting share one aggregation.
+    A field's column holds the struct (``quote_ts``, ``quote_id``, ``quote_value``), or null. Choosing and pivoting
+    are one aggregation. Each task reduces its own rows first, so a heavily quoted ticker is never shuffled whole.
     """
     slot = " ".join(f"WHEN {condition} THEN {number}" for number, condition in enumerate(fields.values()))
-    wanted = " OR ".join(f"({condition})" for condition in fields.values())
-    quote = f"struct({', '.join(PRECEDENCE)}, quote_value)"
     return (
-        quotes.where(f"{IS_USABLE} AND ({wanted})")
-        .selectExpr(key, "trade_date", *PRECEDENCE, "quote_value", f"CASE {slot} END AS _slot")
-        .groupBy("trade_date", key)
-        .agg(*(F.expr(f"max(IF(_slot = {number}, {quote}, NULL)) AS {name}") for number, name in enumerate(fields)))
+        usable_quotes(quotes, fields)
+        .selectExpr(*keys, "trade_date", f"{_RANKED_QUOTE} AS _quote", f"CASE {slot} END AS _slot")
+        .groupBy("trade_date", *keys)
+        .agg(*(F.expr(f"max(IF(_slot = {number}, _quote, NULL)) AS {name}") for number, name in enumerate(fields)))
     )
 
 
+def latest_closes(closes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Reduce the stacked `daily_closes` of several sets of quotes to those of all the quotes together."""
+    fields = [column for column in closes.columns if column not in ("trade_date", *keys)]
+    return closes.groupBy("trade_date", *keys).agg(*(F.expr(f"max({name}) AS {name}") for name in fields))
+
+
 def clean_quotes(quotes: DataFrame) -> DataFrame:
     """One value per feed, root, field and day, with the id of the quote it came from."""
-    latest = F.max(F.struct(*PRECEDENCE, "quote_value")).alias("_latest")
+    latest = F.expr(f"max({_RANKED_QUOTE}) AS _latest")
     daily = quotes.where(IS_USABLE).groupBy(*reversed(DAILY_KEY)).agg(latest)
     return daily.select(*DAILY_KEY, "_latest.quote_value", "_latest.quote_id")
 
@@ -104,10 +101,20 @@ def quote_rejects(quarantined: DataFrame) -> DataFrame:
     return quarantined.groupBy("feed", "quote_id", "reason", "ticker").agg(F.expr("count(*) AS n_copies"))
 
 
-def repeated_keys(quotes: DataFrame) -> DataFrame:
-    """The daily keys with several usable rows, and how many quotes and values those rows amount to."""
+def repeated_key_hashes(quotes: DataFrame) -> DataFrame:
+    """The hashes of the daily keys that may have several usable rows. Finding them shuffles nothing but hashes."""
+    counts = quotes.where(IS_USABLE).groupBy(F.xxhash64(*DAILY_KEY).alias("key_hash")).count()
+    return counts.where("count > 1").select("key_hash")
+
+
+def repeated_keys(quotes: DataFrame, repeated_key_hashes: DataFrame) -> DataFrame:
+    """The daily keys with several usable rows, and how many quotes and values those rows amount to.
+
+    Exact distinct counts take three shuffles, so only the few rows with a repeated hash go through them.
+    """
     per_value = (
         quotes.where(IS_USABLE)
+        .join(repeated_key_hashes, F.xxhash64(*DAILY_KEY) == F.col("key_hash"), "left_semi")
         .groupBy(*DAILY_KEY, "quote_value")
         .agg(F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT quote_id) AS n_quotes"))
     )

@@ -14,15 +14,20 @@ OVER_BOOK_DAY = "OVER (PARTITION BY book_id, trade_date)"
 
 
 def all_lowest(candidates: DataFrame, score: str) -> DataFrame:
-    """Every candidate that ties for the lowest ``score``."""
-    with_lowest = candidates.selectExpr("*", f"min({score}) {OVER_BOOK_DAY} AS _lowest")
-    return with_lowest.where(f"{score} <= _lowest + {TIE_TOLERANCE}D").drop("_lowest")
+    """Every candidate that ties for the lowest ``score``, with ``n_tied`` and the ``first_tied`` contract by name."""
+    # Naming the book's index changes no group, but saves a shuffle when the rows come from a join on index and day.
+    keys = [key for key in (*BOOK_DAY, "index_code") if key in candidates.columns]
+    day = f"OVER (PARTITION BY {', '.join(keys)})"
+    return (
+        candidates.selectExpr("*", f"min({score}) {day} AS _lowest")
+        .where(f"{score} <= _lowest + {TIE_TOLERANCE}D")
+        .selectExpr(*candidates.columns, f"count(*) {day} AS n_tied", f"min(contract) {day} AS first_tied")
+    )
 
 
 def lowest(candidates: DataFrame, score: str) -> DataFrame:
     """The one candidate with the lowest ``score``; of tied ones, the first by contract name."""
-    tied = all_lowest(candidates, score).selectExpr("*", f"min(contract) {OVER_BOOK_DAY} AS _winner")
-    return tied.where("contract = _winner").drop("_winner")
+    return all_lowest(candidates, score).where("contract = first_tied").drop("n_tied", "first_tied")
 
 
 def lowest_per_rule(candidates: DataFrame, scores: Mapping[str, str]) -> DataFrame:

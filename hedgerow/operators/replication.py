@@ -10,24 +10,28 @@ from hedgerow.settings import DEFAULTS, TRADING_DAYS
 
 # Labels of the replicas and the benchmark, with their level columns in `trend_replication`.
 LEVELS = {"Benchmark": "benchmark_level", "AvgWeight": "avg_weight", "EqualVolRisk": "equal_vol_risk"}
+STACKED_LEVELS = f"stack({len(LEVELS)}, {', '.join(f'{label!r}, {column}' for label, column in LEVELS.items())})"
 
 
-def inverse_vol_weights(
-    book_contracts: DataFrame, crossover_signal: DataFrame, window: int = DEFAULTS.vol_window
-) -> DataFrame:
+def sized_signals(crossover_signal: DataFrame, window: int = DEFAULTS.vol_window) -> DataFrame:
+    """Add ``lag_vol``, the deviation of the ``window`` previous returns, and ``inv_vol``, null if that is 0."""
+    lag_vol = rolling(F.stddev_samp, "signal_rtn", by_day("contract"), window, lag=1)
+    return crossover_signal.withColumn("lag_vol", lag_vol).selectExpr(
+        "contract", "trade_date", "lag_signal", "signal_bps", "signal_rtn", "lag_vol", "try_divide(1, lag_vol) AS inv_vol"
+    )
+
+
+def inverse_vol_weights(book_contracts: DataFrame, sized_signals: DataFrame) -> DataFrame:
     """Weights that sum to 1 per book and day, inversely proportional to each position's recent volatility."""
-    sized = _with_inverse_vol(crossover_signal, window).where("inv_vol IS NOT NULL")
     total = F.sum("inv_vol").over(Window.partitionBy("book_id", "trade_date"))
     return (
-        per_book(book_contracts, sized)
+        per_book(book_contracts, sized_signals.where("inv_vol IS NOT NULL"))
         .withColumn("weight", F.col("inv_vol") / total)
         .select("book_id", "contract", "trade_date", "signal_rtn", "lag_vol", "inv_vol", "weight")
     )
 
 
-def trend_portfolio(
-    book_contracts: DataFrame, crossover_signal: DataFrame, window: int = DEFAULTS.vol_window
-) -> DataFrame:
+def trend_portfolio(book_contracts: DataFrame, sized_signals: DataFrame) -> DataFrame:
     """A book's trend positions added up per day.
 
     ``equal_rtn``, ``trend_bps`` and ``mean_signal`` weigh the contracts equally. ``weighted_rtn`` applies the
@@ -35,7 +39,7 @@ def trend_portfolio(
     some contract has a volatility.
     """
     return (
-        per_book(book_contracts, _with_inverse_vol(crossover_signal, window))
+        per_book(book_contracts, sized_signals)
         .groupBy("book_id", "trade_date")
         .agg(
             F.expr("avg(signal_rtn) AS equal_rtn"),
@@ -100,8 +104,3 @@ def replication_tracking(replicas: DataFrame) -> DataFrame:
             (sample_std("replica_rtn - benchmark_rtn") * TRADING_DAYS**0.5).alias("tracking_error"),
         )
     )
-
-
-def _with_inverse_vol(crossover_signal: DataFrame, window: int) -> DataFrame:
-    lag_vol = rolling(F.stddev_samp, "signal_rtn", by_day("contract"), window, lag=1)
-    return crossover_signal.withColumn("lag_vol", lag_vol).selectExpr("*", "try_divide(1, lag_vol) AS inv_vol")

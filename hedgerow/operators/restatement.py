@@ -9,9 +9,9 @@ PANEL_KEY = ["contract", "trade_date"]
 GRID_KEY = ["contract", "short_window", "trade_date"]
 
 
-def first_touched_days(quotes: DataFrame) -> DataFrame:
-    """``from_date``, the earliest day that ``quotes`` speak of for each contract. Nothing before it can change."""
-    return quotes.groupBy(F.col("ticker_root").alias("contract")).agg(F.expr("min(trade_date) AS from_date"))
+def first_touched_days(arrived: DataFrame) -> DataFrame:
+    """``from_date``, each contract's earliest day in a delivery. Nothing before it can change."""
+    return arrived.groupBy(F.col("ticker_root").alias("contract")).agg(F.expr("min(trade_date) AS from_date"))
 
 
 def from_day_on(rows: DataFrame, first_days: DataFrame) -> DataFrame:

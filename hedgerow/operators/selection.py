@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hedgerow.functions.series import by_day
 from hedgerow.operators.combine import per_book
 from hedgerow.operators.hedges import SQUARED_GAP, with_lagged_weights, with_neutral_weights
-from hedgerow.operators.ranking import BOOK_DAY, OVER_BOOK_DAY, all_lowest, lowest, lowest_per_rule
+from hedgerow.operators.ranking import BOOK_DAY, all_lowest, lowest, lowest_per_rule
 from hedgerow.operators.scores import LOGISTIC_SCORE, RATIO_SCORE, with_smoothed_scores
 
 # What each rule minimises, apart from the ratio rules.
@@ -70,7 +70,8 @@ def weakest_legs(book_contracts: DataFrame, contract_days: DataFrame) -> DataFra
 
     This is the 'trend' rule on all days, whether or not the index is quoted.
     """
-    return lowest(per_book(book_contracts, contract_days.dropna(subset=["trend", "rtn", "ctd_dur"])), "trend")
+    candidates = contract_days.dropna(subset=["trend", "rtn", "ctd_dur"])
+    return lowest(per_book(book_contracts.drop("index_code"), candidates), "trend")
 
 
 def weakest_trend(weakest_legs: DataFrame) -> DataFrame:
@@ -95,5 +96,4 @@ def matched_contract(matched_legs: DataFrame) -> DataFrame:
 
 def best_matches_with_ties(legs: DataFrame) -> DataFrame:
     """Every contract that shares the day's closest duration, and how many do."""
-    tied = all_lowest(legs.selectExpr(*BOOK_DAY, "contract", f"{SQUARED_GAP} AS mse"), "mse")
-    return tied.selectExpr("*", f"count(*) {OVER_BOOK_DAY} AS n_tied")
+    return all_lowest(legs.selectExpr("*", f"{SQUARED_GAP} AS mse"), "mse").select(*BOOK_DAY, "contract", "mse", "n_tied")

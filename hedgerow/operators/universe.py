@@ -12,6 +12,11 @@ def book_contracts(books: DataFrame, hedge_universe: DataFrame) -> DataFrame:
     return listed.join(books.select("book_id", "index_code"), "book_id").where("contract <> index_code")
 
 
+def largest_book(book_contracts: DataFrame) -> DataFrame:
+    """One row with ``n_contracts``, the most contracts that any book lists."""
+    return book_contracts.groupBy("book_id").count().selectExpr("coalesce(max(count), 0) AS n_contracts")
+
+
 def contract_coverage(futures_levels: DataFrame) -> DataFrame:
     """The number and range of the days on which each contract has a duration."""
     with_duration = futures_levels.where("ctd_dur IS NOT NULL")

@@ -36,7 +36,8 @@ def repeated_key_audit(spark: SparkSession, data_dir: str, **options) -> DataFra
 
     To fail on such a key instead, read the feeds through `hedgerow.operators.quotes.strict_quotes`.
     """
-    return quotes.repeated_keys(Tables(spark, data_dir, **options).all_quotes)
+    tables = Tables(spark, data_dir, **options).store("repeated_key_hashes")
+    return quotes.repeated_keys(tables.all_quotes, tables.repeated_key_hashes)
 
 
 def feed_coverage_estimate(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -32,6 +32,9 @@ FUTURES_LEVELS = ("book_contracts", "futures_levels")
 LEVELS = (*FUTURES_LEVELS, "index_returns")
 CANDIDATES = (*LEVELS, "unquoted_days", "contract_days")
 
+# A book with no more contracts than this has under 100,000 rows a year, which one task handles with ease.
+CONTRACTS_PER_TASK = 256
+
 
 class Tables(Workspace):
     """Every table of the research, as a lazily defined attribute."""
@@ -75,13 +78,17 @@ class Tables(Workspace):
     def quarantine(self):
         return quotes.quarantine(self.all_quotes)
 
+    @table_using()
+    def repeated_key_hashes(self):
+        return quotes.repeated_key_hashes(self.all_quotes)
+
     @table_using()
     def book_contracts(self):
         return universe.book_contracts(self.books, self.hedge_universe)
 
     @table_using()
     def futures_panel(self):
-        return panels.futures_panel(self.futures_quotes)
+        return panels.futures_panel(quotes.daily_closes(self.futures_quotes, ["ticker"], panels.FUTURES_FIELDS))
 
     @table_using()
     def index_series(self):
@@ -93,7 +100,8 @@ class Tables(Workspace):
 
     @table_using()
     def futures_levels(self):
-        return panels.futures_levels(self.futures_quotes, self.book_contracts)
+        closes = quotes.daily_closes(self.futures_quotes, ["ticker_root"], panels.FUTURES_FIELDS)
+        return panels.futures_levels(closes, self.book_contracts)
 
     @table_using()
     def index_levels(self):
@@ -152,13 +160,17 @@ class Tables(Workspace):
 
     # Benchmark replication
 
+    @table_using("crossover_pair", "vol_window")
+    def sized_signals(self):
+        return replication.sized_signals(self.crossover_signal, self.settings.vol_window)
+
     @table_using("crossover_pair", "vol_window")
     def inverse_vol_weights(self):
-        return replication.inverse_vol_weights(self.book_contracts, self.crossover_signal, self.settings.vol_window)
+        return replication.inverse_vol_weights(self.book_contracts, self.sized_signals)
 
     @table
     def trend_portfolio(self):
-        return replication.trend_portfolio(self.book_contracts, self.crossover_signal, self.settings.vol_window)
+        return replication.trend_portfolio(self.book_contracts, self.sized_signals)
 
     @table
     def replicas(self):
@@ -281,7 +293,8 @@ class Tables(Workspace):
     @table
     def candidates(self):
         aligned = calendars.on_book_calendar(self.book_contracts, self.contract_days, self.unquoted_days)
-        return scores.hedge_candidates(aligned, self.index_returns)
+        largest = universe.largest_book(self.book_contracts).first().n_contracts
+        return scores.hedge_candidates(aligned, self.index_returns, whole_books=largest <= CONTRACTS_PER_TASK)
 
     def choices(self, *rules):
         return selection.rule_choices(self.candidates, rules)
@@ -387,8 +400,8 @@ class Tables(Workspace):
 
     @table
     def signal_components(self):
-        days = factors.signal_days(self.book_contracts, self.signal_series)
-        return factors.principal_components(self.signal_moments, days)
+        days = self.signal_series.selectExpr("contract", "explode(days) AS trade_date")
+        return factors.principal_components(self.signal_moments, calendars.calendar_lengths(self.book_contracts, days))
 
     @table
     def signal_pca(self):
@@ -402,7 +415,9 @@ class Tables(Workspace):
 
     @table
     def strategy_series(self):
-        return correlations.strategy_series(self.strategy_panel)
+        return correlations.strategy_series(
+            self.book_contracts, self.basis_spreads, self.crossover_signal, self.trend_replication
+        )
 
     @table
     def strategy_correlation(self):

@@ -53,7 +53,8 @@ def trend_replication(spark: SparkSession, data_dir: str, **options) -> DataFram
     Stores ``crossover_signal``, ``inverse_vol_weights`` and the result.
     """
     tables = Tables(spark, data_dir, **options)
-    return tables.store(*CROSSOVERS, "misc_series", "inverse_vol_weights", "trend_replication").trend_replication
+    tables.store(*CROSSOVERS, "misc_series", "sized_signals", "inverse_vol_weights", "trend_replication")
+    return tables.trend_replication
 
 
 def replication_correlation(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from hedgerow.settings import DEFAULTS, Settings
-from hedgerow.sources.folders import new_run_folder
+from hedgerow.sources.folders import Folder, new_run_folder
+from hedgerow.sources.inputs import COLUMNS
 from hedgerow.sources.stored import StoredTable
 
 
@@ -27,6 +28,8 @@ class Workspace:
         self.out_dir = str(out_dir or new_run_folder(spark)).rstrip("/")
         self.settings = settings
         self.outcomes: dict[str, str] = {}
+        inputs = Folder(spark, self.data_dir)
+        self._input_stamp = {"data_dir": inputs.path} | {name: str(inputs.size(f"{name}.parquet")) for name in COLUMNS}
         self._to_store: set[str] = set()
         self._frames: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
@@ -49,10 +52,13 @@ class Workspace:
         return name in self._to_store
 
     def stored(self, name: str) -> StoredTable:
-        """The place of a table in ``out_dir``. It counts as usable only for the same inputs and relevant settings."""
+        """The place of a table in ``out_dir``.
+
+        It is stamped with the inputs' sizes and the settings it depends on, so it is not reused once either changes.
+        """
         uses = getattr(getattr(type(self), name, None), "uses", ())
-        relevant = {key: value for key, value in asdict(self.settings).items() if uses is None or key in uses}
-        return StoredTable(self.spark, f"{self.out_dir}/{name}", stamp=f"{self.data_dir} {relevant}")
+        settings = {key: repr(value) for key, value in asdict(self.settings).items() if uses is None or key in uses}
+        return StoredTable(self.spark, f"{self.out_dir}/{name}", stamp=self._input_stamp | settings)
 
     def _resolve(self, name: str, define: Callable[[Self], DataFrame]) -> DataFrame:
         with self._locks.setdefault(name, Lock()):

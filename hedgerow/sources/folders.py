@@ -39,8 +39,9 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
     def size(self, name: str = ".") -> int:
-        """The number of bytes in the named entry, or in the whole folder."""
-        return self._files.getContentSummary(self._hadoop_path(self._location, name)).getLength()
+        """The number of bytes in the named entry, or in the whole folder; 0 if it does not exist."""
+        entry = self._hadoop_path(self._location, name)
+        return self._files.getContentSummary(entry).getLength() if self._files.exists(entry) else 0
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if there is no such file."""

@@ -2,12 +2,12 @@
 
 Every write goes to a new numbered subfolder and ends by adding a small manifest to it. Readers ignore
 subfolders without one, so they never see half a write, and nothing is ever overwritten or removed. A
-subfolder holds either the whole table or the rows that a merge changed.
+subfolder holds either the whole table or the rows that an append or a merge brought.
 """
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -22,72 +22,88 @@ from hedgerow.sources.folders import Folder
 DELETED = "_deleted"
 
 _MANIFEST = "_manifest.json"
-_MERGES_PER_REWRITE = 8
+
+# After this many appends or merges the table is rewritten whole, which keeps reading it cheap.
+_CHANGES_PER_REWRITE = 8
 
 
 @dataclass(frozen=True)
 class _Manifest:
-    """What one finished write holds. ``keys`` is empty when that is the whole table."""
+    """What one finished write holds: the ``whole`` table, rows to merge by ``keys``, or else rows to append."""
 
     schema: dict
     n_bytes: int
-    stamp: str
+    stamp: Mapping[str, str]
+    whole: bool
     keys: Sequence[str]
-    precedence: Sequence[str]
 
 
 class StoredTable:
-    """A table in the folder ``path``, with one writer at a time.
+    """A table in the folder ``path``, with one writer at a time, changed either by appends or by merges.
 
-    ``stamp`` describes what the table is made from; one written under another stamp is not usable.
+    ``stamp`` describes what the table is made from; one last written under another stamp is not usable.
     """
 
-    def __init__(self, spark: SparkSession, path: str, stamp: str = ""):
+    def __init__(self, spark: SparkSession, path: str, stamp: Mapping[str, str] | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._stamp = stamp
+        self._stamp = dict(stamp or {})
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._current_versions())
 
-    def is_usable(self) -> bool:
-        """Whether the table was finished under this stamp, and all its files are whole and open as Parquet."""
+    def is_usable(self, ignoring: Sequence[str] = ()) -> bool:
+        """Whether the table is finished, fits the stamp but for the entries ``ignoring``, and has no damaged file."""
         try:
             versions = self._current_versions()
+            stamp = versions[-1][1].stamp if versions else None
+            if stamp is None or any(stamp.get(key) != self._stamp[key] for key in self._stamp.keys() - ignoring):
+                return False
             for folder, manifest in versions:
-                if manifest.stamp != self._stamp or folder.size() - folder.size(_MANIFEST) != manifest.n_bytes:
+                if folder.size() - folder.size(_MANIFEST) != manifest.n_bytes:
                     return False
+                # Counting opens every file's footer without reading its columns.
                 self._load(folder, manifest).count()
         except (Py4JJavaError, PySparkException, ValueError):
             return False
-        return bool(versions)
+        return True
 
     def read(self) -> DataFrame:
         """The table as it is now. The result keeps its rows whatever is written later."""
         versions = self._current_versions()
         if not versions:
             raise FileNotFoundError(f"no finished table in {self._folder.path}")
-        whole, *merges = (self._load(*version) for version in versions)
-        _, newest = versions[-1]
-        return _apply_merges(whole, merges, list(newest.keys), newest.precedence) if merges else whole
+        whole, *changes = (self._load(*version) for version in versions)
+        keys = list(versions[-1][1].keys)
+        return _apply_merges(whole, changes, keys) if keys else reduce(DataFrame.unionByName, changes, whole)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back from it."""
-        return self._add_version(rows)
+        return self._add_version(rows, whole=True)
+
+    def append(self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Add ``rows`` and return them as read back. The occasional rewrite passes the table through ``condense``."""
+        n_versions = len(self._current_versions())
+        added = self._add_version(rows, whole=n_versions == 0)
+        if n_versions >= _CHANGES_PER_REWRITE:
+            self.write(condense(self.read()))
+        return added
 
-    def merge(self, rows: DataFrame, keys: Sequence[str], precedence: Sequence[str] = ()) -> DataFrame:
-        """Upsert ``rows``, one per non-null key, and return them as read back. Repeating a merge changes nothing.
+    def merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Upsert ``rows``, one per non-null key; one with a true `DELETED` column removes its key instead.
 
-        A row with a true `DELETED` column removes its key. With ``precedence`` columns, a row replaces the
-        stored one only if it does not rank below it. Only ``rows`` are written, except that every few merges
-        the table is rewritten whole to keep reading it cheap.
+        Only ``rows`` are written, and repeating a merge changes nothing.
         """
         n_versions = len(self._current_versions())
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         if n_versions == 0:
-            return self.write(rows.where(f"NOT {DELETED}").drop(DELETED))
-        merged = self._add_version(rows, keys, precedence)
-        if n_versions >= _MERGES_PER_REWRITE:
+            self.write(rows.where(f"NOT {DELETED}").drop(DELETED))
+        else:
+            self._add_version(rows, whole=False, keys=keys)
+        if n_versions >= _CHANGES_PER_REWRITE:
             self.write(self.read())
-        return merged.where(f"NOT {DELETED}").drop(DELETED)
 
     def next_version_path(self) -> str:
         """The subfolder that the next write will use."""
@@ -98,23 +114,23 @@ class StoredTable:
         return [name for name in self._folder.names() if re.fullmatch(r"v\d{8}", name)]
 
     def _current_versions(self) -> list[tuple[Folder, _Manifest]]:
-        """The newest finished whole table, then the finished merges since."""
+        """The newest finished whole table, then the finished changes since."""
         versions = []
         for name in reversed(self._version_names()):
             folder = self._folder / name
-            if text := folder.read_text(_MANIFEST):
+            if (text := folder.read_text(_MANIFEST)) is not None:
                 manifest = _Manifest(**json.loads(text))
                 versions.insert(0, (folder, manifest))
-                if not manifest.keys:
+                if manifest.whole:
                     return versions
         if versions:
-            raise ValueError(f"{self._folder.path} has lost the table that its merges apply to")
+            raise ValueError(f"{self._folder.path} has lost the table that its changes apply to")
         return []
 
-    def _add_version(self, rows: DataFrame, keys: Sequence[str] = (), precedence: Sequence[str] = ()) -> DataFrame:
+    def _add_version(self, rows: DataFrame, whole: bool, keys: Sequence[str] = ()) -> DataFrame:
         folder = Folder(self._spark, self.next_version_path())
         rows.write.parquet(folder.path)
-        manifest = _Manifest(rows.schema.jsonValue(), folder.size(), self._stamp, keys, precedence)
+        manifest = _Manifest(rows.schema.jsonValue(), folder.size(), self._stamp, whole, keys)
         folder.write_text(_MANIFEST, json.dumps(asdict(manifest)))
         return self._load(folder, manifest)
 
@@ -122,18 +138,12 @@ class StoredTable:
         return self._spark.read.schema(StructType.fromJson(manifest.schema)).parquet(folder.path)
 
 
-def _apply_merges(whole: DataFrame, merges: list[DataFrame], keys: list[str], precedence: Sequence[str]) -> DataFrame:
-    """Only keys that a merge touched are regrouped; the other stored rows pass straight through."""
-    numbered = (merge.withColumn("_merge", F.lit(number)) for number, merge in enumerate(merges, start=1))
-    changes = contenders = reduce(DataFrame.unionByName, numbered)
-    if precedence:
-        stored = whole.join(changes, keys, "left_semi").selectExpr("*", f"false AS {DELETED}", "0 AS _merge")
-        contenders = changes.unionByName(stored)
-    values = [column for column in whole.columns if column not in keys]
-    winners = (
-        contenders.groupBy(*keys)
-        .agg(F.max_by(F.struct(DELETED, *values), F.struct(*precedence, "_merge")).alias("_row"))
-        .where(f"NOT _row.{DELETED}")
-        .select(*keys, *(f"_row.{value}" for value in values))
-    )
-    return whole.join(changes, keys, "left_anti").unionByName(winners).select(*whole.columns)
+def _apply_merges(whole: DataFrame, merges: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Only the merged rows are regrouped; stored rows that no merge touched pass straight through."""
+    numbered = (merge.withColumn("_merge", F.lit(number)) for number, merge in enumerate(merges))
+    changes = latest = reduce(DataFrame.unionByName, numbered)
+    if len(merges) > 1:
+        values = [column for column in merges[0].columns if column not in keys]
+        latest = changes.groupBy(*keys).agg(*(F.max_by(value, "_merge").alias(value) for value in values))
+    untouched = whole.join(changes, keys, "left_anti").select(*whole.columns)
+    return untouched.unionByName(latest.where(f"NOT {DELETED}").select(*whole.columns))

@@ -9,10 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedgerow.functions.tickers import CONVEXITY_FIELD, DURATION_FIELD
 from hedgerow.operators import universe
 from hedgerow.operators.combine import stack
-from hedgerow.operators.panels import INDEX_FIELDS, RISK_FIELDS
+from hedgerow.operators.panels import INDEX_FIELDS, PRICE_FIELDS, RISK_FIELDS
 from hedgerow.operators.quotes import IS_USABLE, normalise
 from hedgerow.settings import DEFAULTS, Settings
 from hedgerow.sources.inputs import FEEDS, read_input, stream_input
@@ -24,16 +23,16 @@ _IS_LATE = "received_at > quote_ts + INTERVAL 48 HOURS"
 
 def stream_risk_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep ``daily_risk``, each future's duration and convexity per day, current from the risk feed."""
-    risk = _quotes(spark, data_dir, "futures_risk").where(F.col("field_name").isin(DURATION_FIELD, CONVEXITY_FIELD))
     table = LiveTable(spark, "daily_risk", ["contract", "trade_date"], **options)
-    return table.follow_quotes(risk, revisions.daily_risk)
+    return table.follow_quotes(_quotes(spark, data_dir, "futures_risk"), RISK_FIELDS, revisions.daily_risk)
 
 
 def stream_trend_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, **options) -> DataFrame:
-    """Keep ``trend_positions``, the position that the crossover rule takes next in each future, current."""
-    revise = partial(revisions.trend_positions, pair=settings.crossover_pair)
-    table = LiveTable(spark, "trend_positions", ["contract"], **options)
-    return table.follow_quotes(_quotes(spark, data_dir, "futures_prices"), revise)
+    """Keep ``positions_<short>_<long>``, the position that the crossover rule takes next in each future, current."""
+    short, long = settings.crossover_pair
+    table = LiveTable(spark, f"positions_{short}_{long}", ["contract"], **options)
+    revise = partial(revisions.trend_positions, read_positions=table.read, pair=(short, long))
+    return table.follow_quotes(_quotes(spark, data_dir, "futures_prices"), PRICE_FIELDS, revise)
 
 
 def stream_hedge_match(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -42,12 +41,10 @@ def stream_hedge_match(spark: SparkSession, data_dir: str, **options) -> DataFra
     The books and their ticker lists are taken as fixed; after changing them, start in a new ``out_dir``.
     """
     listed = universe.book_contracts(read_input(spark, data_dir, "books"), read_input(spark, data_dir, "hedge_universe"))
-    durations = stack(
-        _quotes(spark, data_dir, "futures_risk").where(RISK_FIELDS["ctd_dur"]),
-        _quotes(spark, data_dir, "index_quotes").where(INDEX_FIELDS["mod_dur"]),
-    )
+    quotes = stack(_quotes(spark, data_dir, "futures_risk"), _quotes(spark, data_dir, "index_quotes"))
+    durations = {"ctd_dur": RISK_FIELDS["ctd_dur"], "mod_dur": INDEX_FIELDS["mod_dur"]}
     table = LiveTable(spark, "hedge_matches", ["book_id", "trade_date"], **options)
-    return table.follow_quotes(durations, partial(revisions.hedge_matches, book_contracts=listed))
+    return table.follow_quotes(quotes, durations, partial(revisions.hedge_matches, book_contracts=listed))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -1,10 +1,11 @@
 """A stored table fed by a stream."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hedgerow.operators.quotes import DAILY_KEY, PRECEDENCE, closing_quotes
+from hedgerow.operators.quotes import usable_quotes
+from hedgerow.plans.deliveries import Delivery, record_delivery
 from hedgerow.sources.folders import new_run_folder
 from hedgerow.sources.stored import StoredTable
 
@@ -27,36 +28,37 @@ class LiveTable:
         out_dir: str | None = None,
         poll_every: str | None = None,
     ):
-        self._spark = spark
-        self._path = f"{out_dir or new_run_folder(spark)}/{name}"
+        path = f"{out_dir or new_run_folder(spark)}/{name}"
+        self._table = StoredTable(spark, path)
+        self._closes = StoredTable(spark, f"{path}_closes")
+        self._checkpoint = f"{path}_checkpoint"
         self._keys = keys
         self._trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
 
+    def read(self) -> DataFrame:
+        """The rows after the last finished batch."""
+        return self._table.read()
+
     def follow_aggregate(self, aggregate: DataFrame) -> DataFrame:
         """Keep the table equal to a streaming aggregation, and return its rows at the end of the run."""
         return self._follow(aggregate, lambda updated: updated)
 
-    def follow_quotes(self, quotes: DataFrame, revise: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    def follow_quotes(
+        self, quotes: DataFrame, fields: Mapping[str, str], revise: Callable[[Delivery], DataFrame]
+    ) -> DataFrame:
         """Keep the table current from a stream of normalised quotes, and return its rows at the end of the run.
 
-        A correction may come years late, so no watermark could ever release a day's state. The counting quotes
-        are therefore kept in a second stored table instead of in executor memory. ``revise(arrived, known)``
-        gets those of the batch and all of them, and returns the rows of this table that the batch affects.
+        A correction may come years late, so no watermark could ever release a day's state. The daily closes of
+        ``fields`` per root are therefore kept in a second stored table instead of in executor memory. ``revise``
+        returns the rows of this table that a batch affects.
         """
-        closes = StoredTable(self._spark, f"{self._path}_closes")
-
-        def revised_rows(batch: DataFrame) -> DataFrame:
-            arrived = closes.merge(closing_quotes(batch), DAILY_KEY, PRECEDENCE)
-            return revise(arrived, closes.read())
-
-        return self._follow(quotes, revised_rows)
+        wanted = usable_quotes(quotes, fields)
+        return self._follow(wanted, lambda batch: revise(record_delivery(self._closes, batch, ["ticker_root"], fields)))
 
     def _follow(self, stream: DataFrame, upserts_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        table = StoredTable(self._spark, self._path)
-
         def upsert(batch: DataFrame, _batch_id: int) -> None:
-            table.merge(upserts_of(batch), self._keys)
+            self._table.merge(upserts_of(batch), self._keys)
 
-        writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self._path}_checkpoint")
+        writer = stream.writeStream.outputMode("update").option("checkpointLocation", self._checkpoint)
         writer.foreachBatch(upsert).trigger(**self._trigger).start().awaitTermination()
-        return table.read()
+        return self.read()

@@ -1,59 +1,92 @@
-"""The rows of each live table that a batch of quotes affects, recomputed from all quotes known.
+"""The rows of each live table that a delivery of quotes affects.
 
-``arrived`` and ``known`` hold the counting quote per feed, root, field and day: of the batch, and of everything
-so far. Recomputing from ``known`` makes the result independent of arrival order and batch boundaries.
+Each result depends only on which quotes are known, not on their order of arrival or on batch boundaries.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hedgerow.functions.series import by_day
-from hedgerow.functions.tickers import CONVEXITY_FIELD, DURATION_FIELD, index_code
+from hedgerow.functions.tickers import index_code
 from hedgerow.operators.combine import fan_out, per_book, stack
 from hedgerow.operators.exponential import smoothing_factor
 from hedgerow.operators.hedges import SQUARED_GAP, with_neutral_weights
-from hedgerow.operators.ranking import lowest
-from hedgerow.settings import DEFAULTS, SpanPair
-
-
-def daily_risk(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """Duration and convexity, with their quote ids, of each contract and day that the batch quotes."""
-    columns = {
-        "ctd_dur": (DURATION_FIELD, "quote_value"),
-        "dur_quote_id": (DURATION_FIELD, "quote_id"),
-        "ctd_cnvx": (CONVEXITY_FIELD, "quote_value"),
-        "cnvx_quote_id": (CONVEXITY_FIELD, "quote_id"),
-    }
-    pivoted = (f"max(IF(field_name = '{field}', {value}, NULL)) AS {name}" for name, (field, value) in columns.items())
-    return (
-        known.join(arrived, ["ticker_root", "trade_date"], "left_semi")
-        .groupBy(F.col("ticker_root").alias("contract"), "trade_date")
-        .agg(*map(F.expr, pivoted))
+from hedgerow.operators.ranking import BOOK_DAY, lowest
+from hedgerow.plans.deliveries import Delivery
+from hedgerow.settings import SpanPair
+
+
+def daily_risk(delivery: Delivery) -> DataFrame:
+    """Duration and convexity, with their quote ids, of each contract and day that the delivery quotes."""
+    return delivery.closes(delivery.touched("ticker_root", "trade_date")).selectExpr(
+        "ticker_root AS contract",
+        "trade_date",
+        "ctd_dur.quote_value AS ctd_dur",
+        "ctd_dur.quote_id AS dur_quote_id",
+        "ctd_cnvx.quote_value AS ctd_cnvx",
+        "ctd_cnvx.quote_id AS cnvx_quote_id",
     )
 
 
-def trend_positions(arrived: DataFrame, known: DataFrame, pair: SpanPair = DEFAULTS.crossover_pair) -> DataFrame:
-    """The latest crossover signal and position of each contract that the batch quotes.
+def trend_positions(delivery: Delivery, read_positions: Callable[[], DataFrame], pair: SpanPair) -> DataFrame:
+    """The latest crossover signal and position of each contract that the delivery quotes.
 
-    Only the last mean is wanted, and the last price exceeds it by every past move decayed by its age. That is
-    a plain sum, and exactly 0 if the price never moved.
+    A contract that only gains later days goes on from its stored means. One with a late or corrected price is
+    replayed from its first day, as is any contract when a batch is repeated.
     """
-    series = by_day("ticker_root")
-    short_decay, long_decay = (1 - smoothing_factor(span) for span in pair)
-    history = known.join(arrived.select("ticker_root").distinct(), "ticker_root", "left_semi").withColumns(
-        {
-            "move": F.coalesce(F.col("quote_value") - F.lag("quote_value").over(series), F.lit(0.0)),
-            "age": F.count("*").over(Window.partitionBy("ticker_root")) - F.row_number().over(series) + 1,
-        }
+    if delivery.earlier is None:
+        return _last_crossover(_as_steps(delivery.arrived), pair)
+    first_days = _as_steps(delivery.arrived).groupBy("contract").agg(F.expr("min(last_date) AS from_date"))
+    stored = read_positions().join(first_days, "contract")
+    replayed = stored.where("from_date <= last_date").selectExpr("contract AS ticker_root")
+    steps = _as_steps(delivery.closes(replayed))
+    return _last_crossover(stack(steps, stored.where("from_date > last_date").select(*steps.columns)), pair)
+
+
+def hedge_matches(delivery: Delivery, book_contracts: DataFrame) -> DataFrame:
+    """The best duration match and its weights for each book and day on which the delivery quotes either leg."""
+    closes = delivery.closes(delivery.touched("trade_date"))
+    if delivery.earlier is None:
+        candidates = per_book(book_contracts, _contract_durations(closes))
+    else:
+        listed = fan_out(book_contracts, _revised_days(delivery.arrived, book_contracts), "book_id")
+        candidates = listed.join(_contract_durations(closes), ["contract", "trade_date"])
+    legs = candidates.join(_index_durations(closes), ["index_code", "trade_date"])
+    matches = lowest(legs.selectExpr("*", f"{SQUARED_GAP} AS gap"), "gap")
+    return with_neutral_weights(matches.select(*BOOK_DAY, "contract", "ctd_dur", "mod_dur"))
+
+
+def _as_steps(closes: DataFrame) -> DataFrame:
+    """Each daily price in the shape of a stored position, as if it were a history of one day."""
+    return closes.selectExpr(
+        "ticker_root AS contract",
+        "1L AS n_days",
+        "trade_date AS last_date",
+        *(f"px.quote_value AS {column}" for column in ("px", "short_mean", "long_mean")),
     )
+
+
+def _last_crossover(steps: DataFrame, pair: SpanPair) -> DataFrame:
+    """Only the last mean is wanted, and the last price exceeds it by every past move, decayed by its age.
+
+    That is a plain sum, and exactly 0 if the price never moved.
+    """
+    newest_first = Window.partitionBy("contract").orderBy(F.desc("last_date"))
+
+    def excess(mean: str, span: int) -> str:
+        decay = f"{1 - smoothing_factor(span)}D"
+        return f"sum((px - {mean} + {decay} * coalesce(px - lag_px, 0D)) * pow({decay}, age))"
+
     return (
-        history.groupBy(F.col("ticker_root").alias("contract"))
+        steps.withColumns({"lag_px": F.lead("px").over(newest_first), "age": F.row_number().over(newest_first) - 1})
+        .groupBy("contract")
         .agg(
-            F.expr("count(*) AS n_days"),
-            F.expr("max(trade_date) AS last_date"),
-            F.expr("max_by(quote_value, trade_date) AS px"),
-            F.expr(f"sum(move * pow({short_decay}D, age)) AS short_excess"),
-            F.expr(f"sum(move * pow({long_decay}D, age)) AS long_excess"),
+            F.expr("sum(n_days) AS n_days"),
+            F.expr("max(last_date) AS last_date"),
+            F.expr("max_by(px, last_date) AS px"),
+            F.expr(f"{excess('short_mean', pair[0])} AS short_excess"),
+            F.expr(f"{excess('long_mean', pair[1])} AS long_excess"),
         )
         .selectExpr(
             "contract",
@@ -68,28 +101,19 @@ def trend_positions(arrived: DataFrame, known: DataFrame, pair: SpanPair = DEFAU
     )
 
 
-def hedge_matches(arrived: DataFrame, known: DataFrame, book_contracts: DataFrame) -> DataFrame:
-    """The best duration match and its weights for each book and day on which the batch quotes either leg."""
-    day = ["book_id", "index_code", "trade_date"]
+def _revised_days(arrived: DataFrame, book_contracts: DataFrame) -> DataFrame:
     holders = book_contracts.select("book_id", "index_code").distinct()
-    revised_days = stack(
-        per_book(book_contracts, _contract_durations(arrived)).select(*day),
-        fan_out(holders, _index_durations(arrived), "index_code").select(*day),
+    return stack(
+        per_book(book_contracts, _contract_durations(arrived)).select(*BOOK_DAY),
+        fan_out(holders, _index_durations(arrived), "index_code").select(*BOOK_DAY),
     ).distinct()
-    with_index = revised_days.join(_index_durations(known), ["index_code", "trade_date"])
-    candidates = (
-        fan_out(book_contracts.drop("index_code"), with_index, "book_id")
-        .join(_contract_durations(known), ["contract", "trade_date"])
-        .selectExpr("*", f"{SQUARED_GAP} AS gap")
-    )
-    return with_neutral_weights(lowest(candidates, "gap").select("book_id", "trade_date", "contract", "ctd_dur", "mod_dur"))
 
 
 def _contract_durations(closes: DataFrame) -> DataFrame:
-    risk = closes.where("feed = 'futures_risk'")
-    return risk.selectExpr("ticker_root AS contract", "trade_date", "quote_value AS ctd_dur")
+    quoted = closes.where("ctd_dur IS NOT NULL")
+    return quoted.selectExpr("ticker_root AS contract", "trade_date", "ctd_dur.quote_value AS ctd_dur")
 
 
 def _index_durations(closes: DataFrame) -> DataFrame:
-    indices = closes.where("feed = 'index_quotes'")
-    return indices.select(index_code().alias("index_code"), "trade_date", F.col("quote_value").alias("mod_dur"))
+    quoted = closes.where("mod_dur IS NOT NULL").withColumn("index_code", index_code())
+    return quoted.selectExpr("index_code", "trade_date", "mod_dur.quote_value AS mod_dur")

@@ -12,7 +12,7 @@ from hedgerow.plans.tables import Tables
 from hedgerow.settings import DEFAULTS
 from hedgerow.sources.stored import StoredTable
 from tests.helpers import assert_same_rows, defined, snapshot
-from tests.market import Market, weekdays
+from tests.market import Market, awkward_market, weekdays
 
 
 class Stopped(Exception):
@@ -73,9 +73,8 @@ def test_merging_a_delivery_twice_changes_nothing_more(spark, awkward_dir, tmp_p
     assert_stored_as_defined(spark, awkward_dir, tmp_path, "futures_panel")
 
 
-@pytest.mark.parametrize("merge_number", [1, 2])
-def test_an_interrupted_panel_merge_can_be_rerun(spark, awkward_dir, tmp_path, monkeypatch, merge_number):
-    stop_at_merge(monkeypatch, merge_number)
+def test_an_interrupted_panel_merge_can_be_rerun(spark, awkward_dir, tmp_path, monkeypatch):
+    stop_at_merge(monkeypatch, 1)
     with pytest.raises(Stopped):
         maintenance.panel_restatement_merge(spark, awkward_dir, out_dir=tmp_path)
     changes = maintenance.panel_restatement_merge(spark, awkward_dir, out_dir=tmp_path)
@@ -83,7 +82,7 @@ def test_an_interrupted_panel_merge_can_be_rerun(spark, awkward_dir, tmp_path, m
     assert_stored_as_defined(spark, awkward_dir, tmp_path, "futures_panel")
 
 
-@pytest.mark.parametrize("merge_number", [2, 3])
+@pytest.mark.parametrize("merge_number", [1, 2])
 def test_an_interrupted_grid_refresh_can_be_rerun(spark, awkward_dir, tmp_path, monkeypatch, merge_number):
     stop_at_merge(monkeypatch, merge_number)
     with pytest.raises(Stopped):
@@ -92,6 +91,17 @@ def test_an_interrupted_grid_refresh_can_be_rerun(spark, awkward_dir, tmp_path,
     assert_stored_as_defined(spark, awkward_dir, tmp_path, "trend_grid", "futures_levels")
 
 
+def test_new_files_rebuild_every_table_but_those_brought_up_to_date(spark, awkward_dir, tmp_path):
+    market, out_dir = awkward_market(), tmp_path / "out"
+    cutoffs = [datetime.min, datetime(2024, 8, 1), datetime(2024, 11, 1), datetime.max]
+    for part, (start, end) in enumerate(itertools.pairwise(cutoffs)):
+        data_dir = market.write(tmp_path / "data", part, keep=lambda row: start <= row["received_at"] < end)
+        maintenance.panel_restatement_merge(spark, data_dir, cutoff=start, out_dir=out_dir)
+        outcomes = Tables(spark, data_dir, out_dir).store("futures_panel", "crossover_signal").outcomes
+        assert outcomes == {"futures_panel": "reused", "crossover_signal": "built"}
+    assert_stored_as_defined(spark, awkward_dir, out_dir, "futures_panel", "crossover_signal")
+
+
 def test_a_correction_that_flattens_a_contract_removes_its_grid_rows(spark, tmp_path):
     market, days = Market(), weekdays(5)
     market.book(1, "IX", ["AB"])

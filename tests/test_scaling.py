@@ -53,9 +53,17 @@ def test_plans_stay_partitioned_and_in_the_jvm(tables, plan_of, name):
     assert not re.search("SinglePartition|Cartesian|Broadcast|Python|InPandas|InArrow", plan)
 
 
-def test_all_rules_cost_no_more_shuffles_than_one_smoothed_rule(tables, plan_of):
-    one, every = (plan_of(tables.choices(*rules)).count("Exchange") for rules in (["ratio_5"], tables.all_rules))
-    assert one == every
+def test_small_books_need_no_shuffle_between_candidates_and_league(tables, plan_of):
+    assert plan_of(tables.hedge_rule_league).count("Exchange") == plan_of(tables.candidates).count("Exchange")
+
+
+def test_the_contracts_of_a_large_book_are_never_gathered_in_one_task(tables, awkward_dir, plan_of, monkeypatch):
+    by_book_alone = r"hashpartitioning\(book_id#\d+L, \d+\)"
+    assert re.search(by_book_alone, plan_of(tables.choices(*tables.all_rules)))
+    monkeypatch.setattr("hedgerow.plans.tables.CONTRACTS_PER_TASK", 3)
+    with_large_book = Tables(tables.spark, awkward_dir, tables.out_dir).store(*CANDIDATES)
+    assert not re.search(by_book_alone, plan_of(with_large_book.choices(*tables.all_rules)))
+    assert_same_rows(with_large_book.hedge_rule_league, defined(awkward_dir, "hedge_rule_league"))
 
 
 def test_the_whole_trend_grid_is_one_shuffle(tables, plan_of):

@@ -101,8 +101,9 @@ def test_merges_insert_update_and_delete(spark, tmp_path):
     assert len({file.split("/")[-2] for file in table.read().inputFiles()}) < 5
 
 
-def test_precedence_keeps_a_newer_row_from_an_older_arrival(spark, tmp_path):
-    table = StoredTable(spark, tmp_path)
-    for rows in ([(1, 5, "kept"), (2, 5, "replaced")], [(1, 4, "older"), (2, 7, "newer")], [(2, 6, "older")]):
-        table.merge(spark.createDataFrame(rows, "k int, at int, v string"), ["k"], precedence=["at"])
-    assert sorted(table.read().collect()) == [(1, 5, "kept"), (2, 7, "newer")]
+def test_appends_are_condensed_now_and_then(spark, tmp_path):
+    table, counts = StoredTable(spark, tmp_path), []
+    for _ in range(10):
+        assert table.append(spark.range(2), condense=lambda rows: rows.distinct()).count() == 2
+        counts.append(table.read().count())
+    assert counts == [2, 4, 6, 8, 10, 12, 14, 16, 2, 4]

@@ -1,10 +1,14 @@
 """Live tables end the same whatever the batches, their order, and the stops between them."""
 
+import itertools
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hedgerow.catalog import STREAMING_JOBS
 from hedgerow.sources.stored import StoredTable
+from hedgerow.streaming.jobs import stream_trend_positions
 from tests.helpers import assert_same_rows, defined
 from tests.market import awkward_market
 
@@ -34,3 +38,12 @@ def test_deliveries_with_stops_and_a_crash(spark, awkward_dir, tmp_path, monkeyp
     deliver(1)
     assert_same_rows(run(), defined(awkward_dir, name))
     assert_same_rows(run(), defined(awkward_dir, name))
+
+
+def test_positions_go_on_from_stored_means_month_after_month(spark, awkward_dir, tmp_path):
+    market = awkward_market()
+    cutoffs = [datetime.min, *(datetime(2024, month, 1) for month in range(4, 13)), datetime.max]
+    for part, (start, end) in enumerate(itertools.pairwise(cutoffs)):
+        data_dir = market.write(tmp_path / "data", part, keep=lambda row: start <= row["received_at"] < end)
+        positions = stream_trend_positions(spark, data_dir, out_dir=tmp_path / "out")
+    assert_same_rows(positions, defined(awkward_dir, "stream_trend_positions"))
