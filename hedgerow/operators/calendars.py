@@ -4,16 +4,12 @@ It consists of the days on which any of the book's contracts is quoted. Sets of
 so finding a calendar never shuffles daily rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hedgerow.functions.series import by_day, through_today
+from hedgerow.functions.series import before_today, by_day, through_today
 from hedgerow.operators.combine import fan_out, per_book
 
-# A set of days is held as one 64-bit mask per period of 64 days.
-_PERIOD = "shiftright(unix_date({}), 6)"
-_DAY_BIT = "shiftleft(1L, unix_date(trade_date) & 63)"
-
 
 def calendar_lengths(book_contracts: DataFrame, contract_rows: DataFrame) -> DataFrame:
     """``n_book_days``, the number of days on which any of a book's contracts has a row."""
@@ -24,16 +20,15 @@ def calendar_lengths(book_contracts: DataFrame, contract_rows: DataFrame) -> Dat
 def unquoted_days(book_contracts: DataFrame, contract_rows: DataFrame) -> DataFrame:
     """The days of each book's calendar that a contract lacks in ``contract_rows``, from its first row on."""
     masks = _contract_masks(contract_rows)
-    starts = contract_rows.groupBy("contract").agg(F.expr("min(trade_date) AS first_date"))
+    earlier_periods = before_today(Window.partitionBy("book_id", "contract").orderBy("period"))
     return (
         fan_out(book_contracts, _book_masks(book_contracts, masks), "book_id")
-        .join(starts, "contract")
-        .where(f"period >= {_PERIOD.format('first_date')}")
         .join(masks, ["contract", "period"], "left")
+        .withColumn("started", F.count("quoted").over(earlier_periods) > 0)
         .selectExpr("*", "open & ~coalesce(quoted, 0L) AS missing")
-        .where("missing <> 0")
+        .where("missing <> 0 AND (started OR quoted <> 0)")
         .selectExpr("*", "explode(sequence(0, 63)) AS day")
-        .where("bit_get(missing, day) = 1 AND period * 64 + day > unix_date(first_date)")
+        .where("bit_get(missing, day) = 1 AND (started OR shiftleft(quoted, 63 - day) <> 0)")
         .selectExpr(*book_contracts.columns, "date_from_unix_date(period * 64 + day) AS trade_date")
     )
 
@@ -64,8 +59,10 @@ def panel_returns(aligned: DataFrame, fill: bool = True) -> DataFrame:
 
 
 def _contract_masks(contract_rows: DataFrame) -> DataFrame:
-    period = F.expr(f"{_PERIOD.format('trade_date')} AS period")
-    return contract_rows.groupBy("contract", period).agg(F.expr(f"bit_or({_DAY_BIT}) AS quoted"))
+    """One row per contract and ``period`` of 64 days, with a bit of ``quoted`` set for each day that has a row."""
+    period = F.expr("shiftright(unix_date(trade_date), 6) AS period")
+    quoted = F.expr("bit_or(shiftleft(1L, unix_date(trade_date) & 63)) AS quoted")
+    return contract_rows.groupBy("contract", period).agg(quoted)
 
 
 def _book_masks(book_contracts: DataFrame, contract_masks: DataFrame) -> DataFrame:

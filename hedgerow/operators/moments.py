@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hedgerow.operators.combine import spread
+
 _SCHEMA = (
     "book_id bigint, series_a string, series_b string, n_days bigint, "
     "mean_a double, mean_b double, squares_a double, squares_b double, products double"
@@ -41,7 +43,7 @@ def pairwise_moments(packed: DataFrame, tile_size: int = 128) -> DataFrame:
     large_books = (
         packed.groupBy("book_id").agg(F.expr(f"int(ceil(count(*) / {tile_size})) AS n_tiles")).where("n_tiles > 1")
     )
-    return (
+    dealt = (
         packed.join(large_books, "book_id", "left")
         .selectExpr(
             "book_id",
@@ -52,16 +54,20 @@ def pairwise_moments(packed: DataFrame, tile_size: int = 128) -> DataFrame:
             "explode(sequence(0, coalesce(n_tiles, 1) - 1)) AS partner",
         )
         .selectExpr("*", "least(tile, partner) AS low_tile", "greatest(tile, partner) AS high_tile")
-        .groupBy("book_id", "low_tile", "high_tile")
-        .applyInArrow(_block_moments, _SCHEMA)
     )
+    # Without an explicit shuffle Spark would keep the join's partitioning, and with it a whole book in one task.
+    block = ["book_id", "low_tile", "high_tile"]
+    return spread(dealt, *block).groupBy(*block).applyInArrow(_block_moments, _SCHEMA)
 
 
-def as_matrices(moments: pa.Table, *columns: str) -> tuple[list[str], list[np.ndarray]]:
+def as_matrices(moments: pa.Table, *columns: str) -> tuple[list[str], np.ndarray]:
     """One book's rows of `pairwise_moments` as its sorted series names and one square matrix per column."""
-    ordered = moments.sort_by([("series_a", "ascending"), ("series_b", "ascending")])
-    names = ordered["series_a"].unique().to_pylist()
-    return names, [ordered[column].to_numpy().reshape(len(names), len(names)) for column in columns]
+    names = moments["series_a"].unique().sort()
+    a, b = (pc.index_in(moments[side], names).to_numpy() for side in ("series_a", "series_b"))
+    matrices = np.empty((len(columns), len(names), len(names)))
+    for matrix, column in zip(matrices, columns):
+        matrix[a, b] = moments[column].to_numpy()
+    return names.to_pylist(), matrices
 
 
 def _block_moments(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
