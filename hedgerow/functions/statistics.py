@@ -11,7 +11,7 @@ from hedgerow.settings import TRADING_DAYS
 
 def sample_std(value: str) -> Column:
     """Sample standard deviation: null for fewer than two values, exactly 0 if all are equal."""
-    return F.expr(f"CASE WHEN min({value}) < max({value}) THEN stddev_samp({value}) WHEN count({value}) > 1 THEN 0D END")
+    return F.expr(f"IF(count({value}) > 1 AND min({value}) = max({value}), 0D, stddev_samp({value}))")
 
 
 def sharpe_ratio(value: str, periods: int = TRADING_DAYS, over: WindowSpec | None = None) -> Column:

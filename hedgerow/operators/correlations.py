@@ -107,7 +107,9 @@ def _strategies(
     replicated = trend_replication.withColumns(changes).selectExpr("*", f"{STACKED_LEVELS} AS (name, level)")
 
     def family(rows: DataFrame, owner: str, name: str, label: str, value: str) -> DataFrame:
-        return rows.selectExpr(owner, f"{label} AS strategy", "trade_date", f"'{name}' AS family", f"{value} AS signal_bps")
+        return rows.selectExpr(
+            owner, f"{label} AS strategy", "trade_date", f"'{name}' AS family", f"{value} AS signal_bps"
+        )
 
     return (
         family(basis_spreads, "book_id", "basis", f"'{BASIS_PREFIX}' || strategy", "spread"),

@@ -59,7 +59,7 @@ def _decompose(pairs: pa.Table, days: pa.Table, n_loadings: int) -> pa.Table:
     variances, vectors = np.linalg.eigh(scatter)
     variances, vectors = np.maximum(variances[::-1], 0.0), vectors.T[::-1]
     n_components = len(names) if variances[0] > 0 else 0
-    loadings = [vector * np.sign(vector[np.abs(vector).argmax()]) for vector in vectors[: min(n_loadings, n_components)]]
+    loadings = [vector * np.sign(max(vector, key=abs)) for vector in vectors[: min(n_loadings, n_components)]]
     padding = [None] * (n_components - len(loadings))
     return pa.table(
         {

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.functions.dates import month_start
+from hedgerow.functions.series import by_day, through_today
 from hedgerow.functions.statistics import date_range, sample_std, sharpe_ratio
 from hedgerow.operators.combine import stack
 from hedgerow.operators.curves import SIGNAL
+from hedgerow.settings import DEFAULTS, TRADING_DAYS
 
 # An estimated quantile is off by at most 1 / accuracy in rank.
 _QUANTILE_ACCURACY = 2000
@@ -22,6 +24,43 @@ def basis_sharpe(basis_spreads: DataFrame) -> DataFrame:
     )
 
 
+def spread_drawdowns(cumulative_spread: DataFrame) -> DataFrame:
+    """Each strategy's deepest fall from its best running profit, the day it bottomed, and the fall at the end."""
+    peak = F.max("cum_spread").over(through_today(by_day("book_id", "strategy")))
+    return (
+        cumulative_spread.withColumn("drawdown", F.greatest(peak, F.lit(0.0)) - F.col("cum_spread"))
+        .groupBy("book_id", "strategy")
+        .agg(
+            F.expr("max_by(cum_spread, trade_date) AS total_spread"),
+            F.expr("max(drawdown) AS max_drawdown"),
+            F.expr("IF(max(drawdown) > 0, min_by(trade_date, struct(-drawdown, trade_date)), NULL) AS trough_date"),
+            F.expr("max_by(drawdown, trade_date) AS last_drawdown"),
+        )
+    )
+
+
+def rule_trading_costs(rule_basis: DataFrame, cost: float = DEFAULTS.trading_cost) -> DataFrame:
+    """How much futures weight each rule trades, and its Sharpe ratio before and after paying ``cost`` per unit.
+
+    Keeping a contract trades the change in weight; a switch closes the old position and opens the new one.
+    ``break_even_cost`` is the cost that would take the whole return, negative for a rule that loses anyway.
+    """
+    series = by_day("book_id", "hedge_rule")
+    earlier = {"lag_contract": F.lag("contract").over(series), "lag_weight": F.lag("tsy_weight", 1, 0.0).over(series)}
+    return (
+        rule_basis.withColumns(earlier)
+        .selectExpr("*", "IF(contract = lag_contract, abs(tsy_weight - lag_weight), tsy_weight + lag_weight) AS traded")
+        .groupBy("book_id", "hedge_rule")
+        .agg(
+            F.expr("count(*) AS n_days"),
+            F.expr(f"avg(traded) * {TRADING_DAYS} AS annual_turnover"),
+            sharpe_ratio("basis_rtn").alias("gross_sharpe"),
+            sharpe_ratio(f"basis_rtn - {cost}D * traded").alias("net_sharpe"),
+            F.expr("try_divide(sum(basis_rtn), sum(traded)) AS break_even_cost"),
+        )
+    )
+
+
 def lookahead_audit(held_matches: DataFrame) -> DataFrame:
     """What the adaptive basis gains per book from same-day weights over the previous day's."""
     return held_matches.groupBy("book_id").agg(

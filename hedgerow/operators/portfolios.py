@@ -46,7 +46,11 @@ def equal_risk_weights(common_moments: DataFrame, min_days: int = 60) -> DataFra
 
 
 def regression_days(
-    book_contracts: DataFrame, books: DataFrame, crossover_signal: DataFrame, misc_series: DataFrame, min_train: int = 60
+    book_contracts: DataFrame,
+    books: DataFrame,
+    crossover_signal: DataFrame,
+    misc_series: DataFrame,
+    min_train: int = 60,
 ) -> DataFrame:
     """Each book's days with a benchmark return (``target``) and any trend return; the first four fifths ``train``.
 
@@ -155,7 +159,7 @@ def _risk_parity(covariance: np.ndarray) -> np.ndarray:
 
 
 def _least_squares(moments: pa.Table) -> pa.Table:
-    """Solve the normal equations with unit-length columns, so that a quiet contract is not taken for a collinear one."""
+    """Solve the normal equations with unit-length columns, lest a quiet contract be taken for a collinear one."""
     (_, *contracts), (dots,) = as_matrices(moments, "dot")
     lengths = np.sqrt(np.diag(dots)[1:])
     lengths[lengths == 0] = 1.0

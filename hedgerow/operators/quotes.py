@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.functions.dates import month_start
@@ -110,7 +110,8 @@ def repeated_key_hashes(quotes: DataFrame) -> DataFrame:
 def repeated_keys(quotes: DataFrame, repeated_key_hashes: DataFrame) -> DataFrame:
     """The daily keys with several usable rows, and how many quotes and values those rows amount to.
 
-    Exact distinct counts take three shuffles, so only the few rows with a repeated hash go through them.
+    Exact distinct counts take three shuffles, so only the few rows with a repeated hash go through them. That is
+    a many-to-one join, which adaptive execution splits if one key holds much of a feed.
     """
     per_value = (
         quotes.where(IS_USABLE)
@@ -131,17 +132,14 @@ def repeated_keys(quotes: DataFrame, repeated_key_hashes: DataFrame) -> DataFram
 
 def strict_quotes(quotes: DataFrame) -> DataFrame:
     """Like `clean_quotes`, for feeds that promise one row per daily key: a repeated key fails the job."""
-    daily = (
+    message = f"concat_ws(' ', 'repeated daily key:', {', '.join(DAILY_KEY)})"
+    return (
         quotes.where(IS_USABLE)
         .groupBy(*DAILY_KEY)
-        .agg(F.expr("count(*) AS n_rows"), F.expr("max(quote_value) AS quote_value"), F.expr("max(quote_id) AS quote_id"))
+        .agg(F.expr("count(*) AS n_rows"), *(F.max(column).alias(column) for column in ("quote_value", "quote_id")))
+        .where(f"assert_true(n_rows = 1, {message}) IS NULL")
+        .drop("n_rows")
     )
-    return daily.where(_unique_or_fail()).drop("n_rows")
-
-
-def _unique_or_fail() -> Column:
-    message = F.concat_ws(" ", F.lit("repeated daily key:"), *DAILY_KEY)
-    return F.when(F.expr("n_rows = 1"), True).otherwise(F.raise_error(message))
 
 
 def monthly_coverage(quotes: DataFrame) -> DataFrame:

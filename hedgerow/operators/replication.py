@@ -16,8 +16,10 @@ STACKED_LEVELS = f"stack({len(LEVELS)}, {', '.join(f'{label!r}, {column}' for la
 def sized_signals(crossover_signal: DataFrame, window: int = DEFAULTS.vol_window) -> DataFrame:
     """Add ``lag_vol``, the deviation of the ``window`` previous returns, and ``inv_vol``, null if that is 0."""
     lag_vol = rolling(F.stddev_samp, "signal_rtn", by_day("contract"), window, lag=1)
-    return crossover_signal.withColumn("lag_vol", lag_vol).selectExpr(
-        "contract", "trade_date", "lag_signal", "signal_bps", "signal_rtn", "lag_vol", "try_divide(1, lag_vol) AS inv_vol"
+    return (
+        crossover_signal.select("contract", "trade_date", "lag_signal", "signal_bps", "signal_rtn")
+        .withColumn("lag_vol", lag_vol)
+        .selectExpr("*", "try_divide(1, lag_vol) AS inv_vol")
     )
 
 
@@ -57,7 +59,10 @@ def replicas(trend_portfolio: DataFrame, books: DataFrame, misc_series: DataFram
     """
     benchmarks = misc_series.selectExpr("series AS benchmark_code", "trade_date", "quote_value AS benchmark_level")
     book = by_day("book_id")
-    levels = {"avg_weight": compounded(F.col("equal_rtn"), book), "equal_vol_risk": compounded(F.col("weighted_rtn"), book)}
+    levels = {
+        "avg_weight": compounded(F.col("equal_rtn"), book),
+        "equal_vol_risk": compounded(F.col("weighted_rtn"), book),
+    }
     return (
         trend_portfolio.where("weighted_rtn IS NOT NULL")
         .join(books.select("book_id", "benchmark_code"), "book_id")
@@ -83,7 +88,8 @@ def replication_correlation(trend_replication: DataFrame) -> DataFrame:
         for a in LEVELS
         for b in LEVELS
     ]
-    return trend_replication.groupBy("book_id").agg(F.array(*cells).alias("cells")).selectExpr("book_id", "inline(cells)")
+    matrices = trend_replication.groupBy("book_id").agg(F.array(*cells).alias("cells"))
+    return matrices.selectExpr("book_id", "inline(cells)")
 
 
 def replication_tracking(replicas: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def from_day_on(rows: DataFrame, first_days: DataFrame) -> DataFrame:
 
 
 def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose row differs, with a ``change_kind``, the new columns (null for a delete) and the ``old`` struct."""
+    """The keys whose row differs, with a ``change_kind``, the new columns (null for a delete) and the ``old`` row."""
     values = f"struct({', '.join(column for column in new.columns if column not in keys)})"
     return (
         old.selectExpr(*keys, f"{values} AS old")

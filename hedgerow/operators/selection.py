@@ -96,4 +96,5 @@ def matched_contract(matched_legs: DataFrame) -> DataFrame:
 
 def best_matches_with_ties(legs: DataFrame) -> DataFrame:
     """Every contract that shares the day's closest duration, and how many do."""
-    return all_lowest(legs.selectExpr("*", f"{SQUARED_GAP} AS mse"), "mse").select(*BOOK_DAY, "contract", "mse", "n_tied")
+    tied = all_lowest(legs.selectExpr("*", f"{SQUARED_GAP} AS mse"), "mse")
+    return tied.select(*BOOK_DAY, "contract", "mse", "n_tied")

@@ -118,7 +118,9 @@ def holding_histogram(holding_periods: DataFrame, n_bins: int = 20) -> DataFrame
     )
 
 
-def turnover_summary(score_selection: DataFrame, holding_periods: DataFrame, duration_dispersion: DataFrame) -> DataFrame:
+def turnover_summary(
+    score_selection: DataFrame, holding_periods: DataFrame, duration_dispersion: DataFrame
+) -> DataFrame:
     """Per book and span: days selected, completed holdings, their mean length and the dispersion of duration."""
     days = score_selection.groupBy(*_BOOK_SPAN).agg(F.expr("count(*) AS n_days"))
     holdings = holding_periods.groupBy(*_BOOK_SPAN).agg(

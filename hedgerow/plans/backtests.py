@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hedgerow.operators import basis
-from hedgerow.plans.tables import CANDIDATES, CROSSOVERS, FUTURES_LEVELS, PANELS, Tables
+from hedgerow.plans.tables import CROSSOVERS, LEVELS, PANELS, Tables
 
 
 def constant_basis_bps(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -28,12 +28,12 @@ def trend_basis(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def score_basis(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Daily percent return of hedging with the contract chosen by logistic score."""
-    return Tables(spark, data_dir, **options).store(*CANDIDATES).score_basis
+    return Tables(spark, data_dir, **options).store(*LEVELS).score_basis
 
 
 def rule_basis(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Daily percent return of every selection rule, all sized and priced alike so that they can be compared."""
-    tables = Tables(spark, data_dir, **options).store(*CANDIDATES)
+    tables = Tables(spark, data_dir, **options).store(*LEVELS)
     return tables.basis_of(*tables.all_rules)
 
 
@@ -56,19 +56,19 @@ def cumulative_basis(spark: SparkSession, data_dir: str, **options) -> DataFrame
 def cumulative_score_basis(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Compound the basis chosen by logistic score beside every fixed-contract basis on the same days."""
     tables = Tables(spark, data_dir, **options)
-    return tables.store(*CANDIDATES, "constant_basis_return", "score_basis").cumulative_score_basis
+    return tables.store(*LEVELS, "constant_basis_return", "score_basis").cumulative_score_basis
 
 
 def trend_short_leg(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Compare shorting the weakest-trending contract with shorting each fixed one, over the days all share."""
     tables = Tables(spark, data_dir, **options)
-    return tables.store(*FUTURES_LEVELS, "unquoted_days", "contract_days", "panel_returns", "weakest_legs").trend_short_leg
+    return tables.store("book_contracts", "futures_levels", "panel_returns", "weakest_legs").trend_short_leg
 
 
 def score_short_leg(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Compare shorting the contract chosen by logistic score with shorting each fixed one."""
     tables = Tables(spark, data_dir, **options)
-    return tables.store(*CANDIDATES, "panel_returns", "logistic_choices").score_short_leg
+    return tables.store(*LEVELS, "unquoted_days", "panel_returns", "logistic_choices").score_short_leg
 
 
 def strategy_panel(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hedgerow.operators import league, performance, turnover
-from hedgerow.plans.tables import CANDIDATES, LEVELS, PANELS, Tables
+from hedgerow.plans.tables import LEVELS, PANELS, Tables
 
 
 def duration_tracking(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show the duration of every rule's hedge beside the index's, day by day."""
-    tables = Tables(spark, data_dir, **options).store(*CANDIDATES)
+    tables = Tables(spark, data_dir, **options).store(*LEVELS)
     return turnover.duration_tracking(tables.choices(*tables.all_rules))
 
 
@@ -23,46 +23,57 @@ def duration_by_contract(spark: SparkSession, data_dir: str, **options) -> DataF
 
 def mean_duration_gap(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Average how far each fixed contract, and the choice by logistic score, is from the duration to be hedged."""
-    return Tables(spark, data_dir, **options).store(*CANDIDATES).mean_duration_gap
+    return Tables(spark, data_dir, **options).store(*LEVELS).mean_duration_gap
 
 
 def selection_vs_match(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Compare each smoothing span's hedge with the pure duration match, day by day."""
-    return Tables(spark, data_dir, **options).store(*CANDIDATES).selection_vs_match
+    return Tables(spark, data_dir, **options).store(*LEVELS).selection_vs_match
 
 
 def duration_dispersion(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Measure how much each hedge's duration varies, as a proxy for turnover."""
-    return Tables(spark, data_dir, **options).store(*CANDIDATES).duration_dispersion
+    return Tables(spark, data_dir, **options).store(*LEVELS).duration_dispersion
 
 
 def holding_periods(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """List every completed holding of a hedge contract with its length in weekdays."""
-    return Tables(spark, data_dir, **options).store(*CANDIDATES).holding_periods
+    return Tables(spark, data_dir, **options).store(*LEVELS).holding_periods
 
 
 def holding_histogram(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Count holding lengths in 20 equal bins per book and smoothing span."""
-    return Tables(spark, data_dir, **options).store(*CANDIDATES).holding_histogram
+    return Tables(spark, data_dir, **options).store(*LEVELS).holding_histogram
 
 
 def hedge_rule_league(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Rank each book's selection rules by Sharpe ratio on their common days, beside return and switches."""
-    return Tables(spark, data_dir, **options).store(*CANDIDATES).hedge_rule_league
+    return Tables(spark, data_dir, **options).store(*LEVELS).hedge_rule_league
 
 
 def rule_win_rates(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Answer the central question over all books: how often does choosing by trend beat choosing by duration?"""
-    tables = Tables(spark, data_dir, **options).store(*CANDIDATES, "hedge_rule_league")
+    tables = Tables(spark, data_dir, **options).store(*LEVELS, "hedge_rule_league")
     return league.rule_win_rates(tables.hedge_rule_league)
 
 
+def rule_trading_costs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Charge every rule for the futures that it trades, to see whether its return survives its turnover."""
+    tables = Tables(spark, data_dir, **options).store(*LEVELS)
+    return performance.rule_trading_costs(tables.basis_of(*tables.all_rules), tables.settings.trading_cost)
+
+
 def walk_forward_span(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Choose each book's smoothing span every month from past results only, and record what it then earned."""
-    tables = Tables(spark, data_dir, **options).store(*CANDIDATES)
+    tables = Tables(spark, data_dir, **options).store(*LEVELS)
     return league.walk_forward_span(tables.basis_of(*tables.ratio_rules), len(tables.ratio_rules))
 
 
+def spread_drawdowns(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Find the worst loss from a peak of each fixed and adaptive basis, a risk that the Sharpe ratio hides."""
+    return performance.spread_drawdowns(Tables(spark, data_dir, **options).store(*PANELS).cumulative_spread)
+
+
 def lookahead_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Measure how much the adaptive basis owes to weights that are known only at the close."""
     return performance.lookahead_audit(Tables(spark, data_dir, **options).store(*PANELS).held_matches)

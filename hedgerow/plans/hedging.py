@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hedgerow.operators import hedges, scores, selection
-from hedgerow.plans.tables import CANDIDATES, LEVELS, PANELS, Tables
+from hedgerow.plans.tables import LEVELS, PANELS, Tables
 
 
 def duration_hedge_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -32,17 +32,17 @@ def duration_gap(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def logistic_score(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Score each candidate by its trend, weighted logistically by the previous day's duration gap."""
-    return scores.logistic_score(Tables(spark, data_dir, **options).store(*CANDIDATES).candidates)
+    return scores.logistic_score(Tables(spark, data_dir, **options).store(*LEVELS).candidates)
 
 
 def ratio_score(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Score each candidate so that both a falling trend and a close duration match lower the score."""
-    return scores.ratio_score(Tables(spark, data_dir, **options).store(*CANDIDATES).candidates)
+    return scores.ratio_score(Tables(spark, data_dir, **options).store(*LEVELS).candidates)
 
 
 def smoothed_score(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Smooth the ratio scores at several spans, carrying them across missing days, to damp switching."""
-    tables = Tables(spark, data_dir, **options).store(*CANDIDATES)
+    tables = Tables(spark, data_dir, **options).store(*LEVELS)
     return scores.smoothed_score(tables.candidates, tables.settings.smoothing_spans)
 
 
@@ -69,14 +69,14 @@ def weakest_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def logistic_selection(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Choose the contract with the lowest logistic score each day."""
-    return selection.logistic_selection(Tables(spark, data_dir, **options).store(*CANDIDATES).logistic_choices)
+    return selection.logistic_selection(Tables(spark, data_dir, **options).store(*LEVELS).logistic_choices)
 
 
 def score_selection(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Choose the contract with the lowest ratio score each day, unsmoothed and at every smoothing span."""
-    return Tables(spark, data_dir, **options).store(*CANDIDATES).score_selection
+    return Tables(spark, data_dir, **options).store(*LEVELS).score_selection
 
 
 def selected_hedge_weights(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store the weights of the hedge chosen by logistic score, sized from earlier durations."""
-    return Tables(spark, data_dir, **options).store(*CANDIDATES, "selected_hedge_weights").selected_hedge_weights
+    return Tables(spark, data_dir, **options).store(*LEVELS, "selected_hedge_weights").selected_hedge_weights

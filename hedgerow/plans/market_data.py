@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hedgerow.operators import inventory, quotes, universe
+from hedgerow.operators import anomalies, inventory, quotes, universe
 from hedgerow.plans.tables import Tables
 from hedgerow.sources.folders import new_run_folder
 from hedgerow.sources.inputs import read_input
@@ -45,6 +45,11 @@ def feed_coverage_estimate(spark: SparkSession, data_dir: str, **options) -> Dat
     return quotes.monthly_coverage(Tables(spark, data_dir, **options).all_quotes)
 
 
+def price_anomalies(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """List the zero, spiking and stale futures prices, since one of them can dominate a trend or a Sharpe ratio."""
+    return anomalies.price_anomalies(Tables(spark, data_dir, **options).price_quotes)
+
+
 def book_contracts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Turn the hand-kept ticker lists into each book's hedge candidates."""
     return Tables(spark, data_dir, **options).book_contracts

@@ -8,7 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hedgerow.plans.tables import CANDIDATES, CROSSOVERS, LEVELS, PANELS, Tables
+from hedgerow.plans.tables import CROSSOVERS, LEVELS, PANELS, Tables
 from hedgerow.settings import DEFAULTS, Settings
 
 
@@ -55,7 +55,7 @@ def trend_hedge_study(spark: SparkSession, data_dir: str, **options) -> DataFram
     Returns the compounded basis of both. The reports add the structure of the signals, how many contracts are
     falling and how long they are, and the profit of the short leg alone.
     """
-    signals = (*CANDIDATES, "trend_grid", "signal_series", "signal_moments", "weakest_legs")
+    signals = (*LEVELS, "trend_grid", "contract_days", "signal_series", "signal_moments", "weakest_legs")
     returns = ("panel_returns", "constant_basis_return", "trend_basis")
     reports = (
         "signal_covariance",
@@ -74,7 +74,7 @@ def duration_trend_study(spark: SparkSession, data_dir: str, **options) -> DataF
     Returns Sharpe ratio and mean duration gap of that rule and of each fixed contract. The reports add its
     weights, its compounded basis and the profit of the short leg alone.
     """
-    signals = (*CANDIDATES, "trend_grid", "logistic_choices")
+    signals = (*LEVELS, "trend_grid", "contract_days", "unquoted_days", "logistic_choices")
     returns = ("panel_returns", "constant_basis_return", "mean_duration_gap")
     reports = ("selected_hedge_weights", "score_short_leg", "cumulative_score_basis", "sharpe_vs_gap")
     return Tables(spark, data_dir, **options).store(*signals, *returns, *reports).sharpe_vs_gap
@@ -90,6 +90,6 @@ def smoothing_turnover_study(
     """
     if spans is not None:
         settings = replace(settings, smoothing_spans=tuple(span for span in spans if span != 0))
-    shared = (*CANDIDATES, "trend_grid", "span_choices")
+    shared = (*LEVELS, "trend_grid", "span_choices")
     reports = ("selection_vs_match", "duration_dispersion", "holding_periods", "holding_histogram", "turnover_summary")
     return Tables(spark, data_dir, settings=settings, **options).store(*shared, *reports).turnover_summary

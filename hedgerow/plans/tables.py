@@ -28,9 +28,7 @@ from hedgerow.sources.inputs import read_input
 # Groups of tables that most jobs of a kind read several times, and therefore store.
 PANELS = ("book_contracts", "futures_panel", "index_series")
 CROSSOVERS = ("book_contracts", "crossover_signal")
-FUTURES_LEVELS = ("book_contracts", "futures_levels")
-LEVELS = (*FUTURES_LEVELS, "index_returns")
-CANDIDATES = (*LEVELS, "unquoted_days", "contract_days")
+LEVELS = ("book_contracts", "futures_levels", "index_returns")
 
 # A book with no more contracts than this has under 100,000 rows a year, which one task handles with ease.
 CONTRACTS_PER_TASK = 256
@@ -49,9 +47,13 @@ class Tables(Workspace):
     def hedge_universe(self):
         return read_input(self.spark, self.data_dir, "hedge_universe")
 
+    @table
+    def price_quotes(self):
+        return self._quotes("futures_prices")
+
     @table
     def futures_quotes(self):
-        return stack(self._quotes("futures_prices"), self._quotes("futures_risk"))
+        return stack(self.price_quotes, self._quotes("futures_risk"))
 
     @table
     def index_quotes(self):

@@ -19,12 +19,12 @@ def crossover_sweep(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def trend_grid(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store volatility-scaled crossover signals at several span pairs for every listed contract."""
-    return Tables(spark, data_dir, **options).store("trend_grid").trend_grid
+    return Tables(spark, data_dir, **options).store("book_contracts", "trend_grid").trend_grid
 
 
 def ensemble_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Average the grid's lagged signals into one trend per contract and day."""
-    return Tables(spark, data_dir, **options).ensemble_trend
+    return Tables(spark, data_dir, **options).store("book_contracts").ensemble_trend
 
 
 def rate_features(spark: SparkSession, data_dir: str, **options) -> DataFrame:

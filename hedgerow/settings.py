@@ -26,6 +26,7 @@ class Settings:
         payoff_window: rows over which the payoff profiles add up profit.
         fixed_min_weight: least weight of either leg when the hedge contract is fixed.
         selected_min_weight: least weight of either leg when a rule selects the contract.
+        trading_cost: cost of trading a future, as a share of the amount traded.
     """
 
     crossover_pair: SpanPair = (10, 100)
@@ -36,6 +37,7 @@ class Settings:
     payoff_window: int = 30
     fixed_min_weight: float = 0.1
     selected_min_weight: float = 0.01
+    trading_cost: float = 0.0001
 
     def __post_init__(self) -> None:
         if not all(2 <= short < long for short, long in (self.crossover_pair, *self.grid_pairs)):

@@ -40,7 +40,8 @@ def stream_hedge_match(spark: SparkSession, data_dir: str, **options) -> DataFra
 
     The books and their ticker lists are taken as fixed; after changing them, start in a new ``out_dir``.
     """
-    listed = universe.book_contracts(read_input(spark, data_dir, "books"), read_input(spark, data_dir, "hedge_universe"))
+    books, ticker_lists = (read_input(spark, data_dir, name) for name in ("books", "hedge_universe"))
+    listed = universe.book_contracts(books, ticker_lists)
     quotes = stack(_quotes(spark, data_dir, "futures_risk"), _quotes(spark, data_dir, "index_quotes"))
     durations = {"ctd_dur": RISK_FIELDS["ctd_dur"], "mod_dur": INDEX_FIELDS["mod_dur"]}
     table = LiveTable(spark, "hedge_matches", ["book_id", "trade_date"], **options)

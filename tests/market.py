@@ -119,7 +119,7 @@ def awkward_market(seed: int = 7, gap_rate: float = 0.06) -> Market:
     for code, duration, span in [("IX1", 5, days), ("MDOAS", 3, days[60:]), ("NEG", -2, days[:150])]:
         for day, level in walk(2000.0, 1 / 8, span):
             market.index(code, day, maybe(level), maybe(wobble(duration)), maybe(0.4))
-    for root, level, tick in [("TREND", 1000.0, 1 / 4), ("STILL", 50.0, 0), (".RATE30", 6.0, 1 / 512), ("VOL", 90.0, 1)]:
+    for root, level, tick in [("TREND", 1000.0, 1 / 4), ("STILL", 50.0, 0), (".RATE30", 6.0, 1 / 512)]:
         for day, value in walk(level, tick, days):
             market.quote("aux_quotes", f"{root} Index", day, value)
 

@@ -37,6 +37,7 @@ def test_episodes_match_a_day_by_day_replay(spark, awkward_dir):
         for position, episode in itertools.groupby(held, key=lambda day: day[0]):
             _, dates, moves = zip(*episode)
             if position:
-                expected.append((contract, short, long, dates[0], dates[-1], position, len(dates), position * sum(moves)))
+                profit = position * sum(moves)
+                expected.append((contract, short, long, dates[0], dates[-1], position, len(dates), profit))
     episodes = trends.custom_series_function(spark, awkward_dir)
     assert_same_rows(episodes, pd.DataFrame(expected, columns=episodes.columns))

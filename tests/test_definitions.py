@@ -23,9 +23,11 @@ def results(spark, data_dir, request):
     """The selected jobs' pending results. On tables this small, a few jobs at once keep the cores busy."""
     selected = {item.callspec.params.get("job") for item in request.session.items if hasattr(item, "callspec")}
     pool = ThreadPoolExecutor(4)
-    yield {
-        job: pool.submit(lambda job=job: JOBS[job](spark, data_dir).toArrow()) for job in DEFINED_JOBS if job in selected
-    }
+
+    def run(job):
+        return JOBS[job](spark, data_dir).toArrow()
+
+    yield {job: pool.submit(run, job) for job in DEFINED_JOBS if job in selected}
     pool.shutdown(cancel_futures=True)
 
 

@@ -1,7 +1,6 @@
 """Exponential statistics against pandas, on series long enough to cross many blocks."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from hedgerow.operators.exponential import (

@@ -39,7 +39,8 @@ def test_weights_beyond_a_bound_are_null_not_clamped(spark):
 
 
 def test_the_two_scores_treat_a_gap_in_opposite_ways(spark):
-    candidates = one_day(spark, ["trend", "lag_gap"], near=(-1.0, 0.25), far=(-1.0, 4.0), hit=(-1.0, 0.0), up=(2.0, 0.0))
+    columns = ["trend", "lag_gap"]
+    candidates = one_day(spark, columns, near=(-1.0, 0.25), far=(-1.0, 4.0), hit=(-1.0, 0.0), up=(2.0, 0.0))
     logistic = {"near": -0.562177, "far": -0.982014, "hit": -0.5, "up": 1.0}
     assert by_contract(scores.logistic_score(candidates), "score") == pytest.approx(logistic)
     assert by_contract(scores.ratio_score(candidates), "score") == {"near": -4, "far": -0.25, "hit": -math.inf, "up": 0}
@@ -114,7 +115,8 @@ def test_one_book_as_a_column_per_contract(spark, awkward_dir):
     wide = turnover.duration_columns(evaluation.duration_by_contract(spark, awkward_dir), book_id=5).toPandas()
     matches = defined(awkward_dir, "lagged_duration_match").to_pandas().query("book_id == 5")
     assert list(wide.columns) == ["trade_date", "mod_dur", "EARLY", "LATE"]
-    assert_same_rows(wide, matches.pivot(index=["trade_date", "mod_dur"], columns="contract", values="ctd_dur").reset_index())
+    expected = matches.pivot(index=["trade_date", "mod_dur"], columns="contract", values="ctd_dur")
+    assert_same_rows(wide, expected.reset_index())
 
 
 def test_smoothing_study_takes_its_spans(spark, awkward_dir):

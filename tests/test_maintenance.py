@@ -109,6 +109,7 @@ def test_a_correction_that_flattens_a_contract_removes_its_grid_rows(spark, tmp_
         market.future("AB Fut", day, px, 5.0)
     market.future("AB Fut", days[1], 100.0, received=datetime(2024, 12, 5))
     data_dir, out_dir = market.write(tmp_path / "data"), tmp_path / "out"
-    assert maintenance.trend_grid_refresh(spark, data_dir, out_dir=out_dir).collect() == [("AB", 12, 0, days[1], None, None)]
+    report = maintenance.trend_grid_refresh(spark, data_dir, out_dir=out_dir)
+    assert report.collect() == [("AB", 12, 0, days[1], None, None)]
     assert maintenance.trend_grid_refresh(spark, data_dir, out_dir=out_dir).isEmpty()
     assert trends.trend_grid(spark, data_dir, out_dir=out_dir).isEmpty()

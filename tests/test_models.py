@@ -80,8 +80,11 @@ def test_loadings_are_the_leading_singular_vectors(spark, data_dir):
 
 
 def test_parabolas_match_polyfit(spark, data_dir):
-    names = {"feature": "profile", "feature_value": "x", "bps_30": "y", "series": "profile", "mean_signal": "x", "pnl_30": "y"}
-    profiles = [defined(data_dir, f"{kind}_payoff_profile").to_pandas().rename(columns=names) for kind in ("rate", "trend")]
+    axes = {
+        "rate_payoff_profile": {"feature": "profile", "feature_value": "x", "bps_30": "y"},
+        "trend_payoff_profile": {"series": "profile", "mean_signal": "x", "pnl_30": "y"},
+    }
+    profiles = [defined(data_dir, name).to_pandas().rename(columns=columns) for name, columns in axes.items()]
     expected = []
     for key, points in pd.concat(profiles).groupby(["book_id", "profile"]):
         if len(points) >= 30 and points["x"].nunique() >= 3:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hedgerow.operators.combine import fan_out
 from hedgerow.plans import evaluation
-from hedgerow.plans.tables import CANDIDATES, PANELS, Tables
+from hedgerow.plans.tables import LEVELS, PANELS, Tables
 from tests.helpers import assert_same_rows, defined
 
 
@@ -21,7 +21,7 @@ def large_session(spark):
 
 @pytest.fixture(scope="module")
 def tables(large_session, awkward_dir):
-    return Tables(large_session, awkward_dir).store(*CANDIDATES, *PANELS)
+    return Tables(large_session, awkward_dir).store(*LEVELS, *PANELS)
 
 
 @pytest.fixture
@@ -61,7 +61,7 @@ def test_the_contracts_of_a_large_book_are_never_gathered_in_one_task(tables, aw
     by_book_alone = r"hashpartitioning\(book_id#\d+L, \d+\)"
     assert re.search(by_book_alone, plan_of(tables.choices(*tables.all_rules)))
     monkeypatch.setattr("hedgerow.plans.tables.CONTRACTS_PER_TASK", 3)
-    with_large_book = Tables(tables.spark, awkward_dir, tables.out_dir).store(*CANDIDATES)
+    with_large_book = Tables(tables.spark, awkward_dir, tables.out_dir).store(*LEVELS)
     assert not re.search(by_book_alone, plan_of(with_large_book.choices(*tables.all_rules)))
     assert_same_rows(with_large_book.hedge_rule_league, defined(awkward_dir, "hedge_rule_league"))
 
@@ -75,7 +75,8 @@ def test_quotes_are_pruned_filtered_and_reduced_before_any_shuffle(large_session
     details = plan_of(levels, "formatted")
     assert "received_at" not in details
     assert re.search(r"PushedFilters: .*EqualTo\(field_name,CONVENTIONAL_CTD_FORWARD_FRSK\)", details)
-    assert re.search(r"partial_max((?!Exchange).)*futures_prices", plan_of(levels).replace("px_last", "futures_prices"), re.S)
+    down_to_the_scan = plan_of(levels).split("partial_max", 1)[1].split("FileScan", 1)[0]
+    assert "Exchange" not in down_to_the_scan
 
 
 def test_a_series_held_by_a_third_of_all_books_is_spread_over_the_tasks(large_session):

@@ -24,7 +24,8 @@ def write_prices(folder, **replaced):
 
 
 def test_every_missing_or_mistyped_column_is_named(spark, tmp_path):
-    with pytest.raises(SchemaError, match="futures_prices .* ticker is missing; column px_last is string, expected double"):
+    complaint = "futures_prices .* ticker is missing; column px_last is string, expected double"
+    with pytest.raises(SchemaError, match=complaint):
         read_input(spark, write_prices(tmp_path, ticker=None, px_last=["1.5"]), "futures_prices")
 
 
