@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from datetime import datetime
 
 from hedgerow.catalog import JOBS, STREAMING_JOBS
 from hedgerow.session import build_session
@@ -12,17 +13,19 @@ from hedgerow.sources.stored import StoredTable
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """List the jobs, or run one, store its result under ``<out>/results/<job>`` and show the first rows."""
+    """List the jobs, or run one and show its first rows. A batch result is stored under ``<out>/results``."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, job in JOBS.items():
             print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
         return
-    if args.poll_every and args.job not in STREAMING_JOBS:
-        parser.error("--poll-every applies to streaming jobs only")
 
-    options = {name: value for name in ("settings", "poll_every") if (value := getattr(args, name))}
+    options = {name: value for name in ("settings", "cutoff", "poll_every") if (value := getattr(args, name))}
+    accepted = {"poll_every" if args.job in STREAMING_JOBS else "settings"}
+    for name in options.keys() - accepted - inspect.signature(JOBS[args.job]).parameters.keys():
+        parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
+
     spark = build_session(args.master)
     result = JOBS[args.job](spark, args.data, out_dir=args.out, **options)
     if args.job not in STREAMING_JOBS:
@@ -39,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--out", required=True, help="folder for stored tables; finished ones are reused")
     run.add_argument("--settings", type=_settings, help='JSON, such as \'{"smoothing_spans": [10, 40]}\'')
+    run.add_argument("--cutoff", type=datetime.fromisoformat, help="when the delivery to be merged starts")
     run.add_argument("--poll-every", help="keep a streaming job running, looking for files every, say, '5 minutes'")
     run.add_argument("--master", help="Spark master; leave unset under spark-submit")
     return parser

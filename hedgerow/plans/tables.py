@@ -30,8 +30,8 @@ PANELS = ("book_contracts", "futures_panel", "index_series")
 CROSSOVERS = ("book_contracts", "crossover_signal")
 LEVELS = ("book_contracts", "futures_levels", "index_returns")
 
-# A book with no more contracts than this has under 100,000 rows a year, which one task handles with ease.
-CONTRACTS_PER_TASK = 256
+# A book with no more contracts than this has under 50,000 rows a year, which one task handles with ease.
+CONTRACTS_PER_TASK = 128
 
 
 class Tables(Workspace):
@@ -111,7 +111,7 @@ class Tables(Workspace):
 
     @table_using()
     def contract_returns(self):
-        return panels.contract_returns(self.futures_levels)
+        return self.contract_days if self.stores("contract_days") else panels.contract_returns(self.futures_levels)
 
     @table_using()
     def index_returns(self):
@@ -123,8 +123,8 @@ class Tables(Workspace):
 
     @table_using()
     def panel_returns(self):
-        returns = self.contract_days if self.stores("contract_days") else self.contract_returns
-        return calendars.panel_returns(calendars.on_book_calendar(self.book_contracts, returns, self.unquoted_days))
+        aligned = calendars.on_book_calendar(self.book_contracts, self.contract_returns, self.unquoted_days)
+        return calendars.panel_returns(aligned)
 
     # Trend signals
 
@@ -141,7 +141,7 @@ class Tables(Workspace):
         """Levels, returns and trend per contract and day. The trend comes from the stored grid if there is one."""
         if self.stores("trend_grid"):
             trends = signals.ensemble_trend(self.trend_grid)
-            return self.contract_returns.join(trends, ["contract", "trade_date"], "left")
+            return panels.contract_returns(self.futures_levels).join(trends, ["contract", "trade_date"], "left")
         return panels.contract_returns(signals.with_trend(self.futures_levels, self.settings.grid_pairs))
 
     @table
@@ -245,8 +245,7 @@ class Tables(Workspace):
 
     @table
     def return_legs(self):
-        returns = self.contract_days if self.stores("contract_days") else self.contract_returns
-        return hedges.return_legs(self.book_contracts, returns, self.index_returns)
+        return hedges.return_legs(self.book_contracts, self.contract_returns, self.index_returns)
 
     @table
     def bounded_hedges(self):
@@ -299,9 +298,11 @@ class Tables(Workspace):
         return scores.hedge_candidates(aligned, self.index_returns, whole_books=largest <= CONTRACTS_PER_TASK)
 
     def choices(self, *rules):
+        """What the named rules pick."""
         return selection.rule_choices(self.candidates, rules)
 
     def basis_of(self, *rules):
+        """What the named rules earn."""
         return basis.rule_basis(hedges.sized_hedges(self.choices(*rules), self.settings.selected_min_weight))
 
     @property

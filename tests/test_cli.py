@@ -34,3 +34,9 @@ def test_bad_settings_are_refused(capsys, settings, complaint):
     with pytest.raises(SystemExit):
         cli.main(["run", "trend_grid", "--data", "in", "--out", "out", "--settings", settings])
     assert complaint in capsys.readouterr().err
+
+
+def test_an_option_that_the_job_lacks_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["run", "trend_grid", "--data", "in", "--out", "out", "--cutoff", "2024-06-01"])
+    assert "trend_grid takes no --cutoff" in capsys.readouterr().err
