@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hedgerow.functions.series import before_today, by_day, through_today
@@ -22,11 +22,11 @@ _DECADES_PER_BLOCK = 120
 _LEAST_DECAY = 1e-100
 
 
-class _Recurrence(NamedTuple):
-    """``decay`` is a constant or, like ``inflow``, a SQL expression."""
+class _Recurrences(NamedTuple):
+    """Recurrences with one ``decay``, a constant or a SQL expression, and a SQL ``inflows`` entry per result column."""
 
     decay: float | str
-    inflow: str
+    inflows: Mapping[str, str]
 
 
 def smoothing_factor(span: int) -> float:
@@ -46,26 +46,27 @@ def with_exponential_means(
     while a series opens flat and stays accurate while it is stale. For ``deviation_spans`` there is also
     ``deviation_<span>``, the bias-corrected standard deviation under the same weights, null on the first row.
     """
-    deviation_spans = sorted(set(deviation_spans))
-    alphas = {span: smoothing_factor(span) for span in sorted({*spans, *deviation_spans})}
-    block_rows = _block_rows(alphas)
-    series = by_day(*keys)
-    solved = rows.withColumns({"_step": F.row_number().over(series) - 1, "_previous": F.lag(value).over(series)})
-
-    move = f"coalesce({value} - _previous, 0D)"
-    excesses = {f"excess_{span}": _Recurrence(1 - a, f"{1 - a}D * {move}") for span, a in alphas.items()}
-    solved = _solve(solved, keys, excesses, block_rows)
-    results = [*excesses, *(f"{value} - excess_{span} AS mean_{span}" for span in alphas)]
+    deviation_spans = set(deviation_spans)
+    recurrences, results = {}, []
+    for span in sorted({*spans, *deviation_spans}):
+        a, excess = smoothing_factor(span), f"excess_{span}"
+        inflows = {excess: f"{1 - a}D * ({value} - _previous)"}
+        results += [excess, f"{value} - {excess} AS mean_{span}"]
+        if span in deviation_spans:
+            # The variance follows from the excesses of the value and of its square, measured from the first value.
+            inflows[f"square_{excess}"] = f"{inflows[excess]} * (({value} - _first) + (_previous - _first))"
+            variance = f"greatest({excess} * (2 * ({value} - _first) - {excess}) - square_{excess}, 0D)"
+            one_minus_squared_weights = f"{1 - a / (2 - a)}D * -expm1({2 * math.log1p(-a)}D * _step)"
+            results.append(f"sqrt(try_divide({variance}, {one_minus_squared_weights})) AS deviation_{span}")
+        recurrences[span] = _Recurrences(1 - a, inflows)
 
-    variances = {}
-    for span in deviation_spans:
-        a = alphas[span]
-        variances[f"variance_{span}"] = _Recurrence(1 - a, f"{a / (1 - a)}D * excess_{span} * excess_{span}")
-        one_minus_squared_weights = f"{1 - a / (2 - a)}D * -expm1({2 * math.log1p(-a)}D * _step)"
-        results.append(f"sqrt(try_divide(variance_{span}, {one_minus_squared_weights})) AS deviation_{span}")
-    if variances:
-        solved = _solve(solved, keys, variances, block_rows)
-    return solved.selectExpr(*rows.columns, *results)
+    series = by_day(*keys)
+    context = {
+        "_step": F.row_number().over(series) - 1,
+        "_previous": F.lag(value).over(series),
+        "_first": F.first(value).over(through_today(series)),
+    }
+    return _solve(rows.withColumns(context), keys, recurrences).selectExpr(*rows.columns, *results)
 
 
 def with_normalised_mean(rows: DataFrame, keys: Sequence[str], value: str, span: int) -> DataFrame:
@@ -75,7 +76,7 @@ def with_normalised_mean(rows: DataFrame, keys: Sequence[str], value: str, span:
     """
     a = smoothing_factor(span)
     numbered = rows.withColumn("_step", F.row_number().over(by_day(*keys)) - 1)
-    solved = _solve(numbered, keys, {"_total": _Recurrence(1 - a, value)}, _block_rows([span]))
+    solved = _solve(numbered, keys, {span: _Recurrences(1 - a, {"_total": value})})
     return solved.selectExpr(*rows.columns, f"_total * {a}D / (1 - pow({1 - a}D, _step + 1)) AS mean_{span}")
 
 
@@ -85,52 +86,51 @@ def with_carried_means(rows: DataFrame, keys: Sequence[str], value: str, spans:
     The mean is null before the first value. A row without a value repeats it but still ages it, so the next
     value counts for more the longer the gap was.
     """
-    alphas = {span: smoothing_factor(span) for span in spans}
     series = by_day(*keys)
     numbered = rows.withColumn("_step", F.row_number().over(series) - 1)
     last_seen = F.expr(f"max(IF({value} IS NULL, NULL, _step))").over(before_today(series))
     aged = numbered.withColumn("_gap", F.col("_step") - last_seen)
 
-    recurrences = {}
-    for span, a in alphas.items():
+    recurrences, results = {}, []
+    for span in spans:
+        a, mean = smoothing_factor(span), f"mean_{span}"
         old = f"pow({1 - a}D, _gap)"
-        recurrences[f"mean_{span}"] = _Recurrence(
-            decay=f"CASE WHEN {value} IS NULL OR _gap IS NULL THEN 1D WHEN _gap = 1 THEN {1 - a}D "
-            f"ELSE greatest({old} / ({old} + {a}D), {_LEAST_DECAY}D) END",
-            inflow=f"{value} * CASE WHEN _gap IS NULL THEN 1D WHEN _gap = 1 THEN {a}D ELSE {a}D / ({old} + {a}D) END",
+        decay = (
+            f"CASE WHEN {value} IS NULL OR _gap IS NULL THEN 1D WHEN _gap = 1 THEN {1 - a}D "
+            f"ELSE greatest({old} / ({old} + {a}D), {_LEAST_DECAY}D) END"
         )
-    return _solve(aged, keys, recurrences, _block_rows(alphas)).selectExpr(
-        *rows.columns, *(f"IF({value} IS NULL AND _gap IS NULL, NULL, {name}) AS {name}" for name in recurrences)
-    )
-
+        share = f"CASE WHEN _gap IS NULL THEN 1D WHEN _gap = 1 THEN {a}D ELSE {a}D / ({old} + {a}D) END"
+        recurrences[span] = _Recurrences(decay, {mean: f"{value} * {share}"})
+        results.append(f"IF({value} IS NULL AND _gap IS NULL, NULL, {mean}) AS {mean}")
+    return _solve(aged, keys, recurrences).selectExpr(*rows.columns, *results)
 
-def _block_rows(spans: Iterable[int]) -> int:
-    return int(_DECADES_PER_BLOCK / -math.log10(1 - smoothing_factor(min(spans))))
 
+def _solve(rows: DataFrame, keys: Sequence[str], by_span: Mapping[int, _Recurrences]) -> DataFrame:
+    """Add one column per recurrence, starting from 0, to series whose rows ``_step`` numbers from 0.
 
-def _solve(rows: DataFrame, keys: Sequence[str], recurrences: Mapping[str, _Recurrence], block_rows: int) -> DataFrame:
-    """Add one column per recurrence, each starting from 0, to series whose rows ``_step`` numbers from 0."""
-    if "_block" not in rows.columns:
-        rows = rows.selectExpr("*", f"_step div {block_rows} AS _block")
+    A null inflow counts as 0.
+    """
+    block_rows = int(_DECADES_PER_BLOCK / -math.log10(1 - smoothing_factor(min(by_span))))
     in_block = through_today(by_day(*keys, "_block"))
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rangeBetween(Window.unboundedPreceding, -1)
 
-    def accumulated(decay: float | str) -> Column:
-        if isinstance(decay, str):
-            return F.product(F.expr(decay)).over(in_block)
-        return F.expr(f"pow({decay}D, _step % {block_rows} + 1)")
-
     scales, sums, results = {}, {}, []
-    for name, (decay, inflow) in recurrences.items():
-        scale, total = f"_scale_{name}", f"_sum_{name}"
-        scales[scale] = accumulated(decay)
-        sums[total] = F.expr(f"sum(coalesce(({inflow}) / {scale}, 0D))").over(in_block)
-        carry = f"aggregate(_ends, 0D, (carry, block) -> block.{scale} * (carry + block.{total}))"
-        results.append(f"{scale} * (IF(_block = 0, 0D, {carry}) + {total}) AS {name}")
+    for span, (decay, inflows) in by_span.items():
+        scale = f"_scale_{span}"
+        if isinstance(decay, str):
+            scales[scale] = F.product(F.expr(decay)).over(in_block)
+        else:
+            scales[scale] = F.expr(f"pow({decay}D, _step % {block_rows} + 1)")
+        for name, inflow in inflows.items():
+            total = f"_sum_{name}"
+            sums[total] = F.expr(f"sum(coalesce(({inflow}) / {scale}, 0D))").over(in_block)
+            carry = f"aggregate(_ends, 0D, (carry, block) -> block.{scale} * (carry + block.{total}))"
+            results.append(f"{scale} * (IF(_block = 0, 0D, {carry}) + {total}) AS {name}")
 
     block_end = f"IF(_step % {block_rows} = {block_rows - 1}, struct({', '.join([*scales, *sums])}), NULL)"
     return (
-        rows.withColumns(scales)
+        rows.withColumn("_block", F.expr(f"_step div {block_rows}"))
+        .withColumns(scales)
         .withColumns(sums)
         .withColumn("_ends", F.expr(f"collect_list({block_end})").over(earlier_blocks))
         .selectExpr(*rows.columns, *results)

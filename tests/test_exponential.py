@@ -1,5 +1,7 @@
 """Exponential statistics against pandas, on series long enough to cross many blocks."""
 
+from fractions import Fraction
+
 import numpy as np
 import pytest
 
@@ -61,6 +63,17 @@ def test_a_flat_opening_is_exactly_zero(spark):
     assert set(in_day_order(stats, "excess_2")[:-1]) == set(in_day_order(stats, "deviation_100")[1:-1]) == {0.0}
 
 
+def test_deviation_stays_accurate_after_an_outlier_and_through_a_long_stale_stretch(spark):
+    prices = np.concatenate([[1000.0], random_walk(8, 400), np.full(600, 93.0)])
+    stats = with_exponential_means(series(spark, a=prices), ["name"], "x", [], deviation_spans=[7])
+    a, mean, scatter, squared_weights, exact = Fraction(1, 4), Fraction(prices[0]), 0, 1, []
+    for price in map(Fraction, prices[1:]):
+        scatter, mean = (1 - a) * (scatter + a * (price - mean) ** 2), mean + a * (price - mean)
+        squared_weights = (1 - a) ** 2 * squared_weights + a**2
+        exact.append(float(scatter / (1 - squared_weights)) ** 0.5)
+    np.testing.assert_allclose(in_day_order(stats, "deviation_7")[1:], exact, rtol=1e-10)
+
+
 def test_later_rows_do_not_change_earlier_ones(spark):
     prices = random_walk(4, 900)
     stats = with_exponential_means(series(spark, whole=prices, start=prices[:600]), ["name"], "x", [2], [8])
