@@ -5,7 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot if it has more than this many holders, and at least one in _MOST_HOT_KEYS of all holders.
 _UNSALTED_HOLDERS = 8
+_MOST_HOT_KEYS = 100_000
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -31,14 +33,18 @@ def fan_out(holders: DataFrame, series: DataFrame, key: str) -> DataFrame:
     both inputs are small for that key and only their product is large. So a key with n holders is salted into
     about sqrt(n) parts, which keeps both the copying of its series and each part's output near sqrt(n) series.
     """
-    hot_keys = (
-        holders.groupBy(key)
-        .agg(F.expr(f"int(ceil(sqrt(count(*) / {_UNSALTED_HOLDERS}))) AS _salts"))
-        .where("_salts > 1")
+    n_holders = holders.selectExpr("count(*)").scalar()
+    # By their definition there are at most _MOST_HOT_KEYS of these, two numbers each, so they can be broadcast.
+    hot_keys = F.broadcast(
+        holders.groupBy(F.expr(f"xxhash64({key}) AS _hot_key"))
+        .count()
+        .where(F.expr(f"count > {_UNSALTED_HOLDERS}") & (F.expr(f"count * {_MOST_HOT_KEYS}") >= n_holders))
+        .selectExpr("_hot_key", f"int(ceil(sqrt(count / {_UNSALTED_HOLDERS}))) AS _salts")
     )
+    is_hot = F.expr(f"xxhash64({key}) = _hot_key")
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
-        with_salt = rows.join(hot_keys, key, "left").selectExpr(*rows.columns, f"{salt} AS _salt")
+        with_salt = rows.join(hot_keys, is_hot, "left").selectExpr(*rows.columns, f"{salt} AS _salt")
         return spread(with_salt, key, "_salt")
 
     one_salt = f"pmod(hash({', '.join(holders.columns)}), coalesce(_salts, 1))"

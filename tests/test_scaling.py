@@ -49,8 +49,10 @@ def plan_of(capsys):
     ],
 )
 def test_plans_stay_partitioned_and_in_the_jvm(tables, plan_of, name):
-    plan = plan_of(getattr(tables, name))
-    assert not re.search("SinglePartition|Cartesian|Broadcast|Python|InPandas|InArrow", plan)
+    plan = re.sub(r"#\d+L?", "", plan_of(getattr(tables, name), "formatted"))
+    assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", plan)
+    assert set(re.findall(r"BroadcastExchange\nInput .*: (.*)", plan)) <= {"[_hot_key, _salts]"}
+    assert set(re.findall(r"Input .*: (.*)\nArguments: SinglePartition", plan)) <= {"[count]"}
 
 
 def test_small_books_need_no_shuffle_between_candidates_and_league(tables, plan_of):
