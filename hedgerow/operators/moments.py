@@ -32,29 +32,29 @@ def pack_series(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return packed.selectExpr(*keys, "points.trade_date AS days", "points.value AS values")
 
 
-def pairwise_moments(packed: DataFrame, tile_size: int = 128) -> DataFrame:
+def pairwise_moments(packed: DataFrame, tile_size: int | None = 128) -> DataFrame:
     """One row per book and ordered pair of its series, from `pack_series` by ``book_id`` and ``series``.
 
     Over the pair's ``n_days`` shared days, ``mean_a`` and ``mean_b`` are the means, ``squares_a`` and
     ``squares_b`` the sums of squared deviations from them, and ``products`` the sum of products of deviations.
     A side that is constant on those days has exactly 0 squares and products. Without a shared day all are 0.
-    ``packed`` is read twice, so store it if it is costly.
+
+    Tiling reads ``packed`` twice, so store it if it is costly. If every book is known to be small, a ``tile_size`` of
+    None makes each book one tile and reads it once.
     """
-    large_books = (
-        packed.groupBy("book_id").agg(F.expr(f"int(ceil(count(*) / {tile_size})) AS n_tiles")).where("n_tiles > 1")
-    )
-    dealt = (
-        packed.join(large_books, "book_id", "left")
-        .selectExpr(
-            "book_id",
-            "series",
-            "days",
-            "values",
-            "pmod(hash(series), coalesce(n_tiles, 1)) AS tile",
-            "explode(sequence(0, coalesce(n_tiles, 1) - 1)) AS partner",
-        )
-        .selectExpr("*", "least(tile, partner) AS low_tile", "greatest(tile, partner) AS high_tile")
-    )
+    if tile_size is None:
+        with_tile_count = packed.selectExpr("*", "1 AS n_tiles")
+    else:
+        tile_counts = packed.groupBy("book_id").agg(F.expr(f"int(ceil(count(*) / {tile_size})) AS n_tiles"))
+        with_tile_count = packed.join(tile_counts.where("n_tiles > 1"), "book_id", "left").fillna({"n_tiles": 1})
+    dealt = with_tile_count.selectExpr(
+        "book_id",
+        "series",
+        "days",
+        "values",
+        "pmod(hash(series), n_tiles) AS tile",
+        "explode(sequence(0, n_tiles - 1)) AS partner",
+    ).selectExpr("*", "least(tile, partner) AS low_tile", "greatest(tile, partner) AS high_tile")
     # Without an explicit shuffle Spark would keep the join's partitioning, and with it a whole book in one task.
     block = ["book_id", "low_tile", "high_tile"]
     return spread(dealt, *block).groupBy(*block).applyInArrow(_block_moments, _SCHEMA)

@@ -17,7 +17,7 @@ def basis_backtest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
     Returns each strategy's Sharpe ratio. The reports add running profit and correlations with trend following.
     """
-    shared = (*PANELS, *CROSSOVERS, "misc_series", "basis_spreads", "trend_replication", "strategy_series")
+    shared = (*PANELS, *CROSSOVERS, "misc_series", "basis_spreads", "trend_replication")
     reports = ("cumulative_spread", "strategy_correlation", "cross_family_correlation", "basis_sharpe")
     return Tables(spark, data_dir, **options).store(*shared, *reports).basis_sharpe
 
@@ -28,7 +28,7 @@ def rate_trend_study(spark: SparkSession, data_dir: str, **options) -> DataFrame
     Returns the correlations among each book's futures signals and rate trend. The reports add the benchmark
     replication and the payoff profiles.
     """
-    shared = (*CROSSOVERS, "misc_series", "rate_features", "replicas", "rate_and_signal_series")
+    shared = (*CROSSOVERS, "misc_series", "rate_features", "replicas")
     reports = (
         "trend_replication",
         "replication_correlation",

@@ -1,5 +1,7 @@
 """Which operator makes each table, and from what. The operators' docstrings say what the tables hold."""
 
+from functools import cached_property
+
 from hedgerow.operators import (
     basis,
     calendars,
@@ -37,6 +39,11 @@ CONTRACTS_PER_TASK = 128
 class Tables(Workspace):
     """Every table of the research, as a lazily defined attribute."""
 
+    @cached_property
+    def books_are_small(self):
+        """Whether every book fits in one task, which allows plans with far fewer shuffles."""
+        return universe.largest_book(self.book_contracts).first().n_contracts <= CONTRACTS_PER_TASK
+
     # Inputs
 
     @table
@@ -294,8 +301,7 @@ class Tables(Workspace):
     @table
     def candidates(self):
         aligned = calendars.on_book_calendar(self.book_contracts, self.contract_days, self.unquoted_days)
-        largest = universe.largest_book(self.book_contracts).first().n_contracts
-        return scores.hedge_candidates(aligned, self.index_returns, whole_books=largest <= CONTRACTS_PER_TASK)
+        return scores.hedge_candidates(aligned, self.index_returns, whole_books=self.books_are_small)
 
     def choices(self, *rules):
         """What the named rules pick."""
@@ -389,13 +395,23 @@ class Tables(Workspace):
 
     # Co-movement and fitted models
 
+    def moments_of(self, name):
+        """The pairwise moments of the packed series in the named table."""
+        if self.books_are_small:
+            return pairwise_moments(getattr(self, name), tile_size=None)
+        return pairwise_moments(getattr(self.store(name), name))
+
     @table_using("grid_pairs")
     def signal_series(self):
         return correlations.signal_series(self.trend_grid)
 
+    @table
+    def book_signal_series(self):
+        return per_book(self.book_contracts, self.signal_series)
+
     @table
     def signal_moments(self):
-        return pairwise_moments(per_book(self.book_contracts, self.signal_series))
+        return self.moments_of("book_signal_series")
 
     @table
     def signal_covariance(self):
@@ -424,7 +440,7 @@ class Tables(Workspace):
 
     @table
     def strategy_correlation(self):
-        return correlations.strategy_correlation(pairwise_moments(self.strategy_series))
+        return correlations.strategy_correlation(self.moments_of("strategy_series"))
 
     @table
     def cross_family_correlation(self):
@@ -438,7 +454,7 @@ class Tables(Workspace):
 
     @table
     def signal_correlation(self):
-        return correlations.correlation_matrix(pairwise_moments(self.rate_and_signal_series))
+        return correlations.correlation_matrix(self.moments_of("rate_and_signal_series"))
 
     @table
     def common_return_series(self):
@@ -454,4 +470,4 @@ class Tables(Workspace):
 
     @table
     def regression_coefficients(self):
-        return portfolios.regression_coefficients(pairwise_moments(self.training_series))
+        return portfolios.regression_coefficients(self.moments_of("training_series"))

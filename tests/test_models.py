@@ -36,7 +36,7 @@ def book_matrices(data_dir, table, columns, value):
         yield book_id, book.pivot(index="trade_date", columns=columns, values=value).sort_index()
 
 
-@pytest.mark.parametrize("tile_size", [2, 128])
+@pytest.mark.parametrize("tile_size", [2, 128, None])
 def test_every_pair_uses_its_own_shared_days(spark, tile_size):
     rng = np.random.default_rng(1)
     wide = pd.DataFrame(rng.normal(size=(60, 6)), columns=list("abcdef")).mask(rng.random((60, 6)) < 0.3)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hedgerow.operators.combine import fan_out
-from hedgerow.plans import evaluation
+from hedgerow.plans import evaluation, models
 from hedgerow.plans.tables import LEVELS, PANELS, Tables
 from tests.helpers import assert_same_rows, defined
 
@@ -68,6 +68,13 @@ def test_the_contracts_of_a_large_book_are_never_gathered_in_one_task(tables, aw
     assert_same_rows(with_large_book.hedge_rule_league, defined(awkward_dir, "hedge_rule_league"))
 
 
+def test_large_books_get_their_covariances_from_tiles(large_session, awkward_dir, plan_of, monkeypatch):
+    monkeypatch.setattr("hedgerow.plans.tables.CONTRACTS_PER_TASK", 3)
+    covariances = models.signal_covariance(large_session, awkward_dir)
+    assert re.search(r"hashpartitioning\(book_id#\d+L, low_tile#\d+, high_tile#", plan_of(covariances))
+    assert_same_rows(covariances, defined(awkward_dir, "signal_covariance"))
+
+
 def test_the_whole_trend_grid_is_one_shuffle(tables, plan_of):
     assert plan_of(tables.trend_grid).count("Exchange") == 1
 
