@@ -12,7 +12,8 @@ WITH chosen AS (
 ), marked AS (
     SELECT returns.*, count(*) OVER (PARTITION BY rival, book_id, trade_date) = n_contracts + 1 AS common
     FROM returns
-    JOIN (SELECT book_id, count(DISTINCT contract) AS n_contracts FROM constant_basis_return GROUP BY ALL) USING (book_id)
+    JOIN (SELECT book_id, count(DISTINCT contract) AS n_contracts FROM constant_basis_return GROUP BY ALL)
+        USING (book_id)
 )
 SELECT * EXCLUDE (common), product(1 + basis_rtn) OVER own - 1 AS cum_full,
        CASE WHEN common THEN product(1 + basis_rtn) OVER shared - 1 END AS cum_common

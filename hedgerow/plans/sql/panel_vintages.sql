@@ -4,7 +4,8 @@ WITH known AS (
     UNION ALL SELECT 'old', * FROM usable_quotes WHERE received_at < TIMESTAMP '2024-10-01'
 ), risk AS (
     SELECT vintage, ticker, trade_date,
-           last(quote_value ORDER BY quote_ts, quote_id) FILTER (field_name = 'CONVENTIONAL_CTD_FORWARD_FRSK') AS ctd_dur,
+           last(quote_value
+               ORDER BY quote_ts, quote_id) FILTER (field_name = 'CONVENTIONAL_CTD_FORWARD_FRSK') AS ctd_dur,
            last(quote_value ORDER BY quote_ts, quote_id) FILTER (field_name = 'FUT_EQV_CNVX_NOTL') AS ctd_cnvx
     FROM known
     WHERE feed = 'futures_risk'

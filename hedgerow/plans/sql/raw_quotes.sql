@@ -1,6 +1,7 @@
 -- Every row of the four feeds, with the reason why it is unusable, if it is.
 WITH sent AS (
-    SELECT 'futures_prices' AS feed, quote_id, quote_ts, ticker, 'PX_LAST' AS field_name, px_last AS quote_value, received_at
+    SELECT 'futures_prices' AS feed, quote_id, quote_ts, ticker, 'PX_LAST' AS field_name, px_last AS quote_value,
+           received_at
     FROM futures_prices
     UNION ALL SELECT 'futures_risk', quote_id, quote_ts, ticker, field_name, field_value, received_at FROM futures_risk
     UNION ALL SELECT 'index_quotes', quote_id, quote_ts, ticker, 'PX_LAST', field_value, received_at FROM index_quotes

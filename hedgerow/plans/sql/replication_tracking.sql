@@ -1,6 +1,7 @@
 -- Yearly correlation and tracking error of the replicas' daily returns.
 WITH returns AS (
-    SELECT *, benchmark_level / nullif(lag(benchmark_level) OVER (PARTITION BY book_id ORDER BY trade_date), 0) - 1 AS target
+    SELECT *, benchmark_level / nullif(lag(benchmark_level) OVER (PARTITION BY book_id
+        ORDER BY trade_date), 0) - 1 AS target
     FROM replica_returns
 ), pairs AS (
     SELECT book_id, year(trade_date)::INT AS trade_year, target,

@@ -7,7 +7,8 @@ WITH trades AS (
     WINDOW days AS (PARTITION BY book_id, hedge_rule ORDER BY trade_date)
 )
 SELECT book_id, hedge_rule, count(*) AS n_days, avg(traded) * 252 AS annual_turnover,
-       CASE WHEN min(basis_rtn) < max(basis_rtn) THEN avg(basis_rtn) / stddev(basis_rtn) * sqrt(252) END AS gross_sharpe,
+       CASE WHEN min(basis_rtn) < max(basis_rtn)
+            THEN avg(basis_rtn) / stddev(basis_rtn) * sqrt(252) END AS gross_sharpe,
        CASE WHEN min(net_rtn) < max(net_rtn) THEN avg(net_rtn) / stddev(net_rtn) * sqrt(252) END AS net_sharpe,
        sum(basis_rtn) / sum(traded) AS break_even_cost
 FROM trades

@@ -3,7 +3,8 @@ WITH RECURSIVE calendar AS MATERIALIZED (
     SELECT DISTINCT book_id, trade_date, dense_rank() OVER (PARTITION BY book_id ORDER BY trade_date) AS day_number
     FROM ratio_score
 ), finite AS MATERIALIZED (
-    SELECT book_id, contract, day_number, score, row_number() OVER (PARTITION BY book_id, contract ORDER BY day_number) AS step
+    SELECT book_id, contract, day_number, score,
+           row_number() OVER (PARTITION BY book_id, contract ORDER BY day_number) AS step
     FROM ratio_score JOIN calendar USING (book_id, trade_date)
     WHERE isfinite(score)
 ), means AS (

@@ -6,7 +6,8 @@ WITH members AS (
     FROM strategy_panel a JOIN strategy_panel b USING (book_id, trade_date)
     WHERE x IS NOT NULL AND y IS NOT NULL
 ), shared AS (
-    SELECT book_id, strategy_a, strategy_b, count(*) AS n, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS corr
+    SELECT book_id, strategy_a, strategy_b, count(*) AS n,
+           CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS corr
     FROM pairs
     GROUP BY ALL
 )

@@ -11,7 +11,8 @@ WITH kept AS (
     GROUP BY ALL
 ), trained AS (
     SELECT book_id, month_start, span, count(*) AS n_train,
-           CASE WHEN min(basis_rtn) < max(basis_rtn) THEN avg(basis_rtn) / stddev_samp(basis_rtn) * sqrt(252) END AS train_sharpe,
+           CASE WHEN min(basis_rtn) < max(basis_rtn)
+                THEN avg(basis_rtn) / stddev_samp(basis_rtn) * sqrt(252) END AS train_sharpe,
            n_days, month_rtn
     FROM months JOIN kept USING (book_id, span)
     WHERE trade_date < month_start
