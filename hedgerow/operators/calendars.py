@@ -20,6 +20,7 @@ def calendar_lengths(book_contracts: DataFrame, contract_rows: DataFrame) -> Dat
 def unquoted_days(book_contracts: DataFrame, contract_rows: DataFrame) -> DataFrame:
     """The days of each book's calendar that a contract lacks in ``contract_rows``, from its first row on."""
     masks = _contract_masks(contract_rows)
+    quoted_by_that_day = "shiftleft(quoted, 63 - day) <> 0"
     earlier_periods = before_today(Window.partitionBy("book_id", "contract").orderBy("period"))
     return (
         fan_out(book_contracts, _book_masks(book_contracts, masks), "book_id")
@@ -28,7 +29,7 @@ def unquoted_days(book_contracts: DataFrame, contract_rows: DataFrame) -> DataFr
         .selectExpr("*", "open & ~coalesce(quoted, 0L) AS missing")
         .where("missing <> 0 AND (started OR quoted <> 0)")
         .selectExpr("*", "explode(sequence(0, 63)) AS day")
-        .where("bit_get(missing, day) = 1 AND (started OR shiftleft(quoted, 63 - day) <> 0)")
+        .where(f"bit_get(missing, day) = 1 AND (started OR {quoted_by_that_day})")
         .selectExpr(*book_contracts.columns, "date_from_unix_date(period * 64 + day) AS trade_date")
     )
 

@@ -5,6 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # A key is hot if it has more than this many holders, and at least one in _MOST_HOT_KEYS of all holders.
 _UNSALTED_HOLDERS = 8
 _MOST_HOT_KEYS = 100_000
@@ -16,14 +19,15 @@ def stack(*tables: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into the session's full number of partitions, or one per core if none is configured.
+    """Shuffle by ``keys`` into the session's full number of partitions; on an untuned local session, one per core.
 
     Adaptive execution merges partitions by their size in bytes. That leaves too few tasks for a step that
     multiplies its rows or works hard on each.
     """
-    spark = rows.sparkSession
-    n_partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
-    return rows.repartition(int(n_partitions), *keys)
+    conf, context = rows.sparkSession.conf, rows.sparkSession.sparkContext
+    configured = conf.get(_INITIAL_PARTITIONS, None) or conf.get(_SHUFFLE_PARTITIONS, None)
+    default = context.defaultParallelism if context.master.startswith("local") else conf.get(_SHUFFLE_PARTITIONS)
+    return rows.repartition(int(configured or default), *keys)
 
 
 def fan_out(holders: DataFrame, series: DataFrame, key: str) -> DataFrame:

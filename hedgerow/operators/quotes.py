@@ -76,6 +76,7 @@ def latest_closes(closes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def clean_quotes(quotes: DataFrame) -> DataFrame:
     """One value per feed, root, field and day, with the id of the quote it came from."""
     latest = F.expr(f"max({_RANKED_QUOTE}) AS _latest")
+    # The aggregation sorts, and it sorts fastest when the first key is the one with many values.
     daily = quotes.where(IS_USABLE).groupBy(*reversed(DAILY_KEY)).agg(latest)
     return daily.select(*DAILY_KEY, "_latest.quote_value", "_latest.quote_id")
 

@@ -6,12 +6,12 @@ from hedgerow.operators import hedges, scores, selection
 from hedgerow.plans.tables import LEVELS, PANELS, Tables
 
 
-def duration_hedge_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def duration_hedge_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Produce each book's daily hedge sheet: the contract to hold, whether that is a switch, and the weights.
 
     Stores both panels, ``matched_contract`` and ``hedge_weights``.
     """
-    tables = Tables(spark, data_dir, **options).store(*PANELS, "matched_contract", "hedge_weights")
+    tables = Tables(spark, data_dir, out_dir, **options).store(*PANELS, "matched_contract", "hedge_weights")
     return hedges.hedge_sheet(tables.matched_contract, tables.hedge_weights)
 
 

@@ -9,15 +9,15 @@ from hedgerow.sources.inputs import read_input
 from hedgerow.sources.ticker_files import read_ticker_files, write_ticker_files
 
 
-def collect_market_data(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def collect_market_data(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Store the auxiliary series, index series and futures panel for later jobs, and list the series in them."""
-    tables = Tables(spark, data_dir, **options).store("misc_series", "index_series", "futures_panel")
+    tables = Tables(spark, data_dir, out_dir, **options).store("misc_series", "index_series", "futures_panel")
     return inventory.market_data_inventory(tables.misc_series, tables.index_series, tables.futures_panel)
 
 
-def collect_level_data(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def collect_level_data(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Store the levels of the listed contracts and of all indices for the studies, and list the series in them."""
-    tables = Tables(spark, data_dir, **options).store("futures_levels", "index_levels")
+    tables = Tables(spark, data_dir, out_dir, **options).store("futures_levels", "index_levels")
     return inventory.level_data_inventory(tables.futures_levels, tables.index_levels)
 
 
@@ -31,13 +31,15 @@ def quote_rejects(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return quotes.quote_rejects(Tables(spark, data_dir, **options).store("quarantine").quarantine)
 
 
-def repeated_key_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def repeated_key_audit(spark: SparkSession, data_dir: str, strict: bool = False, **options) -> DataFrame:
     """List the daily keys quoted more than once, where a day's value depends on which quote is taken.
 
-    To fail on such a key instead, read the feeds through `hedgerow.operators.quotes.strict_quotes`.
+    With ``strict``, any such key fails the job instead.
     """
-    tables = Tables(spark, data_dir, **options).store("repeated_key_hashes")
-    return quotes.repeated_keys(tables.all_quotes, tables.repeated_key_hashes)
+    tables = Tables(spark, data_dir, **options)
+    if strict:
+        quotes.strict_quotes(tables.all_quotes).count()
+    return quotes.repeated_keys(tables.all_quotes, tables.store("repeated_key_hashes").repeated_key_hashes)
 
 
 def feed_coverage_estimate(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -55,11 +57,11 @@ def book_contracts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return Tables(spark, data_dir, **options).book_contracts
 
 
-def ticker_file_load(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def ticker_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Archive the prices by ticker root, load the listed contracts from there, and report what each one has."""
-    archive = f"{new_run_folder(spark, options.get('out_dir'))}/prices_by_root"
+    archive = f"{new_run_folder(spark, out_dir)}/prices_by_root"
     write_ticker_files(read_input(spark, data_dir, "futures_prices"), archive)
-    listed = Tables(spark, data_dir, **options).store("book_contracts").book_contracts
+    listed = Tables(spark, data_dir, out_dir, **options).store("book_contracts").book_contracts
     return universe.load_report(listed, read_ticker_files(spark, archive, listed.select("contract").distinct()))
 
 

@@ -1,6 +1,6 @@
 """Whole studies. Each runs from the raw feeds to a set of stored report tables and returns the main one.
 
-Give them the same ``out_dir`` and they share the panels, the trend grid and the hedge weights.
+Give them the same ``out_dir`` and they share the panels, the trend grid and the fixed hedges.
 """
 
 from collections.abc import Sequence
@@ -12,17 +12,17 @@ from hedgerow.plans.tables import CROSSOVERS, LEVELS, PANELS, Tables
 from hedgerow.settings import DEFAULTS, Settings
 
 
-def basis_backtest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def basis_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Which future is the best duration-neutral hedge, and does switching by duration beat every fixed one?
 
     Returns each strategy's Sharpe ratio. The reports add running profit and correlations with trend following.
     """
     shared = (*PANELS, *CROSSOVERS, "misc_series", "basis_spreads", "trend_replication")
     reports = ("cumulative_spread", "strategy_correlation", "cross_family_correlation", "basis_sharpe")
-    return Tables(spark, data_dir, **options).store(*shared, *reports).basis_sharpe
+    return Tables(spark, data_dir, out_dir, **options).store(*shared, *reports).basis_sharpe
 
 
-def rate_trend_study(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def rate_trend_study(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Do trends in futures say anything about the mortgage rate, and who profits when it moves?
 
     Returns the correlations among each book's futures signals and rate trend. The reports add the benchmark
@@ -36,20 +36,20 @@ def rate_trend_study(spark: SparkSession, data_dir: str, **options) -> DataFrame
         "trend_payoff_profile",
         "signal_correlation",
     )
-    return Tables(spark, data_dir, **options).store(*shared, *reports).signal_correlation
+    return Tables(spark, data_dir, out_dir, **options).store(*shared, *reports).signal_correlation
 
 
-def constant_basis_study(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def constant_basis_study(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Does a contract's convexity explain the duration that hedging with it leaves open?
 
     Returns mean convexity beside mean exposure. The reports add the bounded weights and the compounded returns.
     """
     shared = (*LEVELS, "constant_basis_return")
     reports = ("bounded_hedge_weights", "cumulative_basis", "convexity_vs_exposure")
-    return Tables(spark, data_dir, **options).store(*shared, *reports).convexity_vs_exposure
+    return Tables(spark, data_dir, out_dir, **options).store(*shared, *reports).convexity_vs_exposure
 
 
-def trend_hedge_study(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def trend_hedge_study(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Does always shorting the weakest-trending future beat a fixed hedge?
 
     Returns the compounded basis of both. The reports add the structure of the signals, how many contracts are
@@ -65,10 +65,10 @@ def trend_hedge_study(spark: SparkSession, data_dir: str, **options) -> DataFram
         "trend_short_leg",
         "cumulative_trend_basis",
     )
-    return Tables(spark, data_dir, **options).store(*signals, *returns, *reports).cumulative_trend_basis
+    return Tables(spark, data_dir, out_dir, **options).store(*signals, *returns, *reports).cumulative_trend_basis
 
 
-def duration_trend_study(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def duration_trend_study(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """What does weighing trend against duration by the logistic score gain, and at what mismatch?
 
     Returns Sharpe ratio and mean duration gap of that rule and of each fixed contract. The reports add its
@@ -77,11 +77,15 @@ def duration_trend_study(spark: SparkSession, data_dir: str, **options) -> DataF
     signals = (*LEVELS, "trend_grid", "contract_days", "unquoted_days", "logistic_choices")
     returns = ("panel_returns", "constant_basis_return", "mean_duration_gap")
     reports = ("selected_hedge_weights", "score_short_leg", "cumulative_score_basis", "sharpe_vs_gap")
-    return Tables(spark, data_dir, **options).store(*signals, *returns, *reports).sharpe_vs_gap
+    return Tables(spark, data_dir, out_dir, **options).store(*signals, *returns, *reports).sharpe_vs_gap
 
 
 def smoothing_turnover_study(
-    spark: SparkSession, data_dir: str, spans: Sequence[int] | None = None, settings: Settings = DEFAULTS, **options
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    spans: Sequence[int] | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """How much does smoothing the score at each of ``spans`` lengthen holdings and steady the hedge's duration?
 
@@ -92,4 +96,4 @@ def smoothing_turnover_study(
         settings = replace(settings, smoothing_spans=tuple(span for span in spans if span != 0))
     shared = (*LEVELS, "trend_grid", "span_choices")
     reports = ("selection_vs_match", "duration_dispersion", "holding_periods", "holding_histogram", "turnover_summary")
-    return Tables(spark, data_dir, settings=settings, **options).store(*shared, *reports).turnover_summary
+    return Tables(spark, data_dir, out_dir, settings).store(*shared, *reports).turnover_summary

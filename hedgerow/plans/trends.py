@@ -47,12 +47,12 @@ def inverse_vol_weights(spark: SparkSession, data_dir: str, **options) -> DataFr
     return Tables(spark, data_dir, **options).store("book_contracts", "inverse_vol_weights").inverse_vol_weights
 
 
-def trend_replication(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def trend_replication(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Replicate each book's trend benchmark with equal and with inverse-volatility weights.
 
     Stores ``crossover_signal``, ``inverse_vol_weights`` and the result.
     """
-    tables = Tables(spark, data_dir, **options)
+    tables = Tables(spark, data_dir, out_dir, **options)
     tables.store(*CROSSOVERS, "misc_series", "sized_signals", "inverse_vol_weights", "trend_replication")
     return tables.trend_replication
 

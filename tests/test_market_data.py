@@ -42,7 +42,7 @@ def test_strict_reading_fails_on_a_repeated_key_only(spark, tmp_path):
     assert_same_rows(quotes.strict_quotes(unique), quotes.clean_quotes(unique))
     market.future("AB Alt", DAYS[0], 100.0)
     with pytest.raises(PySparkException, match="repeated daily key: futures_prices AB PX_LAST 2024-01-01"):
-        quotes.strict_quotes(Tables(spark, market.write(tmp_path / "repeated")).all_quotes).count()
+        market_data.repeated_key_audit(spark, market.write(tmp_path / "repeated"), strict=True)
 
 
 def test_audit_tells_copies_from_corrections(spark, tmp_path):

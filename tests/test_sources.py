@@ -7,10 +7,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from hedgerow.plans.market_data import misc_series
 from hedgerow.sources.folders import new_run_folder
 from hedgerow.sources.inputs import SchemaError, read_input
 from hedgerow.sources.stored import DELETED, StoredTable
 from hedgerow.sources.ticker_files import read_ticker_files, write_ticker_files
+from hedgerow.sources.vendor_history import read_vendor_history
 from tests.helpers import assert_same_rows
 
 NOON = datetime(2024, 1, 2, 12)
@@ -42,6 +44,19 @@ def test_nanosecond_timestamps_are_read_when_enabled(spark, tmp_path):
     assert read_input(session, data_dir, "futures_prices").first().quote_ts == NOON
 
 
+def test_vendor_history_becomes_a_feed_that_jobs_can_read(spark, tmp_path):
+    paths = []
+    for root, value in (("TREND", 1000.0), (".RATE", 6.5)):
+        paths.append(str(tmp_path / f"history_{root}.parquet"))
+        columns = {"date": [NOON.date()], "security": [f"{root} Index"], "variable": ["PX_LAST"], "value": [value]}
+        pq.write_table(pa.table(columns), paths[-1])
+    for _ in range(2):
+        history = read_vendor_history(spark, paths, "aux_quotes", NOON)
+        history.write.mode("append").parquet(str(tmp_path / "aux_quotes.parquet"))
+    assert len({row.quote_id for row in read_input(spark, tmp_path, "aux_quotes").where("quote_id < 0").collect()}) == 2
+    assert sorted(misc_series(spark, tmp_path).collect()) == [(".RATE", NOON.date(), 6.5), ("TREND", NOON.date(), 1000)]
+
+
 def test_run_folders_lie_in_the_shared_folder(spark):
     assert new_run_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
     assert new_run_folder(spark) != new_run_folder(spark)
