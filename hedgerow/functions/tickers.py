@@ -18,9 +18,10 @@ def ticker_root(ticker: str = "ticker") -> Column:
 
 
 def index_code(root: str = "ticker_root") -> Column:
-    """The root without its index ending; null if it has no such ending or nothing before it."""
+    """The root without its index ending; empty if it has no such ending."""
     cases = " ".join(
-        f"WHEN endswith({root}, '{ending}') AND {root} <> '{ending}' THEN left({root}, length({root}) - {len(ending)})"
+        f"WHEN endswith({root}, '{ending}') THEN left({root}, length({root}) - {len(ending)})"
         for ending in INDEX_ENDINGS.values()
     )
-    return F.expr(f"CASE {cases} END")
+    # Were it nullable, a later join would push a null check down and parse every ticker several more times.
+    return F.expr(f"coalesce(CASE {cases} END, '')")

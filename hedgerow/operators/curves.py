@@ -45,10 +45,13 @@ def basis_comparison(constant_basis_return: DataFrame, selected_basis: DataFrame
     )
 
 
-def short_leg_comparison(panel_returns: DataFrame, chosen_returns: DataFrame, bps: str = "bps") -> DataFrame:
+def short_leg_comparison(
+    panel_returns: DataFrame, chosen_returns: DataFrame, bps: str = "bps", common_only: bool = False
+) -> DataFrame:
     """The profit of shorting the daily choice (strategy 'signal') and each fixed contract, on days with a choice.
 
-    It comes in two units: 'rtn', and 'bps' from the column of both tables that ``bps`` names.
+    It comes in two units: 'rtn', and 'bps' from the column of both tables that ``bps`` names. With
+    ``common_only`` there are rows, and totals, for the common sample alone.
     """
     shorted = ["-rtn AS rtn", f"-{bps} AS bps"]
     fixed = panel_returns.selectExpr(*BOOK_DAY, "contract", *shorted)
@@ -57,20 +60,12 @@ def short_leg_comparison(panel_returns: DataFrame, chosen_returns: DataFrame, bp
         f"struct('{unit}' AS unit, {unit} AS pnl, {unit}_full AS cum_full, {unit}_common AS cum_common)"
         for unit in _ACCUMULATE
     )
+    totals = ["cum_common AS cum_pnl"] if common_only else ["cum_full", "cum_common"]
     return (
-        _side_by_side(fixed, chosen, list(_ACCUMULATE), SIGNAL)
+        _side_by_side(fixed, chosen, list(_ACCUMULATE), SIGNAL, common_only)
         .selectExpr("*", f"inline(array({per_unit}))")
-        .where("pnl IS NOT NULL")
-        .select("book_id", "unit", "strategy", "trade_date", "pnl", "cum_full", "cum_common")
-    )
-
-
-def trend_short_leg(panel_returns: DataFrame, weakest_legs: DataFrame) -> DataFrame:
-    """The common sample of `short_leg_comparison` for the weakest trend, with changes between days with a duration."""
-    return (
-        short_leg_comparison(panel_returns, weakest_legs, bps="bps_complete")
-        .where("cum_common IS NOT NULL")
-        .selectExpr("book_id", "unit", "strategy", "trade_date", "pnl", "cum_common AS cum_pnl")
+        .where("cum_common IS NOT NULL" if common_only else "pnl IS NOT NULL")
+        .selectExpr("book_id", "unit", "strategy", "trade_date", "pnl", *totals)
     )
 
 
@@ -90,15 +85,19 @@ def common_days(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     )
 
 
-def _side_by_side(fixed: DataFrame, chosen: DataFrame, units: Sequence[str], label: str) -> DataFrame:
+def _side_by_side(
+    fixed: DataFrame, chosen: DataFrame, units: Sequence[str], label: str, common_only: bool = False
+) -> DataFrame:
     """Both tables as strategies with their totals, on the days that both have a row for."""
     days = (
         common_days(fixed, units)
         .join(chosen, BOOK_DAY)
         .selectExpr(*BOOK_DAY, *(f"all_{unit} AND {unit} IS NOT NULL AS all_{unit}" for unit in units))
     )
+    if common_only:
+        days = days.where(" OR ".join(f"all_{unit}" for unit in units))
     strategies = stack(fixed.withColumnRenamed("contract", "strategy"), chosen.withColumn("strategy", F.lit(label)))
-    return _with_totals(strategies.join(days.hint("merge"), BOOK_DAY), "strategy", units)
+    return _with_totals(strategies.join(days, BOOK_DAY), "strategy", units)
 
 
 def _with_totals(rows: DataFrame, strategy: str, units: Sequence[str]) -> DataFrame:

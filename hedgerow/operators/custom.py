@@ -30,13 +30,17 @@ def apply_per_series(
 
     def run(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
         history = series.sort_values("trade_date", ignore_index=True)
-        results = []
+        results, labels = [], []
         for parameters in parameter_sets:
-            result = function(history.copy(), **parameters)
-            labels = {name: value for name, value in {**dict(zip(keys, key)), **parameters}.items() if name in columns}
-            if len(result):
-                results.append(result.assign(**labels)[columns])
-        return pd.concat(results, ignore_index=True) if results else pd.DataFrame(columns=columns)
+            if len(result := function(history.copy(), **parameters)):
+                results.append(result)
+                labels += [{**dict(zip(keys, key)), **parameters}] * len(result)
+        if not results:
+            return pd.DataFrame(columns=columns)
+        stacked = pd.concat(results, ignore_index=True)
+        return pd.DataFrame(
+            {name: stacked[name] if name in stacked else [label[name] for label in labels] for name in columns}
+        )
 
     return rows.groupBy(*keys).applyInPandas(run, schema)
 
@@ -45,17 +49,17 @@ def position_episodes(history: pd.DataFrame, short_window: int, long_window: int
     """An example for `apply_per_series`: one row per unbroken stretch that a crossover rule stays long or short."""
     moves = history["px"] - history["px"].iloc[0]
     short_mean, long_mean = (moves.ewm(span=span, adjust=False).mean() for span in (short_window, long_window))
-    held = np.sign(short_mean - long_mean).shift(fill_value=0).to_numpy(dtype=int)
-    starts = np.flatnonzero(np.diff(held, prepend=np.nan))
-    stops = np.append(starts[1:], len(held))
+    held = np.append(0, np.sign(short_mean.to_numpy() - long_mean.to_numpy())[:-1]).astype(int)
+    edges = np.flatnonzero(np.diff(held, prepend=np.nan, append=np.nan))
+    invested = held[edges[:-1]] != 0
+    starts, stops = edges[:-1][invested], edges[1:][invested]
     days = history["trade_date"].to_numpy()
-    episodes = pd.DataFrame(
+    return pd.DataFrame(
         {
             "start_date": days[starts],
             "end_date": days[stops - 1],
             "position": held[starts],
             "n_days": stops - starts,
-            "total_bps": np.add.reduceat(held * history["px_bps"].to_numpy(), starts),
+            "total_bps": np.add.reduceat(held * history["px_bps"].to_numpy(), edges[:-1])[invested],
         }
     )
-    return episodes[held[starts] != 0]

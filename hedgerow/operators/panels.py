@@ -95,8 +95,9 @@ def _values(closes: DataFrame, key: str, fields: dict[str, str]) -> DataFrame:
 
 
 def _index_days(index_quotes: DataFrame) -> DataFrame:
-    coded = index_quotes.withColumn("index_code", index_code()).where("index_code IS NOT NULL")
-    return _values(daily_closes(coded, ["index_code"], INDEX_FIELDS), "index_code", INDEX_FIELDS)
+    coded = index_quotes.where(~F.col("ticker_root").isin(*INDEX_ENDINGS.values()))
+    closes = daily_closes(coded.withColumn("index_code", index_code()), ["index_code"], INDEX_FIELDS)
+    return _values(closes, "index_code", INDEX_FIELDS)
 
 
 def _with_changes(days: DataFrame, key: str, duration: str) -> DataFrame:

@@ -11,27 +11,43 @@ from hedgerow.operators.combine import per_book, spread
 from hedgerow.operators.exponential import with_exponential_means, with_normalised_mean
 from hedgerow.settings import DEFAULTS, SpanPair
 
+# Labels of the two mortgage-rate features.
 RATE_CHANGE = "mtge_diff"
 RATE_TREND = "mtge_signal"
 
+_PROFITS = ["signum(lag_signal) * px_bps AS signal_bps", "signum(lag_signal) * px_rtn AS signal_rtn"]
+
 
 def crossover_signal(futures_panel: DataFrame, pair: SpanPair = DEFAULTS.crossover_pair) -> DataFrame:
     """The gap between a short and a long mean over price, and the profit from holding yesterday's sign of it."""
-    return _crossovers(futures_panel, [pair]).drop("short_window", "long_window")
+    short, long = pair
+    return _row_per_pair(_with_crossovers(futures_panel, [pair]), [pair]).selectExpr(
+        "contract",
+        "trade_date",
+        "px",
+        f"mean_{short} AS short_mean",
+        f"mean_{long} AS long_mean",
+        "signal",
+        "lag_signal",
+        *_PROFITS,
+    )
 
 
 def crossover_sweep(futures_panel: DataFrame, pairs: Sequence[SpanPair]) -> DataFrame:
     """Sharpe ratio, total profit and number of position changes of the crossover rule, per contract and pair."""
-    keys = ["contract", "short_window", "long_window"]
+    names, series = [f"signal_{short}_{long}" for short, long in pairs], by_day("contract")
+    # Only a zero price leaves a signal undefined, so all pairs trade on the same days.
+    traded = _with_crossovers(futures_panel, pairs).dropna(subset=[names[0], f"lag_{names[0]}"])
+    with_earlier = traded.withColumns({f"earlier_{name}": F.lag(f"lag_{name}").over(series) for name in names})
     return (
-        _crossovers(futures_panel, pairs)
-        .withColumn("previous_position", F.lag(F.signum("lag_signal")).over(by_day(*keys)))
-        .groupBy(*keys)
+        _row_per_pair(with_earlier, pairs, "earlier_signal")
+        .selectExpr("*", *_PROFITS)
+        .groupBy("contract", "short_window", "long_window")
         .agg(
             F.expr("count(*) AS n_days"),
             sharpe_ratio("signal_rtn").alias("sharpe"),
             F.expr("sum(signal_bps) AS total_bps"),
-            F.expr("count_if(signum(lag_signal) <> previous_position) AS n_flips"),
+            F.expr("count_if(signum(lag_signal) <> signum(earlier_signal)) AS n_flips"),
         )
     )
 
@@ -100,21 +116,9 @@ def short_duration(book_contracts: DataFrame, contract_days: DataFrame, index_le
     )
 
 
-def _crossovers(futures_panel: DataFrame, pairs: Sequence[SpanPair]) -> DataFrame:
+def _with_crossovers(futures_panel: DataFrame, pairs: Sequence[SpanPair]) -> DataFrame:
     means = with_exponential_means(futures_panel, ["contract"], "px", [span for pair in pairs for span in pair])
-    return _row_per_pair(_with_signals(means, pairs, scale="px"), pairs).selectExpr(
-        "contract",
-        "short_window",
-        "long_window",
-        "trade_date",
-        "px",
-        "short_mean",
-        "long_mean",
-        "signal",
-        "lag_signal",
-        "signum(lag_signal) * px_bps AS signal_bps",
-        "signum(lag_signal) * px_rtn AS signal_rtn",
-    )
+    return _with_signals(means, pairs, scale="px")
 
 
 def _with_grid_signals(futures_levels: DataFrame, pairs: Sequence[SpanPair]) -> DataFrame:
@@ -136,11 +140,11 @@ def _with_signals(means: DataFrame, pairs: Sequence[SpanPair], scale: str) -> Da
     return means.withColumns(signals).withColumns({f"lag_{name}": F.lag(name).over(series) for name in signals})
 
 
-def _row_per_pair(signals: DataFrame, pairs: Sequence[SpanPair]) -> DataFrame:
+def _row_per_pair(signals: DataFrame, pairs: Sequence[SpanPair], *more_columns: str) -> DataFrame:
     """One row per input row and pair whose signal and lagged signal are both defined."""
-    per_pair = ", ".join(
-        f"struct({short} AS short_window, {long} AS long_window, mean_{short} AS short_mean, mean_{long} AS long_mean, "
-        f"signal_{short}_{long} AS signal, lag_signal_{short}_{long} AS lag_signal)"
-        for short, long in pairs
-    )
-    return signals.selectExpr("*", f"inline(array({per_pair}))").where("signal IS NOT NULL AND lag_signal IS NOT NULL")
+    per_pair = []
+    for short, long in pairs:
+        own = ", ".join(f"{name}_{short}_{long} AS {name}" for name in ("signal", "lag_signal", *more_columns))
+        per_pair.append(f"struct({short} AS short_window, {long} AS long_window, {own})")
+    rows = signals.selectExpr("*", f"inline(array({', '.join(per_pair)}))")
+    return rows.where("signal IS NOT NULL AND lag_signal IS NOT NULL")

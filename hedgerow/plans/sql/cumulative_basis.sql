@@ -1,6 +1,7 @@
 -- Complete fixed-contract returns, compounded over the full and the common sample.
 WITH marked AS (
-    SELECT *, count(*) OVER (PARTITION BY book_id, trade_date) = count(DISTINCT contract) OVER (PARTITION BY book_id) AS common
+    SELECT *, count(DISTINCT contract) OVER (PARTITION BY book_id) AS n_contracts,
+           count(*) OVER (PARTITION BY book_id, trade_date) = n_contracts AS common
     FROM constant_basis_return
     WHERE complete
 )

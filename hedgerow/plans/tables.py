@@ -294,7 +294,7 @@ class Tables(Workspace):
 
     @table
     def trend_short_leg(self):
-        return curves.trend_short_leg(self.panel_returns, self.weakest_legs)
+        return curves.short_leg_comparison(self.panel_returns, self.weakest_legs, bps="bps_complete", common_only=True)
 
     # Selection by duration, or by trend and duration
 

@@ -73,6 +73,6 @@ def test_only_a_plain_space_ends_a_root(spark):
 
 
 def test_only_the_ending_is_cut_from_an_index_root(spark):
-    codes = {"IXTRUU": "IX", "MDMD": "MD", "OASXOAS": "OASX", "ÉMD": "É", "MD": None, "IXmd": None, "IXYLD": None}
+    codes = {"IXTRUU": "IX", "MDMD": "MD", "OASXOAS": "OASX", "ÉMD": "É", "MD": "", "IXmd": "", "IXYLD": ""}
     roots = spark.createDataFrame([(root,) for root in codes], "ticker_root string")
     assert dict(roots.select("ticker_root", index_code()).collect()) == codes
