@@ -14,9 +14,20 @@ def first_touched_days(arrived: DataFrame) -> DataFrame:
     return arrived.groupBy(F.col("ticker_root").alias("contract")).agg(F.expr("min(trade_date) AS from_date"))
 
 
-def from_day_on(rows: DataFrame, first_days: DataFrame) -> DataFrame:
-    """The rows of the contracts in ``first_days`` from their ``from_date`` on."""
-    return rows.join(first_days, "contract").where("trade_date >= from_date").select(*rows.columns)
+def last_settled_days(stored: DataFrame, first_touched_days: DataFrame) -> DataFrame:
+    """``from_date``, each touched contract's last stored day before it was touched; null if it has none.
+
+    Changes from one day to the next can be recomputed from that day on, without the history before it.
+    """
+    settled = F.expr("max(IF(trade_date < from_date, trade_date, NULL)) AS from_date")
+    found = stored.join(first_touched_days, "contract").groupBy("contract").agg(settled)
+    return first_touched_days.select("contract").join(found, "contract", "left")
+
+
+def from_day_on(rows: DataFrame, first_days: DataFrame, contract: str = "contract") -> DataFrame:
+    """The rows of the contracts in ``first_days`` from their ``from_date`` on, or all of them where that is null."""
+    dated = rows.join(first_days.withColumnRenamed("contract", contract), contract)
+    return dated.where("from_date IS NULL OR trade_date >= from_date").select(*rows.columns)
 
 
 def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

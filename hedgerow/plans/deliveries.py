@@ -1,9 +1,10 @@
 """Remembering each day's counting quotes across deliveries, so that incremental jobs never reread the archive."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hedgerow.operators.combine import stack
 from hedgerow.operators.quotes import daily_closes, latest_closes
@@ -18,15 +19,24 @@ class Delivery:
     arrived: DataFrame
     earlier: DataFrame | None
 
-    def touched(self, *columns: str) -> DataFrame:
-        """The distinct values that the delivery has in ``columns``."""
-        return self.arrived.select(*columns).distinct()
-
-    def closes(self, wanted: DataFrame) -> DataFrame:
-        """The arrived closes, reconciled with the earlier ones that match a row of ``wanted``."""
+    def closes(self, needed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The arrived closes, reconciled with the earlier ones that ``needed`` keeps."""
         if self.earlier is None:
             return self.arrived
-        return latest_closes(stack(self.arrived, self.earlier.join(wanted, wanted.columns, "left_semi")), self.keys)
+        return latest_closes(stack(self.arrived, needed(self.earlier)), self.keys)
+
+    def on_its_days(self, closes: DataFrame) -> DataFrame:
+        """The closes of the days that the delivery quotes.
+
+        The calendar bounds the list of those days. As a literal it reaches the scan, which skips other days unread.
+        """
+        days = self.arrived.agg(F.collect_set("trade_date")).first()[0]
+        literals = ", ".join(f"DATE '{day}'" for day in days)
+        return closes.where(f"trade_date IN ({literals or 'NULL'})")
+
+    def on_its_keys(self, closes: DataFrame) -> DataFrame:
+        """The closes, on any day, of the tickers that the delivery quotes."""
+        return closes.join(self.arrived.select(*self.keys).distinct(), list(self.keys), "left_semi")
 
 
 def record_delivery(log: StoredTable, quotes: DataFrame, keys: Sequence[str], fields: Mapping[str, str]) -> Delivery:

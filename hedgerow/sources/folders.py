@@ -24,22 +24,18 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._hadoop_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.path}/{name}")
-
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder does not exist."""
         if not self._files.exists(self._location):
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
-    def size(self, name: str = ".") -> int:
-        """The number of bytes in the named entry, or in the whole folder; 0 if it does not exist."""
+    def size(self, name: str) -> int:
+        """The number of bytes in the named file or subfolder; 0 if it does not exist."""
         entry = self._hadoop_path(self._location, name)
         return self._files.getContentSummary(entry).getLength() if self._files.exists(entry) else 0
 

@@ -2,7 +2,7 @@
 
 Every write goes to a new numbered subfolder and ends by adding a small manifest to it. Readers ignore
 subfolders without one, so they never see half a write, and nothing is ever overwritten or removed. A
-subfolder holds either the whole table or the rows that an append or a merge brought.
+subfolder holds either the whole table or the rows that appends or merges brought to its ``parent``.
 """
 
 import json
@@ -23,19 +23,20 @@ DELETED = "_deleted"
 
 _MANIFEST = "_manifest.json"
 
-# After this many appends or merges the table is rewritten whole, which keeps reading it cheap.
-_CHANGES_PER_REWRITE = 8
+# Beyond this many subfolders the newest are folded into one, which keeps reading cheap.
+_MOST_VERSIONS = 8
 
 
 @dataclass(frozen=True)
-class _Manifest:
-    """What one finished write holds: the ``whole`` table, rows to merge by ``keys``, or else rows to append."""
+class _Version:
+    """The manifest of a finished write. Its rows are merged into ``parent`` by ``keys``, or appended without any."""
 
+    name: str
+    parent: str | None
+    keys: Sequence[str]
     schema: dict
     n_bytes: int
     stamp: Mapping[str, str]
-    whole: bool
-    keys: Sequence[str]
 
 
 class StoredTable:
@@ -51,43 +52,39 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._current_versions())
+        return bool(self._versions())
 
     def is_usable(self, ignoring: Sequence[str] = ()) -> bool:
         """Whether the table is finished, fits the stamp but for the entries ``ignoring``, and has no damaged file."""
+        compared = self._stamp.keys() - ignoring
         try:
-            versions = self._current_versions()
-            stamp = versions[-1][1].stamp if versions else None
-            if stamp is None or any(stamp.get(key) != self._stamp[key] for key in self._stamp.keys() - ignoring):
+            versions = self._versions()
+            if not versions or any(versions[-1].stamp.get(key) != self._stamp[key] for key in compared):
                 return False
-            for folder, manifest in versions:
-                if folder.size() - folder.size(_MANIFEST) != manifest.n_bytes:
+            for version in versions:
+                if self._data_size(version.name) != version.n_bytes:
                     return False
                 # Counting opens every file's footer without reading its columns.
-                self._load(folder, manifest).count()
+                self._load(version).count()
         except (Py4JJavaError, PySparkException, ValueError):
             return False
         return True
 
     def read(self) -> DataFrame:
         """The table as it is now. The result keeps its rows whatever is written later."""
-        versions = self._current_versions()
+        versions = self._versions()
         if not versions:
             raise FileNotFoundError(f"no finished table in {self._folder.path}")
-        whole, *changes = (self._load(*version) for version in versions)
-        keys = list(versions[-1][1].keys)
-        return _apply_merges(whole, changes, keys) if keys else reduce(DataFrame.unionByName, changes, whole)
+        return self._combine(versions)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back from it."""
-        return self._add_version(rows, whole=True)
+        return self._add_version(rows, onto=[])
 
     def append(self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Add ``rows`` and return them as read back. The occasional rewrite passes the table through ``condense``."""
-        n_versions = len(self._current_versions())
-        added = self._add_version(rows, whole=n_versions == 0)
-        if n_versions >= _CHANGES_PER_REWRITE:
-            self.write(condense(self.read()))
+        """Add ``rows`` and return them as read back. Appends that are folded together pass through ``condense``."""
+        added = self._add_version(rows, onto=self._versions())
+        self._fold(condense)
         return added
 
     def merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -95,55 +92,76 @@ class StoredTable:
 
         Only ``rows`` are written, and repeating a merge changes nothing.
         """
-        n_versions = len(self._current_versions())
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        if n_versions == 0:
-            self.write(rows.where(f"NOT {DELETED}").drop(DELETED))
+        if versions := self._versions():
+            self._add_version(rows, onto=versions, keys=keys)
+            self._fold(lambda folded: folded)
         else:
-            self._add_version(rows, whole=False, keys=keys)
-        if n_versions >= _CHANGES_PER_REWRITE:
-            self.write(self.read())
+            self.write(rows.where(f"NOT {DELETED}").drop(DELETED))
+
+    def current_paths(self) -> list[str]:
+        """The subfolders that make up the table now. Older ones can go once nothing is reading them."""
+        return [f"{self._folder.path}/{version.name}" for version in self._versions()]
 
     def next_version_path(self) -> str:
         """The subfolder that the next write will use."""
-        number = max((int(name[1:]) for name in self._version_names()), default=0) + 1
+        number = max((int(name[1:]) for name in self._subfolders()), default=0) + 1
         return f"{self._folder.path}/v{number:08d}"
 
-    def _version_names(self) -> list[str]:
+    def _subfolders(self) -> list[str]:
         return [name for name in self._folder.names() if re.fullmatch(r"v\d{8}", name)]
 
-    def _current_versions(self) -> list[tuple[Folder, _Manifest]]:
-        """The newest finished whole table, then the finished changes since."""
-        versions = []
-        for name in reversed(self._version_names()):
-            folder = self._folder / name
-            if (text := folder.read_text(_MANIFEST)) is not None:
-                manifest = _Manifest(**json.loads(text))
-                versions.insert(0, (folder, manifest))
-                if manifest.whole:
-                    return versions
-        if versions:
-            raise ValueError(f"{self._folder.path} has lost the table that its changes apply to")
-        return []
-
-    def _add_version(self, rows: DataFrame, whole: bool, keys: Sequence[str] = ()) -> DataFrame:
-        folder = Folder(self._spark, self.next_version_path())
-        rows.write.parquet(folder.path)
-        manifest = _Manifest(rows.schema.jsonValue(), folder.size(), self._stamp, whole, keys)
-        folder.write_text(_MANIFEST, json.dumps(asdict(manifest)))
-        return self._load(folder, manifest)
-
-    def _load(self, folder: Folder, manifest: _Manifest) -> DataFrame:
-        return self._spark.read.schema(StructType.fromJson(manifest.schema)).parquet(folder.path)
-
-
-def _apply_merges(whole: DataFrame, merges: list[DataFrame], keys: list[str]) -> DataFrame:
-    """Only the merged rows are regrouped; stored rows that no merge touched pass straight through."""
-    numbered = (merge.withColumn("_merge", F.lit(number)) for number, merge in enumerate(merges))
-    changes = latest = reduce(DataFrame.unionByName, numbered)
-    if len(merges) > 1:
-        values = [column for column in merges[0].columns if column not in keys]
-        latest = changes.groupBy(*keys).agg(*(F.max_by(value, "_merge").alias(value) for value in values))
-    untouched = whole.join(changes, keys, "left_anti").select(*whole.columns)
-    return untouched.unionByName(latest.where(f"NOT {DELETED}").select(*whole.columns))
+    def _manifest(self, name: str) -> _Version | None:
+        text = self._folder.read_text(f"{name}/{_MANIFEST}")
+        return None if text is None else _Version(**json.loads(text))
+
+    def _versions(self) -> list[_Version]:
+        """The newest finished write and its ancestors, oldest first."""
+        newest = next(filter(None, map(self._manifest, reversed(self._subfolders()))), None)
+        versions = [newest] if newest else []
+        while versions and (parent := versions[0].parent):
+            versions.insert(0, self._manifest(parent))
+            if versions[0] is None:
+                raise ValueError(f"{self._folder.path} has lost its subfolder {parent}")
+        return versions
+
+    def _add_version(self, rows: DataFrame, onto: list[_Version], keys: Sequence[str] = ()) -> DataFrame:
+        path = self.next_version_path()
+        rows.write.parquet(path)
+        name, parent = path.rpartition("/")[2], onto[-1].name if onto else None
+        version = _Version(name, parent, keys, rows.schema.jsonValue(), self._data_size(name), self._stamp)
+        self._folder.write_text(f"{name}/{_MANIFEST}", json.dumps(asdict(version)))
+        return self._load(version)
+
+    def _fold(self, condense: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold back only while the newer writes outweigh the next, so small changes never rewrite a large table."""
+        kept = self._versions()
+        if len(kept) > _MOST_VERSIONS:
+            kept, folded = kept[:-2], kept[-2:]
+            while kept and kept[-1].n_bytes <= sum(version.n_bytes for version in folded):
+                folded.insert(0, kept.pop())
+            self._add_version(condense(self._combine(folded)), onto=kept, keys=folded[0].keys)
+
+    def _combine(self, versions: list[_Version]) -> DataFrame:
+        """Consecutive versions as one. Only merged rows are regrouped; the others pass straight through."""
+        oldest, *newer = map(self._load, versions)
+        keys = list(versions[-1].keys)
+        if not keys:
+            return reduce(DataFrame.unionByName, newer, oldest)
+        numbered = (rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(newer))
+        changes = latest = reduce(DataFrame.unionByName, numbered)
+        if len(newer) > 1:
+            values = [column for column in newer[0].columns if column not in keys]
+            latest = changes.groupBy(*keys).agg(*(F.max_by(value, "_order").alias(value) for value in values))
+        if DELETED not in oldest.columns:
+            latest = latest.where(f"NOT {DELETED}")
+        untouched = oldest.join(changes, keys, "left_anti").select(*oldest.columns)
+        return untouched.unionByName(latest.select(*oldest.columns))
+
+    def _data_size(self, name: str) -> int:
+        return self._folder.size(name) - self._folder.size(f"{name}/{_MANIFEST}")
+
+    def _load(self, version: _Version) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(version.schema))
+        return reader.parquet(f"{self._folder.path}/{version.name}")

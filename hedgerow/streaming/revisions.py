@@ -19,7 +19,11 @@ from hedgerow.settings import SpanPair
 
 def daily_risk(delivery: Delivery) -> DataFrame:
     """Duration and convexity, with their quote ids, of each contract and day that the delivery quotes."""
-    return delivery.closes(delivery.touched("ticker_root", "trade_date")).selectExpr(
+
+    def requoted(earlier: DataFrame) -> DataFrame:
+        return delivery.on_its_days(earlier).join(delivery.arrived, ["ticker_root", "trade_date"], "left_semi")
+
+    return delivery.closes(requoted).selectExpr(
         "ticker_root AS contract",
         "trade_date",
         "ctd_dur.quote_value AS ctd_dur",
@@ -40,13 +44,13 @@ def trend_positions(delivery: Delivery, read_positions: Callable[[], DataFrame],
     first_days = _as_steps(delivery.arrived).groupBy("contract").agg(F.expr("min(last_date) AS from_date"))
     stored = read_positions().join(first_days, "contract")
     replayed = stored.where("from_date <= last_date").selectExpr("contract AS ticker_root")
-    steps = _as_steps(delivery.closes(replayed))
+    steps = _as_steps(delivery.closes(lambda earlier: earlier.join(replayed, "ticker_root", "left_semi")))
     return _last_crossover(stack(steps, stored.where("from_date > last_date").select(*steps.columns)), pair)
 
 
 def hedge_matches(delivery: Delivery, book_contracts: DataFrame) -> DataFrame:
     """The best duration match and its weights for each book and day on which the delivery quotes either leg."""
-    closes = delivery.closes(delivery.touched("trade_date"))
+    closes = delivery.closes(delivery.on_its_days)
     if delivery.earlier is None:
         candidates = per_book(book_contracts, _contract_durations(closes))
     else:

@@ -107,14 +107,18 @@ def test_a_damaged_table_is_not_usable(spark, tmp_path, damage):
     assert table.is_usable() and table.read().count() == 5
 
 
-def test_merges_insert_update_and_delete(spark, tmp_path):
-    table, expected = StoredTable(spark, tmp_path), {}
-    for step in range(11):
+@pytest.mark.parametrize("n_stored, is_rewritten", [(3, True), (100_000, False)])
+def test_merges_insert_update_and_delete(spark, tmp_path, n_stored, is_rewritten):
+    table, expected = StoredTable(spark, tmp_path), dict.fromkeys(range(n_stored), -1)
+    table.write(spark.range(n_stored).selectExpr("int(id) AS k", "-1 AS v"))
+    [first_write] = table.current_paths()
+    for step in range(10):
         changes = [(key, step, (key + step) % 3 == 0) for key in range(step, step + 4)]
         table.merge(spark.createDataFrame(changes, f"k int, v int, {DELETED} boolean"), ["k"])
         expected |= {key: None if deleted else value for key, value, deleted in changes}
         assert sorted(table.read().collect()) == sorted(item for item in expected.items() if item[1] is not None)
-    assert len({file.split("/")[-2] for file in table.read().inputFiles()}) < 5
+    assert len(table.current_paths()) < 5
+    assert (first_write not in table.current_paths()) == is_rewritten
 
 
 def test_appends_are_condensed_now_and_then(spark, tmp_path):
@@ -123,3 +127,13 @@ def test_appends_are_condensed_now_and_then(spark, tmp_path):
         assert table.append(spark.range(2), condense=lambda rows: rows.distinct()).count() == 2
         counts.append(table.read().count())
     assert counts == [2, 4, 6, 8, 10, 12, 14, 16, 2, 4]
+
+
+def test_changes_without_their_table_are_not_taken_for_one(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.write(spark.range(100))
+    table.merge(spark.range(2), ["id"])
+    (tmp_path / "v00000001" / "_manifest.json").unlink()
+    assert not table.is_usable()
+    with pytest.raises(ValueError, match="lost its subfolder v00000001"):
+        table.read()
