@@ -1,5 +1,7 @@
 """Folders on whatever file system Spark is configured for (HDFS, an object store, local disk)."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -9,14 +11,16 @@ from pyspark.sql import SparkSession
 def new_run_folder(spark: SparkSession, parent: str | None = None) -> str:
     """A fresh path for one run's tables, under ``parent`` or the shared folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave both unset; it then gets a temporary folder.
+    Only a local session may leave both unset; it then gets a temporary folder that lasts until Python exits.
     """
     shared = parent or spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return f"{str(shared).rstrip('/')}/hedgerow-{uuid.uuid4().hex}"
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("on a cluster, pass out_dir or set spark.checkpoint.dir to a folder all executors share")
-    return tempfile.mkdtemp(prefix="hedgerow-")
+    own_folder = tempfile.mkdtemp(prefix="hedgerow-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    return own_folder
 
 
 class Folder:
