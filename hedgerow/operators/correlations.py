@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hedgerow.functions.series import by_day, change
 from hedgerow.operators.combine import per_book, stack
-from hedgerow.operators.moments import pack_series
+from hedgerow.operators.packed import pack_series
 from hedgerow.operators.replication import LEVELS, STACKED_LEVELS
 from hedgerow.operators.signals import RATE_TREND
 

@@ -1,72 +1,74 @@
-"""Principal components of each book's trend signals.
-
-The pass over the days is the distributed `pairwise_moments`. Only a book's covariance matrix, whose size does
-not depend on the length of the history, is decomposed in one place.
-"""
+"""Principal components of each book's trend signals, set to 0 on missing days, centred and not scaled."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hedgerow.operators.moments import as_matrices
+from hedgerow.operators.linear import VECTOR_SCHEMA, project
+from hedgerow.operators.packed import days_of, from_matrix, to_matrix
 
 _NEGLIGIBLE_SHARE = 1e-9
 
 
-def principal_components(moments: DataFrame, calendar_lengths: DataFrame, n_loadings: int = 3) -> DataFrame:
-    """Each book's components, largest first, of its series set to 0 on missing days, centred and not scaled.
+def variance_ratios(condensed: DataFrame) -> DataFrame:
+    """The share of a book's variance that each component explains, largest first. Books without any are absent.
 
-    The first ``n_loadings`` components come with ``series`` and their ``loadings``: a unit vector whose entry
-    of largest magnitude is positive. Books without variance are absent.
+    There are as many components as series; those beyond the number of days explain nothing.
     """
     return (
-        moments.select("book_id", "series_a", "series_b", "n_days", "mean_a", "products")
-        .groupBy("book_id")
-        .cogroup(calendar_lengths.groupBy("book_id"))
-        .applyInArrow(
-            lambda pairs, days: _decompose(pairs, days, n_loadings),
-            "book_id bigint, component int, variance_ratio double, series array<string>, loadings array<double>",
-        )
+        condensed.groupBy("book_id")
+        .applyInArrow(_spectrum, "book_id bigint, n int, ratios array<double>")
+        .where("ratios IS NOT NULL")
+        .selectExpr("*", "explode(sequence(1, n)) AS component")
+        .selectExpr("book_id", "component", "coalesce(try_element_at(ratios, component), 0D) AS variance_ratio")
     )
 
 
-def variance_ratios(components: DataFrame) -> DataFrame:
-    """The share of a book's variance that each component explains."""
-    return components.select("book_id", "component", "variance_ratio")
-
+def factor_loadings(tiled: DataFrame, condensed: DataFrame, n_components: int = 3) -> DataFrame:
+    """The loading of each contract and span pair on the leading components that explain anything.
 
-def factor_loadings(components: DataFrame) -> DataFrame:
-    """The loading of each contract and span pair on the leading components that explain anything."""
-    return (
-        components.where(f"variance_ratio >= {_NEGLIGIBLE_SHARE}D")
-        .selectExpr("book_id", "component", "inline(arrays_zip(series, loadings)) AS (label, loading)")
-        .selectExpr(
-            "book_id",
-            "component",
-            "split_part(label, ' ', 1) AS contract",
-            "int(split_part(split_part(label, ' ', 2), '&', 1)) AS short_window",
-            "loading",
-        )
+    A component's loadings form a unit vector whose entry of largest magnitude is positive.
+    """
+    books = condensed.groupBy("book_id")
+    factors = books.applyInArrow(lambda book: _leading_factors(book, n_components), VECTOR_SCHEMA)
+    sign = "signum(max_by(weight, struct(abs(weight), series)) OVER (PARTITION BY book_id, number))"
+    return project(tiled, factors).selectExpr(
+        "book_id",
+        "number AS component",
+        "split_part(series, ' ', 1) AS contract",
+        "int(split_part(split_part(series, ' ', 2), '&', 1)) AS short_window",
+        f"weight * {sign} AS loading",
     )
 
 
-def _decompose(pairs: pa.Table, days: pa.Table, n_loadings: int) -> pa.Table:
-    names, (counts, means, products) = as_matrices(pairs, "n_days", "mean_a", "products")
-    own_counts, own_means = np.diag(counts), np.diag(means)
-    expected_overlap = np.outer(own_counts, own_counts) / days["n_book_days"][0].as_py()
-    scatter = products + (counts * (means * means.T) - expected_overlap * np.outer(own_means, own_means))
+def _centred(book: pa.Table, days: pa.Array) -> np.ndarray:
+    """Subtracting the first day first leaves a constant series at exactly 0."""
+    matrix = to_matrix(book, days)
+    moves = matrix - matrix[:, :1]
+    return moves - moves.mean(axis=1, keepdims=True)
+
+
+def _spectrum(book: pa.Table) -> pa.Table:
+    variances = np.linalg.svd(_centred(book, days_of(book)).T, compute_uv=False) ** 2
+    return pa.table(
+        {
+            "book_id": book["book_id"][:1],
+            "n": pa.array([book["n_series"].to_numpy().sum()], pa.int32()),
+            "ratios": pa.array([variances / variances.sum() if variances.any() else None], pa.list_(pa.float64())),
+        }
+    )
+
 
-    variances, vectors = np.linalg.eigh(scatter)
-    variances, vectors = np.maximum(variances[::-1], 0.0), vectors.T[::-1]
-    n_components = len(names) if variances[0] > 0 else 0
-    loadings = [vector * np.sign(max(vector, key=abs)) for vector in vectors[: min(n_loadings, n_components)]]
-    padding = [None] * (n_components - len(loadings))
+def _leading_factors(book: pa.Table, n_components: int) -> pa.Table:
+    """Each factor's daily values, scaled so that a series' dot product with them is its loading."""
+    days = days_of(book)
+    factors, lengths, _ = np.linalg.svd(_centred(book, days).T, full_matrices=False)
+    n_kept = np.count_nonzero(lengths[:n_components] ** 2 > _NEGLIGIBLE_SHARE * (lengths @ lengths))
     return pa.table(
         {
-            "book_id": pa.repeat(days["book_id"][0], n_components),
-            "component": np.arange(1, n_components + 1, dtype=np.int32),
-            "variance_ratio": variances[:n_components] / variances.sum(),
-            "series": pa.array([names] * len(loadings) + padding, pa.list_(pa.string())),
-            "loadings": pa.array(loadings + padding, pa.list_(pa.float64())),
+            "book_id": book["book_id"][:n_kept],
+            "n_tiles": book["n_tiles"][:n_kept],
+            "number": np.arange(1, n_kept + 1, dtype=np.int32),
+            **from_matrix((factors[:, :n_kept] / lengths[:n_kept]).T, days),
         }
     )

@@ -6,74 +6,43 @@ tiles, and one task multiplies two tiles. A task's size is bounded by the tile s
 many series the book has.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hedgerow.operators.combine import spread
+from hedgerow.operators.packed import days_of, to_matrix
+
+SERIES_PER_TILE = 128
 
 _SCHEMA = (
-    "book_id bigint, series_a string, series_b string, n_days bigint, "
-    "mean_a double, mean_b double, squares_a double, squares_b double, products double"
+    "book_id bigint, series_a string, series_b string, "
+    "n_days bigint, squares_a double, squares_b double, products double"
 )
 
 # A sum of squares that cancels to less than this share of its terms is recomputed from the values.
 _CANCELLATION = 1e-4
 
 
-def pack_series(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per daily series, with its non-null ``values`` and their ``days`` as two arrays, possibly empty."""
-    point = f"IF({value} IS NULL, NULL, struct(trade_date, {value} AS value))"
-    packed = rows.groupBy(*keys).agg(F.expr(f"collect_list({point}) AS points"))
-    return packed.selectExpr(*keys, "points.trade_date AS days", "points.value AS values")
-
-
-def pairwise_moments(packed: DataFrame, tile_size: int | None = 128) -> DataFrame:
-    """One row per book and ordered pair of its series, from `pack_series` by ``book_id`` and ``series``.
-
-    Over the pair's ``n_days`` shared days, ``mean_a`` and ``mean_b`` are the means, ``squares_a`` and
-    ``squares_b`` the sums of squared deviations from them, and ``products`` the sum of products of deviations.
-    A side that is constant on those days has exactly 0 squares and products. Without a shared day all are 0.
+def pairwise_moments(tiled: DataFrame) -> DataFrame:
+    """One row per book and ordered pair of its series, from `into_tiles`.
 
-    Tiling reads ``packed`` twice, so store it if it is costly. If every book is known to be small, a ``tile_size`` of
-    None makes each book one tile and reads it once.
+    Over the pair's ``n_days`` shared days, ``squares_a`` and ``squares_b`` are the sums of squared deviations from
+    the means of those days, and ``products`` is the sum of products of deviations. A side that is constant on them
+    has exactly 0 squares and products. Without a shared day all are 0.
     """
-    if tile_size is None:
-        with_tile_count = packed.selectExpr("*", "1 AS n_tiles")
-    else:
-        tile_counts = packed.groupBy("book_id").agg(F.expr(f"int(ceil(count(*) / {tile_size})) AS n_tiles"))
-        with_tile_count = packed.join(tile_counts.where("n_tiles > 1"), "book_id", "left").fillna({"n_tiles": 1})
-    dealt = with_tile_count.selectExpr(
-        "book_id",
-        "series",
-        "days",
-        "values",
-        "pmod(hash(series), n_tiles) AS tile",
-        "explode(sequence(0, n_tiles - 1)) AS partner",
-    ).selectExpr("*", "least(tile, partner) AS low_tile", "greatest(tile, partner) AS high_tile")
-    # Without an explicit shuffle Spark would keep the join's partitioning, and with it a whole book in one task.
+    paired = tiled.selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS partner").selectExpr(
+        "*", "least(tile, partner) AS low_tile", "greatest(tile, partner) AS high_tile"
+    )
+    # Without an explicit shuffle Spark would keep any partitioning by book, and with it a whole book in one task.
     block = ["book_id", "low_tile", "high_tile"]
-    return spread(dealt, *block).groupBy(*block).applyInArrow(_block_moments, _SCHEMA)
-
-
-def as_matrices(moments: pa.Table, *columns: str) -> tuple[list[str], np.ndarray]:
-    """One book's rows of `pairwise_moments` as its sorted series names and one square matrix per column."""
-    names = moments["series_a"].unique().sort()
-    a, b = (pc.index_in(moments[side], names).to_numpy() for side in ("series_a", "series_b"))
-    matrices = np.empty((len(columns), len(names), len(names)))
-    for matrix, column in zip(matrices, columns):
-        matrix[a, b] = moments[column].to_numpy()
-    return names.to_pylist(), matrices
+    return spread(paired, *block).groupBy(*block).applyInArrow(_block_moments, _SCHEMA)
 
 
 def _block_moments(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
     book_id, low_tile, high_tile = (part.as_py() for part in key)
     block = block.sort_by("series")
-    counts, means, squares, products = _shared_moments(_dense(block))
+    counts, squares, products = _shared_moments(to_matrix(block, days_of(block), missing=np.nan))
     tiles = block["tile"].to_numpy()
     a, b = np.nonzero(np.add.outer(tiles, tiles) == low_tile + high_tile)
     return pa.table(
@@ -82,8 +51,6 @@ def _block_moments(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
             "series_a": block["series"].take(a),
             "series_b": block["series"].take(b),
             "n_days": counts[a, b].astype(np.int64),
-            "mean_a": means[a, b],
-            "mean_b": means[b, a],
             "squares_a": squares[a, b],
             "squares_b": squares[b, a],
             "products": products[a, b],
@@ -91,17 +58,8 @@ def _block_moments(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
     )
 
 
-def _dense(block: pa.Table) -> np.ndarray:
-    """A matrix of series by day, NaN where a series has no value."""
-    days = pc.list_flatten(block["days"]).combine_chunks().dictionary_encode()
-    rows = pc.list_parent_indices(block["days"].combine_chunks()).to_numpy()
-    matrix = np.full((len(block), len(days.dictionary)), np.nan)
-    matrix[rows, days.indices.to_numpy()] = pc.list_flatten(block["values"]).to_numpy()
-    return matrix
-
-
-def _shared_moments(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Counts, means, squares and products; entry [a, b] describes series a on the days it shares with b."""
+def _shared_moments(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts, squares and products; entry [a, b] describes series a on the days it shares with b."""
     present = ~np.isnan(values)
     mask = present.astype(float)
     centres = np.nansum(values, axis=1, keepdims=True) / np.maximum(mask.sum(axis=1, keepdims=True), 1)
@@ -110,7 +68,6 @@ def _shared_moments(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     counts = mask @ mask.T
     shifts = centred @ mask.T / np.maximum(counts, 1)
     raw_squares = centred**2 @ mask.T
-    means = centres + shifts
     squares = raw_squares - counts * shifts**2
     products = centred @ centred.T - counts * (shifts * shifts.T)
 
@@ -118,8 +75,7 @@ def _shared_moments(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     for a, b in zip(*np.nonzero(np.triu(doubtful | doubtful.T))):
         pair = values[[a, b]][:, present[a] & present[b]]
         moves = pair - pair[:, :1]
-        means[a, b], means[b, a] = pair[:, 0] + moves.mean(axis=1)
         x, y = moves - moves.mean(axis=1, keepdims=True)
         squares[a, b], squares[b, a] = x @ x, y @ y
         products[a, b] = products[b, a] = x @ y
-    return counts, np.where(counts > 0, means, 0.0), squares, products
+    return counts, squares, products

@@ -1,7 +1,4 @@
-"""Contract weights fitted to a book's trend returns.
-
-Spark reduces the daily returns to `pairwise_moments`; only that small matrix is solved in one place per book.
-"""
+"""Contract weights fitted to a book's trend returns."""
 
 import numpy as np
 import pyarrow as pa
@@ -9,17 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hedgerow.functions.series import by_day, simple_return
-from hedgerow.operators.combine import per_book, stack
+from hedgerow.operators.combine import per_book
 from hedgerow.operators.curves import common_days
-from hedgerow.operators.moments import as_matrices, pack_series
+from hedgerow.operators.linear import SERIES_PER_TILE, VECTOR_SCHEMA, project
+from hedgerow.operators.packed import days_of, from_matrix, pack_series, to_matrix
 from hedgerow.settings import TRADING_DAYS
 
-# The benchmark's name among a book's series. No quoted contract has it, and it sorts first.
-_TARGET = ""
-
-# Eigenvalues below these shares of the largest count as 0.
-_SINGULAR_COVARIANCE = 1e-10
-_COLLINEAR_RETURNS = 1e-13
+# An eigenvalue of the covariance, or a singular value of the returns, up to this share of the largest counts as 0.
+_NEGLIGIBLE = 1e-10
 
 
 def common_return_series(book_contracts: DataFrame, crossover_signal: DataFrame) -> DataFrame:
@@ -30,13 +24,14 @@ def common_return_series(book_contracts: DataFrame, crossover_signal: DataFrame)
     return pack_series(shared.withColumnRenamed("contract", "series"), ["book_id", "series"], "signal_rtn")
 
 
-def equal_risk_weights(common_moments: DataFrame, min_days: int = 60) -> DataFrame:
+def equal_risk_weights(tiled: DataFrame, tile_size: int = SERIES_PER_TILE, min_days: int = 60) -> DataFrame:
     """The positive weights under which every contract adds the same share of the book's variance.
 
-    Books with fewer than ``min_days`` common days or a singular covariance matrix are absent.
+    Books with fewer than ``min_days`` common days or a singular covariance matrix are absent. More contracts than
+    days always make it singular, so such a book is dropped before it could fill a task.
     """
     return (
-        common_moments.where(f"n_days >= {max(min_days, 2)}")
+        tiled.where(f"size(days) >= {max(min_days, 2)} AND size(days) > (n_tiles - 1L) * {tile_size}")
         .groupBy("book_id")
         .applyInArrow(
             _equalise_risk,
@@ -85,7 +80,7 @@ def regression_days(
 
 
 def training_series(book_contracts: DataFrame, crossover_signal: DataFrame, regression_days: DataFrame) -> DataFrame:
-    """The target and every contract's trend return on a book's training days, as packed series.
+    """Every contract's trend return on its book's training days, as a packed series.
 
     A contract that trades only on other days is an empty series, so that it still gets a coefficient.
     """
@@ -96,17 +91,18 @@ def training_series(book_contracts: DataFrame, crossover_signal: DataFrame, regr
         .join(training, ["book_id", "trade_date"], "left")
         .selectExpr("book_id", "contract AS series", "trade_date", "IF(train, signal_rtn, NULL) AS rtn")
     )
-    target = training.selectExpr("book_id", f"'{_TARGET}' AS series", "trade_date", "target AS rtn")
-    return pack_series(stack(features, target), ["book_id", "series"], "rtn")
+    return pack_series(features, ["book_id", "series"], "rtn")
 
 
-def regression_coefficients(training_moments: DataFrame) -> DataFrame:
+def regression_coefficients(tiled: DataFrame, condensed: DataFrame, regression_days: DataFrame) -> DataFrame:
     """The least-squares weights, without intercept, that best give the target; the shortest if several do."""
-    return (
-        training_moments.selectExpr("book_id", "series_a", "series_b", "products + n_days * (mean_a * mean_b) AS dot")
-        .groupBy("book_id")
-        .applyInArrow(_least_squares, "book_id bigint, contract string, coefficient double")
+    targets = pack_series(regression_days.where("train"), ["book_id"], "target")
+    solutions = (
+        condensed.groupBy("book_id")
+        .cogroup(targets.groupBy("book_id"))
+        .applyInArrow(_least_squares, VECTOR_SCHEMA)
     )
+    return project(tiled, solutions).selectExpr("book_id", "series AS contract", "weight AS coefficient")
 
 
 def benchmark_regression(coefficients: DataFrame, crossover_signal: DataFrame, regression_days: DataFrame) -> DataFrame:
@@ -122,23 +118,22 @@ def benchmark_regression(coefficients: DataFrame, crossover_signal: DataFrame, r
     return coefficients.join(errors, "book_id")
 
 
-def _equalise_risk(moments: pa.Table) -> pa.Table:
-    contracts, (products,) = as_matrices(moments, "products")
-    covariance = products / (moments["n_days"][0].as_py() - 1)
+def _equalise_risk(book: pa.Table) -> pa.Table:
+    returns = to_matrix(book, days_of(book))
+    covariance = np.atleast_2d(np.cov(returns - returns[:, :1]))
     spectrum = np.linalg.eigvalsh(covariance)
-    if spectrum[0] > _SINGULAR_COVARIANCE * spectrum[-1]:
+    weights = risks = np.empty(0)
+    if spectrum[0] > _NEGLIGIBLE * spectrum[-1]:
         weights = _risk_parity(covariance)
         risks = weights * (covariance @ weights)
-    else:
-        contracts, weights, risks = [], np.empty(0), np.empty(0)
     return pa.table(
         {
-            "book_id": moments["book_id"][: len(contracts)],
-            "contract": pa.array(contracts, pa.string()),
-            "n_days": moments["n_days"][: len(contracts)],
+            "book_id": book["book_id"][: len(weights)],
+            "contract": book["series"][: len(weights)],
+            "n_days": np.full(len(weights), returns.shape[1], dtype=np.int64),
             "weight": weights,
             "risk_share": risks / risks.sum(),
-            "book_vol": np.full(len(contracts), np.sqrt(TRADING_DAYS * risks.sum())),
+            "book_vol": np.full(len(weights), np.sqrt(TRADING_DAYS * risks.sum())),
         }
     )
 
@@ -158,20 +153,11 @@ def _risk_parity(covariance: np.ndarray) -> np.ndarray:
     raise ArithmeticError("equal-risk weights did not converge")
 
 
-def _least_squares(moments: pa.Table) -> pa.Table:
-    """Solve the normal equations with unit-length columns, lest a quiet contract be taken for a collinear one."""
-    (_, *contracts), (dots,) = as_matrices(moments, "dot")
-    lengths = np.sqrt(np.diag(dots)[1:])
-    lengths[lengths == 0] = 1.0
-    spectrum, vectors = np.linalg.eigh(dots[1:, 1:] / np.outer(lengths, lengths))
-    directions = vectors / lengths[:, None]
-    fitted = spectrum > _COLLINEAR_RETURNS * len(contracts) * spectrum[-1]
-    solution = directions[:, fitted] @ (dots[0, 1:] @ directions[:, fitted] / spectrum[fitted])
-    free, _ = np.linalg.qr(directions[:, ~fitted])
-    return pa.table(
-        {
-            "book_id": moments["book_id"][: len(contracts)],
-            "contract": pa.array(contracts, pa.string()),
-            "coefficient": solution - free @ (solution @ free),
-        }
-    )
+def _least_squares(book: pa.Table, target: pa.Table) -> pa.Table:
+    """The daily values whose dot product with a contract's returns is its coefficient."""
+    days = days_of(target)
+    directions, lengths, _ = np.linalg.svd(to_matrix(book, days).T, full_matrices=False)
+    kept = lengths > _NEGLIGIBLE * lengths[0]
+    solution = (to_matrix(target, days) @ directions[:, kept] / lengths[kept] ** 2) @ directions[:, kept].T
+    labels = {"book_id": book["book_id"][:1], "n_tiles": book["n_tiles"][:1], "number": np.ones(1, dtype=np.int32)}
+    return pa.table({**labels, **from_matrix(solution, days)})

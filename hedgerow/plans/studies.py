@@ -55,7 +55,7 @@ def trend_hedge_study(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns the compounded basis of both. The reports add the structure of the signals, how many contracts are
     falling and how long they are, and the profit of the short leg alone.
     """
-    signals = (*LEVELS, "trend_grid", "contract_days", "signal_series", "signal_moments", "weakest_legs")
+    signals = (*LEVELS, "trend_grid", "contract_days", "signal_series", "weakest_legs")
     returns = ("panel_returns", "constant_basis_return", "trend_basis")
     reports = (
         "signal_covariance",

@@ -1,5 +1,6 @@
 """Which operator makes each table, and from what. The operators' docstrings say what the tables hold."""
 
+import math
 from functools import cached_property
 
 from hedgerow.operators import (
@@ -10,6 +11,8 @@ from hedgerow.operators import (
     factors,
     hedges,
     league,
+    linear,
+    moments,
     panels,
     payoffs,
     performance,
@@ -23,7 +26,7 @@ from hedgerow.operators import (
     universe,
 )
 from hedgerow.operators.combine import per_book, stack
-from hedgerow.operators.moments import pairwise_moments
+from hedgerow.operators.packed import into_tiles
 from hedgerow.plans.workspace import Workspace, table, table_using
 from hedgerow.sources.inputs import read_input
 
@@ -40,9 +43,14 @@ class Tables(Workspace):
     """Every table of the research, as a lazily defined attribute."""
 
     @cached_property
+    def largest_book(self):
+        """The most contracts that any book lists."""
+        return universe.largest_book(self.book_contracts).first().n_contracts
+
+    @property
     def books_are_small(self):
         """Whether every book fits in one task, which allows plans with far fewer shuffles."""
-        return universe.largest_book(self.book_contracts).first().n_contracts <= CONTRACTS_PER_TASK
+        return self.largest_book <= CONTRACTS_PER_TASK
 
     # Inputs
 
@@ -395,11 +403,21 @@ class Tables(Workspace):
 
     # Co-movement and fitted models
 
-    def moments_of(self, name):
-        """The pairwise moments of the packed series in the named table."""
+    def tiles_of(self, name, tile_size):
+        """The packed series of the named table in tiles; a tile per book if all books are small."""
         if self.books_are_small:
-            return pairwise_moments(getattr(self, name), tile_size=None)
-        return pairwise_moments(getattr(self.store(name), name))
+            return into_tiles(getattr(self, name), tile_size=None)
+        return into_tiles(getattr(self.store(name), name), tile_size)
+
+    def moments_of(self, name):
+        """The pairwise moments of the packed series of the named table."""
+        return moments.pairwise_moments(self.tiles_of(name, moments.SERIES_PER_TILE))
+
+    def matrices_of(self, name, series_per_contract):
+        """The packed series of the named table as the linear solvers take them: tiled, and condensed."""
+        tiled = self.tiles_of(name, linear.SERIES_PER_TILE)
+        most_tiles = math.ceil(self.largest_book * series_per_contract / linear.SERIES_PER_TILE)
+        return tiled, linear.condense(tiled, most_tiles)
 
     @table_using("grid_pairs")
     def signal_series(self):
@@ -409,22 +427,18 @@ class Tables(Workspace):
     def book_signal_series(self):
         return per_book(self.book_contracts, self.signal_series)
 
-    @table
-    def signal_moments(self):
-        return self.moments_of("book_signal_series")
-
     @table
     def signal_covariance(self):
-        return correlations.covariance_matrix(self.signal_moments)
+        return correlations.covariance_matrix(self.moments_of("book_signal_series"))
 
     @table
-    def signal_components(self):
-        days = self.signal_series.selectExpr("contract", "explode(days) AS trade_date")
-        return factors.principal_components(self.signal_moments, calendars.calendar_lengths(self.book_contracts, days))
+    def signal_pca(self):
+        _, condensed = self.matrices_of("book_signal_series", len(self.settings.grid_pairs))
+        return factors.variance_ratios(condensed)
 
     @table
-    def signal_pca(self):
-        return factors.variance_ratios(self.signal_components)
+    def signal_factor_loadings(self):
+        return factors.factor_loadings(*self.matrices_of("book_signal_series", len(self.settings.grid_pairs)))
 
     @table
     def strategy_panel(self):
@@ -470,4 +484,4 @@ class Tables(Workspace):
 
     @table
     def regression_coefficients(self):
-        return portfolios.regression_coefficients(self.moments_of("training_series"))
+        return portfolios.regression_coefficients(*self.matrices_of("training_series", 1), self.regression_days)

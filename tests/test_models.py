@@ -6,9 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hedgerow.operators import portfolios
+from hedgerow.operators import factors, linear, portfolios
 from hedgerow.operators.correlations import correlation_matrix, covariance_matrix
-from hedgerow.operators.moments import pack_series, pairwise_moments
+from hedgerow.operators.moments import pairwise_moments
+from hedgerow.operators.packed import into_tiles, pack_series
 from hedgerow.plans import models
 from tests.helpers import assert_same_rows, defined
 from tests.market import weekdays
@@ -53,7 +54,7 @@ def test_every_pair_uses_its_own_shared_days(spark, tile_size):
         expected.append((1, a, b, len(x), covariance, np.corrcoef(x, y)[0, 1] if len({*x}) > 1 < len({*y}) else None))
     expected = pd.DataFrame(expected, columns=["book_id", "series_a", "series_b", "n_days", "covariance", "corr"])
 
-    moments = pairwise_moments(packed(spark, wide), tile_size)
+    moments = pairwise_moments(into_tiles(packed(spark, wide), tile_size))
     assert_same_rows(covariance_matrix(moments), expected.drop(columns="corr"))
     assert_same_rows(correlation_matrix(moments), expected.drop(columns="covariance"))
 
@@ -79,6 +80,44 @@ def test_loadings_are_the_leading_singular_vectors(spark, data_dir):
     assert_same_rows(loadings, pd.DataFrame(expected, columns=loadings.columns))
 
 
+def test_a_book_with_far_more_series_than_days_is_solved_in_bounded_pieces(spark):
+    rng, n_days, n_series, tile_size = np.random.default_rng(3), 12, 600, 30
+    wide = pd.DataFrame(rng.normal(size=(n_days, n_series))).mask(rng.random((n_days, n_series)) < 0.3)
+    wide = wide.rename(columns="C{} 8&32".format)
+    filled, target = wide.fillna(0), rng.normal(size=n_days)
+    tiled = into_tiles(packed(spark, wide), tile_size)
+    condensed = linear.condense(tiled, most_tiles=n_series // tile_size)
+    assert condensed.count() <= 4 * n_days
+
+    _, lengths, vectors = np.linalg.svd(filled - filled.mean(), full_matrices=False)
+    ratios = factors.variance_ratios(condensed).toPandas().sort_values("component")["variance_ratio"]
+    np.testing.assert_allclose(ratios, np.pad(lengths**2, (0, n_series - n_days)) / (lengths @ lengths), atol=1e-12)
+    loadings = dict(factors.factor_loadings(tiled, condensed, n_components=1).select("contract", "loading").collect())
+    first = vectors[0] * np.sign(max(vectors[0], key=abs))
+    assert loadings == pytest.approx({f"C{number}": loading for number, loading in enumerate(first)}, abs=1e-12)
+
+    rows = [(1, day, value, True) for day, value in zip(weekdays(n_days), target.tolist())]
+    days = spark.createDataFrame(rows, "book_id bigint, trade_date date, target double, train boolean")
+    fitted = portfolios.regression_coefficients(tiled, condensed, days).select("contract", "coefficient")
+    assert dict(fitted.collect()) == pytest.approx(dict(zip(wide, np.linalg.lstsq(filled, target)[0])), abs=1e-12)
+    assert portfolios.equal_risk_weights(tiled, tile_size, min_days=2).isEmpty()
+
+
+@pytest.mark.parametrize("values", [[0.1, 0.1, 0.1], [0.7]])
+def test_a_book_without_variance_has_no_components(spark, values):
+    tiled = into_tiles(packed(spark, pd.DataFrame({"A 8&32": values, "B 8&32": values})), None)
+    assert factors.variance_ratios(linear.condense(tiled)).isEmpty()
+    assert factors.factor_loadings(tiled, linear.condense(tiled)).isEmpty()
+
+
+@pytest.mark.parametrize("job", ["signal_pca", "signal_factor_loadings", "benchmark_regression", "equal_risk_weights"])
+def test_tiling_books_does_not_change_a_fit(spark, awkward_dir, monkeypatch, job):
+    whole = getattr(models, job)(spark, awkward_dir).toArrow()
+    monkeypatch.setattr("hedgerow.plans.tables.CONTRACTS_PER_TASK", 1)
+    monkeypatch.setattr(linear, "SERIES_PER_TILE", 1)
+    assert_same_rows(getattr(models, job)(spark, awkward_dir), whole)
+
+
 def test_parabolas_match_polyfit(spark, data_dir):
     axes = {
         "rate_payoff_profile": {"feature": "profile", "feature_value": "x", "bps_30": "y"},
@@ -132,5 +171,5 @@ def test_equal_risk_weights_converge_when_positions_nearly_cancel(spark):
     rng = np.random.default_rng(2)
     returns = rng.normal(size=(200, 1)) * rng.choice([-1, 1], 30) + rng.normal(size=(200, 30)) / 100
     wide = pd.DataFrame(returns * rng.uniform(0.1, 10, 30)).add_prefix("c")
-    solved = portfolios.equal_risk_weights(pairwise_moments(packed(spark, wide))).toPandas()
+    solved = portfolios.equal_risk_weights(into_tiles(packed(spark, wide), None)).toPandas()
     np.testing.assert_allclose(solved["risk_share"], np.full(30, 1 / 30), atol=1e-9)
