@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hedgerow.settings import DEFAULTS, Settings
 from hedgerow.sources.folders import Folder, new_run_folder
-from hedgerow.sources.inputs import COLUMNS
+from hedgerow.sources.inputs import COLUMNS, FEEDS
 from hedgerow.sources.stored import StoredTable
 
 
@@ -51,14 +51,16 @@ class Workspace:
         """Whether this run stores the table, which makes it the cheapest source for whatever it contains."""
         return name in self._to_store
 
-    def stored(self, name: str) -> StoredTable:
+    def stored(self, name: str, any_quotes: bool = False) -> StoredTable:
         """The place of a table in ``out_dir``.
 
         It is stamped with the inputs' sizes and the settings it depends on, so it is not reused once either changes.
+        ``any_quotes`` leaves the feeds out of the stamp, for a table that does not claim to reflect all of them.
         """
         uses = getattr(getattr(type(self), name, None), "uses", ())
         settings = {key: repr(value) for key, value in asdict(self.settings).items() if uses is None or key in uses}
-        return StoredTable(self.spark, f"{self.out_dir}/{name}", stamp=self._input_stamp | settings)
+        inputs = {key: value for key, value in self._input_stamp.items() if not (any_quotes and key in FEEDS)}
+        return StoredTable(self.spark, f"{self.out_dir}/{name}", stamp=inputs | settings)
 
     def _resolve(self, name: str, define: Callable[[Self], DataFrame]) -> DataFrame:
         with self._locks.setdefault(name, Lock()):

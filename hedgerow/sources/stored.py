@@ -54,12 +54,11 @@ class StoredTable:
         """Whether any write has finished."""
         return bool(self._versions())
 
-    def is_usable(self, ignoring: Sequence[str] = ()) -> bool:
-        """Whether the table is finished, fits the stamp but for the entries ``ignoring``, and has no damaged file."""
-        compared = self._stamp.keys() - ignoring
+    def is_usable(self) -> bool:
+        """Whether the table is finished, was last written with every entry of the stamp, and has no damaged file."""
         try:
             versions = self._versions()
-            if not versions or any(versions[-1].stamp.get(key) != self._stamp[key] for key in compared):
+            if not versions or not self._stamp.items() <= versions[-1].stamp.items():
                 return False
             for version in versions:
                 if self._data_size(version.name) != version.n_bytes:

@@ -77,6 +77,7 @@ def test_an_interrupted_panel_merge_can_be_rerun(spark, awkward_dir, tmp_path, m
     stop_at_merge(monkeypatch, 1)
     with pytest.raises(Stopped):
         maintenance.panel_restatement_merge(spark, awkward_dir, out_dir=tmp_path)
+    assert not Tables(spark, awkward_dir, tmp_path).stored("futures_panel").is_usable()
     changes = maintenance.panel_restatement_merge(spark, awkward_dir, out_dir=tmp_path)
     assert_same_rows(changes, defined(awkward_dir, "panel_restatement_merge"))
     assert_stored_as_defined(spark, awkward_dir, tmp_path, "futures_panel")
@@ -87,6 +88,7 @@ def test_an_interrupted_grid_refresh_can_be_rerun(spark, awkward_dir, tmp_path,
     stop_at_merge(monkeypatch, merge_number)
     with pytest.raises(Stopped):
         maintenance.trend_grid_refresh(spark, awkward_dir, out_dir=tmp_path)
+    assert not Tables(spark, awkward_dir, tmp_path).stored("futures_levels").is_usable()
     maintenance.trend_grid_refresh(spark, awkward_dir, out_dir=tmp_path)
     assert_stored_as_defined(spark, awkward_dir, tmp_path, "trend_grid", "futures_levels")
 
