@@ -1,22 +1,25 @@
-"""Principal components of each book's trend signals, set to 0 on missing days, centred and not scaled."""
+"""Principal components of each book's trend signals, set to 0 on missing days, centred and not scaled.
+
+``tiled`` comes from `into_tiles`, and ``most_tiles`` is the largest number of tiles of any book.
+"""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hedgerow.operators.linear import VECTOR_SCHEMA, project
+from hedgerow.operators.linear import VECTOR_SCHEMA, condense, project
 from hedgerow.operators.packed import days_of, from_matrix, to_matrix
 
 _NEGLIGIBLE_SHARE = 1e-9
 
 
-def variance_ratios(condensed: DataFrame) -> DataFrame:
+def variance_ratios(tiled: DataFrame, most_tiles: int = 1) -> DataFrame:
     """The share of a book's variance that each component explains, largest first. Books without any are absent.
 
     There are as many components as series; those beyond the number of days explain nothing.
     """
     return (
-        condensed.groupBy("book_id")
+        condense(tiled, most_tiles).groupBy("book_id")
         .applyInArrow(_spectrum, "book_id bigint, n int, ratios array<double>")
         .where("ratios IS NOT NULL")
         .selectExpr("*", "explode(sequence(1, n)) AS component")
@@ -24,12 +27,12 @@ def variance_ratios(condensed: DataFrame) -> DataFrame:
     )
 
 
-def factor_loadings(tiled: DataFrame, condensed: DataFrame, n_components: int = 3) -> DataFrame:
+def factor_loadings(tiled: DataFrame, most_tiles: int = 1, n_components: int = 3) -> DataFrame:
     """The loading of each contract and span pair on the leading components that explain anything.
 
     A component's loadings form a unit vector whose entry of largest magnitude is positive.
     """
-    books = condensed.groupBy("book_id")
+    books = condense(tiled, most_tiles).groupBy("book_id")
     factors = books.applyInArrow(lambda book: _leading_factors(book, n_components), VECTOR_SCHEMA)
     sign = "signum(max_by(weight, struct(abs(weight), series)) OVER (PARTITION BY book_id, number))"
     return project(tiled, factors).selectExpr(

@@ -413,11 +413,10 @@ class Tables(Workspace):
         """The pairwise moments of the packed series of the named table."""
         return moments.pairwise_moments(self.tiles_of(name, moments.SERIES_PER_TILE))
 
-    def matrices_of(self, name, series_per_contract):
-        """The packed series of the named table as the linear solvers take them: tiled, and condensed."""
-        tiled = self.tiles_of(name, linear.SERIES_PER_TILE)
+    def fit(self, solver, name, series_per_contract, *inputs):
+        """Run a linear solver on the packed series of the named table."""
         most_tiles = math.ceil(self.largest_book * series_per_contract / linear.SERIES_PER_TILE)
-        return tiled, linear.condense(tiled, most_tiles)
+        return solver(self.tiles_of(name, linear.SERIES_PER_TILE), *inputs, most_tiles=most_tiles)
 
     @table_using("grid_pairs")
     def signal_series(self):
@@ -433,12 +432,11 @@ class Tables(Workspace):
 
     @table
     def signal_pca(self):
-        _, condensed = self.matrices_of("book_signal_series", len(self.settings.grid_pairs))
-        return factors.variance_ratios(condensed)
+        return self.fit(factors.variance_ratios, "book_signal_series", len(self.settings.grid_pairs))
 
     @table
     def signal_factor_loadings(self):
-        return factors.factor_loadings(*self.matrices_of("book_signal_series", len(self.settings.grid_pairs)))
+        return self.fit(factors.factor_loadings, "book_signal_series", len(self.settings.grid_pairs))
 
     @table
     def strategy_panel(self):
@@ -484,4 +482,4 @@ class Tables(Workspace):
 
     @table
     def regression_coefficients(self):
-        return portfolios.regression_coefficients(*self.matrices_of("training_series", 1), self.regression_days)
+        return self.fit(portfolios.regression_coefficients, "training_series", 1, self.regression_days)

@@ -44,7 +44,15 @@ def test_standalone_sql_gives_the_same_rows(sample_dir):
 
 
 @pytest.mark.parametrize(
-    "job", ["basis_backtest", "trend_hedge_study", "rule_win_rates", "ticker_file_load", "stream_hedge_match"]
+    "job",
+    [
+        "basis_backtest",
+        "trend_hedge_study",
+        "rule_win_rates",
+        "benchmark_regression",
+        "ticker_file_load",
+        "stream_hedge_match",
+    ],
 )
 def test_empty_inputs_give_an_empty_result(spark, tmp_path, job):
     assert JOBS[job](spark, Market().write(tmp_path)).collect() == []

@@ -30,6 +30,13 @@ def packed(spark, wide: pd.DataFrame):
     return pack_series(long, ["book_id", "series"], "x")
 
 
+def coefficients(tiled, target, most_tiles=1):
+    rows = [(1, day, value, True) for day, value in zip(weekdays(len(target)), target.tolist())]
+    days = tiled.sparkSession.createDataFrame(rows, "book_id bigint, trade_date date, target double, train boolean")
+    fitted = portfolios.regression_coefficients(tiled, days, most_tiles)
+    return dict(fitted.select("contract", "coefficient").collect())
+
+
 def book_matrices(data_dir, table, columns, value):
     """Each book's contracts side by side: one row per day and one column per series."""
     rows = defined(data_dir, "book_contracts").to_pandas().merge(defined(data_dir, table).to_pandas())
@@ -85,29 +92,26 @@ def test_a_book_with_far_more_series_than_days_is_solved_in_bounded_pieces(spark
     wide = pd.DataFrame(rng.normal(size=(n_days, n_series))).mask(rng.random((n_days, n_series)) < 0.3)
     wide = wide.rename(columns="C{} 8&32".format)
     filled, target = wide.fillna(0), rng.normal(size=n_days)
-    tiled = into_tiles(packed(spark, wide), tile_size)
-    condensed = linear.condense(tiled, most_tiles=n_series // tile_size)
-    assert condensed.count() <= 4 * n_days
+    tiled, n_tiles = into_tiles(packed(spark, wide), tile_size), n_series // tile_size
+    assert linear.condense(tiled, n_tiles).count() <= 4 * n_days
 
     _, lengths, vectors = np.linalg.svd(filled - filled.mean(), full_matrices=False)
-    ratios = factors.variance_ratios(condensed).toPandas().sort_values("component")["variance_ratio"]
+    ratios = factors.variance_ratios(tiled, n_tiles).toPandas().sort_values("component")["variance_ratio"]
     np.testing.assert_allclose(ratios, np.pad(lengths**2, (0, n_series - n_days)) / (lengths @ lengths), atol=1e-12)
-    loadings = dict(factors.factor_loadings(tiled, condensed, n_components=1).select("contract", "loading").collect())
+    loadings = dict(factors.factor_loadings(tiled, n_tiles, n_components=1).select("contract", "loading").collect())
     first = vectors[0] * np.sign(max(vectors[0], key=abs))
     assert loadings == pytest.approx({f"C{number}": loading for number, loading in enumerate(first)}, abs=1e-12)
 
-    rows = [(1, day, value, True) for day, value in zip(weekdays(n_days), target.tolist())]
-    days = spark.createDataFrame(rows, "book_id bigint, trade_date date, target double, train boolean")
-    fitted = portfolios.regression_coefficients(tiled, condensed, days).select("contract", "coefficient")
-    assert dict(fitted.collect()) == pytest.approx(dict(zip(wide, np.linalg.lstsq(filled, target)[0])), abs=1e-12)
+    fitted = coefficients(tiled, target, n_tiles)
+    assert fitted == pytest.approx(dict(zip(wide, np.linalg.lstsq(filled, target)[0])), abs=1e-12)
     assert portfolios.equal_risk_weights(tiled, tile_size, min_days=2).isEmpty()
 
 
 @pytest.mark.parametrize("values", [[0.1, 0.1, 0.1], [0.7]])
 def test_a_book_without_variance_has_no_components(spark, values):
     tiled = into_tiles(packed(spark, pd.DataFrame({"A 8&32": values, "B 8&32": values})), None)
-    assert factors.variance_ratios(linear.condense(tiled)).isEmpty()
-    assert factors.factor_loadings(tiled, linear.condense(tiled)).isEmpty()
+    assert factors.variance_ratios(tiled).isEmpty()
+    assert factors.factor_loadings(tiled).isEmpty()
 
 
 @pytest.mark.parametrize("job", ["signal_pca", "signal_factor_loadings", "benchmark_regression", "equal_risk_weights"])
@@ -151,6 +155,17 @@ def test_regression_matches_the_shortest_least_squares_solution(spark, data_dir)
     assert_same_rows(fitted, pd.DataFrame(expected, columns=fitted.columns))
 
 
+def test_regression_stays_accurate_with_a_price_spike_beside_a_quiet_contract(spark):
+    rng = np.random.default_rng(4)
+    wide, target = pd.DataFrame(rng.normal(size=(300, 5)) / 200, columns=list("abcde")), rng.normal(size=300) / 100
+    wide.loc[40, "b"] = 9.0
+    wide["d"] = np.where(wide.index == 299, 1e-6, np.nan)
+    tiled = into_tiles(packed(spark, wide), None)
+    lengths = np.linalg.norm(wide.fillna(0), axis=0)
+    expected = np.linalg.lstsq(wide.fillna(0) / lengths, target)[0] / lengths
+    assert coefficients(tiled, target) == pytest.approx(dict(zip(wide, expected)), rel=1e-9)
+
+
 def test_equal_risk_weights_equalise_risk(spark, data_dir):
     solved = models.equal_risk_weights(spark, data_dir).toPandas().sort_values("contract")
     assert len(solved) > 0
