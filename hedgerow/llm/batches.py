@@ -70,6 +70,11 @@ def flatten(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return strings.filter(filled), owners.filter(filled).to_numpy()
 
 
+def join_lists(lists: pa.Array, offsets: pa.Array | np.ndarray) -> pa.Array:
+    """Join the lists between each two offsets into one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs of characters between ASCII white space, and the position of each one's text."""
     return flatten(pc.ascii_split_whitespace(texts))

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hedgerow.llm.batches import distinct_values, offsets_of, string_bytes, with_kernel_columns
+from hedgerow.llm.batches import distinct_values, join_lists, offsets_of, string_bytes, with_kernel_columns
 from hedgerow.llm.expressions import text_of
 from hedgerow.llm.pretokenize import BYTE_SPELLING, SPECIAL_MARK, WordSplitter, cut_at_spaces, unspell
 
@@ -54,8 +54,8 @@ class BpeTokenizer:
         distinct_chunks, chunk_ids = distinct_values(chunks)
         chunk_words = self._splitter.split(distinct_chunks)
         distinct_words, word_ids = distinct_values(chunk_words.flatten())
-        chunk_tokens = _concatenate(self._encode_words(distinct_words).take(word_ids), chunk_words.offsets)
-        return _concatenate(chunk_tokens.take(chunk_ids), first_chunk)
+        chunk_tokens = join_lists(self._encode_words(distinct_words).take(word_ids), chunk_words.offsets)
+        return join_lists(chunk_tokens.take(chunk_ids), first_chunk)
 
     def decode(self, token_ids: pa.Array) -> list[str]:
         """The text of each list of ids. Ids that are null or not in the vocabulary are skipped."""
@@ -137,11 +137,6 @@ class BpeTokenizer:
         return ids
 
 
-def _concatenate(lists: pa.Array, offsets: pa.Array | np.ndarray) -> pa.Array:
-    """Join the lists between each two offsets into one."""
-    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
-
-
 def encode_texts(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """Append the ``token_ids`` of each whole ``text``, replacing any column of that name. Nothing is shuffled.
 

@@ -5,65 +5,19 @@ documents for chance hits. A passage is therefore compared with the best that a
 """
 
 import re
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hedgerow.llm.batches import distinct_values, flatten, offsets_of, split_words, with_kernel_columns
+from hedgerow.llm.batches import with_kernel_columns
 from hedgerow.llm.expressions import WORD, text_of
-from hedgerow.llm.segments import ExtremeValueLaw, maximal_segments
+from hedgerow.llm.lexicon import Lexicon
+from hedgerow.llm.segments import ExtremeValueLaw
 from hedgerow.llm.tables import unused_name
 
-#: A term is a whole token, written with this mark behind it, or a stem: its first 3 to 8 characters.
-WHOLE_TOKEN_MARK = "$"
-STEM_LENGTHS = range(3, 9)
-
-
-def split_tokens(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The runs of letters and digits in each word, in lower case, and the position of each one's word."""
-    return flatten(pc.split_pattern_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+"))
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """The log-odds of terms. A token scores as its longest known term, so that stems cover unseen inflections."""
-
-    log_odds: Mapping[str, float]
-    #: The score of any other word: log(0.95), as if one word in twenty of a toxic passage were a known one.
-    background: float = -0.05
-
-    def passages(self, texts: pa.Array) -> tuple[np.ndarray, list[list[tuple[int, int, float]]]]:
-        """Each text's number of words, and its maximal segments in word positions."""
-        words, owners = split_words(texts)
-        distinct, word_ids = distinct_values(words)
-        scores = self._word_scores(distinct)[word_ids]
-        n_words = np.bincount(owners, minlength=len(texts))
-        first_word, segments = offsets_of(n_words), [[] for _ in range(len(texts))]
-        for text in np.unique(owners[scores > 0]):
-            segments[text] = maximal_segments(scores[first_word[text] : first_word[text + 1]])
-        return n_words, segments
-
-    def _word_scores(self, words: pa.Array) -> np.ndarray:
-        tokens, owners = split_tokens(words)
-        heads = {term.removesuffix(WHOLE_TOKEN_MARK)[: STEM_LENGTHS[0]] for term in self.log_odds}
-        may_be_known = np.asarray(
-            pc.is_in(pc.utf8_slice_codeunits(tokens, 0, STEM_LENGTHS[0]), pa.array(list(heads), tokens.type))
-        )
-        token_scores = list(map(self._token_score, tokens.filter(may_be_known).to_numpy(zero_copy_only=False)))
-        scores = np.bincount(owners[may_be_known], token_scores, minlength=len(words))
-        return np.where(scores == 0, self.background, scores)
-
-    def _token_score(self, token: str) -> float:
-        for term in (token + WHOLE_TOKEN_MARK, *(token[:length] for length in reversed(STEM_LENGTHS))):
-            if term in self.log_odds:
-                return self.log_odds[term]
-        return 0.0
-
 
 @dataclass(frozen=True)
 class ToxicityModel:

@@ -1,20 +1,19 @@
 """Learning a toxicity model from labelled documents: term log-odds, then a calibration on held-back folds."""
 
-import math
-from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hedgerow.llm.batches import distinct_values, offsets_of, shingle_hashes, split_words, with_kernel_columns
+from hedgerow.llm.batches import shingle_hashes, with_kernel_columns
 from hedgerow.llm.expressions import text_of
+from hedgerow.llm.lexicon import Lexicon, LexiconSettings, learn_lexicons
 from hedgerow.llm.segments import ExtremeValueLaw
 from hedgerow.llm.tables import materialize, sample_by_id
-from hedgerow.llm.toxicity import STEM_LENGTHS, WHOLE_TOKEN_MARK, Lexicon, ToxicityModel, logistic, split_tokens
+from hedgerow.llm.toxicity import ToxicityModel, logistic
 
 # Odd multipliers, each of which orders the shingle hashes differently.
 _MINHASH_ORDERS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -24,13 +23,8 @@ _MINHASH_ORDERS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint6
 class TrainingSettings:
     #: The bound on the sample: at most so many labelled documents of each class.
     max_docs_per_class: int = 20_000
-    #: A lexicon holds at most so many terms, the most significant.
-    max_terms: int = 100_000
-    #: A term's Dirichlet pseudo-count, shared between the classes in proportion to their sizes.
-    prior_count: float = 1.0
-    #: Terms that lean less than this tell of language or topic rather than abuse, and count as background.
-    min_log_odds: float = 2.0
     n_folds: int = 5
+    lexicon: LexiconSettings = LexiconSettings()
 
 
 def train_toxicity_model(
@@ -47,10 +41,10 @@ def train_toxicity_model(
     chosen = F.broadcast(reduce(DataFrame.unionByName, by_class))
     examples = _without_copies(docs.select("doc_id", text_of().alias("text")).join(chosen, "doc_id"), settings)
 
-    *without_fold, lexicon = _lexicons(examples, settings)
+    *without_fold, lexicon = learn_lexicons(examples, settings.n_folds, settings.lexicon)
     toxic, n_words, scores = _held_back_segments(examples, without_fold)
     clean_scores = [score for label, own in zip(toxic, scores) if not label for score in own]
-    law = ExtremeValueLaw.fit(clean_scores, n_words[toxic == 0].sum(), settings.min_log_odds)
+    law = ExtremeValueLaw.fit(clean_scores, n_words[toxic == 0].sum(), settings.lexicon.min_log_odds)
     evidence = np.array([law.surprise(own, n).sum() if own else 0.0 for own, n in zip(scores, n_words)])
 
     # An example of a class that the bound thinned out stands for several documents.
@@ -82,62 +76,6 @@ def _without_copies(sample: DataFrame, settings: TrainingSettings) -> DataFrame:
     return examples.select("text", "toxic", F.pmod(sketch[0], F.lit(settings.n_folds)).cast("int").alias("fold"))
 
 
-def _tokens(texts: pa.Array) -> list[pa.Array]:
-    words, word_owners = split_words(texts)
-    distinct_words, word_ids = distinct_values(words)
-    tokens, token_words = split_tokens(distinct_words)
-    per_word = pa.ListArray.from_arrays(offsets_of(np.bincount(token_words, minlength=len(distinct_words))), tokens)
-    in_order = per_word.take(word_ids)
-    first_word = offsets_of(np.bincount(word_owners, minlength=len(texts)))
-    return [pa.ListArray.from_arrays(in_order.offsets.take(first_word), in_order.values)]
-
-
-def _lexicons(examples: DataFrame, settings: TrainingSettings) -> list[Lexicon]:
-    """One lexicon without each fold, and then one from all folds.
-
-    A document counts each of its tokens once, so that a repeated line is no stronger evidence than a single one.
-    """
-    folds = range(settings.n_folds)
-    cells = {f"n_{label}_{fold}": (label, fold) for label in (0, 1) for fold in folds}
-    tokenized = with_kernel_columns(examples, F.col("text"), _tokens, "tokens array<string>")
-    uses = tokenized.select("toxic", "fold", F.explode(F.array_distinct("tokens")).alias("token"))
-    in_cell = {name: (F.col("toxic") == label) & (F.col("fold") == fold) for name, (label, fold) in cells.items()}
-    tokens = materialize(uses.groupBy("token").agg(*(F.count_if(test).alias(name) for name, test in in_cell.items())))
-
-    def counted(label: int, left_out: int) -> Column:
-        return sum(F.coalesce(F.sum(f"n_{label}_{fold}"), F.lit(0)) for fold in folds if fold != left_out)
-
-    def per_lexicon(label: int) -> Column:
-        return F.array(*(counted(label, left_out) for left_out in range(settings.n_folds + 1)))
-
-    n_tokens, all_clean, all_toxic = tokens.agg(F.count("*"), per_lexicon(0), per_lexicon(1)).first()
-    shares = [toxic / (toxic + clean) if toxic and clean else None for toxic, clean in zip(all_toxic, all_clean)]
-
-    stems = [F.substring("token", 1, length) for length in STEM_LENGTHS]
-    own_terms = F.array_distinct(F.array(F.concat("token", F.lit(WHOLE_TOKEN_MARK)), *stems))
-    terms = (
-        tokens.withColumn("term", F.explode(own_terms))
-        .groupBy("term")
-        .agg(F.arrays_zip(per_lexicon(0).alias("clean"), per_lexicon(1).alias("toxic")).alias("counts"))
-        .select("term", F.posexplode("counts").alias("lexicon", "count"))
-    )
-    toxic, clean = F.col("count.toxic"), F.col("count.clean")
-    share = F.array(*(F.lit(each).cast("double") for each in shares))[F.col("lexicon")]
-    log_odds = F.log(toxic / share + settings.prior_count) - F.log(clean / (1 - share) + settings.prior_count)
-    # The log of the likelihood ratio against a term that is equally common in both classes.
-    support = sum(
-        F.when(count > 0, count * F.log(count / (toxic + clean) / expected)).otherwise(0)
-        for count, expected in ((toxic, share), (clean, 1 - share))
-    )
-    telling = terms.select("lexicon", "term", log_odds.alias("log_odds"), support.alias("support")).where(
-        (F.abs("log_odds") >= settings.min_log_odds) & (F.col("support") >= math.log(n_tokens + 1))
-    )
-    found = defaultdict(dict)
-    for row in telling.orderBy(F.desc("support"), "term", "lexicon").limit(settings.max_terms * len(shares)).collect():
-        found[row.lexicon][row.term] = row.log_odds
-    return [Lexicon(found[number]) for number in range(len(shares))]
-
-
 def _held_back_segments(examples: DataFrame, lexicons: list[Lexicon]) -> tuple[np.ndarray, np.ndarray, list]:
     """Each example's label, number of words and segment scores, under the lexicon that has not seen it."""
 

@@ -54,7 +54,7 @@ def test_extreme_value_law_gives_honest_p_values():
 
 
 def test_unseen_documents_are_classified(spark, model):
-    texts = [(abusive if n % 2 else prose)(1000 + n, 10 + 7 * n) for n in range(200)] + ["bystander onlooker"]
+    texts = [(abusive if n % 2 else prose)(1000 + n, 10 + 7 * n) for n in range(200)] + ["bystander black blare"]
     predicted = [row.predicted for row in in_id_order(score_toxicity(documents(spark, texts), model))]
     assert predicted == [n % 2 for n in range(201)]
 
