@@ -25,9 +25,12 @@ _PRIOR_LOG_ODDS = -1.5
 
 _FEATURES_PER_KIND = 1024
 
-# A feature starts as if seen on so many average spans of its kind.
+# A feature starts as if seen on so many spans without votes, so that such spans can never talk each other up.
 _FEATURE_PRIOR_COUNT = 10
 
+# The features of a span are far from independent, so each counts only in part.
+_FEATURE_DISCOUNT = 0.5
+
 # Row v holds the signed votes that the bit pattern v stands for.
 _VOTES_OF_PATTERN = np.array(
     [[each.vote * (pattern >> bit & 1) for bit, each in enumerate(LABELERS)] for pattern in range(1 << len(LABELERS))]
@@ -109,10 +112,10 @@ def _fit(proposed: DataFrame) -> SpanClassifier:
     tallies = np.zeros((2, len(KINDS) * _FEATURES_PER_KIND))
     for feature, *tally in uses.groupBy("feature").agg(F.sum("personal"), F.count("*")).collect():
         tallies[:, feature] = tally
-    personal, seen = tallies.reshape(2, len(KINDS), -1)
-    usual = np.clip(personal.sum(axis=1) / np.maximum(seen.sum(axis=1), 1), 0.01, 0.99)[:, None]
-    rates = np.clip((personal + _FEATURE_PRIOR_COUNT * usual) / (seen + _FEATURE_PRIOR_COUNT), 0.01, 0.99)
-    return SpanClassifier(reliabilities, tuple((_logit(rates) - _logit(usual)).round(3).ravel().tolist()))
+    (personal, seen), prior = tallies, 1 / (1 + np.exp(-_PRIOR_LOG_ODDS))
+    rates = (personal + _FEATURE_PRIOR_COUNT * prior) / (seen + _FEATURE_PRIOR_COUNT)
+    weights = _FEATURE_DISCOUNT * (_logit(rates) - _PRIOR_LOG_ODDS)
+    return SpanClassifier(reliabilities, tuple(weights.round(3).tolist()))
 
 
 def _logit(chance: np.ndarray) -> np.ndarray:

@@ -166,7 +166,7 @@ _IMPERSONAL = {
     "ip": r"^(?:0|10|127|192\.168|255)\.",
 }
 _CUES = {
-    "name": _cue("by call contact dear dr frau herr madame monsieur mr mrs ms name patient prof señor señora signed"),
+    "name": _cue("call contact dear dr frau herr madame monsieur mr mrs ms name patient prof señor señora signed"),
     "email": _cue("contact correo courriel e-mail email mail reach write"),
     "phone": _cue("call cell fax mobile phone tel telefon teléfono téléphone"),
     "ip": _cue("address client from host ip"),
