@@ -27,6 +27,9 @@ _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 # The weight of that fallback, in pairs seen.
 _FALLBACK_COUNT = 200
 
+# A chain remembers one character, so it cannot see that a ruler or a filler repeats a few of them over and over.
+_MIN_DISTINCT_CHARACTERS = 6
+
 # Words that identifiers are commonly made of, which a corpus of prose may lack.
 _CODE_WORDS = """
     abstract access account action adapter address application array async attribute authentication backup base batch
@@ -77,8 +80,8 @@ def train_markov_scorer(samples: DataFrame) -> MarkovScorer:
 def labelled_samples(docs: DataFrame, max_docs: int = 2000, samples_per_kind: int = 20_000) -> DataFrame:
     """Rows of ``text, is_secret`` to train on, for those who have no labelled secrets of their own.
 
-    Secrets are hashes in the usual encodings. Ordinary samples are identifiers in the usual styles, made of common
-    programming words and of the words of up to ``max_docs`` documents, so that the corpus's long words pass too.
+    Secrets are hashes in the usual encodings. Ordinary samples are dates, and identifiers in the usual styles made of
+    common programming words and of the words of up to ``max_docs`` documents, so that the corpus's long words pass.
     """
     numbers = docs.sparkSession.range(samples_per_kind)
     code_words = F.split(F.lit(" ".join(_CODE_WORDS)), " ")
@@ -92,7 +95,9 @@ def labelled_samples(docs: DataFrame, max_docs: int = 2000, samples_per_kind: in
     drawn = phrases.distinct().orderBy(F.xxhash64("phrase"), "phrase").limit(samples_per_kind)
     worded = made_up.unionByName(drawn.select(F.split(F.lower("phrase"), " ").alias("words")))
 
-    ordinary = worded.select(_identifier(F.col("words")).alias("text"), F.lit(False).alias("is_secret"))
+    identifiers = worded.select(_identifier(F.col("words")).alias("text"))
+    dates = numbers.where("id % 20 = 0").select(F.date_from_unix_date(F.col("id").cast("int")).cast("string"))
+    ordinary = identifiers.union(dates).withColumn("is_secret", F.lit(False))
     secret = numbers.select(_random_string(F.col("id")).alias("text"), F.lit(True).alias("is_secret"))
     return ordinary.unionByName(secret)
 
@@ -121,7 +126,9 @@ def _secret_spans(scorer: MarkovScorer, min_length: int, min_log_ratio: float) -
     kinds = F.lit([*RULE_KINDS, "random"])
 
     def looks_random(token: Column) -> Column:
-        return ~token.rlike(f"^(?:{_ACCESS_KEY}|{_HEX})$") & (scorer.log_likelihood_ratio(token) >= min_log_ratio)
+        varied = F.size(F.array_distinct(F.split(token, ""))) >= _MIN_DISTINCT_CHARACTERS
+        found_by_rule = token.rlike(f"^(?:{_ACCESS_KEY}|{_HEX})$")
+        return ~found_by_rule & (scorer.log_likelihood_ratio(token) >= min_log_ratio) & varied
 
     def scan(text: Column) -> Column:
         def found(kind: str, pattern: str, accept: Callable[[Column], Column] = lambda _: F.lit(True)) -> Column:
