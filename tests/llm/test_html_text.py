@@ -6,7 +6,7 @@ import pytest
 from hedgerow.llm.html_text import extract_text, render_html
 
 CASES = {
-    "<h1>Title</h1><p>one\n  two<p>three<br>four<div>five</div><div>six</div>": "Title\n\none two\n\nthree\nfour\n\nfive\nsix",
+    "<h1>Title</h1><p>a\n  b<p>c<br>d<div>e</div><div>f</div>": "Title\n\na b\n\nc\nd\n\ne\nf",
     "a<b>b</b> <i> c </i>d<br><br>e": "ab c d\n\ne",
     "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li><p>f</ul>g": "* a\n* b\n  9. c\n     d\n  10. e\n\n* f\n\ng",
     "<dl><dt>term<dd>meaning<dt>next</dl><blockquote>q<p>r</blockquote>": "term\n  meaning\nnext\n\n  q\n\n  r",
@@ -39,8 +39,8 @@ def test_tag_soup_loses_no_visible_word():
     draw = random.Random(1)
     tags = "a b br caption dd div form h1 li ol option p pre span table tbody td th tr ul".split()
     for size in range(600):
-        pieces = [draw.choice([f"<{tag}>", f"<{tag}>", f"</{tag}>", f" w{n} "]) for n, tag in enumerate(draw.choices(tags, k=size))]
-        markup = "".join(pieces)
+        drawn = enumerate(draw.choices(tags, k=size))
+        markup = "".join(draw.choice([f"<{tag}>", f"<{tag}>", f"</{tag}>", f" w{n} "]) for n, tag in drawn)
         assert sorted(re.findall(r"w\d+", render_html(markup)[1])) == sorted(re.findall(r"w\d+", markup)), markup
 
 
