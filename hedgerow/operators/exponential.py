@@ -30,14 +30,19 @@ class _Recurrences(NamedTuple):
 
 
 def smoothing_factor(span: int) -> float:
-    """The weight of the newest value in an exponential mean."""
-    if span <= 1:
-        raise ValueError(f"a span must be greater than 1, not {span}")
+    """The weight of the newest value in an exponential mean. At span 1 the mean is that value."""
+    if span < 1:
+        raise ValueError(f"a span must be at least 1, not {span}")
     return 2 / (span + 1)
 
 
 def with_exponential_means(
-    rows: DataFrame, keys: Sequence[str], value: str, spans: Iterable[int], deviation_spans: Iterable[int] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    spans: Sequence[int],
+    deviation_spans: Sequence[int] = (),
+    seed: str | None = None,
 ) -> DataFrame:
     """Add exponential statistics of ``value``, which must have no nulls, to each series.
 
@@ -45,28 +50,33 @@ def with_exponential_means(
     ``excess_<span>`` is the value minus that mean. It is the quantity actually accumulated, so it is exactly 0
     while a series opens flat and stays accurate while it is stale. For ``deviation_spans`` there is also
     ``deviation_<span>``, the bias-corrected standard deviation under the same weights, null on the first row.
+
+    The struct ``memory`` holds all that later rows need of the earlier ones. A series can be resumed at any row by
+    giving that row's memory in the column named by ``seed``, which must be null on the rows after it.
     """
-    deviation_spans = set(deviation_spans)
-    recurrences, results = {}, []
-    for span in sorted({*spans, *deviation_spans}):
-        a, excess = smoothing_factor(span), f"excess_{span}"
-        inflows = {excess: f"{1 - a}D * ({value} - _previous)"}
+    spans, deviation_spans = sorted({*spans, *deviation_spans}), sorted(set(deviation_spans))
+
+    def inflow(name: str, usual: str) -> dict[str, str]:
+        return {name: f"coalesce({seed}.{name}, {usual})" if seed else usual}
+
+    excesses, variances, results = {}, {}, []
+    for span in spans:
+        a, excess, variance = smoothing_factor(span), f"excess_{span}", f"variance_{span}"
+        excesses[span] = _Recurrences(1 - a, inflow(excess, f"{1 - a}D * ({value} - _previous)"))
         results += [excess, f"{value} - {excess} AS mean_{span}"]
         if span in deviation_spans:
-            # The variance follows from the excesses of the value and of its square, measured from the first value.
-            inflows[f"square_{excess}"] = f"{inflows[excess]} * (({value} - _first) + (_previous - _first))"
-            variance = f"greatest({excess} * (2 * ({value} - _first) - {excess}) - square_{excess}, 0D)"
-            one_minus_squared_weights = f"{1 - a / (2 - a)}D * -expm1({2 * math.log1p(-a)}D * _step)"
+            # Every term is a square, so nothing cancels however far the series has come from its first value.
+            variances[span] = _Recurrences(1 - a, inflow(variance, f"try_divide({a}D, {1 - a}D) * {excess} * {excess}"))
+            one_minus_squared_weights = f"{1 - a / (2 - a)}D * (1 - pow({1 - a}D, 2 * _n_before))"
             results.append(f"sqrt(try_divide({variance}, {one_minus_squared_weights})) AS deviation_{span}")
-        recurrences[span] = _Recurrences(1 - a, inflows)
+    remembered = [name for each in (*excesses.values(), *variances.values()) for name in each.inflows]
+    results.append(f"struct(_n_before AS n_before, {', '.join(remembered)}) AS memory")
 
     series = by_day(*keys)
-    context = {
-        "_step": F.row_number().over(series) - 1,
-        "_previous": F.lag(value).over(series),
-        "_first": F.first(value).over(through_today(series)),
-    }
-    return _solve(rows.withColumns(context), keys, recurrences).selectExpr(*rows.columns, *results)
+    skipped = F.coalesce(F.first(f"{seed}.n_before").over(through_today(series)), F.lit(0)) if seed else F.lit(0)
+    context = {"_step": F.row_number().over(series) - 1, "_previous": F.lag(value).over(series), "_skipped": skipped}
+    solved = _solve(_solve(rows.withColumns(context), keys, excesses), keys, variances)
+    return solved.selectExpr("*", "_step + _skipped AS _n_before").selectExpr(*rows.columns, *results)
 
 
 def with_normalised_mean(rows: DataFrame, keys: Sequence[str], value: str, span: int) -> DataFrame:
@@ -94,6 +104,10 @@ def with_carried_means(rows: DataFrame, keys: Sequence[str], value: str, spans:
     recurrences, results = {}, []
     for span in spans:
         a, mean = smoothing_factor(span), f"mean_{span}"
+        if span == 1:
+            aged = aged.withColumn(mean, F.last(value, ignorenulls=True).over(through_today(series)))
+            results.append(mean)
+            continue
         old = f"pow({1 - a}D, _gap)"
         decay = (
             f"CASE WHEN {value} IS NULL OR _gap IS NULL THEN 1D WHEN _gap = 1 THEN {1 - a}D "
@@ -110,6 +124,11 @@ def _solve(rows: DataFrame, keys: Sequence[str], by_span: Mapping[int, _Recurren
 
     A null inflow counts as 0.
     """
+    if 1 in by_span:
+        rows = rows.selectExpr("*", *(f"coalesce({sql}, 0D) AS {name}" for name, sql in by_span[1].inflows.items()))
+        by_span = {span: recurrences for span, recurrences in by_span.items() if span > 1}
+    if not by_span:
+        return rows
     block_rows = int(_DECADES_PER_BLOCK / -math.log10(1 - smoothing_factor(min(by_span))))
     in_block = through_today(by_day(*keys, "_block"))
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rangeBetween(Window.unboundedPreceding, -1)

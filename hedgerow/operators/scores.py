@@ -26,7 +26,7 @@ def hedge_candidates(aligned: DataFrame, index_returns: DataFrame, whole_books:
     the contract had no duration on exactly that day; an older one never stands in.
 
     Scoring and selecting alternate between a contract's series and a book's day. With ``whole_books`` each book
-    is shuffled to one task here, and none of those steps shuffles again; pass it only if `largest_book` is small.
+    is shuffled to one task here, and none of those steps shuffles again; pass it only for books known to be small.
     Otherwise every step shuffles on its own keys, which spreads even a huge book over the cluster.
     """
     series = by_day("book_id", "contract")
@@ -65,6 +65,8 @@ def with_smoothed_scores(candidates: DataFrame, spans: Sequence[int] = DEFAULTS.
 
 def smoothed_score(candidates: DataFrame, spans: Sequence[int] = DEFAULTS.smoothing_spans) -> DataFrame:
     """`with_smoothed_scores` with one row per span, from each contract's first finite score on."""
+    if not spans:
+        return smoothed_score(candidates, [1]).limit(0)
     per_span = ", ".join(f"struct({span} AS span, mean_{span} AS score)" for span in spans)
     return (
         with_smoothed_scores(candidates, spans)

@@ -57,9 +57,20 @@ def trend_grid(futures_levels: DataFrame, pairs: Sequence[SpanPair] = DEFAULTS.g
 
     The signal is undefined, and the row absent, until the contract's price has moved.
     """
-    return _row_per_pair(_with_grid_signals(futures_levels, pairs), pairs).select(
-        "contract", "short_window", "trade_date", "long_window", "px", "signal", "lag_signal"
-    )
+    return grid_rows(with_grid_signals(futures_levels, pairs), pairs)
+
+
+def with_grid_signals(futures_levels: DataFrame, pairs: Sequence[SpanPair], seed: str | None = None) -> DataFrame:
+    """Add ``signal_<short>_<long>`` and its lag for each pair. ``seed`` is as in `with_exponential_means`."""
+    shorts, longs = zip(*pairs)
+    means = with_exponential_means(spread(futures_levels, "contract"), ["contract"], "px", shorts, longs, seed)
+    return _with_signals(means, pairs, scale="deviation_{long}")
+
+
+def grid_rows(grid_signals: DataFrame, pairs: Sequence[SpanPair]) -> DataFrame:
+    """The rows of `trend_grid`, from `with_grid_signals`."""
+    columns = ["contract", "short_window", "trade_date", "long_window", "px", "signal", "lag_signal"]
+    return _row_per_pair(grid_signals, pairs).select(columns)
 
 
 def ensemble_trend(trend_grid: DataFrame) -> DataFrame:
@@ -70,7 +81,7 @@ def ensemble_trend(trend_grid: DataFrame) -> DataFrame:
 def with_trend(futures_levels: DataFrame, pairs: Sequence[SpanPair] = DEFAULTS.grid_pairs) -> DataFrame:
     """Add the ``trend`` of `ensemble_trend`, null where it has no row, without making the grid's rows first."""
     total = " + ".join(f"lag_signal_{short}_{long}" for short, long in pairs)
-    signals = _with_grid_signals(futures_levels, pairs)
+    signals = with_grid_signals(futures_levels, pairs)
     return signals.selectExpr(*futures_levels.columns, f"({total}) / {len(pairs)} AS trend")
 
 
@@ -121,12 +132,6 @@ def _with_crossovers(futures_panel: DataFrame, pairs: Sequence[SpanPair]) -> Dat
     return _with_signals(means, pairs, scale="px")
 
 
-def _with_grid_signals(futures_levels: DataFrame, pairs: Sequence[SpanPair]) -> DataFrame:
-    shorts, longs = zip(*pairs)
-    means = with_exponential_means(spread(futures_levels, "contract"), ["contract"], "px", shorts, longs)
-    return _with_signals(means, pairs, scale="deviation_{long}")
-
-
 def _with_signals(means: DataFrame, pairs: Sequence[SpanPair], scale: str) -> DataFrame:
     """Add each pair's signal and its lag side by side, so that the windows see each day only once.
 

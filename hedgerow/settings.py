@@ -40,14 +40,14 @@ class Settings:
     trading_cost: float = 0.0001
 
     def __post_init__(self) -> None:
-        if not all(2 <= short < long for short, long in (self.crossover_pair, *self.grid_pairs)):
-            raise ValueError("a span pair needs 2 <= short < long")
+        if not all(1 <= short < long for short, long in (self.crossover_pair, *self.grid_pairs)):
+            raise ValueError("a span pair needs 1 <= short < long")
         if not self.grid_pairs or len({short for short, _ in self.grid_pairs}) < len(self.grid_pairs):
             raise ValueError("grid_pairs needs at least one pair, each with its own short span")
-        if not self.smoothing_spans or len(set(self.smoothing_spans)) < len(self.smoothing_spans):
-            raise ValueError("smoothing_spans needs at least one span and no repeats")
-        if min(*self.smoothing_spans, self.vol_window, self.rate_window, self.payoff_window) < 2:
-            raise ValueError("spans and windows must be at least 2")
+        if min(self.smoothing_spans, default=1) < 1 or len(set(self.smoothing_spans)) < len(self.smoothing_spans):
+            raise ValueError("smoothing spans must be at least 1, with no repeats")
+        if min(self.vol_window, self.rate_window, self.payoff_window) < 2:
+            raise ValueError("windows must be at least 2")
         if not (0 <= self.fixed_min_weight <= 0.5 and 0 <= self.selected_min_weight <= 0.5):
             raise ValueError("two legs that sum to 1 need a least weight between 0 and 0.5")
 

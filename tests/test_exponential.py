@@ -3,6 +3,7 @@
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from hedgerow.operators.exponential import (
@@ -11,7 +12,7 @@ from hedgerow.operators.exponential import (
     with_exponential_means,
     with_normalised_mean,
 )
-from tests.helpers import in_day_order
+from tests.helpers import assert_same_rows, in_day_order
 from tests.market import weekdays
 
 SPANS = (2, 5, 32, 256)
@@ -98,6 +99,30 @@ def test_carried_means_match_pandas_across_huge_gaps_and_values(spark):
             np.testing.assert_allclose(found[f"mean_{span}"], expected, rtol=1e-10)
 
 
-def test_a_span_must_smooth_something():
-    with pytest.raises(ValueError, match="greater than 1"):
-        smoothing_factor(1)
+def test_a_span_is_at_least_one_row():
+    with pytest.raises(ValueError, match="at least 1"):
+        smoothing_factor(0)
+
+
+def test_span_one_is_the_value_itself(spark):
+    gappy, whole = series(spark, a=[None, 3, None, 5]), series(spark, a=[3, 7, 5])
+    assert in_day_order(with_carried_means(gappy, ["name"], "x", [1]), "mean_1") == [None, 3, 3, 5]
+    assert in_day_order(with_normalised_mean(whole, ["name"], "x", 1), "mean_1") == [3, 7, 5]
+    stats = with_exponential_means(whole, ["name"], "x", [1, 3], deviation_spans=[1])
+    assert in_day_order(stats, "mean_1") == [3, 7, 5] and in_day_order(stats, "deviation_1") == [None] * 3
+
+
+def test_the_deviation_recovers_from_an_absurd_first_price(spark):
+    prices = pd.Series([1e9, *random_walk(1, 1500)])
+    stats = with_exponential_means(series(spark, a=prices), ["name"], "x", [], deviation_spans=[32])
+    expected = prices.ewm(span=32, adjust=False).std()
+    np.testing.assert_allclose(in_day_order(stats, "deviation_32")[1:], expected[1:], rtol=1e-11)
+
+
+def test_a_series_resumes_from_its_memory(spark):
+    whole = with_exponential_means(series(spark, a=random_walk(2, 900)), ["name"], "x", SPANS, SPANS)
+    day = f"DATE '{weekdays(900)[40]}'"
+    tail = whole.where(f"trade_date >= {day}")
+    seeded = tail.selectExpr("name", "trade_date", "x", f"IF(trade_date = {day}, memory, NULL) AS seed")
+    resumed = with_exponential_means(seeded, ["name"], "x", SPANS, SPANS, seed="seed")
+    assert_same_rows(resumed.drop("seed", "memory"), tail.drop("memory"), tolerance=1e-12)
