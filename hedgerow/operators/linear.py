@@ -1,10 +1,14 @@
-"""The two halves of fitting a linear model to a book that may have more series than one task can hold.
+"""Fitting a linear model to a book that may have more series than one task can hold.
 
-Let X be a book's matrix of series by day, with 0 for missing values. Principal components and shortest
-least-squares weights both have the form X a, where the vector a over days depends on X only through X'X. So
-`condense` shrinks X to a size bounded by the calendar, a solver finds a from that, and `project` multiplies out.
+Let X = QR be a book's matrix of series by day, with 0 for missing values. A tree of QR decompositions finds R, whose
+size is bounded by the calendar. Principal components have the form X a, where the vector a over days depends on R
+alone: `condense` finds R and `project` multiplies out. The shortest least-squares weights of X are Q times those of R,
+which is how `shortest_weights` finds them without squaring the condition number.
 """
 
+import math
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +26,14 @@ _TILES_PER_MERGE = 4
 _TILE = ["book_id", "tile"]
 _CONDENSED = "book_id bigint, tile int, n_tiles int, n_series bigint, days array<date>, values array<double>"
 
+# A row of R has days and values. A row of Q has q, its entries from column ``position`` on.
+_FACTORS = (
+    "book_id bigint, tile int, n_tiles int, series string, position int, "
+    "days array<date>, values array<double>, q array<double>"
+)
+
+Step = Callable[[DataFrame], DataFrame]
+
 
 def condense(tiled: DataFrame, most_tiles: int = 1) -> DataFrame:
     """Rows with the same X'X as each book's series: at most one tile of them, or four per day if that is more.
@@ -50,6 +62,55 @@ def project(tiled: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
+def shortest_weights(tiled: DataFrame, most_tiles: int, solve: Step, keep: Step = lambda rows: rows) -> DataFrame:
+    """``book_id, series, weight`` for books of any width, given a function to ``solve`` books of one tile.
+
+    Each level of the tree is read on the way up and again on the way down, so ``keep`` should store it.
+    """
+    solved = solve(tiled.where("n_tiles = 1"))
+    if most_tiles <= 1:
+        return solved
+    factors = keep(spread(tiled.where("n_tiles > 1"), *_TILE).groupBy(*_TILE).applyInArrow(_factorise, _FACTORS))
+    merged = factors.where("q IS NULL").selectExpr(
+        "book_id",
+        "concat_ws(' ', tile, position) AS series",
+        "days",
+        "values",
+        f"int(ceil(n_tiles / {_TILES_PER_MERGE})) AS n_tiles",
+        f"int(tile div {_TILES_PER_MERGE}) AS tile",
+    )
+    weights_of_r = (
+        shortest_weights(merged, math.ceil(most_tiles / _TILES_PER_MERGE), solve, keep)
+        .groupBy("book_id", F.expr("int(split_part(series, ' ', 1)) AS tile"))
+        .agg(F.expr("sort_array(collect_list(struct(int(split_part(series, ' ', 2)), weight))).weight AS of_r"))
+    )
+    products = "zip_with(q, slice(of_r, position + 1, size(q)), (a, b) -> a * b)"
+    weight = f"aggregate({products}, 0D, (total, term) -> total + term) AS weight"
+    rows_of_q = factors.where("q IS NOT NULL").join(weights_of_r, _TILE)
+    return stack(solved, rows_of_q.selectExpr("book_id", "series", weight))
+
+
+def _factorise(tile: pa.Table) -> pa.Table:
+    """The rows of a tile's Q and R. A tile with no more series than days is its own R."""
+    tile = tile.sort_by("series")
+    days = days_of(tile)
+    matrix = to_matrix(tile, days)
+    # With the longest rows first, Householder reflections leave each short row its own relative accuracy.
+    order = np.argsort(-np.linalg.norm(matrix, axis=1), kind="stable")
+    if len(tile) <= len(days):
+        q, r, positions = np.ones((len(tile), 1)), matrix[order], np.arange(len(tile))
+    else:
+        q, r = np.linalg.qr(matrix[order]) if len(days) else (np.zeros((len(tile), 1)), matrix[:1])
+        positions = np.zeros(len(tile))
+
+    def labelled(positions: np.ndarray, **columns: pa.Array) -> pa.Table:
+        labels = {name: tile[name].take(order[: len(positions)]) for name in (*_TILE, "n_tiles", "series")}
+        return pa.table({**labels, "position": positions.astype(np.int32), **columns})
+
+    rows = [labelled(np.arange(len(r)), **from_matrix(r, days)), labelled(positions, q=pa.array(list(q)))]
+    return pa.concat_tables(rows, promote_options="default")
+
+
 def _triangulate(tile: pa.Table) -> pa.Table:
     days = days_of(tile)
     matrix = to_matrix(tile, days)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hedgerow.functions.series import by_day, simple_return
-from hedgerow.operators.combine import per_book, stack
+from hedgerow.operators.combine import per_book
 from hedgerow.operators.curves import common_days
-from hedgerow.operators.linear import SERIES_PER_TILE, VECTOR_SCHEMA, condense, project
-from hedgerow.operators.packed import days_of, from_matrix, pack_series, to_matrix
+from hedgerow.operators.linear import SERIES_PER_TILE, Step, shortest_weights
+from hedgerow.operators.packed import days_of, pack_series, to_matrix
 from hedgerow.settings import TRADING_DAYS
 
 # An eigenvalue of the covariance, or a singular value of the returns, up to this share of the largest counts as 0.
@@ -94,19 +94,17 @@ def training_series(book_contracts: DataFrame, crossover_signal: DataFrame, regr
     return pack_series(features, ["book_id", "series"], "rtn")
 
 
-def regression_coefficients(tiled: DataFrame, regression_days: DataFrame, most_tiles: int = 1) -> DataFrame:
-    """The least-squares weights, without intercept, that best give the target; the shortest if several do.
-
-    A book of one tile is solved directly, which is the more accurate way if its contracts differ greatly in scale.
-    """
+def regression_coefficients(
+    tiled: DataFrame, regression_days: DataFrame, most_tiles: int = 1, keep: Step = lambda rows: rows
+) -> DataFrame:
+    """The least-squares weights, without intercept, that best give the target; the shortest if several do."""
     targets = pack_series(regression_days.where("train"), ["book_id"], "target").groupBy("book_id")
-    narrow, wide = tiled.where("n_tiles = 1"), tiled.where("n_tiles > 1")
-    schema = "book_id bigint, series string, weight double"
-    weights = narrow.groupBy("book_id").cogroup(targets).applyInArrow(_least_squares, schema)
-    if most_tiles > 1:
-        books = condense(wide, most_tiles).groupBy("book_id")
-        vectors = books.cogroup(targets).applyInArrow(_least_squares_over_days, VECTOR_SCHEMA)
-        weights = stack(weights, project(wide, vectors).drop("number"))
+
+    def solve(books: DataFrame) -> DataFrame:
+        paired = books.groupBy("book_id").cogroup(targets)
+        return paired.applyInArrow(_least_squares, "book_id bigint, series string, weight double")
+
+    weights = shortest_weights(tiled, most_tiles, solve, keep)
     return weights.selectExpr("book_id", "series AS contract", "weight AS coefficient")
 
 
@@ -160,14 +158,9 @@ def _risk_parity(covariance: np.ndarray) -> np.ndarray:
 
 def _least_squares(book: pa.Table, target: pa.Table) -> pa.Table:
     days = days_of(target)
-    weights = np.linalg.lstsq(to_matrix(book, days).T, to_matrix(target, days)[0], rcond=_NEGLIGIBLE)[0]
+    returns, weights = to_matrix(book, days), np.zeros(len(book))
+    # Series of zeros would pick up rounding noise. Taking the others longest first also makes row order irrelevant.
+    lengths = np.linalg.norm(returns, axis=1)
+    used = np.argsort(-lengths)[: np.count_nonzero(lengths)]
+    weights[used] = np.linalg.lstsq(returns[used].T, to_matrix(target, days)[0], rcond=_NEGLIGIBLE)[0]
     return pa.table({"book_id": book["book_id"], "series": book["series"], "weight": weights})
-
-
-def _least_squares_over_days(book: pa.Table, target: pa.Table) -> pa.Table:
-    """The daily values whose dot product with a contract's returns is its weight; no row for an empty ``book``."""
-    days, first = days_of(target), book[:1]
-    inverse = np.linalg.pinv(to_matrix(book, days), rcond=_NEGLIGIBLE)
-    vectors = (to_matrix(target, days) @ inverse @ inverse.T)[: len(first)]
-    labels = {"book_id": first["book_id"], "n_tiles": first["n_tiles"], "number": np.ones(len(first), dtype=np.int32)}
-    return pa.table({**labels, **from_matrix(vectors, days)})

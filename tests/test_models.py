@@ -155,15 +155,18 @@ def test_regression_matches_the_shortest_least_squares_solution(spark, data_dir)
     assert_same_rows(fitted, pd.DataFrame(expected, columns=fitted.columns))
 
 
-def test_regression_stays_accurate_with_a_price_spike_beside_a_quiet_contract(spark):
+@pytest.mark.parametrize("n_idle, tile_size", [(0, None), (0, 1), (4092, 4096), (4092, 400)])
+def test_regression_stays_accurate_with_a_price_spike_beside_a_quiet_contract(spark, n_idle, tile_size):
     rng = np.random.default_rng(4)
     wide, target = pd.DataFrame(rng.normal(size=(300, 5)) / 200, columns=list("abcde")), rng.normal(size=300) / 100
     wide.loc[40, "b"] = 9.0
     wide["d"] = np.where(wide.index == 299, 1e-6, np.nan)
-    tiled = into_tiles(packed(spark, wide), None)
+    idle = spark.range(n_idle).selectExpr("1L AS book_id", "string(id) AS series", "array() days", "array() values")
+    tiled = into_tiles(packed(spark, wide).union(idle), tile_size)
     lengths = np.linalg.norm(wide.fillna(0), axis=0)
     expected = np.linalg.lstsq(wide.fillna(0) / lengths, target)[0] / lengths
-    assert coefficients(tiled, target) == pytest.approx(dict(zip(wide, expected)), rel=1e-9)
+    fitted = coefficients(tiled, target, tiled.agg({"n_tiles": "max"}).first()[0])
+    assert fitted == pytest.approx(dict(zip(wide, expected)) | dict.fromkeys(map(str, range(n_idle)), 0), rel=1e-9)
 
 
 def test_equal_risk_weights_equalise_risk(spark, data_dir):
