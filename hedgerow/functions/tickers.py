@@ -25,3 +25,8 @@ def index_code(root: str = "ticker_root") -> Column:
     )
     # Were it nullable, a later join would push a null check down and parse every ticker several more times.
     return F.expr(f"coalesce(CASE {cases} END, '')")
+
+
+def contract_label(*reserved: str) -> str:
+    """SQL for a contract's name beside series with the ``reserved`` labels. One that would clash is marked."""
+    return f"IF(contract IN ({', '.join(map(repr, reserved))}), contract || ' (contract)', contract)"

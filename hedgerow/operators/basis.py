@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.functions.series import by_day, running_sum, simple_return
+from hedgerow.functions.tickers import contract_label
 from hedgerow.operators.combine import stack
 from hedgerow.operators.hedges import with_bounded_weights, with_neutral_weights
 from hedgerow.settings import DEFAULTS
@@ -15,7 +16,7 @@ ADAPTIVE = "Adaptive"
 
 _SAME_DAY_SPREAD = "mbs_bps * mbs_weight - tsy_bps * tsy_weight"
 _LAGGED_SPREAD = "mbs_bps * lag_mbs_weight - tsy_bps * lag_tsy_weight"
-_BASIS_RETURN = "mbs_rtn * mbs_weight - tsy_rtn * tsy_weight AS basis_rtn"
+BASIS_RETURN = "mbs_rtn * mbs_weight - tsy_rtn * tsy_weight AS basis_rtn"
 
 
 def constant_basis_bps(neutral_hedges: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def basis_spreads(constant_basis_bps: DataFrame, adaptive_basis: DataFrame) -> D
     """The fixed and adaptive spreads in one table; ``strategy`` is the contract or 'Adaptive'."""
     columns = ["trade_date", "contract", "spread"]
     return stack(
-        constant_basis_bps.selectExpr("book_id", "contract AS strategy", *columns),
+        constant_basis_bps.selectExpr("book_id", f"{contract_label(ADAPTIVE)} AS strategy", *columns),
         adaptive_basis.selectExpr("book_id", f"'{ADAPTIVE}' AS strategy", *columns),
     )
 
@@ -94,21 +95,21 @@ def trend_basis(
         .where("sizing_dur IS NOT NULL AND mbs_rtn IS NOT NULL")
     )
     return with_bounded_weights(legs, min_weight, "sizing_dur", "lag_mod_dur").selectExpr(
-        "book_id", "trade_date", "contract", "tsy_rtn", "mbs_rtn", "feasible", "mbs_weight", "tsy_weight", _BASIS_RETURN
+        "book_id", "trade_date", "contract", "tsy_rtn", "mbs_rtn", "feasible", "mbs_weight", "tsy_weight", BASIS_RETURN
     )
 
 
 def score_basis(sized_hedges: DataFrame) -> DataFrame:
     """The return of one rule's hedges. The index return runs from one hedged day to the next, across any gap."""
     return sized_hedges.withColumn("mbs_rtn", simple_return("mbs_px", by_day("book_id"))).selectExpr(
-        "book_id", "trade_date", "contract", "mbs_rtn", "tsy_rtn", _BASIS_RETURN
+        "book_id", "trade_date", "contract", "mbs_rtn", "tsy_rtn", BASIS_RETURN
     )
 
 
-def rule_basis(sized_hedges: DataFrame) -> DataFrame:
+def rule_basis(sized_hedges: DataFrame, *more_columns: str) -> DataFrame:
     """The return of every rule's hedges, all priced alike, on the days with feasible weights and both returns."""
     return sized_hedges.selectExpr(
-        "book_id", "hedge_rule", "trade_date", "contract", "mbs_weight", "tsy_weight", _BASIS_RETURN
+        "book_id", "hedge_rule", "trade_date", "contract", "mbs_weight", "tsy_weight", BASIS_RETURN, *more_columns
     ).where("basis_rtn IS NOT NULL")
 
 

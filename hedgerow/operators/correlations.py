@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.functions.series import by_day, change
+from hedgerow.functions.tickers import contract_label
 from hedgerow.operators.combine import per_book, stack
 from hedgerow.operators.packed import pack_series
 from hedgerow.operators.replication import LEVELS, STACKED_LEVELS
@@ -93,7 +94,7 @@ def rate_and_signal_series(
     matched = per_book(listings, crossover_signal).join(
         rate_features.where(f"feature = '{RATE_TREND}'"), ["rate_code", "trade_date"]
     )
-    signals = matched.selectExpr("book_id", "contract AS series", "trade_date", "lag_signal")
+    signals = matched.selectExpr("book_id", f"{contract_label(RATE_TREND)} AS series", "trade_date", "lag_signal")
     rates = matched.selectExpr("book_id", "feature AS series", "trade_date", "feature_value AS lag_signal").distinct()
     return pack_series(stack(signals, rates), ["book_id", "series"], "lag_signal")
 
@@ -113,6 +114,6 @@ def _strategies(
 
     return (
         family(basis_spreads, "book_id", "basis", f"'{BASIS_PREFIX}' || strategy", "spread"),
-        family(crossover_signal, "contract", "trend", f"'{TREND_PREFIX}' || contract", "signal_bps"),
+        family(crossover_signal, "contract", "trend", f"'{TREND_PREFIX}' || {contract_label(*LEVELS)}", "signal_bps"),
         family(replicated, "book_id", "trend", f"'{TREND_PREFIX}' || name", "level"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.functions.series import by_day, compounded, running_sum
+from hedgerow.functions.tickers import contract_label
 from hedgerow.operators.combine import stack
 from hedgerow.operators.ranking import BOOK_DAY
 
@@ -96,7 +97,8 @@ def _side_by_side(
     )
     if common_only:
         days = days.where(" OR ".join(f"all_{unit}" for unit in units))
-    strategies = stack(fixed.withColumnRenamed("contract", "strategy"), chosen.withColumn("strategy", F.lit(label)))
+    labelled = fixed.withColumn("strategy", F.expr(contract_label(label))).drop("contract")
+    strategies = stack(labelled, chosen.withColumn("strategy", F.lit(label)))
     return _with_totals(strategies.join(days, BOOK_DAY), "strategy", units)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hedgerow.functions.dates import month_start
 from hedgerow.functions.series import by_day, through_today
 from hedgerow.functions.statistics import date_range, sample_std, sharpe_ratio
+from hedgerow.functions.tickers import contract_label
 from hedgerow.operators.combine import stack
 from hedgerow.operators.curves import SIGNAL
 from hedgerow.settings import DEFAULTS, TRADING_DAYS
@@ -88,7 +89,7 @@ def mean_duration_gap(legs: DataFrame, choices: DataFrame) -> DataFrame:
     """The mean absolute duration gap of each fixed contract and of one rule's choices (strategy 'signal')."""
     gap = "abs(ctd_dur - mod_dur) AS abs_gap"
     gaps = stack(
-        legs.selectExpr("book_id", "contract AS strategy", gap),
+        legs.selectExpr("book_id", f"{contract_label(SIGNAL)} AS strategy", gap),
         choices.selectExpr("book_id", f"'{SIGNAL}' AS strategy", gap),
     )
     return (

@@ -3,7 +3,7 @@ WITH chosen AS (
     SELECT 'Trend' AS rival, book_id, trade_date, basis_rtn FROM trend_basis
     UNION ALL SELECT 'signal', book_id, trade_date, basis_rtn FROM score_basis
 ), returns AS (
-    SELECT rival, book_id, contract AS strategy, trade_date, f.basis_rtn
+    SELECT rival, book_id, contract || IF(contract = rival, ' (contract)', '') AS strategy, trade_date, f.basis_rtn
     FROM chosen JOIN constant_basis_return f USING (book_id, trade_date)
     UNION ALL
     SELECT rival, book_id, rival, trade_date, basis_rtn
