@@ -12,8 +12,9 @@ from hedgerow.operators.quotes import daily_closes
 def price_anomalies(price_quotes: DataFrame, spike_ratio: float = 1.5, stale_days: int = 10) -> DataFrame:
     """One row per suspect run of equal daily prices of a contract, with the first ``kind`` that applies.
 
-    'not_positive' is a price of 0 or less. A 'spike' is ``spike_ratio`` times above, or below, the positive prices
-    on both sides of it. 'stale' is a price unchanged for at least ``stale_days`` quoted days.
+    'not_positive' is a price of 0 or less. A 'spike' is ``spike_ratio`` times above, or below, the nearest positive
+    price on each side of it. The first and the latest price have one side only, and are held against the nearest two
+    there. 'stale' is a price unchanged for at least ``stale_days`` quoted days.
     """
     series = by_day("contract")
     prices = daily_closes(price_quotes, ["ticker_root"], PRICE_FIELDS).selectExpr(
@@ -25,14 +26,18 @@ def price_anomalies(price_quotes: DataFrame, spike_ratio: float = 1.5, stale_day
         .groupBy("contract", "run")
         .agg(*date_range(), F.expr("count(*) AS n_days"), F.expr("max(px) AS px"))
     )
-    in_order = Window.partitionBy("contract").orderBy("run")
+    in_order = Window.partitionBy("contract", F.col("px") > 0).orderBy("run")
+    neighbours = {
+        "before": F.coalesce(F.lag("px").over(in_order), F.lead("px", 2).over(in_order)),
+        "after": F.coalesce(F.lead("px").over(in_order), F.lag("px", 2).over(in_order)),
+    }
     stands_out = f"px >= {spike_ratio}D * greatest(before, after) OR px * {spike_ratio}D <= least(before, after)"
     kind = (
-        f"CASE WHEN px <= 0 THEN 'not_positive' WHEN before > 0 AND after > 0 AND ({stands_out}) THEN 'spike' "
+        f"CASE WHEN px <= 0 THEN 'not_positive' WHEN {stands_out} THEN 'spike' "
         f"WHEN n_days >= {stale_days} THEN 'stale' END"
     )
     return (
-        runs.withColumns({"before": F.lag("px").over(in_order), "after": F.lead("px").over(in_order)})
+        runs.withColumns(neighbours)
         .selectExpr("contract", "first_date", "last_date", f"{kind} AS kind", "n_days", "px")
         .where("kind IS NOT NULL")
     )

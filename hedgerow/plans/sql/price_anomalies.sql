@@ -7,15 +7,15 @@ WITH numbered AS (
     WHERE feed = 'futures_prices'
 ), runs AS (
     SELECT contract, min(trade_date) AS first_date, max(trade_date) AS last_date, count(*) AS n_days, px,
-           lag(px) OVER in_order AS earlier, lead(px) OVER in_order AS later
+           coalesce(lag(px) OVER in_order, lead(px, 2) OVER in_order) AS earlier,
+           coalesce(lead(px) OVER in_order, lag(px, 2) OVER in_order) AS later
     FROM numbered
     GROUP BY contract, px, run
-    WINDOW in_order AS (PARTITION BY contract ORDER BY min(trade_date))
+    WINDOW in_order AS (PARTITION BY contract, px > 0 ORDER BY min(trade_date))
 )
 SELECT contract, first_date, last_date,
        CASE WHEN px <= 0 THEN 'not_positive'
-            WHEN earlier > 0 AND later > 0 AND px >= 1.5 * earlier AND px >= 1.5 * later THEN 'spike'
-            WHEN 1.5 * px <= earlier AND 1.5 * px <= later THEN 'spike'
+            WHEN px >= 1.5 * greatest(earlier, later) OR 1.5 * px <= least(earlier, later) THEN 'spike'
             WHEN n_days >= 10 THEN 'stale' END AS kind,
        n_days, px
 FROM runs
