@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
+_INPUT_BYTES_PER_PARTITION = 128 << 20
+
 # A key is hot if it has more than this many holders, and at least one in _MOST_HOT_KEYS of all holders.
 _UNSALTED_HOLDERS = 8
 _MOST_HOT_KEYS = 100_000
@@ -19,15 +21,21 @@ def stack(*tables: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into the session's full number of partitions; on an untuned local session, one per core.
+    """Shuffle by ``keys`` into as many partitions as the size of the files behind ``rows`` calls for.
 
-    Adaptive execution merges partitions by their size in bytes. That leaves too few tasks for a step that
-    multiplies its rows or works hard on each.
+    There are at least as many as the session is configured for, or else as it has cores. Adaptive execution would merge
+    them by their size in bytes, which leaves too few tasks for a step that multiplies its rows or works hard on each.
     """
     conf, context = rows.sparkSession.conf, rows.sparkSession.sparkContext
-    configured = conf.get(_INITIAL_PARTITIONS, None) or conf.get(_SHUFFLE_PARTITIONS, None)
-    default = context.defaultParallelism if context.master.startswith("local") else conf.get(_SHUFFLE_PARTITIONS)
-    return rows.repartition(int(configured or default), *keys)
+    least = conf.get(_INITIAL_PARTITIONS, None) or conf.get(_SHUFFLE_PARTITIONS, None) or context.defaultParallelism
+    return rows.repartition(max(int(least), _largest_input(rows) // _INPUT_BYTES_PER_PARTITION), *keys)
+
+
+def _largest_input(rows: DataFrame) -> int:
+    """The bytes of the largest stored table that ``rows`` come from. Spark's estimates above a join are useless."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    return max((scan.relation().sizeInBytes() for scan in scans), default=0)
 
 
 def fan_out(holders: DataFrame, series: DataFrame, key: str) -> DataFrame:
@@ -53,7 +61,7 @@ def fan_out(holders: DataFrame, series: DataFrame, key: str) -> DataFrame:
 
     one_salt = f"pmod(hash({', '.join(holders.columns)}), coalesce(_salts, 1))"
     every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
-    return salted(holders, one_salt).hint("shuffle_hash").join(salted(series, every_salt), [key, "_salt"]).drop("_salt")
+    return salted(holders, one_salt).join(salted(series, every_salt), [key, "_salt"]).drop("_salt")
 
 
 def per_book(book_contracts: DataFrame, contract_rows: DataFrame) -> DataFrame:

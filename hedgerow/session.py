@@ -9,6 +9,8 @@ _TUNING = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hashing instead of sorting wherever every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Quotes compress to a few bytes a row, so even a small file is worth splitting between tasks.
     "spark.sql.files.openCostInBytes": "256k",
     # A study generates some hundreds of classes. Evicting them means compiling and warming them up all over again.
