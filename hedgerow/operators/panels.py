@@ -4,7 +4,7 @@ There are two families. `futures_panel` and `index_series` keep only complete da
 changes. `futures_levels` and `index_levels` carry levels only, for the studies that work in percent returns.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.functions.series import before_today, by_day, simple_return
@@ -27,11 +27,11 @@ def futures_panel(ticker_closes: DataFrame) -> DataFrame:
     A price counts only if its own full ticker has both risk fields that day. A contract's first day and days
     with a zero divisor are left out, but still serve as the previous day.
     """
-    per_ticker = ticker_closes.dropna().withColumn("contract", ticker_root())
-    # The few tickers that share a root and day are ordered by their price quotes, and the last one counts.
-    next_date = F.lead("trade_date").over(Window.partitionBy("contract").orderBy("trade_date", "px"))
-    last_of_day = spread(per_ticker, "contract").withColumn("next", next_date).where("next IS DISTINCT FROM trade_date")
-    return _with_changes(_values(last_of_day, "contract", FUTURES_FIELDS), "contract", "ctd_dur").dropna()
+    # Of the tickers that share a root and day, the one with the latest price quote counts.
+    latest = F.expr(f"max(struct({', '.join(FUTURES_FIELDS)})) AS latest")
+    per_day = ticker_closes.dropna().groupBy("trade_date", ticker_root().alias("contract")).agg(latest)
+    days = _values(per_day.select("contract", "trade_date", "latest.*"), "contract", FUTURES_FIELDS)
+    return _with_changes(spread(days, "contract"), "contract", "ctd_dur").dropna()
 
 
 def index_series(index_quotes: DataFrame) -> DataFrame:
