@@ -21,7 +21,7 @@ def hedge_rule_league(rule_basis: DataFrame, n_rules: int) -> DataFrame:
     Rules within the tie tolerance of each other share a place.
     """
     results = (
-        _days_with_every_rule(rule_basis, n_rules)
+        days_with_every_rule(rule_basis, n_rules)
         .withColumn("lag_contract", F.lag("contract").over(by_day("book_id", "hedge_rule")))
         .groupBy("book_id", "hedge_rule")
         .agg(
@@ -74,7 +74,7 @@ def walk_forward_span(ratio_basis: DataFrame, n_rules: int, min_train_days: int
     """
     past = before_today(by_day("book_id", "span"))
     months = (
-        _days_with_every_rule(ratio_basis, n_rules)
+        days_with_every_rule(ratio_basis, n_rules)
         .withColumn("span", F.expr(RULE_SPAN))
         .withColumns({"n_past": F.count("*").over(past), "past_sharpe": sharpe_ratio("basis_rtn", over=past)})
         .groupBy("book_id", month_start(), "span")
@@ -96,5 +96,34 @@ def walk_forward_span(ratio_basis: DataFrame, n_rules: int, min_train_days: int
     )
 
 
-def _days_with_every_rule(rule_basis: DataFrame, n_rules: int) -> DataFrame:
+def smoothing_frontier(ratio_basis: DataFrame, n_rules: int) -> DataFrame:
+    """Each span's Sharpe ratio, switches and mean duration gap, on the days that all ``n_rules`` spans are priced.
+
+    A span is ``efficient`` unless another of the book is better in one of the three and worse in none. Differences
+    within the tie tolerance do not count, and null is worse than any number. ``ratio_basis`` has the day's durations.
+    """
+    results = (
+        days_with_every_rule(ratio_basis, n_rules)
+        .withColumn("lag_contract", F.lag("contract").over(by_day("book_id", "hedge_rule")))
+        .groupBy("book_id", F.expr(f"{RULE_SPAN} AS span"))
+        .agg(
+            F.expr("count(*) AS n_days"),
+            sharpe_ratio("basis_rtn").alias("sharpe"),
+            F.expr("count_if(contract <> lag_contract) AS n_switches"),
+            F.expr("avg(abs(ctd_dur - mod_dur)) AS mean_abs_gap"),
+        )
+    )
+    costs = "array(coalesce(-sharpe, double('inf')), n_switches, coalesce(mean_abs_gap, double('inf')))"
+
+    def better_in_any(one: str, other: str) -> str:
+        return f"array_contains(zip_with({one}, {other}, (a, b) -> a < b - {TIE_TOLERANCE}D), true)"
+
+    dominates = f"{better_in_any('rival', costs)} AND NOT {better_in_any(costs, 'rival')}"
+    rivals = F.expr(f"collect_list({costs})").over(Window.partitionBy("book_id"))
+    efficient = f"NOT exists(rivals, rival -> {dominates}) AS efficient"
+    return results.withColumn("rivals", rivals).selectExpr(*results.columns, efficient)
+
+
+def days_with_every_rule(rule_basis: DataFrame, n_rules: int) -> DataFrame:
+    """The rows of the days on which all ``n_rules`` of a book have a return."""
     return rule_basis.selectExpr("*", f"count(*) {OVER_BOOK_DAY} AS n_rules").where(f"n_rules = {n_rules}")

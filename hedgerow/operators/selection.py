@@ -35,6 +35,11 @@ def rule_choices(candidates: DataFrame, rules: Sequence[str]) -> DataFrame:
     The rules look only at earlier days, so 'match' and the smoothed rules can pick a contract that then turns
     out not to be ``quoted``. No runner-up steps in.
     """
+    return lowest_per_rule(*rule_scores(candidates, rules))
+
+
+def rule_scores(candidates: DataFrame, rules: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """The candidates with all columns that the named rules need, and the SQL expression that each rule minimises."""
     scores, spans = {}, []
     for rule in rules:
         span = rule.removeprefix(RATIO_PREFIX)
@@ -47,7 +52,7 @@ def rule_choices(candidates: DataFrame, rules: Sequence[str]) -> DataFrame:
         else:
             spans.append(int(span))
             scores[rule] = f"mean_{spans[-1]}"
-    return lowest_per_rule(with_smoothed_scores(candidates, spans) if spans else candidates, scores)
+    return with_smoothed_scores(candidates, spans) if spans else candidates, scores
 
 
 def lagged_duration_match(choices: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedgerow.functions.statistics import date_range
+from hedgerow.operators.combine import stack
 
 
 def book_contracts(books: DataFrame, hedge_universe: DataFrame) -> DataFrame:
@@ -12,11 +13,26 @@ def book_contracts(books: DataFrame, hedge_universe: DataFrame) -> DataFrame:
     return listed.join(books.select("book_id", "index_code"), "book_id").where("contract <> index_code")
 
 
+def listed_names(books: DataFrame, book_contracts: DataFrame) -> DataFrame:
+    """Each ``feed`` with every ``name`` in it that some book uses: a contract, an index code or an auxiliary series."""
+    names = stack(
+        book_contracts.selectExpr("explode(array('futures_prices', 'futures_risk')) AS feed", "contract AS name"),
+        books.selectExpr("'index_quotes' AS feed", "index_code AS name"),
+        books.selectExpr("'aux_quotes' AS feed", "explode(array(benchmark_code, rate_code, vol_code)) AS name"),
+    )
+    return names.dropna().distinct()
+
+
 def largest_book(book_contracts: DataFrame) -> DataFrame:
     """One row with ``n_contracts``, the most contracts that any book lists."""
     return book_contracts.groupBy("book_id").count().selectExpr("coalesce(max(count), 0) AS n_contracts")
 
 
+def large_books(book_contracts: DataFrame, most_contracts: int) -> DataFrame:
+    """The ``book_id`` of each book that lists more than ``most_contracts``."""
+    return book_contracts.groupBy("book_id").count().where(f"count > {most_contracts}").select("book_id")
+
+
 def contract_coverage(futures_levels: DataFrame) -> DataFrame:
     """The number and range of the days on which each contract has a duration."""
     with_duration = futures_levels.where("ctd_dur IS NOT NULL")
