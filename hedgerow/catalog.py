@@ -6,7 +6,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from hedgerow.plans import backtests, evaluation, hedging, maintenance, market_data, models, studies, trends
+from hedgerow.plans import backtests, evaluation, hedging, maintenance, market_data, models, studies, trends, vendor
 from hedgerow.streaming import jobs as streams
 
 Job = Callable[..., DataFrame]
@@ -25,6 +25,6 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
     }
 
 
-BATCH_JOBS = _jobs_in(market_data, trends, hedging, backtests, evaluation, models, studies, maintenance)
+BATCH_JOBS = _jobs_in(market_data, vendor, trends, hedging, backtests, evaluation, models, studies, maintenance)
 STREAMING_JOBS = _jobs_in(streams)
 JOBS = BATCH_JOBS | STREAMING_JOBS

@@ -11,7 +11,7 @@ from hedgerow.functions.tickers import PRICE_FIELD, ticker_root
 DAILY_KEY = ["feed", "ticker_root", "field_name", "trade_date"]
 
 # The greatest of these counts: of two quotes for one day the later, and of two for one instant the correction.
-_RANKED_QUOTE = "struct(quote_ts, quote_id, quote_value)"
+RANKED_QUOTE = "struct(quote_ts, quote_id, quote_value)"
 
 # What a usable quote satisfies, under the reason for rejecting it otherwise, in the order tested.
 _REQUIREMENTS = {
@@ -61,7 +61,7 @@ def daily_closes(quotes: DataFrame, keys: Sequence[str], fields: Mapping[str, st
     slot = " ".join(f"WHEN {condition} THEN {number}" for number, condition in enumerate(fields.values()))
     return (
         usable_quotes(quotes, fields)
-        .selectExpr(*keys, "trade_date", f"{_RANKED_QUOTE} AS _quote", f"CASE {slot} END AS _slot")
+        .selectExpr(*keys, "trade_date", f"{RANKED_QUOTE} AS _quote", f"CASE {slot} END AS _slot")
         .groupBy("trade_date", *keys)
         .agg(*(F.expr(f"max(IF(_slot = {number}, _quote, NULL)) AS {name}") for number, name in enumerate(fields)))
     )
@@ -75,7 +75,7 @@ def latest_closes(closes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def clean_quotes(quotes: DataFrame) -> DataFrame:
     """One value per feed, root, field and day, with the id of the quote it came from."""
-    latest = F.expr(f"max({_RANKED_QUOTE}) AS _latest")
+    latest = F.expr(f"max({RANKED_QUOTE}) AS _latest")
     # The aggregation sorts, and it sorts fastest when the first key is the one with many values.
     daily = quotes.where(IS_USABLE).groupBy(*reversed(DAILY_KEY)).agg(latest)
     return daily.select(*DAILY_KEY, "_latest.quote_value", "_latest.quote_id")
@@ -102,23 +102,18 @@ def quote_rejects(quarantined: DataFrame) -> DataFrame:
     return quarantined.groupBy("feed", "quote_id", "reason", "ticker").agg(F.expr("count(*) AS n_copies"))
 
 
-def repeated_key_hashes(quotes: DataFrame) -> DataFrame:
-    """The hashes of the daily keys that may have several usable rows. Finding them shuffles nothing but hashes."""
-    counts = quotes.where(IS_USABLE).groupBy(F.xxhash64(*DAILY_KEY).alias("key_hash")).count()
-    return counts.where("count > 1").select("key_hash")
-
-
-def repeated_keys(quotes: DataFrame, repeated_key_hashes: DataFrame) -> DataFrame:
+def repeated_keys(quotes: DataFrame) -> DataFrame:
     """The daily keys with several usable rows, and how many quotes and values those rows amount to.
 
-    Exact distinct counts take three shuffles, so only the few rows with a repeated hash go through them. That is
-    a many-to-one join, which adaptive execution splits if one key holds much of a feed.
+    The feeds are scanned once. Counting by quote, then by value and then by key spreads a key that holds much of a
+    feed over all tasks.
     """
     per_value = (
         quotes.where(IS_USABLE)
-        .join(repeated_key_hashes, F.xxhash64(*DAILY_KEY) == F.col("key_hash"), "left_semi")
+        .groupBy(*DAILY_KEY, "quote_value", "quote_id")
+        .count()
         .groupBy(*DAILY_KEY, "quote_value")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT quote_id) AS n_quotes"))
+        .agg(F.expr("sum(count) AS n_rows"), F.expr("count(*) AS n_quotes"))
     )
     # Copies of a quote share its value, so the distinct ids of different values add up.
     per_key = per_value.groupBy(*DAILY_KEY).agg(

@@ -1,33 +1,74 @@
-"""Finding what a delivery of new, late and corrected quotes changes in tables built earlier."""
+"""Finding what a delivery of new, late and corrected quotes changes in tables built earlier.
+
+A contract need not be recomputed from its first day. Its **restart points**, one row for each ``month_start`` in which
+it is quoted, name the month's last ``restart_date`` at which the computation can be taken up again, if there is one.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hedgerow.functions.dates import month_start
+from hedgerow.functions.series import by_day, through_today
+from hedgerow.operators.panels import FUTURES_FIELDS
+from hedgerow.settings import SpanPair
+
 PANEL_KEY = ["contract", "trade_date"]
 GRID_KEY = ["contract", "short_window", "trade_date"]
+RESTART_KEY = ["contract", "month_start"]
+
+
+def panel_restart_points(ticker_closes: DataFrame) -> DataFrame:
+    """The panel can be taken up again at any day on which one of the contract's tickers has all fields."""
+    complete = " AND ".join(f"{field} IS NOT NULL" for field in FUTURES_FIELDS)
+    months = ticker_closes.groupBy(F.expr("ticker_root AS contract"), month_start())
+    return months.agg(F.expr(f"max(IF({complete}, trade_date, NULL)) AS restart_date"))
 
 
-def first_touched_days(arrived: DataFrame) -> DataFrame:
-    """``from_date``, each contract's earliest day in a delivery. Nothing before it can change."""
-    return arrived.groupBy(F.col("ticker_root").alias("contract")).agg(F.expr("min(trade_date) AS from_date"))
+def grid_restart_points(closes: DataFrame, grid_signals: DataFrame, pairs: Sequence[SpanPair]) -> DataFrame:
+    """The ``state`` at each restart: the means' memory, the grid rows up to that day and their mean signal on it.
 
+    If ``grid_signals`` was itself resumed, it carries the ``state`` that `with_states` gave it.
+    """
+    if "state" not in grid_signals.columns:
+        grid_signals = grid_signals.withColumn("state", F.lit(None).cast("struct<n_rows: long, signal: double>"))
+    signals = [f"IF(lag_signal_{short}_{long} IS NULL, NULL, signal_{short}_{long})" for short, long in pairs]
+    n_signals = " + ".join(f"int({signal} IS NOT NULL)" for signal in signals)
+    mean_signal = f"try_divide({' + '.join(f'coalesce({signal}, 0D)' for signal in signals)}, {n_signals})"
+    n_rows = F.expr(f"sum(coalesce(state.n_rows, {n_signals}))").over(through_today(by_day("contract")))
+    month_ends = grid_signals.withColumns({"n_rows": n_rows, "next": F.lead("trade_date").over(by_day("contract"))})
+    points = month_ends.where("next IS NULL OR next > last_day(trade_date)").select(
+        "contract",
+        month_start(),
+        F.expr("trade_date AS restart_date"),
+        F.expr(f"struct(memory, n_rows, coalesce(state.signal, {mean_signal}) AS signal) AS state"),
+    )
+    months = closes.select(F.expr("ticker_root AS contract"), month_start()).distinct()
+    return months.join(points, RESTART_KEY, "left")
 
-def last_settled_days(stored: DataFrame, first_touched_days: DataFrame) -> DataFrame:
-    """``from_date``, each touched contract's last stored day before it was touched; null if it has none.
 
-    Changes from one day to the next can be recomputed from that day on, without the history before it.
+def resumptions(restart_points: DataFrame, arrived: DataFrame) -> DataFrame:
+    """For each contract in a delivery, the ``from_date`` to recompute it from, with the ``state`` there, if any.
+
+    ``touched_date`` is its earliest day in the delivery. Nothing before that can change.
     """
-    settled = F.expr("max(IF(trade_date < from_date, trade_date, NULL)) AS from_date")
-    found = stored.join(first_touched_days, "contract").groupBy("contract").agg(settled)
-    return first_touched_days.select("contract").join(found, "contract", "left")
+    touched = arrived.groupBy(F.expr("ticker_root AS contract")).agg(F.expr("min(trade_date) AS touched_date"))
+    usable = "IF(restart_date < touched_date, restart_date, NULL)"
+    states = [F.expr(f"max_by(state, {usable}) AS state")] if "state" in restart_points.columns else []
+    from_date = F.expr(f"coalesce(max({usable}), least(min(month_start), touched_date)) AS from_date")
+    return touched.join(restart_points, "contract", "left").groupBy("contract", "touched_date").agg(from_date, *states)
+
 
+def from_day_on(rows: DataFrame, first_days: DataFrame, day: str = "from_date", key: str = "contract") -> DataFrame:
+    """The rows of the contracts in ``first_days``, from the date in its column ``day`` on."""
+    dated = rows.join(first_days.selectExpr(f"contract AS {key}", f"{day} AS _first_day"), key)
+    return dated.where("trade_date >= _first_day").select(*rows.columns)
 
-def from_day_on(rows: DataFrame, first_days: DataFrame, contract: str = "contract") -> DataFrame:
-    """The rows of the contracts in ``first_days`` from their ``from_date`` on, or all of them where that is null."""
-    dated = rows.join(first_days.withColumnRenamed("contract", contract), contract)
-    return dated.where("from_date IS NULL OR trade_date >= from_date").select(*rows.columns)
+
+def with_states(rows: DataFrame, resumptions: DataFrame) -> DataFrame:
+    """Add the ``state`` of `resumptions` to the row at which each contract is resumed."""
+    return rows.join(resumptions.selectExpr("contract", "from_date AS trade_date", "state"), PANEL_KEY, "left")
 
 
 def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,32 +95,44 @@ def panel_changes(old_panel: DataFrame, new_panel: DataFrame) -> DataFrame:
     )
 
 
+def choice_changes(match_changes: DataFrame) -> DataFrame:
+    """The `row_changes` of the matched contracts in which the day's choice or the previous one differs."""
+    return match_changes.where("NOT (contract <=> old.contract AND lag_contract <=> old.lag_contract)").selectExpr(
+        "book_id",
+        "trade_date",
+        "change_kind",
+        "old.contract AS old_contract",
+        "old.lag_contract AS old_lag_contract",
+        "contract",
+        "lag_contract",
+    )
+
+
 def first_repriced_days(level_changes: DataFrame) -> DataFrame:
     """``from_date``, each contract's first day with a new or different price. Risk fields do not move a trend."""
     repriced = level_changes.where("px IS DISTINCT FROM old.px")
     return repriced.groupBy("contract").agg(F.expr("min(trade_date) AS from_date"))
 
 
-def refresh_report(old_grid: DataFrame, new_grid: DataFrame, first_repriced_days: DataFrame) -> DataFrame:
-    """Per contract: its grid rows before and after a refresh, where they began to change, and its latest signal."""
-    before = old_grid.groupBy("contract").agg(F.expr("count(*) AS rows_before"))
-    after = (
-        new_grid.groupBy("contract", "trade_date")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("avg(signal) AS signal"))
-        .groupBy("contract")
-        .agg(
-            F.expr("sum(n_rows) AS rows_after"),
-            F.expr("max(trade_date) AS last_date"),
-            F.expr("max_by(signal, trade_date) AS last_signal"),
-        )
+def refresh_report(old_points: DataFrame, new_points: DataFrame, first_repriced_days: DataFrame) -> DataFrame:
+    """Per contract: its grid rows before and after a refresh, where they began to change, and its latest signal.
+
+    All of it is in the `grid_restart_points`, so the grid itself is not read.
+    """
+    before = old_points.groupBy("contract").agg(F.expr("max(state.n_rows) AS rows_before"))
+    after = new_points.groupBy("contract").agg(
+        F.expr("max(state.n_rows) AS rows_after"),
+        F.expr("max(IF(state.signal IS NULL, NULL, restart_date)) AS last_date"),
+        F.expr("max_by(state.signal, IF(state.signal IS NULL, NULL, restart_date)) AS last_signal"),
     )
     return (
-        before.join(after, "contract", "full")
+        after.join(before, "contract", "left")
+        .where("rows_before > 0 OR rows_after > 0")
         .join(first_repriced_days, "contract", "left")
         .selectExpr(
             "contract",
             "coalesce(rows_before, 0) AS rows_before",
-            "coalesce(rows_after, 0) AS rows_after",
+            "rows_after",
             "from_date AS first_changed_date",
             "last_date",
             "last_signal",

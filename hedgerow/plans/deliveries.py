@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from hedgerow.operators.combine import stack
 from hedgerow.operators.quotes import daily_closes, latest_closes
+from hedgerow.operators.restatement import from_day_on
 from hedgerow.sources.stored import StoredTable
 
+_MOST_NAMED_CONTRACTS = 1000
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -34,9 +37,26 @@ class Delivery:
         literals = ", ".join(f"DATE '{day}'" for day in days)
         return closes.where(f"trade_date IN ({literals or 'NULL'})")
 
-    def on_its_keys(self, closes: DataFrame) -> DataFrame:
-        """The closes, on any day, of the tickers that the delivery quotes."""
-        return closes.join(self.arrived.select(*self.keys).distinct(), list(self.keys), "left_semi")
+
+class Tails:
+    """The rows of some contracts, each from its own ``from_date`` on, read from tables without scanning them whole.
+
+    A join alone would not reach the scan. So the few contracts that go furthest back are named in a filter, and the
+    others are covered by the earliest of their dates.
+    """
+
+    def __init__(self, first_days: DataFrame):
+        self._first_days = first_days
+        self._furthest = first_days.select("contract", "from_date").orderBy("from_date").take(_MOST_NAMED_CONTRACTS)
+
+    def read(self, table: StoredTable, key: str = "contract") -> DataFrame:
+        return self.of(table.read(since=self._furthest[0].from_date if self._furthest else None), key)
+
+    def of(self, rows: DataFrame, key: str = "contract") -> DataFrame:
+        wanted = F.col(key).isin([row.contract for row in self._furthest])
+        if len(self._furthest) == _MOST_NAMED_CONTRACTS:
+            wanted |= F.expr(f"trade_date >= DATE '{self._furthest[-1].from_date}'")
+        return from_day_on(rows.where(wanted), self._first_days, key=key)
 
 
 def record_delivery(log: StoredTable, quotes: DataFrame, keys: Sequence[str], fields: Mapping[str, str]) -> Delivery:

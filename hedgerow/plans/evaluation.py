@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hedgerow.operators import league, performance, turnover
+from hedgerow.operators import league, performance, risk, turnover
 from hedgerow.plans.tables import LEVELS, PANELS, Tables
 
 
@@ -60,13 +60,15 @@ def rule_win_rates(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def rule_trading_costs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Charge every rule for the futures that it trades, to see whether its return survives its turnover."""
     tables = Tables(spark, data_dir, **options).store(*LEVELS)
-    return performance.rule_trading_costs(tables.basis_of(*tables.all_rules), tables.settings.trading_cost)
+    cost = tables.settings.trading_cost
+    return tables.basis_of(*tables.all_rules, then=[lambda basis: performance.rule_trading_costs(basis, cost)])
 
 
 def walk_forward_span(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Choose each book's smoothing span every month from past results only, and record what it then earned."""
     tables = Tables(spark, data_dir, **options).store(*LEVELS)
-    return league.walk_forward_span(tables.basis_of(*tables.ratio_rules), len(tables.ratio_rules))
+    rules = tables.ratio_rules
+    return tables.basis_of(*rules, then=[lambda basis: league.walk_forward_span(basis, len(rules))])
 
 
 def spread_drawdowns(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -83,3 +85,14 @@ def exposure_quantiles(spark: SparkSession, data_dir: str, **options) -> DataFra
     """Estimate, by month over all books, the typical and the extreme duration that day-old hedges leave open."""
     tables = Tables(spark, data_dir, **options).store("book_contracts")
     return performance.exposure_quantiles(tables.bounded_hedges)
+
+
+def rule_edge_bootstrap(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Tell skill from luck: put a confidence interval on each rule's edge in Sharpe ratio over duration matching."""
+    return risk.edge_bootstrap(Tables(spark, data_dir, **options).store(*LEVELS).common_basis)
+
+
+def basis_tail_risk(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Estimate each rule's daily value at risk and shortfall from its past year, and count the losses beyond it."""
+    tables = Tables(spark, data_dir, **options).store(*LEVELS)
+    return tables.basis_of(*tables.all_rules, then=[risk.tail_risk])

@@ -43,7 +43,7 @@ def ratio_score(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def smoothed_score(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Smooth the ratio scores at several spans, carrying them across missing days, to damp switching."""
     tables = Tables(spark, data_dir, **options).store(*LEVELS)
-    return scores.smoothed_score(tables.candidates, tables.settings.smoothing_spans)
+    return tables.from_candidates(lambda candidates: scores.smoothed_score(candidates, tables.settings.smoothing_spans))
 
 
 def matched_contract(spark: SparkSession, data_dir: str, **options) -> DataFrame:

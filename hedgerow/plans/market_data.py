@@ -6,7 +6,7 @@ from hedgerow.operators import anomalies, inventory, quotes, universe
 from hedgerow.plans.tables import Tables
 from hedgerow.sources.folders import new_run_folder
 from hedgerow.sources.inputs import read_input
-from hedgerow.sources.ticker_files import read_ticker_files, write_ticker_files
+from hedgerow.sources.ticker_files import group_count, read_ticker_files, write_ticker_files
 
 
 def collect_market_data(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
@@ -39,7 +39,7 @@ def repeated_key_audit(spark: SparkSession, data_dir: str, strict: bool = False,
     tables = Tables(spark, data_dir, **options)
     if strict:
         quotes.strict_quotes(tables.all_quotes).count()
-    return quotes.repeated_keys(tables.all_quotes, tables.store("repeated_key_hashes").repeated_key_hashes)
+    return quotes.repeated_keys(tables.all_quotes)
 
 
 def feed_coverage_estimate(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -59,9 +59,10 @@ def book_contracts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def ticker_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Archive the prices by ticker root, load the listed contracts from there, and report what each one has."""
-    archive = f"{new_run_folder(spark, out_dir)}/prices_by_root"
-    write_ticker_files(read_input(spark, data_dir, "futures_prices"), archive)
-    listed = Tables(spark, data_dir, out_dir, **options).store("book_contracts").book_contracts
+    tables, archive = Tables(spark, data_dir, out_dir, **options), f"{new_run_folder(spark, out_dir)}/prices_by_root"
+    n_bytes = sum(length for length, _ in tables.input_files["futures_prices"].values())
+    write_ticker_files(read_input(spark, data_dir, "futures_prices"), archive, group_count(n_bytes))
+    listed = tables.store("book_contracts").book_contracts
     return universe.load_report(listed, read_ticker_files(spark, archive, listed.select("contract").distinct()))
 
 

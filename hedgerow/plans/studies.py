@@ -17,7 +17,7 @@ def basis_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Returns each strategy's Sharpe ratio. The reports add running profit and correlations with trend following.
     """
-    shared = (*PANELS, *CROSSOVERS, "misc_series", "basis_spreads", "trend_replication")
+    shared = (*PANELS, *CROSSOVERS, "misc_series", "trend_replication")
     reports = ("cumulative_spread", "strategy_correlation", "cross_family_correlation", "basis_sharpe")
     return Tables(spark, data_dir, out_dir, **options).store(*shared, *reports).basis_sharpe
 
@@ -97,3 +97,44 @@ def smoothing_turnover_study(
     shared = (*LEVELS, "trend_grid", "span_choices")
     reports = ("selection_vs_match", "duration_dispersion", "holding_periods", "holding_histogram", "turnover_summary")
     return Tables(spark, data_dir, out_dir, settings).store(*shared, *reports).turnover_summary
+
+
+def smoothing_frontier_study(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    spans: Sequence[int] = (1, 5, 10, 20, 30, 60, 120, 250),
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Which smoothing spans does no other beat on turnover, duration match and Sharpe ratio together?
+
+    Returns one row per book and span. Span 1 only carries each score across missing days.
+    """
+    tables = Tables(spark, data_dir, out_dir, replace(settings, smoothing_spans=tuple(sorted(set(spans)))))
+    return tables.store(*LEVELS, "trend_grid", "smoothing_frontier").smoothing_frontier
+
+
+def point_in_time_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
+    """What would duration matching have chosen and earned on just the quotes that had arrived each morning?
+
+    Returns those days beside the same rule on restated data. A second report lists the days on which the two differ.
+    """
+    tables = Tables(spark, data_dir, out_dir, **options)
+    return tables.store(*LEVELS, "point_in_time_basis", "view_disagreements").point_in_time_basis
+
+
+def contract_exclusion_study(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
+    """How much does each rule's result hang on any one contract?
+
+    Returns each rule's Sharpe ratio with the full list and with each contract barred in turn.
+    """
+    return Tables(spark, data_dir, out_dir, **options).store(*LEVELS, "contract_exclusion").contract_exclusion
+
+
+def volatility_regime_study(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
+    """Does choosing by trend beat duration matching in calm markets or in turbulent ones?
+
+    Returns each rule's results in the lowest, middle and highest third of the book's volatility index.
+    """
+    tables = Tables(spark, data_dir, out_dir, **options)
+    return tables.store(*LEVELS, "misc_series", "regime_performance").regime_performance

@@ -1,13 +1,14 @@
 """Which operator makes each table, and from what. The operators' docstrings say what the tables hold."""
 
 import math
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 from hedgerow.operators import (
     basis,
     calendars,
     correlations,
     curves,
+    direction,
     factors,
     hedges,
     league,
@@ -16,9 +17,11 @@ from hedgerow.operators import (
     panels,
     payoffs,
     performance,
+    point_in_time,
     portfolios,
     quotes,
     replication,
+    robustness,
     scores,
     selection,
     signals,
@@ -47,11 +50,6 @@ class Tables(Workspace):
         """The most contracts that any book lists."""
         return universe.largest_book(self.book_contracts).first().n_contracts
 
-    @property
-    def books_are_small(self):
-        """Whether every book fits in one task, which allows plans with far fewer shuffles."""
-        return self.largest_book <= CONTRACTS_PER_TASK
-
     # Inputs
 
     @table
@@ -95,10 +93,6 @@ class Tables(Workspace):
     def quarantine(self):
         return quotes.quarantine(self.all_quotes)
 
-    @table_using()
-    def repeated_key_hashes(self):
-        return quotes.repeated_key_hashes(self.all_quotes)
-
     @table_using()
     def book_contracts(self):
         return universe.book_contracts(self.books, self.hedge_universe)
@@ -163,6 +157,10 @@ class Tables(Workspace):
     def ensemble_trend(self):
         return self.contract_days.where("trend IS NOT NULL").select("contract", "trade_date", "trend")
 
+    @table_using("grid_pairs")
+    def direction_examples(self):
+        return direction.examples(self.futures_levels, self.settings.grid_pairs)
+
     @table
     def rate_features(self):
         return signals.rate_features(self.misc_series, self.books, self.settings.rate_window)
@@ -246,11 +244,13 @@ class Tables(Workspace):
 
     @table
     def basis_spreads(self):
+        if self.stores("cumulative_spread"):
+            return self.cumulative_spread.drop("cum_spread")
         return basis.basis_spreads(self.constant_basis_bps, self.adaptive_basis)
 
     @table
     def cumulative_spread(self):
-        return curves.cumulative_spread(self.basis_spreads)
+        return curves.cumulative_spread(basis.basis_spreads(self.constant_basis_bps, self.adaptive_basis))
 
     @table
     def basis_sharpe(self):
@@ -306,18 +306,46 @@ class Tables(Workspace):
 
     # Selection by duration, or by trend and duration
 
+    @cached_property
+    def _candidates_by_size(self):
+        """The candidates of the books that fit in one task, and apart from them those of any larger books."""
+        days = self.contract_days
+
+        def of(listed, unquoted, whole_books):
+            aligned = calendars.on_book_calendar(listed, days, unquoted)
+            return scores.hedge_candidates(aligned, self.index_returns, whole_books)
+
+        per_book_tables = (self.book_contracts, self.unquoted_days)
+        if self.largest_book <= CONTRACTS_PER_TASK:
+            return [of(*per_book_tables, whole_books=True)]
+        large, days = self.keep(universe.large_books(self.book_contracts, CONTRACTS_PER_TASK)), self.keep(days)
+        return [
+            of(*(rows.join(large, "book_id", "left_anti") for rows in per_book_tables), whole_books=True),
+            of(*(rows.join(large, "book_id", "left_semi") for rows in per_book_tables), whole_books=False),
+        ]
+
+    def from_candidates(self, *steps):
+        """Apply steps, each of which treats every book alone, to the hedge candidates.
+
+        A small book goes through all of them without another shuffle, however large the other books are.
+        """
+        return stack(*(reduce(lambda rows, step: step(rows), steps, part) for part in self._candidates_by_size))
+
     @table
     def candidates(self):
-        aligned = calendars.on_book_calendar(self.book_contracts, self.contract_days, self.unquoted_days)
-        return scores.hedge_candidates(aligned, self.index_returns, whole_books=self.books_are_small)
+        return self.from_candidates()
 
-    def choices(self, *rules):
-        """What the named rules pick."""
-        return selection.rule_choices(self.candidates, rules)
+    def choices(self, *rules, then=()):
+        """What the named rules pick, or what the steps in ``then`` make of that."""
+        return self.from_candidates(partial(selection.rule_choices, rules=rules), *then)
 
-    def basis_of(self, *rules):
-        """What the named rules earn."""
-        return basis.rule_basis(hedges.sized_hedges(self.choices(*rules), self.settings.selected_min_weight))
+    def basis_of(self, *rules, more_columns=(), then=()):
+        """What the named rules earn, or what the steps in ``then`` make of that."""
+
+        def price(choices):
+            return basis.rule_basis(hedges.sized_hedges(choices, self.settings.selected_min_weight), *more_columns)
+
+        return self.choices(*rules, then=(price, *then))
 
     @property
     def ratio_rules(self):
@@ -333,7 +361,44 @@ class Tables(Workspace):
 
     @table
     def hedge_rule_league(self):
-        return league.hedge_rule_league(self.basis_of(*self.all_rules), len(self.all_rules))
+        return self.basis_of(*self.all_rules, then=[partial(league.hedge_rule_league, n_rules=len(self.all_rules))])
+
+    # How far the rules' results can be trusted
+
+    @table
+    def common_basis(self):
+        return self.basis_of(*self.all_rules, then=[partial(league.days_with_every_rule, n_rules=len(self.all_rules))])
+
+    @table
+    def smoothing_frontier(self):
+        spans = self.settings.smoothing_spans
+        _, *rules = selection.ratio_rules(spans or [1])
+        judge = partial(league.smoothing_frontier, n_rules=len(rules))
+        frontier = self.basis_of(*rules, more_columns=["ctd_dur", "mod_dur"], then=[judge])
+        return frontier if spans else frontier.limit(0)
+
+    @table
+    def contract_exclusion(self):
+        def with_fallbacks(candidates):
+            return robustness.fallback_choices(candidates, self.all_rules, self.settings.selected_min_weight)
+
+        quoted = self.book_contracts.join(self.futures_levels.select("contract").distinct(), "contract", "left_semi")
+        return robustness.contract_exclusion(self.keep(self.from_candidates(with_fallbacks)), quoted)
+
+    @table
+    def regime_performance(self):
+        return robustness.regime_performance(self.common_basis, self.books, self.misc_series)
+
+    @table_using()
+    def point_in_time_basis(self):
+        choices = point_in_time.morning_choices(
+            self.book_contracts, self._quotes("futures_risk"), self.index_quotes, self.index_returns
+        )
+        return point_in_time.priced_views(choices, self.panel_returns)
+
+    @table_using()
+    def view_disagreements(self):
+        return point_in_time.disagreements(self.point_in_time_basis)
 
     # The logistic rule against fixed contracts
 
@@ -404,8 +469,8 @@ class Tables(Workspace):
     # Co-movement and fitted models
 
     def tiles_of(self, name, tile_size):
-        """The packed series of the named table in tiles; a tile per book if all books are small."""
-        if self.books_are_small:
+        """The packed series of the named table in tiles. Unless some book is large, they need no counting."""
+        if self.largest_book <= CONTRACTS_PER_TASK:
             return into_tiles(getattr(self, name), tile_size=None)
         return into_tiles(getattr(self.store(name), name), tile_size)
 
@@ -482,4 +547,5 @@ class Tables(Workspace):
 
     @table
     def regression_coefficients(self):
-        return self.fit(portfolios.regression_coefficients, "training_series", 1, self.regression_days)
+        solver = partial(portfolios.regression_coefficients, keep=self.keep)
+        return self.fit(solver, "training_series", 1, self.regression_days)

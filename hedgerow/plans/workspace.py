@@ -1,8 +1,11 @@
 """The inputs, output folder and settings of one run, and the tables derived from them so far."""
 
+import hashlib
+import json
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
+from functools import partial
 from threading import Lock
 from typing import Self
 
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hedgerow.settings import DEFAULTS, Settings
 from hedgerow.sources.folders import Folder, new_run_folder
-from hedgerow.sources.inputs import COLUMNS, FEEDS
+from hedgerow.sources.inputs import COLUMNS
 from hedgerow.sources.stored import StoredTable
 
 
@@ -19,17 +22,26 @@ class Workspace:
     """Base of a set of named tables, each declared with `table` and defined at most once per run.
 
     A table is a lazy plan unless `store` names it. Storing cuts the lineage at a Parquet table in ``out_dir``,
-    so that its consumers neither repeat the work nor depend on the executors that did it.
+    so that its consumers neither repeat the work nor depend on the executors that did it. With ``verify``, a stored
+    table is decoded in full before it is reused.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None = None,
+        settings: Settings = DEFAULTS,
+        verify: bool = False,
+    ):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.out_dir = str(out_dir or new_run_folder(spark)).rstrip("/")
         self.settings = settings
+        self.verify = verify
         self.outcomes: dict[str, str] = {}
         inputs = Folder(spark, self.data_dir)
-        self._input_stamp = {"data_dir": inputs.path} | {name: str(inputs.size(f"{name}.parquet")) for name in COLUMNS}
+        self.input_files = {name: inputs.data_files(f"{name}.parquet") for name in COLUMNS}
         self._to_store: set[str] = set()
         self._frames: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
@@ -41,32 +53,43 @@ class Workspace:
         records whether each was 'built' or 'reused'.
         """
         self._to_store.update(names)
-        with ThreadPoolExecutor(len(names)) as pool:
-            builds = [pool.submit(inheritable_thread_target(self.spark)(getattr), self, name) for name in names]
-        for build in builds:
-            build.result()
+        self.side_by_side(*(partial(getattr, self, name) for name in names))
         return self
 
+    def side_by_side(self, *steps: Callable[[], object]) -> list:
+        """Run steps that each wait for Spark jobs at the same time, and return their results."""
+        with ThreadPoolExecutor(len(steps)) as pool:
+            runs = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
+        return [run.result() for run in runs]
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store rows that only this run reads, in a folder of their own."""
+        return StoredTable(self.spark, new_run_folder(self.spark, f"{self.out_dir}/scratch")).write(rows)
+
     def stores(self, name: str) -> bool:
         """Whether this run stores the table, which makes it the cheapest source for whatever it contains."""
         return name in self._to_store
 
-    def stored(self, name: str, any_quotes: bool = False) -> StoredTable:
-        """The place of a table in ``out_dir``.
+    def stored(self, name: str, apart_from: Sequence[str] = (), **options) -> StoredTable:
+        """The place of a table in ``out_dir``, with the ``options`` of `StoredTable`.
 
-        It is stamped with the inputs' sizes and the settings it depends on, so it is not reused once either changes.
-        ``any_quotes`` leaves the feeds out of the stamp, for a table that does not claim to reflect all of them.
+        It is stamped with the settings it depends on and with the name, length and modification time of every input
+        file, so it is not reused once any changes. ``apart_from`` names inputs that it does not claim to reflect.
         """
         uses = getattr(getattr(type(self), name, None), "uses", ())
         settings = {key: repr(value) for key, value in asdict(self.settings).items() if uses is None or key in uses}
-        inputs = {key: value for key, value in self._input_stamp.items() if not (any_quotes and key in FEEDS)}
-        return StoredTable(self.spark, f"{self.out_dir}/{name}", stamp=inputs | settings)
+        inputs = {
+            key: hashlib.sha256(json.dumps([self.data_dir, files]).encode()).hexdigest()
+            for key, files in self.input_files.items()
+            if key not in apart_from
+        }
+        return StoredTable(self.spark, f"{self.out_dir}/{name}", inputs | settings, **options)
 
     def _resolve(self, name: str, define: Callable[[Self], DataFrame]) -> DataFrame:
         with self._locks.setdefault(name, Lock()):
             if name in self._to_store and name not in self.outcomes:
                 target = self.stored(name)
-                reused = target.is_usable()
+                reused = target.is_usable(self.verify)
                 self._frames[name] = target.read() if reused else target.write(define(self))
                 self.outcomes[name] = "reused" if reused else "built"
             elif name not in self._frames:

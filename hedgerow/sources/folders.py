@@ -4,9 +4,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+#: The length and modification time of files, by their path within a folder.
+FileListing = dict[str, list[int]]
+
 
 def new_run_folder(spark: SparkSession, parent: str | None = None) -> str:
     """A fresh path for one run's tables, under ``parent`` or the shared folder named by ``spark.checkpoint.dir``.
@@ -38,10 +42,27 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
-    def size(self, name: str) -> int:
-        """The number of bytes in the named file or subfolder; 0 if it does not exist."""
-        entry = self._hadoop_path(self._location, name)
-        return self._files.getContentSummary(entry).getLength() if self._files.exists(entry) else 0
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self._location, name))
+
+    def data_files(self, name: str) -> FileListing:
+        """The named file, or the files that Spark would read in the named subfolder; none if it does not exist."""
+
+        def walk(entry, path: str) -> Iterator[tuple[str, list[int]]]:
+            if not entry.isDirectory():
+                yield path, [entry.getLen(), entry.getModificationTime()]
+                return
+            for child in self._files.listStatus(entry.getPath()):
+                if not (child_name := child.getPath().getName()).startswith((".", "_")):
+                    yield from walk(child, f"{path}/{child_name}")
+
+        if not self.has(name):
+            return {}
+        return dict(sorted(walk(self._files.getFileStatus(self._hadoop_path(self._location, name)), name)))
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(*(self._hadoop_path(self._location, each) for each in (name, new_name))):
+            raise OSError(f"could not create {self.path}/{new_name}")
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if there is no such file."""
@@ -56,11 +77,9 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file, which appears under its name whole or not at all."""
-        draft = self._hadoop_path(self._location, f"{name}.draft")
-        stream = self._files.create(draft, False)
+        stream = self._files.create(self._hadoop_path(self._location, f"{name}.draft"), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._files.rename(draft, self._hadoop_path(self._location, name)):
-            raise OSError(f"could not create {self.path}/{name}")
+        self.rename(f"{name}.draft", name)

@@ -4,6 +4,8 @@ Each lies in the data folder as ``<name>.parquet``, either one file or a folder
 per delivery, say).
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 _FIELD_FEED = {
@@ -26,11 +28,18 @@ COLUMNS = {
     "futures_risk": _FIELD_FEED,
     "index_quotes": _FIELD_FEED,
     "aux_quotes": _FIELD_FEED,
-    "books": {"book_id": "bigint", "index_code": "string", "benchmark_code": "string", "rate_code": "string"},
+    "books": {
+        "book_id": "bigint",
+        "index_code": "string",
+        "benchmark_code": "string",
+        "rate_code": "string",
+        "vol_code": "string",
+    },
     "hedge_universe": {"book_id": "bigint", "ticker": "string"},
 }
 
 FEEDS = ("futures_prices", "futures_risk", "index_quotes", "aux_quotes")
+LISTS = ("books", "hedge_universe")
 
 # Stored types that the Parquet reader widens to the declared one. Zoned timestamps are read as UTC.
 _WIDENS_TO = {"int": "bigint", "float": "double", "date": "timestamp_ntz", "timestamp": "timestamp_ntz"}
@@ -48,11 +57,15 @@ def declared_schema(name: str) -> str:
     return _ddl(COLUMNS[name])
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, raising `SchemaError` if the files do not fit it."""
+def read_input(spark: SparkSession, data_dir: str, name: str, files: Iterable[str] | None = None) -> DataFrame:
+    """Read an input table with its declared schema, raising `SchemaError` if the files do not fit it.
+
+    ``files`` restricts it to some of its files, given by their paths within ``data_dir``.
+    """
     in_nanos = _check_schema(spark, data_dir, name)
     reader = spark.read.schema(_ddl(COLUMNS[name] | in_nanos))
-    return _with_timestamps(reader.parquet(f"{data_dir}/{name}.parquet"), in_nanos)
+    paths = [f"{name}.parquet"] if files is None else files
+    return _with_timestamps(reader.parquet(*(f"{data_dir}/{path}" for path in paths)), in_nanos)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 1 << 36) -> DataFrame:

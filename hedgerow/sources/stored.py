@@ -8,7 +8,8 @@ subfolder holds either the whole table or the rows that appends or merges brough
 import json
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
+from datetime import date
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -17,16 +18,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hedgerow.sources.folders import Folder
+from hedgerow.sources.folders import FileListing, Folder
 
 DELETED = "_deleted"
 
 _MANIFEST = "_manifest.json"
+_YEAR = "trade_year"
 
 # Beyond this many subfolders the newest are folded into one, which keeps reading cheap.
 _MOST_VERSIONS = 8
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How rows are arranged in files, so that a reader who wants few of them can skip the rest."""
+
+    #: SQL expressions. Each file holds one sorted range of them, which its Parquet statistics give away.
+    order: Sequence[str] = ()
+    #: Whether each year of ``trade_date`` has a folder of its own.
+    by_year: bool = False
+
+
+def by_month(series: str) -> Layout:
+    """The layout for reading the recent days of all series, and the older days of a few."""
+    return Layout((_YEAR, "month(trade_date)", series), by_year=True)
+
+
 @dataclass(frozen=True)
 class _Version:
     """The manifest of a finished write. Its rows are merged into ``parent`` by ``keys``, or appended without any."""
@@ -35,46 +52,68 @@ class _Version:
     parent: str | None
     keys: Sequence[str]
     schema: dict
-    n_bytes: int
+    by_year: bool
+    files: FileListing
     stamp: Mapping[str, str]
 
+    @property
+    def n_bytes(self) -> int:
+        return sum(length for length, _ in self.files.values())
+
 
 class StoredTable:
     """A table in the folder ``path``, with one writer at a time, changed either by appends or by merges.
 
-    ``stamp`` describes what the table is made from; one last written under another stamp is not usable.
+    ``stamp`` describes what the table is made from; one last written under another stamp is not usable. Given a
+    ``version``, this object reads and builds on that one, whatever others have written since.
     """
 
-    def __init__(self, spark: SparkSession, path: str, stamp: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        stamp: Mapping[str, str] | None = None,
+        layout: Layout = Layout(),
+        version: str | None = None,
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._stamp = dict(stamp or {})
+        self._layout = layout
+        self._pinned = version
+        self._last_number: int | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._versions())
 
-    def is_usable(self) -> bool:
-        """Whether the table is finished, was last written with every entry of the stamp, and has no damaged file."""
+    def version(self) -> str:
+        """The name under which the table's present state can be opened again."""
+        return self._versions()[-1].name
+
+    def columns(self) -> list[str]:
+        return StructType.fromJson(self._versions()[0].schema).names
+
+    def is_usable(self, verify: bool = False) -> bool:
+        """Whether the table is finished, was last written with every entry of the stamp, and has no damaged file.
+
+        Files that were modified after the write are decoded against their page checksums. With ``verify`` all are,
+        which also finds decay that left no trace in the file system.
+        """
         try:
             versions = self._versions()
             if not versions or not self._stamp.items() <= versions[-1].stamp.items():
                 return False
-            for version in versions:
-                if self._data_size(version.name) != version.n_bytes:
-                    return False
-                # Counting opens every file's footer without reading its columns.
-                self._load(version).count()
+            return all(self._is_intact(version, verify) for version in versions)
         except (Py4JJavaError, PySparkException, ValueError):
             return False
-        return True
 
-    def read(self) -> DataFrame:
-        """The table as it is now. The result keeps its rows whatever is written later."""
+    def read(self, since: date | None = None) -> DataFrame:
+        """The table as it is now, or its days from ``since`` on. The result keeps its rows whatever is written next."""
         versions = self._versions()
         if not versions:
             raise FileNotFoundError(f"no finished table in {self._folder.path}")
-        return self._combine(versions)
+        return self._combine(versions, since)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back from it."""
@@ -105,19 +144,28 @@ class StoredTable:
 
     def next_version_path(self) -> str:
         """The subfolder that the next write will use."""
-        number = max((int(name[1:]) for name in self._subfolders()), default=0) + 1
-        return f"{self._folder.path}/v{number:08d}"
+        return f"{self._folder.path}/{_subfolder(self._newest_number() + 1)}"
 
-    def _subfolders(self) -> list[str]:
-        return [name for name in self._folder.names() if re.fullmatch(r"v\d{8}", name)]
+    def _newest_number(self) -> int:
+        """The folder is listed once. After that, looking for the next number is enough."""
+        if self._last_number is None:
+            numbers = (int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v\d{8}", name))
+            self._last_number = max(numbers, default=0)
+        while self._folder.has(_subfolder(self._last_number + 1)):
+            self._last_number += 1
+        return self._last_number
 
     def _manifest(self, name: str) -> _Version | None:
         text = self._folder.read_text(f"{name}/{_MANIFEST}")
-        return None if text is None else _Version(**json.loads(text))
+        try:
+            return None if text is None else _Version(**json.loads(text))
+        except TypeError as problem:
+            raise ValueError(f"{self._folder.path}/{name} has a manifest of another format") from problem
 
     def _versions(self) -> list[_Version]:
-        """The newest finished write and its ancestors, oldest first."""
-        newest = next(filter(None, map(self._manifest, reversed(self._subfolders()))), None)
+        """The newest finished write, or the pinned one, and its ancestors, oldest first."""
+        names = [self._pinned] if self._pinned else map(_subfolder, range(self._newest_number(), 0, -1))
+        newest = next(filter(None, map(self._manifest, names)), None)
         versions = [newest] if newest else []
         while versions and (parent := versions[0].parent):
             versions.insert(0, self._manifest(parent))
@@ -126,11 +174,17 @@ class StoredTable:
         return versions
 
     def _add_version(self, rows: DataFrame, onto: list[_Version], keys: Sequence[str] = ()) -> DataFrame:
-        path = self.next_version_path()
-        rows.write.parquet(path)
+        path, (order, by_year) = self.next_version_path(), astuple(self._layout)
+        arranged = rows.withColumn(_YEAR, F.year("trade_date")) if by_year else rows
+        if order:
+            arranged = arranged.repartitionByRange(*map(F.expr, order)).sortWithinPartitions(*map(F.expr, order))
+        arranged.write.parquet(path, partitionBy=_YEAR if by_year else None)
+
         name, parent = path.rpartition("/")[2], onto[-1].name if onto else None
-        version = _Version(name, parent, keys, rows.schema.jsonValue(), self._data_size(name), self._stamp)
+        files = self._folder.data_files(name)
+        version = _Version(name, parent, keys, rows.schema.jsonValue(), by_year, files, self._stamp)
         self._folder.write_text(f"{name}/{_MANIFEST}", json.dumps(asdict(version)))
+        self._pinned = self._pinned and name
         return self._load(version)
 
     def _fold(self, condense: Callable[[DataFrame], DataFrame]) -> None:
@@ -142,9 +196,9 @@ class StoredTable:
                 folded.insert(0, kept.pop())
             self._add_version(condense(self._combine(folded)), onto=kept, keys=folded[0].keys)
 
-    def _combine(self, versions: list[_Version]) -> DataFrame:
+    def _combine(self, versions: list[_Version], since: date | None = None) -> DataFrame:
         """Consecutive versions as one. Only merged rows are regrouped; the others pass straight through."""
-        oldest, *newer = map(self._load, versions)
+        oldest, *newer = (self._load(version, since) for version in versions)
         keys = list(versions[-1].keys)
         if not keys:
             return reduce(DataFrame.unionByName, newer, oldest)
@@ -158,9 +212,25 @@ class StoredTable:
         untouched = oldest.join(changes, keys, "left_anti").select(*oldest.columns)
         return untouched.unionByName(latest.select(*oldest.columns))
 
-    def _data_size(self, name: str) -> int:
-        return self._folder.size(name) - self._folder.size(f"{name}/{_MANIFEST}")
+    def _is_intact(self, version: _Version, verify: bool) -> bool:
+        found = self._folder.data_files(version.name)
+        if found.keys() != version.files.keys() or any(found[name][0] != version.files[name][0] for name in found):
+            return False
+        suspects = [f"{self._folder.path}/{name}" for name in found if verify or found[name] != version.files[name]]
+        if suspects:
+            reader = self._spark.read.schema(StructType.fromJson(version.schema))
+            rows = reader.option("parquet.page.verify-checksum.enabled", True).parquet(*suspects)
+            rows.write.format("noop").mode("append").save()
+        return True
+
+    def _load(self, version: _Version, since: date | None = None) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        reader = self._spark.read.schema(schema.add(_YEAR, "integer") if version.by_year else schema)
+        rows = reader.parquet(f"{self._folder.path}/{version.name}")
+        if since:
+            rows = rows.where(f"trade_date >= DATE '{since}'" + f" AND {_YEAR} >= {since.year}" * version.by_year)
+        return rows.drop(_YEAR) if version.by_year else rows
+
 
-    def _load(self, version: _Version) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(f"{self._folder.path}/{version.name}")
+def _subfolder(number: int) -> str:
+    return f"v{number:08d}"

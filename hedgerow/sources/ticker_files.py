@@ -13,8 +13,19 @@ from hedgerow.sources.inputs import declared_schema
 
 _GROUP_COUNT_FILE = "_root_groups"
 
+_BYTES_PER_GROUP = 64 << 20
+_LEAST_GROUPS = 8
 
-def write_ticker_files(prices: DataFrame, path: str, n_groups: int = 32) -> None:
+# A list of up to so many roots is named in the scan, which then also skips the other roots' pages within a file.
+_MOST_NAMED_ROOTS = 1000
+
+
+def group_count(n_bytes: int) -> int:
+    """The number of groups for an archive of this size, which keeps the cost of loading one root the same."""
+    return n_bytes // _BYTES_PER_GROUP + _LEAST_GROUPS
+
+
+def write_ticker_files(prices: DataFrame, path: str, n_groups: int) -> None:
     """Write raw prices unchanged into the new folder ``path``, skipping rows without a root.
 
     All rows of a root lie in one of ``n_groups`` subfolders, and next to each other within each file. A group
@@ -38,13 +49,12 @@ def read_ticker_files(spark: SparkSession, path: str, contracts: DataFrame) -> D
     if n_groups is None:
         raise FileNotFoundError(f"no finished price archive in {path}")
     wanted_groups = contracts.agg(F.collect_set(_root_group(int(n_groups)))).first()[0]
-    return (
-        spark.read.schema(f"{declared_schema('futures_prices')}, contract string, root_group int")
-        .parquet(path)
-        .where(F.col("root_group").isin(wanted_groups))
-        .join(contracts, "contract", "left_semi")
-        .drop("root_group")
-    )
+    archive = spark.read.schema(f"{declared_schema('futures_prices')}, contract string, root_group int").parquet(path)
+    prices = archive.where(f"root_group IN ({', '.join(map(str, wanted_groups)) or 'NULL'})").drop("root_group")
+    roots = [row.contract for row in contracts.take(_MOST_NAMED_ROOTS + 1)]
+    if len(roots) <= _MOST_NAMED_ROOTS:
+        return prices.where(F.col("contract").isin(roots))
+    return prices.join(contracts, "contract", "left_semi").select(prices.columns)
 
 
 def _root_group(n_groups: int) -> Column:

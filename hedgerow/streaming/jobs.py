@@ -15,6 +15,7 @@ from hedgerow.operators.panels import INDEX_FIELDS, PRICE_FIELDS, RISK_FIELDS
 from hedgerow.operators.quotes import IS_USABLE, normalise
 from hedgerow.settings import DEFAULTS, Settings
 from hedgerow.sources.inputs import FEEDS, read_input, stream_input
+from hedgerow.sources.stored import Layout
 from hedgerow.streaming import revisions
 from hedgerow.streaming.live_table import LiveTable
 
@@ -30,9 +31,11 @@ def stream_risk_upsert(spark: SparkSession, data_dir: str, **options) -> DataFra
 def stream_trend_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, **options) -> DataFrame:
     """Keep ``positions_<short>_<long>``, the position that the crossover rule takes next in each future, current."""
     short, long = settings.crossover_pair
-    table = LiveTable(spark, f"positions_{short}_{long}", ["contract"], **options)
+    by_contract = Layout(["ticker_root"])
+    table = LiveTable(spark, f"positions_{short}_{long}", ["contract"], closes_layout=by_contract, **options)
     revise = partial(revisions.trend_positions, read_positions=table.read, pair=(short, long))
-    return table.follow_quotes(_quotes(spark, data_dir, "futures_prices"), PRICE_FIELDS, revise)
+    positions = table.follow_quotes(_quotes(spark, data_dir, "futures_prices"), PRICE_FIELDS, revise)
+    return positions.drop("last_close", "day_before")
 
 
 def stream_hedge_match(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hedgerow.operators.quotes import usable_quotes
 from hedgerow.plans.deliveries import Delivery, record_delivery
 from hedgerow.sources.folders import new_run_folder
-from hedgerow.sources.stored import StoredTable
+from hedgerow.sources.stored import Layout, StoredTable
 
 
 class LiveTable:
@@ -27,17 +27,18 @@ class LiveTable:
         keys: Sequence[str],
         out_dir: str | None = None,
         poll_every: str | None = None,
+        closes_layout: Layout = Layout(),
     ):
         path = f"{out_dir or new_run_folder(spark)}/{name}"
         self._table = StoredTable(spark, path)
-        self._closes = StoredTable(spark, f"{path}_closes")
+        self._closes = StoredTable(spark, f"{path}_closes", layout=closes_layout)
         self._checkpoint = f"{path}_checkpoint"
         self._keys = keys
         self._trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
 
-    def read(self) -> DataFrame:
-        """The rows after the last finished batch."""
-        return self._table.read()
+    def read(self) -> DataFrame | None:
+        """The rows after the last finished batch, or None before the first."""
+        return self._table.read() if self._table.exists() else None
 
     def follow_aggregate(self, aggregate: DataFrame) -> DataFrame:
         """Keep the table equal to a streaming aggregation, and return its rows at the end of the run."""
@@ -61,4 +62,4 @@ class LiveTable:
 
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", self._checkpoint)
         writer.foreachBatch(upsert).trigger(**self._trigger).start().awaitTermination()
-        return self.read()
+        return self._table.read()

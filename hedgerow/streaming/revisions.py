@@ -5,7 +5,7 @@ Each result depends only on which quotes are known, not on their order of arriva
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hedgerow.functions.tickers import index_code
@@ -13,7 +13,7 @@ from hedgerow.operators.combine import fan_out, per_book, stack
 from hedgerow.operators.exponential import smoothing_factor
 from hedgerow.operators.hedges import SQUARED_GAP, with_neutral_weights
 from hedgerow.operators.ranking import BOOK_DAY, lowest
-from hedgerow.plans.deliveries import Delivery
+from hedgerow.plans.deliveries import Delivery, Tails
 from hedgerow.settings import SpanPair
 
 
@@ -33,19 +33,24 @@ def daily_risk(delivery: Delivery) -> DataFrame:
     )
 
 
-def trend_positions(delivery: Delivery, read_positions: Callable[[], DataFrame], pair: SpanPair) -> DataFrame:
+def trend_positions(delivery: Delivery, read_positions: Callable[[], DataFrame | None], pair: SpanPair) -> DataFrame:
     """The latest crossover signal and position of each contract that the delivery quotes.
 
-    A contract that only gains later days goes on from its stored means. One with a late or corrected price is
-    replayed from its first day, as is any contract when a batch is repeated.
+    A row also keeps its ``last_close`` and the means of the ``day_before``. So new days, and new quotes for the latest
+    day, need no history. A contract with an older correction is replayed from the log of closes, as are all if a stop
+    left closes in the log but no positions.
     """
-    if delivery.earlier is None:
-        return _last_crossover(_as_steps(delivery.arrived), pair)
-    first_days = _as_steps(delivery.arrived).groupBy("contract").agg(F.expr("min(last_date) AS from_date"))
-    stored = read_positions().join(first_days, "contract")
-    replayed = stored.where("from_date <= last_date").selectExpr("contract AS ticker_root")
-    steps = _as_steps(delivery.closes(lambda earlier: earlier.join(replayed, "ticker_root", "left_semi")))
-    return _last_crossover(stack(steps, stored.where("from_date > last_date").select(*steps.columns)), pair)
+    positions = read_positions()
+    if positions is None:
+        return _last_crossover(_as_steps(delivery.closes(lambda earlier: earlier)), pair)
+    first_days = delivery.arrived.groupBy(F.expr("ticker_root AS contract")).agg(F.expr("min(trade_date) AS touched"))
+    stored = positions.join(first_days, "contract")
+    replayed = Tails(stored.where("touched < last_date").selectExpr("contract", "DATE '0001-01-01' AS from_date"))
+    resumed = stored.where("touched >= last_date")
+    last_closes = resumed.selectExpr("last_date AS trade_date", "contract AS ticker_root", "last_close AS px")
+    steps = _as_steps(delivery.closes(lambda earlier: stack(replayed.of(earlier, "ticker_root"), last_closes)))
+    days_before = resumed.where("day_before.n_days > 0").select("contract", "day_before.*")
+    return _last_crossover(steps.unionByName(days_before, allowMissingColumns=True), pair)
 
 
 def hedge_matches(delivery: Delivery, book_contracts: DataFrame) -> DataFrame:
@@ -68,6 +73,7 @@ def _as_steps(closes: DataFrame) -> DataFrame:
         "1L AS n_days",
         "trade_date AS last_date",
         *(f"px.quote_value AS {column}" for column in ("px", "short_mean", "long_mean")),
+        "px AS last_close",
     )
 
 
@@ -78,29 +84,32 @@ def _last_crossover(steps: DataFrame, pair: SpanPair) -> DataFrame:
     """
     newest_first = Window.partitionBy("contract").orderBy(F.desc("last_date"))
 
-    def excess(mean: str, span: int) -> str:
-        decay = f"{1 - smoothing_factor(span)}D"
-        return f"sum((px - {mean} + {decay} * coalesce(px - lag_px, 0D)) * pow({decay}, age))"
-
+    def as_of(age: int) -> list[Column]:
+        """The state after the row that is ``age`` rows old."""
+        totals = {"n_days": "n_days", "px": f"IF(age = {age}, px, NULL)"}
+        for side, span in zip(("short", "long"), pair):
+            decay = f"{1 - smoothing_factor(span)}D"
+            move = f"px - {side}_mean + {decay} * coalesce(px - lag_px, 0D)"
+            totals[f"{side}_excess"] = f"({move}) * pow({decay}, age - {age})"
+        sums = (F.expr(f"sum(IF(age < {age}, NULL, {sql})) AS {name}_{age}") for name, sql in totals.items())
+        return [*sums, F.expr(f"max(IF(age = {age}, last_date, NULL)) AS last_date_{age}")]
+
+    def state(age: int) -> list[str]:
+        means = (f"px_{age} - {side}_excess_{age} AS {side}_mean" for side in ("short", "long"))
+        return [*(f"{name}_{age} AS {name}" for name in ("n_days", "last_date", "px")), *means]
+
+    last_quote = (F.expr(f"max(IF(age = 0, last_close.{name}, NULL)) AS {name}") for name in ("quote_ts", "quote_id"))
     return (
         steps.withColumns({"lag_px": F.lead("px").over(newest_first), "age": F.row_number().over(newest_first) - 1})
         .groupBy("contract")
-        .agg(
-            F.expr("sum(n_days) AS n_days"),
-            F.expr("max(last_date) AS last_date"),
-            F.expr("max_by(px, last_date) AS px"),
-            F.expr(f"{excess('short_mean', pair[0])} AS short_excess"),
-            F.expr(f"{excess('long_mean', pair[1])} AS long_excess"),
-        )
+        .agg(*as_of(0), *as_of(1), *last_quote)
         .selectExpr(
             "contract",
-            "n_days",
-            "last_date",
-            "px",
-            "px - short_excess AS short_mean",
-            "px - long_excess AS long_mean",
-            "try_divide(long_excess - short_excess, px) AS signal",
+            *state(0),
+            "try_divide(long_excess_0 - short_excess_0, px_0) AS signal",
             "int(signum(signal)) AS next_position",
+            "struct(quote_ts, quote_id, px_0 AS quote_value) AS last_close",
+            f"struct({', '.join(state(1))}) AS day_before",
         )
     )
 

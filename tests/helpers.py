@@ -1,5 +1,6 @@
 """Running the SQL definitions, and comparing tables."""
 
+import os
 from functools import cache
 from pathlib import Path
 
@@ -54,6 +55,13 @@ def snapshot(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def make_unreadable(file: Path) -> None:
+    """Made-up corruption that leaves the file's length and modification time alone. Any read of it now fails."""
+    before = file.stat()
+    file.write_bytes(b"x" * before.st_size)
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def _as_arrow(rows: DataFrame | pa.Table | pd.DataFrame) -> pa.Table:
     if isinstance(rows, pd.DataFrame):
         return pa.Table.from_pandas(rows, preserve_index=False)

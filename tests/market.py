@@ -58,9 +58,9 @@ class Market:
             if value is not None:
                 self.quote("index_quotes", f"{code}{ending} Index", day, value, **delivery)
 
-    def book(self, book_id, index_code, contracts, benchmark=None, rate=None):
+    def book(self, book_id, index_code, contracts, benchmark=None, rate=None, vol=None):
         book = {"book_id": book_id, "index_code": index_code, "benchmark_code": benchmark, "rate_code": rate}
-        self.rows["books"].append(book)
+        self.rows["books"].append(book | {"vol_code": vol})
         self.rows["hedge_universe"] += [{"book_id": book_id, "ticker": ticker} for ticker in contracts]
 
     def write(self, folder: Path, part: int = 0, keep: Callable[[dict], bool] = lambda row: True) -> str:
@@ -124,12 +124,12 @@ def awkward_market(seed: int = 7, gap_rate: float = 0.06) -> Market:
             market.quote("aux_quotes", f"{root} Index", day, value)
 
     _add_dirt(market, rng, days)
-    market.book(1, "IX1", ["AA02", "AA05", "AA05", "AA05M", "AA10", "AA30", "IX1", None], "TREND", ".RATE30")
+    market.book(1, "IX1", ["AA02", "AA05", "AA05", "AA05M", "AA10", "AA30", "IX1", None], "TREND", ".RATE30", "TREND")
     market.book(2, "IX1", ["AA02", "AA10", "aa05", "ÉÉ07", "STALE", " AA05", "UNQUOTED", ""], "TREND", ".RATE30")
-    market.book(3, "MDOAS", ["FLAT", "OPENS", "NODUR", "NOCNVX", "AA05", "LATE"], "STILL", ".RATE30")
+    market.book(3, "MDOAS", ["FLAT", "OPENS", "NODUR", "NOCNVX", "AA05", "LATE"], "STILL", ".RATE30", "STILL")
     market.book(4, "NEG", ["AA02", "AA05", "BRIEF", "ONCE"], None, ".UNQUOTED")
-    market.book(5, "IX1", ["EARLY", "LATE"], "TREND", None)
-    market.book(6, "IX1", ["AA10"], "TREND", "STILL")
+    market.book(5, "IX1", ["EARLY", "LATE"], "TREND", None, ".RATE30")
+    market.book(6, "IX1", ["AA10"], "TREND", "STILL", "UNQUOTED")
     market.book(7, "UNQUOTED", ["AA02", "OPENS"], "UNQUOTED", ".RATE30")
     market.book(8, "IX1", ["FLAT"], "TREND", ".RATE30")
     market.book(9, "IX1", [], "TREND", ".RATE30")
@@ -149,7 +149,7 @@ def _add_dirt(market: Market, rng: random.Random, days: list[date]) -> None:
             market.rows[feed].append(row)
             market.quote(feed, ticker, day, value + 0.25, field, hour=rng.choice([9, 16, 23]), received=late)
             market.quote(feed, ticker, day, rng.choice([None, math.nan, math.inf, -math.inf]), field, hour=23, copies=2)
-        for ticker in (None, "", " AA05 Fut", "AA05 Fut", "AA05 Alt", "MD Index", "X" * 1200 + " Fut", "a/b=c%"):
+        for ticker in (None, "", " AA05 Fut", "AA05\u00a0Fut", "AA05 Alt", "MD Index", "X" * 1200 + " Fut", "a/b=c%"):
             market.quote(feed, ticker, days[12], 4.0, DURATION_FIELD, hour=20)
         market.quote(feed, "AA05 Fut", None, 4.0, DURATION_FIELD)
     market.quote("futures_risk", "AA05 Fut", days[14], 999.0, "PX_LAST", hour=23)

@@ -1,15 +1,21 @@
-"""Every job that has a SQL definition returns exactly the rows of that definition."""
+"""Every job keeps to its documentation, and one that has a SQL definition returns exactly the rows of that."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
 
 from hedgerow import definitions
 from hedgerow.catalog import JOBS
+from hedgerow.plans import studies
+from hedgerow.sources.stored import StoredTable
 from tests.helpers import assert_same_rows, connect, defined
 from tests.market import Market
 
+JOB_DOCS = Path(__file__).parents[1] / "docs" / "jobs.md"
 DEFINED_JOBS = [name for name in JOBS if name in definitions.statements()]
 
 
@@ -19,23 +25,49 @@ def data_dir(request):
 
 
 @pytest.fixture(scope="module")
-def results(spark, data_dir, request):
-    """The selected jobs' pending results. On tables this small, a few jobs at once keep the cores busy."""
+def results(spark, data_dir, request, tmp_path_factory):
+    """The selected jobs' pending outcomes. On tables this small, a few jobs at once keep the cores busy."""
     selected = {item.callspec.params.get("job") for item in request.session.items if hasattr(item, "callspec")}
-    pool = ThreadPoolExecutor(4)
+    pool, folder = ThreadPoolExecutor(4), tmp_path_factory.mktemp("jobs")
 
     def run(job):
-        return JOBS[job](spark, data_dir).toArrow()
+        rows = JOBS[job](spark, data_dir, out_dir=str(folder / job))
+        return SimpleNamespace(rows=rows.toArrow(), types=rows.dtypes, out_dir=folder / job)
 
-    yield {job: pool.submit(run, job) for job in DEFINED_JOBS if job in selected}
+    yield {job: pool.submit(run, job) for job in JOBS if job in selected}
     pool.shutdown(cancel_futures=True)
 
 
+def documented(job):
+    """The columns with their types, the key and the stored tables that docs/jobs.md gives for a job."""
+    entry = JOB_DOCS.read_text().split(f"### {job}\n")[1].split("\n#")[0]
+    returns, _, stores = entry.split("- Returns: ")[1].partition("- Stores: ")
+    columns = [tuple(column.replace("*", "").split()) for column in returns.split(",")]
+    return columns, re.findall(r"\*\*(\w+)", returns), re.findall(r"`(\w+)`", stores)
+
+
 @pytest.mark.parametrize("job", DEFINED_JOBS)
 def test_job_matches_its_definition(results, data_dir, job):
     expected = defined(data_dir, job)
-    assert expected.num_rows > 0
-    assert_same_rows(results[job].result(), expected)
+    # The awkward market is too short for a window of a year.
+    assert expected.num_rows > 0 or job == "basis_tail_risk" and "awkward" in data_dir
+    assert_same_rows(results[job].result().rows, expected)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_job_has_its_documented_columns_key_and_tables(spark, results, job):
+    outcome, (columns, key, stores) = results[job].result(), documented(job)
+    assert outcome.types == columns
+    assert outcome.rows.group_by(key).aggregate([]).num_rows == outcome.rows.num_rows
+    assert [name for name in stores if not StoredTable(spark, outcome.out_dir / name).is_usable()] == []
+
+
+@pytest.mark.parametrize("job", [name for name, job in JOBS.items() if job.__module__ == studies.__name__])
+def test_a_study_stores_the_right_reports(spark, results, data_dir, job):
+    out_dir = results[job].result().out_dir
+    for name in definitions.statements().keys() & documented(job)[2]:
+        stored = StoredTable(spark, out_dir / name).read()
+        assert_same_rows(stored, defined(data_dir, name))
 
 
 def test_standalone_sql_gives_the_same_rows(sample_dir):
@@ -51,6 +83,8 @@ def test_standalone_sql_gives_the_same_rows(sample_dir):
         "rule_win_rates",
         "benchmark_regression",
         "ticker_file_load",
+        "trend_direction_model",
+        "trend_grid_refresh",
         "stream_hedge_match",
     ],
 )

@@ -67,7 +67,7 @@ def test_weekday_count_matches_numpy(spark):
 
 
 def test_only_a_plain_space_ends_a_root(spark):
-    roots = {"AB05 Fut": "AB05", "ab05": "ab05", " AB05": "", "AB05 Fut": "AB05 Fut", ".R30 A B": ".R30"}
+    roots = {"AB05 Fut": "AB05", "ab05": "ab05", " AB05": "", "AB05\u00a0Fut": "AB05\u00a0Fut", ".R30 A B": ".R30"}
     tickers = spark.createDataFrame([(ticker,) for ticker in roots], "ticker string")
     assert dict(tickers.select("ticker", ticker_root()).collect()) == roots
 

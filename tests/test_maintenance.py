@@ -1,9 +1,11 @@
 """Reruns, restarts and incremental updates end in the same tables as one clean run."""
 
 import itertools
+import os
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from hedgerow.plans import maintenance, market_data, trends
@@ -11,20 +13,26 @@ from hedgerow.plans.maintenance import DAILY_CHAIN
 from hedgerow.plans.tables import Tables
 from hedgerow.settings import DEFAULTS
 from hedgerow.sources.stored import StoredTable
-from tests.helpers import assert_same_rows, defined, snapshot
+from tests.helpers import assert_same_rows, defined, make_unreadable, snapshot
 from tests.market import Market, awkward_market, weekdays
 
+INCREMENTAL_JOBS = [
+    (maintenance.panel_restatement_merge, ["futures_panel"]),
+    (maintenance.trend_grid_refresh, ["futures_levels", "trend_grid"]),
+]
+
 
 class Stopped(Exception):
     pass
 
 
-def stop_at_merge(monkeypatch, number):
-    calls, merge = itertools.count(1), StoredTable.merge
+def stop_at_merge(monkeypatch, name):
+    merge = StoredTable.merge
 
     def failing_merge(table, rows, *args):
-        if next(calls) == number:
+        if f"/{name}/" in table.next_version_path():
             rows.limit(1).write.parquet(table.next_version_path())
+            monkeypatch.undo()
             raise Stopped
         return merge(table, rows, *args)
 
@@ -74,7 +82,7 @@ def test_merging_a_delivery_twice_changes_nothing_more(spark, awkward_dir, tmp_p
 
 
 def test_an_interrupted_panel_merge_can_be_rerun(spark, awkward_dir, tmp_path, monkeypatch):
-    stop_at_merge(monkeypatch, 1)
+    stop_at_merge(monkeypatch, "futures_panel")
     with pytest.raises(Stopped):
         maintenance.panel_restatement_merge(spark, awkward_dir, out_dir=tmp_path)
     assert not Tables(spark, awkward_dir, tmp_path).stored("futures_panel").is_usable()
@@ -83,9 +91,9 @@ def test_an_interrupted_panel_merge_can_be_rerun(spark, awkward_dir, tmp_path, m
     assert_stored_as_defined(spark, awkward_dir, tmp_path, "futures_panel")
 
 
-@pytest.mark.parametrize("merge_number", [1, 2])
-def test_an_interrupted_grid_refresh_can_be_rerun(spark, awkward_dir, tmp_path, monkeypatch, merge_number):
-    stop_at_merge(monkeypatch, merge_number)
+@pytest.mark.parametrize("table", ["trend_grid", "grid_restarts", "futures_levels"])
+def test_an_interrupted_grid_refresh_can_be_rerun(spark, awkward_dir, tmp_path, monkeypatch, table):
+    stop_at_merge(monkeypatch, table)
     with pytest.raises(Stopped):
         maintenance.trend_grid_refresh(spark, awkward_dir, out_dir=tmp_path)
     assert not Tables(spark, awkward_dir, tmp_path).stored("futures_levels").is_usable()
@@ -115,3 +123,119 @@ def test_a_correction_that_flattens_a_contract_removes_its_grid_rows(spark, tmp_
     assert report.collect() == [("AB", 12, 0, days[1], None, None)]
     assert maintenance.trend_grid_refresh(spark, data_dir, out_dir=out_dir).isEmpty()
     assert trends.trend_grid(spark, data_dir, out_dir=out_dir).isEmpty()
+
+
+@pytest.mark.parametrize("job, names", INCREMENTAL_JOBS)
+def test_backfills_stamped_before_the_cutoff_are_merged(spark, awkward_dir, tmp_path, monkeypatch, job, names):
+    monkeypatch.setattr("hedgerow.plans.deliveries._MOST_NAMED_CONTRACTS", 3)
+    market, out_dir = awkward_market(), tmp_path / "out"
+
+    def part_of(row):
+        return 1 if row["received_at"].month == 6 else 2 * (row["quote_id"] % 97 == 0)
+
+    for part in range(3):
+        data_dir = market.write(tmp_path / "data", part, keep=lambda row: part_of(row) == part)
+        job(spark, data_dir, out_dir=out_dir)
+    assert all(StoredTable(spark, out_dir / name).current_paths()[0].endswith("v00000001") for name in names)
+    assert_stored_as_defined(spark, awkward_dir, out_dir, *names)
+    assert set(Tables(spark, data_dir, out_dir).store(*names).outcomes.values()) == {"reused"}
+
+
+def test_a_refresh_is_not_misled_by_levels_that_another_job_rebuilt(spark, awkward_dir, tmp_path):
+    market, out_dir = awkward_market(), tmp_path / "out"
+    data_dir = market.write(tmp_path / "data", 0, keep=lambda row: row["received_at"] < maintenance.GRID_CUTOFF)
+    maintenance.trend_grid_refresh(spark, data_dir, cutoff=datetime(2024, 7, 1), out_dir=out_dir)
+    market.write(tmp_path / "data", 1, keep=lambda row: row["received_at"] >= maintenance.GRID_CUTOFF)
+    market_data.collect_level_data(spark, data_dir, out_dir=out_dir)
+    report = maintenance.trend_grid_refresh(spark, data_dir, out_dir=out_dir)
+    assert_same_rows(report, defined(awkward_dir, "trend_grid_refresh"))
+    assert_stored_as_defined(spark, awkward_dir, out_dir, "trend_grid", "futures_levels")
+
+
+def test_a_replaced_input_file_starts_the_merge_over(spark, awkward_dir, tmp_path):
+    for market in (awkward_market(seed=8), awkward_market()):
+        maintenance.panel_restatement_merge(spark, market.write(tmp_path / "data"), out_dir=tmp_path / "out")
+    assert_stored_as_defined(spark, awkward_dir, tmp_path / "out", "futures_panel")
+
+
+@pytest.mark.parametrize("job, names", INCREMENTAL_JOBS)
+def test_a_one_day_delivery_opens_no_earlier_year(spark, tmp_path, job, names):
+    market, days, out_dir = Market(), weekdays(700, date(2022, 1, 3)), tmp_path / "out"
+    market.book(1, "IX", ["AB", "CD", "NEW"])
+    for number, day in enumerate(days):
+        market.future("AB Fut", day, 100.0 + number % 7, 5.0, 0.5)
+        market.future("CD Fut", day, 90.0 + number % 11, 7.0, 0.7)
+    market.future("NEW Fut", days[-1], 80.0, 2.0, 0.2)
+    job(spark, market.write(tmp_path / "data", 0, keep=lambda row: row["quote_ts"].date() < days[-1]), out_dir=out_dir)
+
+    old_files = {file: file.read_bytes() for file in out_dir.glob("*/*/trade_year=202[23]/part-*")}
+    assert len(old_files) >= 2 * (len(names) + 1)
+    for file in old_files:
+        make_unreadable(file)
+    data_dir = market.write(tmp_path / "data", 1, keep=lambda row: row["quote_ts"].date() == days[-1])
+    assert len(job(spark, data_dir, out_dir=out_dir).collect()) == 2
+    for file, content in old_files.items():
+        file.write_bytes(content)
+    assert all(StoredTable(spark, out_dir / name).current_paths()[0].endswith("v00000001") for name in names)
+    assert_stored_as_defined(spark, data_dir, out_dir, *names)
+
+
+def test_an_input_edit_of_the_same_size_is_noticed(spark, tmp_path):
+    market, lists = Market(), tmp_path / "data" / "hedge_universe.parquet" / "0.parquet"
+    market.book(1, "IX", ["AB"])
+    for root in ("AB", "CD"):
+        market.future(f"{root} Fut", date(2024, 1, 2), 100.0, 5.0)
+    data_dir, size = market.write(tmp_path / "data"), lists.stat().st_size
+    Tables(spark, data_dir, tmp_path / "out").store("futures_levels")
+    pq.write_table(pq.read_table(lists).set_column(1, "ticker", [["CD"]]), lists)
+    assert lists.stat().st_size == size
+    rerun = Tables(spark, data_dir, tmp_path / "out").store("futures_levels")
+    assert rerun.outcomes == {"futures_levels": "built"} and rerun.futures_levels.first().contract == "CD"
+
+
+@pytest.mark.parametrize("verify", [False, True])
+def test_a_damaged_data_page_is_rebuilt(spark, awkward_dir, tmp_path, verify):
+    Tables(spark, awkward_dir, tmp_path).store("misc_series")
+    file = max(tmp_path.glob("misc_series/*/part-*"), key=lambda each: each.stat().st_size)
+    content, before, column = bytearray(file.read_bytes()), file.stat(), pq.read_metadata(file).row_group(0).column(2)
+    file.with_name(f".{file.name}.crc").unlink()
+    file.touch()
+    assert Tables(spark, awkward_dir, tmp_path, verify=verify).store("misc_series").outcomes["misc_series"] == "reused"
+
+    # Made-up corruption of one bit of one value, which still decodes. The footer stays whole.
+    content[(column.dictionary_page_offset or column.data_page_offset) + column.total_compressed_size - 3] ^= 1
+    file.write_bytes(content)
+    if verify:
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert Tables(spark, awkward_dir, tmp_path, verify=verify).store("misc_series").outcomes["misc_series"] == "built"
+    assert_stored_as_defined(spark, awkward_dir, tmp_path, "misc_series")
+
+
+def test_changed_lists_are_applied_to_just_their_books(spark, awkward_dir, tmp_path, monkeypatch):
+    market, out_dir, names = awkward_market(), tmp_path / "out", ("futures_levels", "hedge_weights", "matched_contract")
+    lists = [row for row in market.rows["hedge_universe"] if row["book_id"] != 5 and row["ticker"] != "STALE"]
+    market.rows["hedge_universe"] = [*lists, {"book_id": 9, "ticker": "AA02"}, {"book_id": 6, "ticker": "a/b=c%"}]
+    old_dir = market.write(tmp_path / "old")
+    maintenance.apply_list_changes(spark, awkward_dir, Tables(spark, old_dir).book_contracts, out_dir=out_dir)
+    assert_stored_as_defined(spark, old_dir, out_dir, *names)
+    assert not Tables(spark, awkward_dir, out_dir).stored("matched_contract").is_usable()
+
+    stop_at_merge(monkeypatch, "hedge_weights")
+    with pytest.raises(Stopped):
+        maintenance.apply_list_changes(spark, awkward_dir, out_dir=out_dir)
+    changes = maintenance.apply_list_changes(spark, awkward_dir, out_dir=out_dir)
+    old, new = (
+        {(row["book_id"], row["trade_date"]): (row["contract"], row["lag_contract"]) for row in rows.to_pylist()}
+        for rows in (defined(old_dir, "matched_contract"), defined(awkward_dir, "matched_contract"))
+    )
+    kinds, absent = {(True, True): "update", (True, False): "delete", (False, True): "insert"}, (None, None)
+    assert sorted(changes.collect()) == sorted(
+        (*key, kinds[key in old, key in new], *old.get(key, absent), *new.get(key, absent))
+        for key in old | new
+        if old.get(key) != new.get(key)
+    )
+    assert {row.change_kind for row in changes.collect()} == set(kinds.values())
+    recomputed = StoredTable(spark, out_dir / "matched_contract_relisted").read()
+    assert {row.book_id for row in recomputed.collect()} == {2, 5, 6, 9}
+    assert maintenance.apply_list_changes(spark, awkward_dir, out_dir=out_dir).isEmpty()
+    assert_stored_as_defined(spark, awkward_dir, out_dir, *names)

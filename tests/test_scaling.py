@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hedgerow.operators.combine import fan_out
-from hedgerow.plans import evaluation, models
+from hedgerow.operators.combine import fan_out, spread
+from hedgerow.operators.selection import rule_choices
+from hedgerow.plans import evaluation, market_data, models
 from hedgerow.plans.tables import LEVELS, PANELS, Tables
 from tests.helpers import assert_same_rows, defined
 
@@ -59,13 +60,37 @@ def test_small_books_need_no_shuffle_between_candidates_and_league(tables, plan_
     assert plan_of(tables.hedge_rule_league).count("Exchange") == plan_of(tables.candidates).count("Exchange")
 
 
-def test_the_contracts_of_a_large_book_are_never_gathered_in_one_task(tables, awkward_dir, plan_of, monkeypatch):
-    by_book_alone = r"hashpartitioning\(book_id#\d+L, \d+\)"
-    assert re.search(by_book_alone, plan_of(tables.choices(*tables.all_rules)))
-    monkeypatch.setattr("hedgerow.plans.tables.CONTRACTS_PER_TASK", 3)
-    with_large_book = Tables(tables.spark, awkward_dir, tables.out_dir).store(*LEVELS)
-    assert not re.search(by_book_alone, plan_of(with_large_book.choices(*tables.all_rules)))
-    assert_same_rows(with_large_book.hedge_rule_league, defined(awkward_dir, "hedge_rule_league"))
+def test_a_large_book_is_spread_while_the_others_stay_in_one_task_each(tables, awkward_dir, plan_of, monkeypatch):
+    monkeypatch.setattr("hedgerow.plans.tables.CONTRACTS_PER_TASK", 4)
+    with_large_books, parts = Tables(tables.spark, awkward_dir, tables.out_dir).store(*LEVELS), []
+    with_large_books.from_candidates(lambda candidates: parts.append(candidates) or candidates)
+    small, large = parts
+    assert {row.book_id for row in large.select("book_id").distinct().collect()} == {1, 2, 3}
+    small_plan, large_plan = (plan_of(rule_choices(part, tables.all_rules)) for part in parts)
+    assert small_plan.count("Exchange") == plan_of(small).count("Exchange")
+    gathers_a_book = r"hashpartitioning\(book_id#\d+L, \d+\), REPARTITION"
+    assert re.search(gathers_a_book, small_plan) and not re.search(gathers_a_book, large_plan)
+    assert_same_rows(with_large_books.hedge_rule_league, defined(awkward_dir, "hedge_rule_league"))
+
+
+def test_the_number_of_partitions_follows_the_input(tables, monkeypatch):
+    n_bytes = sum(length for length, _ in tables.input_files["futures_prices"].values())
+    assert spread(tables.price_quotes, "ticker").rdd.getNumPartitions() == 8
+    monkeypatch.setattr("hedgerow.operators.combine._INPUT_BYTES_PER_PARTITION", n_bytes // 20)
+    assert spread(tables.price_quotes, "ticker").rdd.getNumPartitions() == 20
+
+
+def test_the_key_audit_scans_once_and_shuffles_no_raw_row(large_session, awkward_dir, plan_of):
+    plan = plan_of(market_data.repeated_key_audit(large_session, awkward_dir))
+    assert plan.count("FileScan") == 4 and "Join" not in plan
+    assert all("partial_" in below for below in re.findall(r"Exchange .*\n(.*)", plan))
+
+
+def test_one_row_per_contract_and_day_enters_the_panel_window(large_session, awkward_dir, plan_of):
+    plan = plan_of(Tables(large_session, awkward_dir).futures_panel)
+    below_the_window = plan.split("REPARTITION_BY_NUM", 1)[1].split("Exchange", 1)[0]
+    assert plan.count("Window [") == 1
+    assert re.search(r"Aggregate\(key=\[trade_date#\d+, _groupingexpression#\d+\]", below_the_window)
 
 
 def test_large_books_get_their_covariances_from_tiles(large_session, awkward_dir, plan_of, monkeypatch):

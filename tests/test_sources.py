@@ -8,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from hedgerow.plans.market_data import misc_series
-from hedgerow.sources.folders import new_run_folder
+from hedgerow.sources.folders import Folder, new_run_folder
 from hedgerow.sources.inputs import SchemaError, read_input
 from hedgerow.sources.stored import DELETED, StoredTable
-from hedgerow.sources.ticker_files import read_ticker_files, write_ticker_files
+from hedgerow.sources.ticker_files import group_count, read_ticker_files, write_ticker_files
 from hedgerow.sources.vendor_history import read_vendor_history
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, make_unreadable
 
 NOON = datetime(2024, 1, 2, 12)
 
@@ -70,13 +70,35 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 def test_price_archive_returns_the_listed_rows_unchanged(spark, awkward_dir, tmp_path):
     prices, archive = read_input(spark, awkward_dir, "futures_prices"), str(tmp_path / "archive")
-    write_ticker_files(prices, archive)
+    write_ticker_files(prices, archive, n_groups=32)
     roots = ["AA05", "ÉÉ07", "X" * 1200, "a/b=c%", "UNQUOTED", ""]
     loaded = read_ticker_files(spark, archive, spark.createDataFrame([(root,) for root in roots], "contract string"))
     listed = prices.selectExpr("*", "split_part(ticker, ' ', 1) AS contract")
     assert_same_rows(loaded.select(*prices.columns), listed.where(listed.contract.isin(roots[:-1])).drop("contract"))
 
 
+@pytest.mark.parametrize("most_named", [0, 1000])
+def test_a_short_list_opens_only_its_own_price_files(spark, awkward_dir, tmp_path, monkeypatch, most_named):
+    monkeypatch.setattr("hedgerow.sources.ticker_files._MOST_NAMED_ROOTS", most_named)
+    prices = read_input(spark, awkward_dir, "futures_prices")
+    write_ticker_files(prices, str(tmp_path / "archive"), group_count(1 << 30))
+    others = [file for file in tmp_path.rglob("part-*") if "AA05" not in pq.read_table(file)["contract"].to_pylist()]
+    assert len(others) == len(list(tmp_path.rglob("part-*"))) - 1 > 8
+    for file in others:
+        make_unreadable(file)
+    loaded = read_ticker_files(spark, str(tmp_path / "archive"), spark.sql("SELECT 'AA05' AS contract"))
+    assert len(loaded.collect()) == prices.where("ticker LIKE 'AA05 %'").count()
+
+
+def test_a_table_lists_its_versions_only_once(spark, tmp_path, monkeypatch):
+    table, other_writer = StoredTable(spark, tmp_path), StoredTable(spark, tmp_path)
+    table.write(spark.range(1))
+    other_writer.write(spark.range(2))
+    monkeypatch.delattr(Folder, "names")
+    table.merge(spark.range(3), ["id"])
+    assert other_writer.read().count() == 3
+
+
 def test_an_unfinished_price_archive_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_ticker_files(spark, str(tmp_path), spark.createDataFrame([], "contract string"))

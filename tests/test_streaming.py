@@ -2,6 +2,7 @@
 
 import itertools
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 from hedgerow.catalog import STREAMING_JOBS
 from hedgerow.sources.stored import StoredTable
 from hedgerow.streaming.jobs import stream_trend_positions
-from tests.helpers import assert_same_rows, defined
-from tests.market import awkward_market
+from tests.helpers import assert_same_rows, defined, make_unreadable
+from tests.market import Market, awkward_market, weekdays
 
 
 @pytest.mark.parametrize("name", STREAMING_JOBS)
@@ -47,3 +48,43 @@ def test_positions_go_on_from_stored_means_month_after_month(spark, awkward_dir,
         data_dir = market.write(tmp_path / "data", part, keep=lambda row: start <= row["received_at"] < end)
         positions = stream_trend_positions(spark, data_dir, out_dir=tmp_path / "out")
     assert_same_rows(positions, defined(awkward_dir, "stream_trend_positions"))
+
+
+@pytest.mark.parametrize("name", STREAMING_JOBS)
+def test_a_crash_before_and_after_every_write_of_a_first_and_a_later_batch(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
+    market, run = awkward_market(), partial(STREAMING_JOBS[name], spark, tmp_path / "data", out_dir=tmp_path / "out")
+    writes = ["merge"] if name == "stream_feed_health" else ["append", "merge"]
+
+    def crashing(write, after):
+        def write_and_crash(*args, **options):
+            if after:
+                write(*args, **options)
+            raise OSError("stopped on purpose")
+
+        return write_and_crash
+
+    for part in range(2):
+        market.write(tmp_path / "data", part, keep=lambda row: (row["received_at"].month > 8) == part)
+        for method, after in itertools.product(writes, (False, True)):
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
+                patch.setattr(StoredTable, method, crashing(getattr(StoredTable, method), after))
+                run()
+        rows = run()
+    assert_same_rows(rows, defined(awkward_dir, name))
+
+
+def test_new_days_and_same_day_requotes_leave_the_log_unread(spark, tmp_path):
+    market, days = Market(), weekdays(31)
+    for number, day in enumerate(days[:-1]):
+        market.future("AB Fut", day, 100.0 + number % 7)
+    requotes = [(days[-2], 90.0, 17), (days[-2], 95.0, 18), (days[-2], 1.0, 9), (days[-1], 99.0, 9)]
+    for part, (day, px, hour) in enumerate(requotes):
+        market.future("AB Fut", day, px, hour=hour)
+        data_dir = market.write(tmp_path / "data", part)
+        market.rows["futures_prices"].clear()
+        positions = stream_trend_positions(spark, data_dir, out_dir=tmp_path / "out")
+        for file in tmp_path.glob("out/*_closes/*/part-*"):
+            make_unreadable(file)
+    assert_same_rows(positions, defined(data_dir, "stream_trend_positions"))
