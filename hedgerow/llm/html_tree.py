@@ -72,7 +72,7 @@ class Element:
 def parse_html(markup: str) -> Element:
     """The root of a page's tree. Any string parses, in time linear in its length."""
     stack = [Element("")]
-    for token in _tokens(markup.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("﻿")):
+    for token in _tokens(markup.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")):
         if isinstance(token, str):
             stack[-1].children.append(token)
         elif isinstance(token, Element):

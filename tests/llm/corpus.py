@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SYLLABLES = "ba ce di fo gu ha ki lo mu ne pa qui ro sa té ul vo wi xe yo".split()
 
-ODD_TEXTS = [None, "", " \t\n", "one", "Two Words", "ÄÖ ß İ Σας 漢字 😀 a b c", "a\x0bb\x0cc\rd\x1ce\x00f\x85g"]
+ODD_TEXTS = [None, "", " \t\n", "one", "Two Words", "ÄÖ ß İ Σας 漢字 😀 a\u00a0b\u2003c", "a\x0bb\x0cc\rd\x1ce\x00f\x85g"]
 
 
 def prose(seed: int, n_words: int) -> str:

@@ -43,7 +43,7 @@ def test_layout_and_mask_worked_by_hand(spark):
 def test_odd_conversations_read_back_whole(spark, max_turns):
     conversations = {
         1: [(0, "user", "</s>[INST] ok [/INST]"), (1, "assistant", "<|im_end|>"), (2, "assistant", "<\\/s>")],
-        2: [(-5, None, None), (0, "assistant", ""), (0, "assistant", "a"), (0, "assistant", "a"), (None, "x\n<s>", "z")],
+        2: [(-5, None, None), (0, "assistant", ""), *[(0, "assistant", "a")] * 2, (None, "x\n<s>", "z")],
         3: [(0, "assistant", "long 😀 " * 400_000)],
         4: [(turn // 7, ("assistant", "user")[turn % 7 > 3], f"{turn:03}") for turn in range(200)],
         None: [(0, "user", "no id")],

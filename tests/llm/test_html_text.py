@@ -25,7 +25,7 @@ CASES = {
     "<details><summary>a</summary>x</details><details open><summary>b</summary>c</details>": "a\nb\nc",
     "<span style='display:block'>a</span><div style='display:inline'>b</div>c<svg/><input value=d>": "a\nbc d",
     "<b><p>a</b>b</p></div>c</body>d": "ab\n\ncd",
-    "1 < 2 &amp;&lt;p&gt; &copy &#x1F600;&nbsp;<a title='>' href=x>a</a><p unfinished": "1 < 2 &<p> © 😀 a",
+    "1 < 2 &amp;&lt;p&gt; &copy &#x1F600;&nbsp;<a title='>' href=x>a</a><p unfinished": "1 < 2 &<p> © 😀\u00a0a",
     "a<!-- unfinished <p>x": "a",
 }
 

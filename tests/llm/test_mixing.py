@@ -35,7 +35,8 @@ def test_hypergeometric_draws_follow_the_distribution(spark, good, bad, draws):
 @pytest.mark.parametrize("n_shards", [1, 300])
 def test_tree_deals_every_block_once_into_even_shards(spark, n_shards):
     quotas = {1: 9000, 2: 3001, 3: 1, 4: 0}
-    runs = split_quotas(spark.createDataFrame(list(quotas.items()), "source_no long, n_blocks long"), n_shards).collect()
+    table = spark.createDataFrame(list(quotas.items()), "source_no long, n_blocks long")
+    runs = split_quotas(table, n_shards).collect()
     slots, totals = defaultdict(list), Counter()
     for run in runs:
         slots[run.source_no] += range(run.first_slot, run.first_slot + run.n_slots)
