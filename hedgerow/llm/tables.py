@@ -22,7 +22,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def sample_by_id(rows: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` narrow rows, drawn by a hash of ``doc_id`` so that every run draws the same."""
-    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    # A limit alone would have every task send that many rows to one. This keeps about twice as many in all.
+    share, draw = (2 * max_rows + 100) / max(rows.count(), 1), F.xxhash64("doc_id")
+    return rows.where(draw / 2.0**64 + 0.5 < share).orderBy(draw, "doc_id").limit(max_rows)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
