@@ -12,6 +12,7 @@ the halves, and at that reach only about a quarter overlap.
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,7 @@ _MIN_SHARD_SIZE = 256
 _VANTAGE_TRIALS = 4
 _TRIAL_POINTS = 256
 _LEAF_COMPARISONS = 1 << 17
+_BATCHES_PER_DESCENT = 32
 
 Links = Iterator[tuple[np.ndarray, np.ndarray]]
 
@@ -98,8 +100,8 @@ def _search_shards(
     forest = [_grow(sample, half, radius, range(n_shards)) for half in _HALVES]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            homes = _unsigned(batch["fingerprint"])
+        while several := list(islice(batches, _BATCHES_PER_DESCENT)):
+            homes = _unsigned(pa.Table.from_batches(several)["fingerprint"])
             for tree, root in enumerate(forest):
                 shards, members, at_home = zip(*_route(root, homes, np.ones(len(homes), bool)))
                 shard = np.repeat(shards, [len(each) for each in members])
