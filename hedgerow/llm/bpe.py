@@ -18,6 +18,9 @@ from hedgerow.llm.pretokenize import BYTE_SPELLING, SPECIAL_MARK, WordSplitter,
 # Scanning a word's ranks anew for each merge is quadratic, so longer words make the same merges from a heap.
 _SHORT_WORD_BYTES = 96
 
+# The share of distinct words falls as a slice of texts grows, but a worker needs some forty times its size in memory.
+_SLICE_BYTES = 1 << 22
+
 _DELETED = -1
 
 
@@ -144,9 +147,8 @@ def encode_texts(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     tokens. Of equal ranks the leftmost merges first. Every row is encoded alone, so repeated rows repeat, other columns
     may be null, and no rows give no rows.
     """
-    # Large slices pay, because the share of distinct words falls as a slice grows.
-    schema, slice_bytes = "token_ids array<int>", 1 << 23
-    return with_kernel_columns(docs, text_of(), lambda texts: [tokenizer.encode(texts)], schema, slice_bytes)
+    schema = "token_ids array<int>"
+    return with_kernel_columns(docs, text_of(), lambda texts: [tokenizer.encode(texts)], schema, _SLICE_BYTES)
 
 
 def decode_tokens(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
@@ -155,3 +157,13 @@ def decode_tokens(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     A null or empty list gives the empty text, null and unknown ids are skipped, and a broken character becomes U+FFFD.
     """
     return with_kernel_columns(encoded, F.col("token_ids"), lambda ids: [tokenizer.decode(ids)], "decoded string")
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
+    """`encode_texts` and then `decode_tokens`, in one Python worker per task instead of two."""
+
+    def round_trip(texts: pa.Array) -> list:
+        token_ids = tokenizer.encode(texts)
+        return [token_ids, tokenizer.decode(token_ids)]
+
+    return with_kernel_columns(docs, text_of(), round_trip, "token_ids array<int>, decoded string", _SLICE_BYTES)

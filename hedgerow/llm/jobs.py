@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedgerow.llm import personal_labelers, secret_scan
-from hedgerow.llm.bpe import BpeTokenizer, decode_tokens, encode_texts
+from hedgerow.llm.bpe import BpeTokenizer, encode_and_decode
 from hedgerow.llm.expressions import hex_digits
 from hedgerow.llm.html_text import extract_text
 from hedgerow.llm.mixing import cyclic_weights, plan_mix
@@ -66,9 +66,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
-    tokenizer = load_tokenizer(tokenizer_dir)
-    decoded = decode_tokens(encode_texts(_texts(spark, data_dir), tokenizer), tokenizer)
-    return decoded.select("doc_id", *token_digests())
+    return encode_and_decode(_texts(spark, data_dir), load_tokenizer(tokenizer_dir)).select("doc_id", *token_digests())
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from hedgerow.llm.bpe import BpeTokenizer, decode_tokens, encode_texts
+from hedgerow.llm.bpe import BpeTokenizer, decode_tokens, encode_and_decode, encode_texts
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, prose
 
 FRAGMENTS = [
-    *"a e th ing The 's 'LL ' . !! 12 ß İ Σ é é ̣ 漢 😀       \x85 \x1f \x00 </w>".split(" "),
+    *"a e th ing The 's 'LL ' . !! 12 ß İ Σ é e\u0301 \u0323 漢 😀 \u00a0 \u2003 \u2028 \x85 \x1f \x00 </w>".split(" "),
     *[" ", " ", "  ", "\n", "\t", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
 ]
 
@@ -38,7 +38,7 @@ def test_awkward_mixtures(both):
 
 def test_every_plane_of_unicode(both):
     codes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, sys.maxunicode, 97)]
-    assert_agree(both, [f"a{chr(code)}̣! {chr(code)}{chr(code)}  b" for code in codes])
+    assert_agree(both, [f"a{chr(code)}\u0323! {chr(code)}{chr(code)}  b" for code in codes])
 
 
 def test_short_and_long_words_merge_alike(both):
@@ -55,7 +55,9 @@ def test_odd_rows_through_spark(spark, both):
     ours, library = both
     texts = [*ODD_TEXTS, "same", "same", prose(2, 200_000)]
     docs = documents(spark, texts, token_ids=texts, decoded=texts)
-    for text, row in zip(texts, in_id_order(decode_tokens(encode_texts(docs, ours), ours)), strict=True):
+    rows = in_id_order(decode_tokens(encode_texts(docs, ours), ours))
+    assert in_id_order(encode_and_decode(docs, ours)) == rows
+    for text, row in zip(texts, rows, strict=True):
         assert row.token_ids == library.encode(text or "", add_special_tokens=False).ids
         assert row.decoded == library.decode(row.token_ids, skip_special_tokens=False)
     assert decode_tokens(encode_texts(docs.limit(0), ours), ours).collect() == []
