@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedgerow.llm import jobs
-from hedgerow.llm.bpe import decode_tokens, encode_texts
+from hedgerow.llm.bpe import encode_and_decode
 from hedgerow.llm.mixing import cyclic_weights, mix_documents
 from hedgerow.llm.near_duplicates import drop_near_duplicates
 from hedgerow.llm.secret_scan import labelled_samples, redact_secrets, train_markov_scorer
@@ -43,9 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of ``token_ids`` for each row of the mix, with checksums of the ids and of their decoding."""
-    tokenizer = jobs.load_tokenizer()
-    decoded = decode_tokens(encode_texts(docs, tokenizer), tokenizer)
-    return decoded.select("doc_id", "source", "token_ids", *jobs.token_digests())
+    return encode_and_decode(docs, jobs.load_tokenizer()).select("doc_id", "source", "token_ids", *jobs.token_digests())
 
 
 STAGES = [
