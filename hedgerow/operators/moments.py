@@ -8,6 +8,7 @@ many series the book has.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from hedgerow.operators.combine import spread
@@ -24,8 +25,8 @@ _SCHEMA = (
 _CANCELLATION = 1e-4
 
 
-def pairwise_moments(tiled: DataFrame) -> DataFrame:
-    """One row per book and ordered pair of its series, from `into_tiles`.
+def pairwise_moments(tiled: DataFrame, prefixes: tuple[str, str] = ("", "")) -> DataFrame:
+    """One row per book and ordered pair of its series, from `into_tiles`, whose names start with the two ``prefixes``.
 
     Over the pair's ``n_days`` shared days, ``squares_a`` and ``squares_b`` are the sums of squared deviations from
     the means of those days, and ``products`` is the sum of products of deviations. A side that is constant on them
@@ -36,46 +37,54 @@ def pairwise_moments(tiled: DataFrame) -> DataFrame:
     )
     # Without an explicit shuffle Spark would keep any partitioning by book, and with it a whole book in one task.
     block = ["book_id", "low_tile", "high_tile"]
-    return spread(paired, *block).groupBy(*block).applyInArrow(_block_moments, _SCHEMA)
+    blocks = spread(paired, *block).groupBy(*block)
+    return blocks.applyInArrow(lambda key, series: _block_moments(key, series, prefixes), _SCHEMA)
 
 
-def _block_moments(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+def _block_moments(key: tuple[pa.Scalar, ...], block: pa.Table, prefixes: tuple[str, str]) -> pa.Table:
     book_id, low_tile, high_tile = (part.as_py() for part in key)
     block = block.sort_by("series")
-    counts, squares, products = _shared_moments(to_matrix(block, days_of(block), missing=np.nan))
-    tiles = block["tile"].to_numpy()
-    a, b = np.nonzero(np.add.outer(tiles, tiles) == low_tile + high_tile)
-    return pa.table(
-        {
-            "book_id": np.full(len(a), book_id, dtype=np.int64),
-            "series_a": block["series"].take(a),
-            "series_b": block["series"].take(b),
-            "n_days": counts[a, b].astype(np.int64),
-            "squares_a": squares[a, b],
-            "squares_b": squares[b, a],
-            "products": products[a, b],
-        }
-    )
+    values, tiles = to_matrix(block, days_of(block), missing=np.nan), block["tile"].to_numpy()
+    is_a, is_b = (pc.starts_with(block["series"], prefix).to_numpy() for prefix in prefixes)
 
+    def between(tile_a: int, tile_b: int) -> pa.Table:
+        a, b = np.flatnonzero(is_a & (tiles == tile_a)), np.flatnonzero(is_b & (tiles == tile_b))
+        counts, squares_a, squares_b, products = map(np.ravel, _shared_moments(values[a], values[b]))
+        return pa.table(
+            {
+                "book_id": np.full(len(counts), book_id, dtype=np.int64),
+                "series_a": block["series"].take(np.repeat(a, len(b))),
+                "series_b": block["series"].take(np.tile(b, len(a))),
+                "n_days": counts.astype(np.int64),
+                "squares_a": squares_a,
+                "squares_b": squares_b,
+                "products": products,
+            }
+        )
 
-def _shared_moments(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Counts, squares and products; entry [a, b] describes series a on the days it shares with b."""
-    present = ~np.isnan(values)
-    mask = present.astype(float)
-    centres = np.nansum(values, axis=1, keepdims=True) / np.maximum(mask.sum(axis=1, keepdims=True), 1)
-    centred = np.where(present, values - centres, 0.0)
-
-    counts = mask @ mask.T
-    shifts = centred @ mask.T / np.maximum(counts, 1)
-    raw_squares = centred**2 @ mask.T
-    squares = raw_squares - counts * shifts**2
-    products = centred @ centred.T - counts * (shifts * shifts.T)
-
-    doubtful = (counts > 0) & (squares <= _CANCELLATION * raw_squares)
-    for a, b in zip(*np.nonzero(np.triu(doubtful | doubtful.T))):
-        pair = values[[a, b]][:, present[a] & present[b]]
+    return pa.concat_tables(between(*pair) for pair in {(low_tile, high_tile), (high_tile, low_tile)})
+
+
+def _shared_moments(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Counts, the squares of each side, and products. Entry [a, b] is over the days that rows a and b share."""
+    (mask_a, centred_a), (mask_b, centred_b) = _centred(left), _centred(right)
+    counts = mask_a @ mask_b.T
+    shifts_a, shifts_b = centred_a @ mask_b.T / np.maximum(counts, 1), mask_a @ centred_b.T / np.maximum(counts, 1)
+    raw_a, raw_b = centred_a**2 @ mask_b.T, mask_a @ centred_b.T**2
+    squares_a, squares_b = raw_a - counts * shifts_a**2, raw_b - counts * shifts_b**2
+    products = centred_a @ centred_b.T - counts * (shifts_a * shifts_b)
+
+    doubtful = (counts > 0) & ((squares_a <= _CANCELLATION * raw_a) | (squares_b <= _CANCELLATION * raw_b))
+    for a, b in zip(*np.nonzero(doubtful)):
+        pair = np.stack([left[a], right[b]])[:, mask_a[a] * mask_b[b] > 0]
         moves = pair - pair[:, :1]
         x, y = moves - moves.mean(axis=1, keepdims=True)
-        squares[a, b], squares[b, a] = x @ x, y @ y
-        products[a, b] = products[b, a] = x @ y
-    return counts, squares, products
+        squares_a[a, b], squares_b[a, b], products[a, b] = x @ x, y @ y, x @ y
+    return counts, squares_a, squares_b, products
+
+
+def _centred(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """1 where a series has a value, and the values less their series' mean. Both are 0 elsewhere."""
+    present = ~np.isnan(values)
+    centres = np.nansum(values, axis=1, keepdims=True) / np.maximum(present.sum(axis=1, keepdims=True), 1)
+    return present.astype(float), np.where(present, values - centres, 0.0)

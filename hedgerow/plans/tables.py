@@ -474,9 +474,9 @@ class Tables(Workspace):
             return into_tiles(getattr(self, name), tile_size=None)
         return into_tiles(getattr(self.store(name), name), tile_size)
 
-    def moments_of(self, name):
+    def moments_of(self, name, **options):
         """The pairwise moments of the packed series of the named table."""
-        return moments.pairwise_moments(self.tiles_of(name, moments.SERIES_PER_TILE))
+        return moments.pairwise_moments(self.tiles_of(name, moments.SERIES_PER_TILE), **options)
 
     def fit(self, solver, name, series_per_contract, *inputs):
         """Run a linear solver on the packed series of the named table."""
@@ -521,7 +521,10 @@ class Tables(Workspace):
 
     @table
     def cross_family_correlation(self):
-        return correlations.cross_family_correlation(self.strategy_correlation)
+        if self.stores("strategy_correlation"):
+            return correlations.cross_family_correlation(self.strategy_correlation)
+        block = self.moments_of("strategy_series", prefixes=(correlations.BASIS_PREFIX, correlations.TREND_PREFIX))
+        return correlations.cross_family_correlation(correlations.strategy_correlation(block))
 
     @table
     def rate_and_signal_series(self):
