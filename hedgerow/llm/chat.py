@@ -77,8 +77,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
 
     Returns ``conv_id, part, n_turns, formatted, loss_spans``. The spans are the texts of the trained roles, as code
     point positions in ``formatted``, end exclusive. ``part`` is null, unless the conversation has more than
-    ``max_turns`` rows. It is then spread over tasks and comes in several rows, which make the whole text when joined
-    in the order of ``part``.
+    ``max_turns`` rows. It is then spread over tasks by ranges of ``turn`` and comes in several rows, which make the
+    whole text when joined in the order of ``part``.
 
     Rows go by turn, null last, and then by role and text. Repeated rows are all kept. A null role or text is empty,
     and the rows without ``conv_id`` are one conversation. No text is cut, other columns are ignored, and no rows give

@@ -30,7 +30,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 
 def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition measures, and whether it passes the quality rules."""
-    return judge_repetition(_texts(spark, data_dir)).drop("text")
+    judged = judge_repetition(_texts(spark, data_dir))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *judged.drop("text", *first).columns)
 
 
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
