@@ -85,11 +85,11 @@ class Tables(Workspace):
 
     # Market data
 
-    @table_using()
+    @table_using(lists=False)
     def clean_quotes(self):
         return quotes.clean_quotes(self.all_quotes)
 
-    @table_using()
+    @table_using(lists=False)
     def quarantine(self):
         return quotes.quarantine(self.all_quotes)
 
@@ -97,15 +97,15 @@ class Tables(Workspace):
     def book_contracts(self):
         return universe.book_contracts(self.books, self.hedge_universe)
 
-    @table_using()
+    @table_using(lists=False)
     def futures_panel(self):
         return panels.futures_panel(quotes.daily_closes(self.futures_quotes, ["ticker"], panels.FUTURES_FIELDS))
 
-    @table_using()
+    @table_using(lists=False)
     def index_series(self):
         return panels.index_series(self.index_quotes)
 
-    @table_using()
+    @table_using(lists=False)
     def misc_series(self):
         return panels.misc_series(self.aux_quotes)
 
@@ -114,7 +114,7 @@ class Tables(Workspace):
         closes = quotes.daily_closes(self.futures_quotes, ["ticker_root"], panels.FUTURES_FIELDS)
         return panels.futures_levels(closes, self.book_contracts)
 
-    @table_using()
+    @table_using(lists=False)
     def index_levels(self):
         return panels.index_levels(self.index_quotes)
 
@@ -122,7 +122,7 @@ class Tables(Workspace):
     def contract_returns(self):
         return self.contract_days if self.stores("contract_days") else panels.contract_returns(self.futures_levels)
 
-    @table_using()
+    @table_using(lists=False)
     def index_returns(self):
         return panels.index_returns(self.index_levels)
 
@@ -137,7 +137,7 @@ class Tables(Workspace):
 
     # Trend signals
 
-    @table_using("crossover_pair")
+    @table_using("crossover_pair", lists=False)
     def crossover_signal(self):
         return signals.crossover_signal(self.futures_panel, self.settings.crossover_pair)
 
@@ -175,7 +175,7 @@ class Tables(Workspace):
 
     # Benchmark replication
 
-    @table_using("crossover_pair", "vol_window")
+    @table_using("crossover_pair", "vol_window", lists=False)
     def sized_signals(self):
         return replication.sized_signals(self.crossover_signal, self.settings.vol_window)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hedgerow.settings import DEFAULTS, Settings
 from hedgerow.sources.folders import Folder, new_run_folder
-from hedgerow.sources.inputs import COLUMNS
+from hedgerow.sources.inputs import COLUMNS, LISTS
 from hedgerow.sources.stored import StoredTable
 
 
@@ -76,12 +76,13 @@ class Workspace:
         It is stamped with the settings it depends on and with the name, length and modification time of every input
         file, so it is not reused once any changes. ``apart_from`` names inputs that it does not claim to reflect.
         """
-        uses = getattr(getattr(type(self), name, None), "uses", ())
+        declared = getattr(type(self), name, None)
+        uses, unread = getattr(declared, "uses", ()), getattr(declared, "unread", ())
         settings = {key: repr(value) for key, value in asdict(self.settings).items() if uses is None or key in uses}
         inputs = {
             key: hashlib.sha256(json.dumps([self.data_dir, files]).encode()).hexdigest()
             for key, files in self.input_files.items()
-            if key not in apart_from
+            if key not in (*unread, *apart_from)
         }
         return StoredTable(self.spark, f"{self.out_dir}/{name}", inputs | settings, **options)
 
@@ -98,9 +99,10 @@ class Workspace:
 
 
 class _Table:
-    def __init__(self, define: Callable[[Workspace], DataFrame], uses: Sequence[str] | None):
+    def __init__(self, define: Callable[[Workspace], DataFrame], uses: Sequence[str] | None, unread: Sequence[str]):
         self.define = define
         self.uses = uses
+        self.unread = unread
 
     def __get__(self, workspace: Workspace | None, owner: type) -> "DataFrame | _Table":
         return self if workspace is None else workspace._resolve(self.define.__name__, self.define)
@@ -108,9 +110,12 @@ class _Table:
 
 def table(define: Callable[[Workspace], DataFrame]) -> DataFrame:
     """Declare a table of a `Workspace`. A stored copy is rebuilt when any setting changes."""
-    return _Table(define, uses=None)
+    return _Table(define, uses=None, unread=())
 
 
-def table_using(*settings: str) -> Callable[[Callable[[Workspace], DataFrame]], DataFrame]:
-    """Like `table`, for one that depends on no settings but those named, and so outlives changes to the rest."""
-    return lambda define: _Table(define, uses=settings)
+def table_using(*settings: str, lists: bool = True) -> Callable[[Callable[[Workspace], DataFrame]], DataFrame]:
+    """Like `table`, for one that depends on no settings but those named, and so outlives changes to the rest.
+
+    Without ``lists`` it is made from the feeds alone, and also outlives changes to the books and their ticker lists.
+    """
+    return lambda define: _Table(define, uses=settings, unread=() if lists else LISTS)

@@ -186,11 +186,12 @@ def test_an_input_edit_of_the_same_size_is_noticed(spark, tmp_path):
     for root in ("AB", "CD"):
         market.future(f"{root} Fut", date(2024, 1, 2), 100.0, 5.0)
     data_dir, size = market.write(tmp_path / "data"), lists.stat().st_size
-    Tables(spark, data_dir, tmp_path / "out").store("futures_levels")
+    Tables(spark, data_dir, tmp_path / "out").store("futures_levels", "futures_panel")
     pq.write_table(pq.read_table(lists).set_column(1, "ticker", [["CD"]]), lists)
     assert lists.stat().st_size == size
-    rerun = Tables(spark, data_dir, tmp_path / "out").store("futures_levels")
-    assert rerun.outcomes == {"futures_levels": "built"} and rerun.futures_levels.first().contract == "CD"
+    rerun = Tables(spark, data_dir, tmp_path / "out").store("futures_levels", "futures_panel")
+    assert rerun.outcomes == {"futures_levels": "built", "futures_panel": "reused"}
+    assert rerun.futures_levels.first().contract == "CD"
 
 
 @pytest.mark.parametrize("verify", [False, True])
