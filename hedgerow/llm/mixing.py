@@ -85,7 +85,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     n_blocks = quotas.agg(F.sum("n_blocks")).first()[0] or 0
     runs = split_quotas(quotas, max(math.ceil(n_blocks / settings.shard_blocks), 1), settings.seed)
     own_slots = F.sequence("first_slot", F.col("first_slot") + F.col("n_slots") - 1)
-    slots = runs.select("shard", "source_no", F.explode(own_slots).alias("slot"))
+    # The tree grows from one row, so unless they are stored Spark takes the slots for few enough to broadcast.
+    slots = materialize(runs.select("shard", "source_no", F.explode(own_slots).alias("slot")))
 
     shuffle_key = F.xxhash64(F.lit(settings.seed), "shard", "source_no", "epoch", "doc_id").alias("shuffle_key")
     placed = _stream_slots(documents, quotas, settings).join(slots, ["source_no", "slot"])
