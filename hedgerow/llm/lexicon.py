@@ -24,6 +24,8 @@ _STEM_LENGTHS = (8, 7, 6, 5, 4, 3)
 # The log-likelihood ratio that settles a single question, as against one that is asked of every token.
 _SINGLE_TEST_SUPPORT = 3.0
 
+_MIN_TOXIC_COUNT = 3
+
 
 @dataclass(frozen=True)
 class LexiconSettings:
@@ -121,7 +123,8 @@ def _choose_terms(
     """Settle terms from whole tokens down to their ``roots``, given their clean and toxic counts.
 
     A term that is clearly toxic, or clearly not, keeps its counts. The others pool theirs in their next shorter stem.
-    So rare inflections add up, but "tra" takes no blame for "trash".
+    So rare inflections add up, but "tra" takes no blame for "trash". A toxic term passes on a single count, which
+    adds up in a stem that has many toxic forms.
     """
     borderline = 1 / (1 + (1 - share) / (share * math.exp(settings.min_log_odds))) if share else 0
     toxic_terms, harmless, above_toxic = {}, [], set()
@@ -131,12 +134,14 @@ def _choose_terms(
             clean, toxic = pair.tolist()
             log_odds = math.log((toxic / share + settings.prior_count) / (clean / (1 - share) + settings.prior_count))
             needed = _SINGLE_TEST_SUPPORT if term in above_toxic else significant
-            if log_odds >= settings.min_log_odds and _support(clean, toxic, share) >= needed:
-                toxic_terms[term] = log_odds
+            leans = log_odds >= settings.min_log_odds
+            if leans and toxic >= _MIN_TOXIC_COUNT and _support(clean, toxic, share) >= needed:
+                toxic_terms[term], pair = log_odds, np.array([0, 1])
                 above_toxic.update(term[:length] for length in _STEM_LENGTHS)
-            elif log_odds < settings.min_log_odds and _support(clean, toxic, borderline) >= _SINGLE_TEST_SUPPORT:
+            elif not leans and _support(clean, toxic, borderline) >= _SINGLE_TEST_SUPPORT:
                 harmless.append(term)
-            elif term not in roots and len(stem := term[:-1][: _STEM_LENGTHS[0]]) in stems:
+                continue
+            if term not in roots and len(stem := term[:-1][: _STEM_LENGTHS[0]]) in stems:
                 stems[len(stem)][stem] += pair
     exceptions = (term for term in harmless if any(term[:length] in toxic_terms for length in _STEM_LENGTHS))
     return dict.fromkeys(exceptions, 0.0) | toxic_terms
