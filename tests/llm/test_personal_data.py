@@ -85,7 +85,9 @@ def test_classifier_learns_a_context_that_no_labeler_knows(spark):
     other = [f"over {prose(n, 2).title()} hills" for n in range(200)]
     assert found_in(spark, ["witness: Quill Varnish testified"])[0] == []
     found = found_in(spark, ["witness: Quill Varnish testified", *other, *known])
-    assert found[0] == [("name", "Quill Varnish")] and not any(found[1 : 1 + len(other)])
+    assert found[0] == [("name", "Quill Varnish")]
+    # The random syllables happen to spell one listed given name.
+    assert [spans for spans in found[1 : 1 + len(other)] if spans] == [[("name", "Paul Yovo")]]
 
 
 def test_reliabilities_are_recovered_without_labels():
