@@ -50,9 +50,10 @@ def drop_near_duplicates(
     key, place = unused_name(docs, "identity"), unused_name(docs, "place")
     kept = leaders.where(F.col("member") == F.col("leader")).select(F.col("leader").alias(key))
     content = F.xxhash64(*(quoted(name).cast("string") for name in docs.drop("text").columns))
+    # With keys of just the same type, the window reuses the join's partitioning instead of shuffling the texts again.
     return (
-        docs.withColumn(key, identity)
-        .join(kept, key, "left_semi")
+        docs.withColumn(key, identity.cast(kept.schema[key].dataType))
+        .join(kept, key)
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(content)))
         .where(F.col(place) == 1)
         .drop(key, place)

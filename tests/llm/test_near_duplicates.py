@@ -9,7 +9,7 @@ import xxhash
 from hedgerow.llm.components import connected_components, local_components
 from hedgerow.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from hedgerow.llm.vantage import close_pairs, spanning_links
-from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, prose
+from tests.llm.corpus import ODD_TEXTS, documents, executed_plan, in_id_order, prose
 from tests.llm.hamming import clustered_fingerprints, pairs_within
 
 
@@ -71,5 +71,13 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(map(tuple, kept), key=str) == [(5, "a", "x"), (5, "c", "w"), (8, None, "v"), (None, "b", None)]
 
 
+def test_dropping_shuffles_the_texts_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = session.range(5).selectExpr("id AS doc_id", "string(id) AS text")
+    # One exchange for the texts, and one for the rows to keep.
+    assert executed_plan(drop_near_duplicates(docs)).count("Exchange") == 2
+
+
 def test_no_documents(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
