@@ -16,16 +16,17 @@ from hedgerow.llm.expressions import quoted
 
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
+# A kernel's working arrays take up to some tens of times the size of its input.
+_SLICE_BYTES = 1 << 20
+
 # The seed of Spark's own xxhash64, so that SQL can reproduce a shingle's hash.
 _SHINGLE_SEED = 42
 
 
-def with_kernel_columns(
-    rows: DataFrame, source: Column, kernel: Kernel, schema: str, slice_bytes: int = 1 << 21
-) -> DataFrame:
+def with_kernel_columns(rows: DataFrame, source: Column, kernel: Kernel, schema: str) -> DataFrame:
     """Append the columns of ``schema``, which ``kernel`` computes from ``source``. They replace any of the same name.
 
-    Only ``source`` travels to Python. The kernel sees at most ``slice_bytes`` of it at a time, or one larger value.
+    Only ``source`` travels to Python. The kernel sees at most a megabyte of it at a time, or one larger value.
     """
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
@@ -33,19 +34,21 @@ def with_kernel_columns(
     @F.arrow_udf(fields)
     def run_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for values in _slices(batch, slice_bytes):
+            for values in _slices(batch):
                 columns = [pa.array(column, field.type) for column, field in zip(kernel(values), arrow_fields)]
                 yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
+            # Workers outlive their tasks, and would each hold on to the memory of their largest one.
+            pa.default_memory_pool().release_unused()
 
     others = map(quoted, rows.drop(*fields.names).columns)
     # Behind a generator the kernel runs once, however many later filters and projections read its columns.
     return rows.select(*others, F.inline(F.array(run_kernel(source))))
 
 
-def _slices(values: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
-    if len(values) > 1 and values.nbytes > max_bytes:
-        yield from _slices(values[: len(values) // 2], max_bytes)
-        yield from _slices(values[len(values) // 2 :], max_bytes)
+def _slices(values: pa.Array) -> Iterator[pa.Array]:
+    if len(values) > 1 and values.nbytes > _SLICE_BYTES:
+        yield from _slices(values[: len(values) // 2])
+        yield from _slices(values[len(values) // 2 :])
     elif len(values):
         yield values
 

@@ -18,9 +18,6 @@ from hedgerow.llm.pretokenize import BYTE_SPELLING, SPECIAL_MARK, WordSplitter,
 # Scanning a word's ranks anew for each merge is quadratic, so longer words make the same merges from a heap.
 _SHORT_WORD_BYTES = 96
 
-# The share of distinct words falls as a slice of texts grows, but a worker needs some forty times its size in memory.
-_SLICE_BYTES = 1 << 22
-
 _DELETED = -1
 
 
@@ -147,8 +144,7 @@ def encode_texts(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     tokens. Of equal ranks the leftmost merges first. Every row is encoded alone, so repeated rows repeat, other columns
     may be null, and no rows give no rows.
     """
-    schema = "token_ids array<int>"
-    return with_kernel_columns(docs, text_of(), lambda texts: [tokenizer.encode(texts)], schema, _SLICE_BYTES)
+    return with_kernel_columns(docs, text_of(), lambda texts: [tokenizer.encode(texts)], "token_ids array<int>")
 
 
 def decode_tokens(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
@@ -166,4 +162,4 @@ def encode_and_decode(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
         token_ids = tokenizer.encode(texts)
         return [token_ids, tokenizer.decode(token_ids)]
 
-    return with_kernel_columns(docs, text_of(), round_trip, "token_ids array<int>, decoded string", _SLICE_BYTES)
+    return with_kernel_columns(docs, text_of(), round_trip, "token_ids array<int>, decoded string")
