@@ -33,7 +33,7 @@ _MOST_VERSIONS = 8
 class Layout:
     """How rows are arranged in files, so that a reader who wants few of them can skip the rest."""
 
-    #: SQL expressions. Each file holds one sorted range of them, which its Parquet statistics give away.
+    #: SQL expressions by which each file is sorted, so that Parquet statistics rule out most of its pages.
     order: Sequence[str] = ()
     #: Whether each year of ``trade_date`` has a folder of its own.
     by_year: bool = False
@@ -175,9 +175,9 @@ class StoredTable:
 
     def _add_version(self, rows: DataFrame, onto: list[_Version], keys: Sequence[str] = ()) -> DataFrame:
         path, (order, by_year) = self.next_version_path(), astuple(self._layout)
-        arranged = rows.withColumn(_YEAR, F.year("trade_date")) if by_year else rows
+        arranged = rows.withColumn(_YEAR, F.year("trade_date")).hint("rebalance", _YEAR) if by_year else rows
         if order:
-            arranged = arranged.repartitionByRange(*map(F.expr, order)).sortWithinPartitions(*map(F.expr, order))
+            arranged = arranged.sortWithinPartitions(*map(F.expr, order))
         arranged.write.parquet(path, partitionBy=_YEAR if by_year else None)
 
         name, parent = path.rpartition("/")[2], onto[-1].name if onto else None
