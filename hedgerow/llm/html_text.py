@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from hedgerow.llm.batches import with_kernel_columns
 from hedgerow.llm.expressions import text_of
+from hedgerow.llm.html_style import HIDING, StyleSheet
 from hedgerow.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, parse_html
 
 # From the default style sheet: elements that are never shown, that keep their white space, and that have margins.
@@ -34,8 +35,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks begin new lines, and paragraphs, headings, lists and tables are set off by a blank one. List items get
     bullets or numbers and are indented by depth. Table cells are padded into columns, with `` | `` between them.
-    Scripts, styles, comments, closed dialogs and details, and whatever ``hidden`` or an inline style hides are left
-    out. Style sheets are not applied, and navigation and footers stay, being visible.
+    Scripts, styles, comments, closed dialogs and details, and whatever ``hidden``, an inline style or a plain rule
+    of the page's own style sheets hides are left out. Linked sheets are not fetched. Navigation and footers stay, being
+    visible.
 
     A null or empty page has an empty text, and a page without a title a null title; of several titles the first counts.
     Every row is rendered alone and nothing is shuffled, so repeated rows repeat, other columns may be null, and no rows
@@ -50,9 +52,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def render_html(markup: str) -> tuple[str | None, str]:
     """One page's title and visible text."""
-    root, page = parse_html(markup), _Page()
+    root = parse_html(markup)
+    page = _Page(StyleSheet(_raw_texts(root, "style")))
     page.render(root, _Style())
-    return next(_titles(root), None), "\n".join(page.lines())
+    titles = (" ".join(title.split()) for title in _raw_texts(root, "title"))
+    return next(titles, None), "\n".join(page.lines())
 
 
 class _Style(NamedTuple):
@@ -65,7 +69,8 @@ class _Style(NamedTuple):
 class _Page:
     """Text being laid out. Breaks and spaces wait until more text follows, so that neighbouring ones collapse."""
 
-    def __init__(self):
+    def __init__(self, sheet: StyleSheet):
+        self._sheet = sheet
         self._pieces: list[str] = []
         self._breaks, self._space = 0, False
         self._indent, self._first_line_indent = "", ""
@@ -79,7 +84,7 @@ class _Page:
             if style.visible:
                 self._write_lines(node.split("\n")) if style.preformatted else self._write_flowing(node)
             return
-        declared = _declarations(node)
+        declared = self._sheet.declarations(node)
         if _is_hidden(node, declared):
             return
         style, margin = _inherit(style, node, declared), self._margin(node.tag, declared.get("display", ""))
@@ -151,12 +156,12 @@ class _Page:
         for child in parent.children:
             if isinstance(child, str) or not (child.tag in CELLS | ROW_GROUPS or child.tag in ("form", "tr")):
                 self.render(child, style)
-            elif not _is_hidden(child, declared := _declarations(child)):
+            elif not _is_hidden(child, declared := self._sheet.declarations(child)):
                 inner = _inherit(style, child, declared)
                 if child.tag == "tr" or not rows:
                     rows.append([])
                 if child.tag in CELLS:
-                    content = _Page()
+                    content = _Page(self._sheet)
                     content.render(child, inner)
                     columns = min(max(_number(child, "colspan", 1), 1), _MAX_SPANNED_COLUMNS)
                     rows[-1].append(_Cell(content.lines(), columns, _number(child, "rowspan", 1)))
@@ -223,13 +228,6 @@ def _width(text: str) -> int:
     return sum(1 + (unicodedata.east_asian_width(each) in "WF") for each in text if not unicodedata.combining(each))
 
 
-def _declarations(element: Element) -> dict[str, str]:
-    if "style" not in element.attributes:
-        return {}
-    pairs = (each.partition(":") for each in element.attributes["style"].lower().replace("!important", "").split(";"))
-    return {name.strip(): value.strip() for name, _, value in pairs}
-
-
 def _is_hidden(element: Element, declared: dict[str, str]) -> bool:
     if element.tag in _NEVER_SHOWN or element.tag == "dialog" and "open" not in element.attributes:
         return True
@@ -238,7 +236,7 @@ def _is_hidden(element: Element, declared: dict[str, str]) -> bool:
 
 def _inherit(style: _Style, element: Element, declared: dict[str, str]) -> _Style:
     if "visibility" in declared:
-        style = style._replace(visible=declared["visibility"] not in ("collapse", "hidden"))
+        style = style._replace(visible=declared["visibility"] not in HIDING["visibility"])
     if "white-space" in declared or element.tag in _PREFORMATTED:
         style = style._replace(preformatted=declared.get("white-space", "pre").startswith("pre"))
     return style
@@ -249,9 +247,12 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(digits[1]) if digits else default
 
 
-def _titles(element: Element) -> Iterator[str]:
+def _raw_texts(element: Element, tag: str) -> Iterator[str]:
+    """The contents of the page's own titles or style sheets. Those for print or for some screens only are left out."""
     for child in element.children:
-        if isinstance(child, Element) and child.tag == "title":
-            yield " ".join("".join(child.children).split())
-        elif isinstance(child, Element) and child.tag != "svg":
-            yield from _titles(child)
+        if isinstance(child, str) or child.tag in ("svg", "template"):
+            continue
+        if child.tag != tag:
+            yield from _raw_texts(child, tag)
+        elif child.attributes.get("media", "").strip().lower() in ("", "all", "screen"):
+            yield "".join(child.children)

@@ -35,6 +35,34 @@ def test_layout_worked_by_hand(markup, text):
     assert render_html(markup)[1] == text
 
 
+@pytest.mark.parametrize(
+    ("sheet", "body", "text"),
+    [
+        (".ad, #pop, ASIDE {display: none}", "<p class='big ad'>x<p id=pop>x<aside>x</aside><p class=Ad>a", "a"),
+        ("#k{display:flex} p.c{display:none} .c{display:flex}", "<i class=c>a<p class=c>x<p class=c id=k>b", "a b"),
+        (".c{display:none} .d{display:block} .e{display:none}", "<p class='d c'>a<p class='e d'>x", "a"),
+        (".c{display:none}", "<p class=c style='display:block'>a", "a"),
+        (".c{display:none !important; display:block}", "a<p class=c style='display:block'>x", "a"),
+        (".c{visibility:hidden} b{visibility:visible}", "<table><td class=c>x<b>a</b></table>", "a"),
+        ("@import 'f'; .c{display:none} /* p{display:none} */ i{display:none", "<p class=c>x<p>a<i>x", "a"),
+        ("@media print {.c{display:none}} nav .d, p:empty {display:none}", "<p class=c>a<p class=d>b", "a b"),
+        (".c,.d{display:none} .on>.c{display:block}", "<p class=c>a<p class=d>x", "a"),
+        (".c{display:none} @media (min-width: 9px) {.c{display:flex}}", "<p class=c>a", "a"),
+        ("body{display:none} div{display:inline} }}", "<body><div>a</div><div>b</div>", "a b"),
+        ("", "<style media=print>p{display:none}</style><template><style>p{display:none}</style></template><p>a", "a"),
+    ],
+)
+def test_style_sheets_hide_only_what_is_surely_hidden(sheet, body, text):
+    for markup in (f"<style>{sheet}</style>{body}", f"{body}<style>{sheet}</style>"):
+        assert render_html(markup)[1].split() == text.split()
+
+
+def test_large_style_sheets():
+    sheet = "".join(f".c{n},p.c{n}{{display:{('block', 'none')[n % 2]}}}" for n in range(20_000)) + "x" * 500_000
+    body = "".join(f"<p class=c{n}>{n}" for n in range(20_000))
+    assert render_html(f"<style>{sheet}</style>{body}")[1].split() == list(map(str, range(0, 20_000, 2)))
+
+
 def test_tag_soup_loses_no_visible_word():
     draw = random.Random(1)
     tags = "a b br caption dd div form h1 li ol option p pre span table tbody td th tr ul".split()
