@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hedgerow.llm.expressions import bind, uniform
+from hedgerow.llm.expressions import bind, running, uniform
 
 # By Hoeffding's bound, a hypergeometric count strays further than sqrt(20 n) from its mean with a chance below 1e-17.
 _TAIL_FACTOR = 20
@@ -11,8 +11,6 @@ _TAIL_FACTOR = 20
 # The nodes double with each level, and are dealt out to the tasks anew after so many levels.
 _LEVELS_PER_STAGE = 8
 
-_RUNS = "array<struct<source_no: long, first_slot: long, n_slots: long>>"
-
 
 def split_quotas(quotas: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """From ``source_no, n_blocks``: the run of each source's slots that each shard gets.
@@ -57,6 +55,34 @@ def hypergeometric(good: Column, bad: Column, draws: Column, key: Column) -> Col
     return F.aggregate(F.sequence(lowest, highest), start, visit)["count"]
 
 
+def multivariate_hypergeometric(sizes: Column, draws: Column, key: Column) -> Column:
+    """How many items of each kind are among ``draws`` taken without replacement from kinds of these ``sizes``.
+
+    The draws are split between the two halves of the kinds, then between the halves of each half, and so on. Each
+    level is one pass over an array, so n kinds take n log n steps.
+    """
+
+    def split_all(urn: Column) -> Column:
+        def items_before(kind: Column) -> Column:
+            return F.coalesce(F.get(urn["ends"], F.least(kind, F.size(urn["ends"])) - 1), F.lit(0))
+
+        def halve(counts: Column, level: Column) -> Column:
+            def split(count: Column, span: Column) -> Column:
+                low, middle, high = (items_before(F.call_function("shiftleft", 2 * span + n, level)) for n in range(3))
+                halves = F.array(middle - low, high - middle, F.xxhash64(urn["key"], level, span))
+                lower = bind(halves, lambda bound: hypergeometric(bound[0], bound[1], count, bound[2]))
+                return bind(lower, lambda drawn: F.array(drawn, count - drawn))
+
+            return F.flatten(F.transform(counts, split))
+
+        top = F.log2(F.greatest(F.size(urn["ends"]) - 1, F.lit(1)) + 0.5).cast("int")
+        counts = F.aggregate(F.sequence(top, F.lit(0), F.lit(-1)), F.array(urn["draws"]), halve)
+        return F.slice(counts, 1, F.size(urn["ends"]))
+
+    ends = running(sizes, lambda a, b: a + b)
+    return bind(F.struct(ends.alias("ends"), draws.cast("long").alias("draws"), key.alias("key")), split_all)
+
+
 def _run(source_no: Column, first_slot: Column, n_slots: Column) -> Column:
     return F.struct(source_no.alias("source_no"), first_slot.alias("first_slot"), n_slots.alias("n_slots"))
 
@@ -67,30 +93,19 @@ def _children(seed: int) -> Column:
     left_shards = F.shiftright(n_shards, 1)
     total = F.aggregate(runs, F.lit(0).cast("long"), lambda so_far, run: so_far + run["n_slots"])
 
-    def urn(wanted: Column, left_in_urn: Column, drawn: Column) -> Column:
-        return F.struct(wanted.alias("wanted"), left_in_urn.alias("left_in_urn"), drawn.alias("drawn"))
-
-    def draw(before: Column, run: Column) -> Column:
-        """One source's count, given those of the sources before it."""
-        others = before["left_in_urn"] - run["n_slots"]
-        key = F.xxhash64(F.lit(seed), shard, n_shards, run["source_no"])
-
-        def after(count: Column) -> Column:
-            taken = _run(run["source_no"], run["first_slot"], count)
-            return urn(before["wanted"] - count, others, F.concat(before["drawn"], F.array(taken)))
-
-        return bind(hypergeometric(run["n_slots"], others, before["wanted"], key), after)
-
     def node(first: Column, count: Column, own_runs: Column) -> Column:
         filled = F.filter(own_runs, lambda run: run["n_slots"] > 0)
         return F.struct(first.alias("shard"), count.alias("n_shards"), filled.alias("runs"))
 
+    def head(run: Column, taken: Column) -> Column:
+        return _run(run["source_no"], run["first_slot"], taken)
+
     def rest(run: Column, taken: Column) -> Column:
-        return _run(run["source_no"], run["first_slot"] + taken["n_slots"], run["n_slots"] - taken["n_slots"])
+        return _run(run["source_no"], run["first_slot"] + taken, run["n_slots"] - taken)
 
-    def both(left_runs: Column) -> Column:
-        right = node(shard + left_shards, n_shards - left_shards, F.zip_with(runs, left_runs, rest))
-        return F.array(node(shard, left_shards, left_runs), right)
+    def both(drawn: Column) -> Column:
+        right = node(shard + left_shards, n_shards - left_shards, F.zip_with(runs, drawn, rest))
+        return F.array(node(shard, left_shards, F.zip_with(runs, drawn, head)), right)
 
-    full_urn = urn(F.call_function("div", total * left_shards, n_shards), total, F.array().cast(_RUNS))
-    return bind(F.aggregate(runs, full_urn, draw)["drawn"], both)
+    wanted, key = F.call_function("div", total * left_shards, n_shards), F.xxhash64(F.lit(seed), shard, n_shards)
+    return bind(multivariate_hypergeometric(runs["n_slots"], wanted, key), both)

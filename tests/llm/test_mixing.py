@@ -1,13 +1,13 @@
 import math
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import groupby, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hedgerow.llm.mixing import MixSettings, cyclic_weights, mix_documents, plan_mix
-from hedgerow.llm.quota_tree import hypergeometric, split_quotas
+from hedgerow.llm.quota_tree import hypergeometric, multivariate_hypergeometric, split_quotas
 from tests.llm.corpus import documents, in_id_order, runs_python
 
 SMALL_SHARDS = MixSettings(block_words=40, shard_blocks=25)
@@ -32,6 +32,22 @@ def test_hypergeometric_draws_follow_the_distribution(spark, good, bad, draws):
     assert np.cumsum([seen.get(k, 0) / 8000 for k in counts]) == pytest.approx(np.cumsum(exact), abs=0.02)
 
 
+@pytest.mark.parametrize(("sizes", "draws"), [([3, 0, 4, 1, 2], 4), ([2, 3], 2), ([5], 3), ([], 0)])
+def test_joint_draws_follow_the_distribution(spark, sizes, draws):
+    drawn = multivariate_hypergeometric(F.lit(sizes).cast("array<long>"), F.lit(draws), F.col("id"))
+    seen = Counter(tuple(row[0]) for row in spark.range(8000).select(drawn).collect())
+    possible = [counts for counts in product(*(range(size + 1) for size in sizes)) if sum(counts) == draws]
+    exact = {counts: math.prod(map(math.comb, sizes, counts)) / math.comb(sum(sizes), draws) for counts in possible}
+    assert {counts: n / 8000 for counts, n in seen.items()} == pytest.approx(exact, abs=0.015)
+
+
+def test_tree_deals_very_many_sources(spark):
+    quotas = spark.range(100_000).selectExpr("id AS source_no", "id % 3 + 1 AS n_blocks")
+    runs = split_quotas(quotas, 4).toArrow()
+    assert np.array_equal(np.bincount(runs["source_no"], runs["n_slots"]), np.arange(100_000) % 3 + 1)
+    assert np.ptp(np.bincount(runs["shard"], runs["n_slots"], minlength=4)) <= 1
+
+
 @pytest.mark.parametrize("n_shards", [1, 300])
 def test_tree_deals_every_block_once_into_even_shards(spark, n_shards):
     quotas = {1: 9000, 2: 3001, 3: 1, 4: 0}
