@@ -20,6 +20,12 @@ from hedgerow.llm.batches import offsets_of, string_bytes, with_kernel_columns
 from hedgerow.llm.expressions import text_of
 from hedgerow.llm.tables import materialize
 
+# A range of turns that holds more parts than this is crowded: its turn numbers repeat, so they alone cannot split it.
+_CROWDED_PARTS = 8
+
+# So much of a text decides which task formats a row of a crowded range. The text itself is kept whole.
+_ROUTING_CHARS = 16
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -72,29 +78,32 @@ class ChatTemplate:
             yield re.escape(initial), "|".join(re.escape(control[1:]) for control in controls)
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate(), max_turns: int = 4096) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), max_turns: int = 4096, max_bytes: int = 8 << 20
+) -> DataFrame:
     """Turn rows of ``conv_id, turn, role, text`` into one training text per conversation.
 
     Returns ``conv_id, part, n_turns, formatted, loss_spans``. The spans are the texts of the trained roles, as code
     point positions in ``formatted``, end exclusive. ``part`` is null, unless the conversation has more than
-    ``max_turns`` rows. It is then spread over tasks by ranges of ``turn`` and comes in several rows, which make the
-    whole text when joined in the order of ``part``.
+    ``max_turns`` rows or reaches ``max_bytes``. It is then spread over tasks by ranges of its rows and comes in several
+    parts, which make the whole text when joined in the order of ``part``. A part exceeds ``max_bytes`` of roles and
+    texts by less than one turn.
 
     Rows go by turn, null last, and then by role and text. Repeated rows are all kept. A null role or text is empty,
     and the rows without ``conv_id`` are one conversation. No text is cut, other columns are ignored, and no rows give
     no rows.
     """
+    if min(max_turns, max_bytes) < 1:
+        raise ValueError("a part holds at least one turn and one byte")
     rows = turns.select("conv_id", "turn", text_of("role").alias("role"), text_of().alias("text"))
-    oversized = materialize(rows.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > max_turns))
-    last_block = F.lit((1 << 63) - 1)
-    block = F.coalesce(F.call_function("div", F.col("turn").cast("long"), F.lit(max_turns)), last_block)
-    blocks = rows.join(oversized, F.col("conv_id").eqNullSafe(F.col("long_id")), "left").select(
-        *rows.columns, F.when(F.col("count").isNotNull(), block).alias("block")
-    )
+    rows = rows.withColumn("n_bytes", F.octet_length("role").cast("long") + F.octet_length("text"))
     order = Window.partitionBy("conv_id", "block").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    bytes_before = F.sum("n_bytes").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n_bytes")
+    run = F.floor((F.col("place") - 1) / max_turns) + F.floor(F.col("bytes_before") / max_bytes)
     parts = (
-        blocks.withColumn("place", F.row_number().over(order))
-        .groupBy("conv_id", "block", F.floor((F.col("place") - 1) / max_turns).alias("run"))
+        _with_blocks(rows, max_turns, max_bytes)
+        .withColumns({"place": F.row_number().over(order), "bytes_before": bytes_before})
+        .groupBy("conv_id", "block", run.alias("run"))
         .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
         .select("conv_id", F.when(F.col("block").isNotNull(), F.struct("block", "run")).alias("part"), "turns")
     )
@@ -102,6 +111,24 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     return with_kernel_columns(parts, F.col("turns"), partial(_assemble, template=template), schema).drop("turns")
 
 
+def _with_blocks(rows: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:
+    """Add ``block``, which cuts an oversized conversation into ranges that sort as their rows do, and is else null."""
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1))
+    turn_range = F.call_function("div", turn, F.lit(max_turns))
+    ranges = rows.groupBy(F.col("conv_id").alias("long_id"), turn_range)
+    sizes = ranges.agg(F.count("*").alias("n_rows"), F.sum("n_bytes").alias("n_bytes"))
+    verdicts = sizes.groupBy("long_id").agg(
+        ((F.sum("n_rows") > max_turns) | (F.sum("n_bytes") >= max_bytes)).alias("oversized"),
+        (F.max("n_rows") > _CROWDED_PARTS * max_turns).alias("crowded"),
+    )
+    block = F.struct(
+        F.when(F.col("crowded"), turn).otherwise(turn_range).alias("turn"),
+        F.when(F.col("crowded"), F.array("role", F.substring("text", 1, _ROUTING_CHARS))).alias("tie"),
+    )
+    marked = rows.join(materialize(verdicts.where("oversized")), F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+    return marked.select(*rows.columns, F.when(F.col("oversized"), block).alias("block"))
+
+
 def _assemble(conversations: pa.Array, template: ChatTemplate) -> list:
     turns = conversations.flatten()
     n_turns = pc.list_value_length(conversations).to_numpy()

@@ -61,5 +61,22 @@ def test_odd_conversations_read_back_whole(spark, max_turns):
         assert row.turns_sha256 == sha256("".join(f"{role}\n{text}\n" for role, text in own))
 
 
+def test_heavy_conversations_come_in_parts_of_bounded_size(spark):
+    rows = [(1, turn, "assistant", "é" * 20 * turn) for turn in range(12)] + [(2, 0, "user", "x" * 296), (2, 1, "", "")]
+    turns = spark.createDataFrame(rows, SCHEMA)
+    parts = format_conversations(turns, max_bytes=300)
+    for part in parts.collect():
+        assert sum(len(f"{role}{text}".encode()) for role, text in TEMPLATE.parse(part.formatted)[:-1]) < 300
+    assert sorted(digest_formatted(parts).collect()) == sorted(digest_formatted(format_conversations(turns)).collect())
+
+
+def test_rows_that_share_a_turn_number_are_spread_over_tasks(spark):
+    rows = [(None, (0, 1, None)[n % 3], ("user", "assistant")[n % 2], f"{n % 50}é" * (n % 11)) for n in range(600)]
+    turns = spark.createDataFrame(rows, SCHEMA)
+    parts = format_conversations(turns, max_turns=10).orderBy("part").collect()
+    assert len({str(row.part.block) for row in parts}) > 100
+    assert "".join(row.formatted for row in parts) == format_conversations(turns).first().formatted
+
+
 def test_no_turns(spark):
     assert digest_formatted(format_conversations(spark.createDataFrame([], SCHEMA))).collect() == []
