@@ -74,23 +74,32 @@ def compare_edits(edits: DataFrame, radius: int = 3) -> DataFrame:
 
     Returns per document ``n_chars``, ``edited_sha256``, both fingerprints in hexadecimal, the `likeness` of its
     fingerprint to the edited one (``near_edited``) and to that of document ``next_id`` (``near_next``, null if there is
-    none), and ``n_neighbours``, the other documents within ``radius`` bits. Null texts are empty.
+    none), and ``n_neighbours``, the other documents within ``radius`` bits.
+
+    Null texts are empty, and repeated rows count once. Different texts under one ``doc_id``, null included, each get
+    their row, and as a next document they stand for the one with the smallest fingerprint. Other columns are ignored,
+    and no rows give no rows.
     """
-    versions = edits.select("doc_id", F.posexplode(F.array(text_of(), text_of("edited_text"))).alias("version", "text"))
-    prints = simhash_fingerprints(versions, ["doc_id", "version"]).select(
+    texts = [text_of(), text_of("edited_text")]
+    content = F.xxhash64(*texts).alias("content")
+    versions = edits.select("doc_id", content, F.array(*texts).alias("texts"))
+    versions = versions.select("doc_id", "content", F.posexplode("texts").alias("version", "text"))
+    prints = simhash_fingerprints(versions, ["doc_id", "content", "version"]).select(
         "doc_id",
+        "content",
         F.when(F.col("version") == 0, F.col("fingerprint")).alias("fingerprint"),
         F.when(F.col("version") == 1, F.col("fingerprint")).alias("edited"),
     )
     facts = edits.select(
         "doc_id",
+        content,
         "next_id",
         F.length(text_of()).cast("long").alias("n_chars"),
         F.sha2(text_of("edited_text"), 256).alias("edited_sha256"),
     )
     both = facts.unionByName(prints, allowMissingColumns=True)
-    summary = materialize(both.groupBy("doc_id").agg(*(F.min(name).alias(name) for name in both.columns[1:])))
-    following = summary.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("following"))
+    summary = materialize(both.groupBy("doc_id", "content").agg(*(F.min(c).alias(c) for c in both.columns[2:])))
+    following = summary.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("fingerprint").alias("following"))
     return (
         summary.join(following, "next_id", "left")
         .join(materialize(count_neighbours(summary, radius)), "fingerprint")

@@ -48,6 +48,13 @@ def test_likeness_follows_the_shared_text(spark):
     assert (empty.fingerprint, empty.n_chars, empty.near_edited, empty.near_next) == ("0" * 16, 0, 1, None)
 
 
+def test_texts_that_share_an_id_keep_their_own_fingerprints(spark):
+    texts = [prose(1, 50), prose(1, 50), prose(2, 90), prose(3, 9), prose(4, 9)]
+    edits = documents(spark, texts, doc_id=[1, 1, 1, None, None], edited_text=texts, next_id=[1] * 5, content=texts)
+    found = sorted((row.n_chars, int(row.fingerprint, 16), row.near_edited) for row in compare_edits(edits).collect())
+    assert found == sorted((len(text), weighted_simhash(text), 1) for text in set(texts))
+
+
 def test_no_documents_and_no_id(spark):
     assert close_fingerprints(simhash_fingerprints(documents(spark, []))).collect() == []
     nameless = simhash_fingerprints(documents(spark, ["a", ""], doc_id=[1, None]))
