@@ -32,8 +32,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit a model to the whole texts of a bounded sample of the documents that ``labels`` (``doc_id, toxic``) covers.
 
-    Labels other than 0 and 1 and rows without ``doc_id`` are ignored, and of conflicting labels 1 wins. Copies and
-    near copies count once, and a null text is empty. Without examples of both classes the model finds no passages.
+    Labels other than 0 and 1 and rows without ``doc_id`` are ignored, and of conflicting labels 1 wins. Copies, near
+    copies and rows that share an id count once, and a null text is empty. Without examples of both classes the model
+    finds no passages.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
@@ -54,9 +55,10 @@ def train_toxicity_model(
 
 
 def _without_copies(sample: DataFrame, settings: TrainingSettings) -> DataFrame:
-    """``text, toxic, fold`` for one document of those that share a min-hash.
+    """``text, toxic, fold`` for one row of those that share a ``doc_id`` or a min-hash.
 
-    A thousand copies of one toxic text would otherwise make all its harmless words look toxic.
+    A thousand copies of one toxic text would otherwise make all its harmless words look toxic, and an id that many rows
+    share would lift the sample above its bound.
     """
 
     def min_hashes(texts: pa.Array) -> np.ndarray:
@@ -70,7 +72,7 @@ def _without_copies(sample: DataFrame, settings: TrainingSettings) -> DataFrame:
     sketched = with_kernel_columns(sample, F.col("text"), min_hashes, ", ".join(f"{name} long" for name in sketch))
     sketched = materialize(sketched.withColumn("row_no", F.monotonically_increasing_id()))
     survivors = sketched.select("doc_id", "toxic", *sketch, "row_no")
-    for name in sketch:
+    for name in ("doc_id", *sketch):
         survivors = survivors.groupBy("toxic", name).agg(F.min(F.struct("*")).alias("first")).select("first.*")
     examples = sketched.join(materialize(survivors.select("row_no")), "row_no", "left_semi")
     return examples.select("text", "toxic", F.pmod(sketch[0], F.lit(settings.n_folds)).cast("int").alias("fold"))

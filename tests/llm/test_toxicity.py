@@ -75,6 +75,13 @@ def test_odd_rows(spark, model):
     assert score_toxicity(docs.limit(0), model).collect() == []
 
 
+def test_an_id_that_many_rows_share_is_one_example(spark):
+    texts = [f"{prose(n, 30)} {'bystander' * (n < 100)}" for n in range(300)]
+    docs = documents(spark, texts, doc_id=[max(n, 99) for n in range(300)])
+    labels = spark.createDataFrame([(n, int(n == 99)) for n in range(99, 300)], LABELS)
+    assert train_toxicity_model(docs, labels).lexicon.log_odds == {}
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0), (2, 0)]])
 def test_without_toxic_examples_nothing_is_rejected(spark, labels):
     docs = documents(spark, [None, "blarf", prose(1, 50)])
