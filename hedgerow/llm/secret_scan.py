@@ -96,7 +96,8 @@ def labelled_samples(docs: DataFrame, max_docs: int = 2000, samples_per_kind: in
     worded = made_up.unionByName(drawn.select(F.split(F.lower("phrase"), " ").alias("words")))
 
     identifiers = worded.select(_identifier(F.col("words")).alias("text"))
-    dates = numbers.where("id % 20 = 0").select(F.date_from_unix_date(F.col("id").cast("int")).cast("string"))
+    days = docs.sparkSession.range(0, samples_per_kind, 20)
+    dates = days.select(F.date_from_unix_date(F.col("id").cast("int")).cast("string"))
     ordinary = identifiers.union(dates).withColumn("is_secret", F.lit(False))
     secret = numbers.select(_random_string(F.col("id")).alias("text"), F.lit(True).alias("is_secret"))
     return ordinary.unionByName(secret)
