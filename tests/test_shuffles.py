@@ -5,6 +5,7 @@ import re
 import pytest
 
 from hedgerow.catalog import JOBS
+from hedgerow.operators import curves
 from hedgerow.operators.blocks import book_days
 from hedgerow.plans.tables import LEVELS, PANELS, Tables
 from hedgerow.session import sized_session
@@ -15,6 +16,8 @@ BOOK_TABLES = [
     "constant_basis_return",
     "matched_legs",
     "trend_portfolio",
+    "panel_returns",
+    "sharpe_vs_gap",
 ]
 
 
@@ -84,3 +87,11 @@ def test_blocks_give_the_rows_of_plain_joins(spark, whole_books):
 @pytest.mark.parametrize("name", BOOK_TABLES)
 def test_a_table_shuffles_no_daily_rows_of_books(tables, shuffled, name):
     assert not [columns for columns in shuffled(getattr(tables, name)) if {"book_id", "trade_date"} <= columns]
+
+
+@pytest.mark.parametrize("whole_books", [True, False])
+def test_comparisons_are_the_same_for_small_and_large_books(spark, awkward_dir, whole_books):
+    panel, picks = (spark.createDataFrame(defined(awkward_dir, n)) for n in ("panel_returns", "logistic_selection"))
+    chosen = picks.join(panel, ["book_id", "trade_date", "contract"], "left")
+    compared = curves.short_leg_comparison(panel, chosen, whole_books=whole_books)
+    assert_same_rows(compared, defined(awkward_dir, "score_short_leg"))
