@@ -18,6 +18,9 @@ BOOK_TABLES = [
     "trend_portfolio",
     "panel_returns",
     "sharpe_vs_gap",
+    "short_breadth",
+    "short_duration",
+    "trend_short_leg",
 ]
 
 
