@@ -22,6 +22,9 @@ BOOK_TABLES = [
     "short_duration",
     "trend_short_leg",
 ]
+BOOK_JOBS = [
+    "hedge_rule_league",
+]
 
 
 @pytest.fixture(scope="module")
@@ -98,3 +101,9 @@ def test_comparisons_are_the_same_for_small_and_large_books(spark, awkward_dir,
     chosen = picks.join(panel, ["book_id", "trade_date", "contract"], "left")
     compared = curves.short_leg_comparison(panel, chosen, whole_books=whole_books)
     assert_same_rows(compared, defined(awkward_dir, "score_short_leg"))
+
+
+@pytest.mark.parametrize("job", BOOK_JOBS)
+def test_a_job_shuffles_no_daily_rows_of_books(tables, shuffled, job):
+    rows = JOBS[job](tables.spark, tables.data_dir, out_dir=tables.out_dir)
+    assert not [columns for columns in shuffled(rows) if {"book_id", "trade_date"} <= columns]
