@@ -64,7 +64,7 @@ def test_large_feeds_get_more_partitions_and_leave_the_callers_session_alone(tab
     assert tables.spark.conf.getAll == before
 
 
-@pytest.mark.parametrize("job", ["basis_backtest"])
+@pytest.mark.parametrize("job", ["basis_backtest", "rule_win_rates"])
 def test_a_sized_session_gives_the_same_rows(spark, awkward_dir, feeds_of_twelve_partitions, job):
     rows = JOBS[job](spark, awkward_dir)
     assert rows.sparkSession.conf.get("spark.sql.shuffle.partitions") == "12"
