@@ -24,6 +24,7 @@ BOOK_TABLES = [
 ]
 BOOK_JOBS = [
     "hedge_rule_league",
+    "rule_trading_costs",
 ]
 
 
