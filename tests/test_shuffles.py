@@ -25,6 +25,7 @@ BOOK_TABLES = [
 BOOK_JOBS = [
     "hedge_rule_league",
     "rule_trading_costs",
+    "rule_edge_bootstrap",
 ]
 
 
