@@ -26,6 +26,7 @@ BOOK_JOBS = [
     "hedge_rule_league",
     "rule_trading_costs",
     "rule_edge_bootstrap",
+    "basis_tail_risk",
 ]
 
 
