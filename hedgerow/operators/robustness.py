@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hedgerow.functions.series import through_today
 from hedgerow.functions.statistics import sharpe_ratio
 from hedgerow.operators.basis import BASIS_RETURN
-from hedgerow.operators.combine import fan_out
+from hedgerow.operators.combine import fan_out, spread
 from hedgerow.operators.hedges import with_bounded_weights
 from hedgerow.operators.ranking import BOOK_DAY, OVER_BOOK_DAY
 from hedgerow.operators.selection import rule_scores
@@ -91,7 +91,7 @@ def regime_performance(common_basis: DataFrame, books: DataFrame, misc_series: D
     in_order = through_today(Window.partitionBy("book_id").orderBy("trade_date", F.asc_nulls_last("hedge_rule")))
     return (
         common_basis.select(*BOOK_DAY, "hedge_rule", "basis_rtn")
-        .unionByName(readings, allowMissingColumns=True)
+        .unionByName(spread(readings, "book_id"), allowMissingColumns=True)
         .withColumn("vol", F.last("vol", ignorenulls=True).over(in_order))
         .where("hedge_rule IS NOT NULL AND vol IS NOT NULL")
         .selectExpr("*", f"max(IF(hedge_rule = 'match', basis_rtn, NULL)) {OVER_BOOK_DAY} AS match_rtn")

@@ -110,3 +110,7 @@ def test_comparisons_are_the_same_for_small_and_large_books(spark, awkward_dir,
 def test_a_job_shuffles_no_daily_rows_of_books(tables, shuffled, job):
     rows = JOBS[job](tables.spark, tables.data_dir, out_dir=tables.out_dir)
     assert not [columns for columns in shuffled(rows) if {"book_id", "trade_date"} <= columns]
+
+
+def test_volatility_goes_to_the_returns_which_stay_in_place(tables, shuffled):
+    assert not [columns for columns in shuffled(tables.regime_performance) if "hedge_rule" in columns]
