@@ -27,6 +27,7 @@ BOOK_JOBS = [
     "rule_trading_costs",
     "rule_edge_bootstrap",
     "basis_tail_risk",
+    "walk_forward_span",
 ]
 
 
