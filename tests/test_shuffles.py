@@ -28,6 +28,7 @@ BOOK_JOBS = [
     "rule_edge_bootstrap",
     "basis_tail_risk",
     "walk_forward_span",
+    "duration_tracking",
 ]
 
 
