@@ -29,6 +29,7 @@ BOOK_JOBS = [
     "basis_tail_risk",
     "walk_forward_span",
     "duration_tracking",
+    "rule_basis",
 ]
 
 
