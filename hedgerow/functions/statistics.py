@@ -21,6 +21,30 @@ def sharpe_ratio(value: str, periods: int = TRADING_DAYS, over: WindowSpec | Non
     return F.when(lowest < highest, F.try_divide(mean, deviation) * periods**0.5)
 
 
+def sample_summary(value: str) -> str:
+    """SQL for all that `pooled_sharpe_ratio` needs of a group's values."""
+    return (
+        f"struct(count({value}) AS n, avg({value}) AS mean, var_pop({value}) * count({value}) AS squares, "
+        f"min({value}) AS low, max({value}) AS high)"
+    )
+
+
+def pooled_sharpe_ratio(summaries: str, periods: int = TRADING_DAYS) -> str:
+    """SQL for the `sharpe_ratio` of several groups together, from an array of each one's non-empty `sample_summary`.
+
+    The squared deviations are pooled as a sum of squares, so nothing cancels.
+    """
+    nothing = "struct(0L AS n, 0D AS mean, 0D AS squares, double(NULL) AS low, double(NULL) AS high)"
+    shift, share = "(b.mean - a.mean)", "(b.n / (a.n + b.n))"
+    both = (
+        f"struct(a.n + b.n AS n, a.mean + {shift} * {share} AS mean, "
+        f"a.squares + b.squares + {shift} * {shift} * a.n * {share} AS squares, "
+        "least(a.low, b.low) AS low, greatest(a.high, b.high) AS high)"
+    )
+    ratio = f"IF(a.low < a.high, try_divide(a.mean, sqrt(a.squares / (a.n - 1))) * {periods**0.5}D, NULL)"
+    return f"aggregate({summaries}, {nothing}, (a, b) -> {both}, a -> {ratio})"
+
+
 def correlation(x: str, y: str) -> Column:
     """Pearson correlation of two columns without nulls; null, not an error, if either is constant."""
     pearson = f"try_divide(covar_samp({x}, {y}), stddev_samp({x}) * stddev_samp({y}))"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hedgerow.functions.series import through_today
-from hedgerow.functions.statistics import sharpe_ratio
+from hedgerow.functions.statistics import pooled_sharpe_ratio, sample_summary, sharpe_ratio
 from hedgerow.operators.basis import BASIS_RETURN
 from hedgerow.operators.combine import fan_out, spread
 from hedgerow.operators.hedges import with_bounded_weights
@@ -30,45 +30,75 @@ def fallback_choices(
     rows = sized.selectExpr(*BOOK_DAY, "contract", BASIS_RETURN, *(f"{sql} AS score_{r}" for r, sql in scores.items()))
 
     def first_tied(lowest: str, barred: str = "NULL") -> str:
-        is_tied = f"score_{{rule}} <= {lowest} + {TIE_TOLERANCE}D AND NOT contract <=> {barred}"
-        return f"min(IF({is_tied}, struct(contract, basis_rtn), NULL))"
+        return f"min(IF(score_{{rule}} <= {lowest} + {TIE_TOLERANCE}D AND NOT place <=> {barred}, place, NULL))"
 
+    def per_rule(aggregates: dict[str, str], over: str = "") -> list[str]:
+        return [f"{sql.format(rule=r)} {over} AS {name}_{r}" for r in rules for name, sql in aggregates.items()]
+
+    # A contract stands as its place by name among the day's, so that the many aggregates handle plain numbers.
+    rows = rows.withColumn("place", F.row_number().over(Window.partitionBy(*BOOK_DAY).orderBy("contract")) - 1)
     passes = [
-        {"least": "min(score_{rule})", "lowest": "min_by(contract, score_{rule})"},
-        {"winner": first_tied("least_{rule}"), "second": "min(IF(contract = lowest_{rule}, NULL, score_{rule}))"},
-        {
-            "without_winner": first_tied("least_{rule}", barred="winner_{rule}.contract"),
-            "without_lowest": first_tied("second_{rule}", barred="lowest_{rule}"),
-        },
+        {"least": "min(score_{rule})", "lowest": "min_by(place, score_{rule})"},
+        {"winner": first_tied("least_{rule}"), "second": "min(IF(place = lowest_{rule}, NULL, score_{rule}))"},
     ]
     for aggregates in passes:
-        templates = [f"{sql} {OVER_BOOK_DAY} AS {name}_{{rule}}" for name, sql in aggregates.items()]
-        rows = rows.selectExpr("*", *(template.format(rule=rule) for rule in rules for template in templates))
-    names = ("winner", "without_winner", "lowest", "without_lowest")
-    outcomes = (f"struct('{rule}' AS hedge_rule, {', '.join(f'{n}_{rule} AS {n}' for n in names)})" for rule in rules)
+        rows = rows.selectExpr("*", *per_rule(aggregates, OVER_BOOK_DAY))
+    places = {
+        "winner": "min(winner_{rule})",
+        "without_winner": first_tied("least_{rule}", barred="winner_{rule}"),
+        "lowest": "min(lowest_{rule})",
+        "without_lowest": first_tied("second_{rule}", barred="lowest_{rule}"),
+    }
+    outcomes = (
+        f"struct('{r}' AS hedge_rule, get(offers, winner_{r}) AS winner, "
+        f"get(offers, without_winner_{r}) AS without_winner, "
+        f"get(offers, lowest_{r}).contract AS lowest, get(offers, without_lowest_{r}) AS without_lowest)"
+        for r in rules
+    )
     return (
-        rows.selectExpr("*", f"min(contract) {OVER_BOOK_DAY} AS first_contract")
-        .where("contract = first_contract")
+        rows.groupBy(*BOOK_DAY)
+        .agg(F.expr("sort_array(collect_list(struct(contract, basis_rtn))) AS offers"), *map(F.expr, per_rule(places)))
         .selectExpr(*BOOK_DAY, f"inline(array({', '.join(outcomes)}))")
         .where("winner.basis_rtn IS NOT NULL")
     )
 
 
 def contract_exclusion(fallback_choices: DataFrame, book_contracts: DataFrame) -> DataFrame:
-    """Each rule's Sharpe ratio with and without each of ``book_contracts``, on the days priced both ways."""
-    choice = (
-        "CASE barred_contract WHEN lowest THEN without_lowest WHEN winner.contract THEN without_winner ELSE winner END"
+    """Each rule's Sharpe ratio with and without each of ``book_contracts``, on the days priced both ways.
+
+    Days with the same winner, the same lowest contract and the same fallbacks priced fare alike whatever is barred.
+    Each such group is summarised once, and a barred contract pools summaries instead of going through the days again.
+    """
+    fallbacks = ("without_winner", "without_lowest")
+    outcomes = ", ".join(
+        f"struct({sample_summary('winner.basis_rtn')} AS unbarred, {sample_summary(f'{name}.basis_rtn')} AS barred, "
+        f"count_if({name}.contract <> winner.contract) AS n_changed) AS {name}"
+        for name in ("winner", *fallbacks)
     )
+    alike = ["winner.contract AS chosen", "lowest", *(f"{name}.basis_rtn IS NULL AS no_{name}" for name in fallbacks)]
+    groups = (
+        fallback_choices.groupBy("book_id", "hedge_rule", *map(F.expr, alike))
+        .agg(F.expr(f"struct({outcomes}) AS outcomes"))
+        .groupBy("book_id", "hedge_rule")
+        .agg(F.expr("sort_array(collect_list(struct(chosen, lowest, outcomes))) AS groups"))
+    )
+    outcome = (
+        "CASE barred_contract WHEN days.lowest THEN days.outcomes.without_lowest "
+        "WHEN days.chosen THEN days.outcomes.without_winner ELSE days.outcomes.winner END"
+    )
+    total = "aggregate({}, 0L, (total, n) -> total + n)"
     return (
-        fan_out(book_contracts.selectExpr("book_id", "contract AS barred_contract"), fallback_choices, "book_id")
-        .withColumn("choice", F.expr(choice))
-        .where("choice.basis_rtn IS NOT NULL")
-        .groupBy("book_id", "barred_contract", "hedge_rule")
-        .agg(
-            F.expr("count(*) AS n_days"),
-            F.expr("count_if(choice.contract <> winner.contract) AS n_changed"),
-            sharpe_ratio("winner.basis_rtn").alias("sharpe_full"),
-            sharpe_ratio("choice.basis_rtn").alias("sharpe_barred"),
+        fan_out(book_contracts.selectExpr("book_id", "contract AS barred_contract"), groups, "book_id")
+        .selectExpr("*", f"filter(transform(groups, days -> {outcome}), days -> days.barred.n > 0) AS priced")
+        .where("size(priced) > 0")
+        .selectExpr(
+            "book_id",
+            "barred_contract",
+            "hedge_rule",
+            f"{total.format('priced.barred.n')} AS n_days",
+            f"{total.format('priced.n_changed')} AS n_changed",
+            f"{pooled_sharpe_ratio('priced.unbarred')} AS sharpe_full",
+            f"{pooled_sharpe_ratio('priced.barred')} AS sharpe_barred",
         )
     )
 

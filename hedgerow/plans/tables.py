@@ -394,7 +394,7 @@ class Tables(Workspace):
             return robustness.fallback_choices(candidates, self.all_rules, self.settings.selected_min_weight)
 
         quoted = self.book_contracts.join(self.futures_levels.select("contract").distinct(), "contract", "left_semi")
-        return robustness.contract_exclusion(self.keep(self.from_candidates(with_fallbacks)), quoted)
+        return robustness.contract_exclusion(self.from_candidates(with_fallbacks), quoted)
 
     @table
     def regime_performance(self):

@@ -1,10 +1,13 @@
 """What the jobs shuffle, and that their tasks stay the same size as the feeds grow."""
 
 import re
+import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from hedgerow.catalog import JOBS
+from hedgerow.functions.statistics import pooled_sharpe_ratio, sample_summary
 from hedgerow.operators import curves
 from hedgerow.operators.blocks import book_days
 from hedgerow.plans.tables import LEVELS, PANELS, Tables
@@ -21,6 +24,7 @@ BOOK_TABLES = [
     "short_breadth",
     "short_duration",
     "trend_short_leg",
+    "contract_exclusion",
 ]
 BOOK_JOBS = [
     "hedge_rule_league",
@@ -117,3 +121,14 @@ def test_a_job_shuffles_no_daily_rows_of_books(tables, shuffled, job):
 
 def test_volatility_goes_to_the_returns_which_stay_in_place(tables, shuffled):
     assert not [columns for columns in shuffled(tables.regime_performance) if "hedge_rule" in columns]
+
+
+@pytest.mark.parametrize("values", [[0.3, -0.1, 0.2, 0.7, 0.0], [1e3 + i * 1e-3 for i in range(7)], [0.1] * 5, [0.4]])
+def test_a_pooled_sharpe_ratio_is_that_of_all_values(spark, values):
+    rows = spark.createDataFrame([(i % 3, value) for i, value in enumerate(values)], "part int, x double")
+    parts = rows.groupBy("part").agg(F.expr(f"{sample_summary('x')} AS summary"))
+    pooled = parts.selectExpr("collect_list(summary) AS parts").selectExpr(pooled_sharpe_ratio("parts")).first()[0]
+    if len(set(values)) == 1:
+        assert pooled is None
+    else:
+        assert pooled == pytest.approx(statistics.mean(values) / statistics.stdev(values) * 252**0.5, rel=1e-9)
