@@ -34,6 +34,7 @@ BOOK_JOBS = [
     "walk_forward_span",
     "duration_tracking",
     "rule_basis",
+    "selection_vs_match",
 ]
 
 
