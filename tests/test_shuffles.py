@@ -35,6 +35,7 @@ BOOK_JOBS = [
     "duration_tracking",
     "rule_basis",
     "selection_vs_match",
+    "duration_dispersion",
 ]
 
 
