@@ -25,6 +25,7 @@ BOOK_TABLES = [
     "short_duration",
     "trend_short_leg",
     "contract_exclusion",
+    "smoothing_frontier",
 ]
 BOOK_JOBS = [
     "hedge_rule_league",
