@@ -26,6 +26,7 @@ BOOK_TABLES = [
     "trend_short_leg",
     "contract_exclusion",
     "smoothing_frontier",
+    "score_short_leg",
 ]
 BOOK_JOBS = [
     "hedge_rule_league",
