@@ -136,3 +136,8 @@ def test_a_pooled_sharpe_ratio_is_that_of_all_values(spark, values):
         assert pooled is None
     else:
         assert pooled == pytest.approx(statistics.mean(values) / statistics.stdev(values) * 252**0.5, rel=1e-9)
+
+
+def test_books_are_dealt_to_more_tasks_as_the_feeds_grow(tables, feeds_of_twelve_partitions, capsys):
+    JOBS["holding_periods"](tables.spark, tables.data_dir, out_dir=tables.out_dir).explain()
+    assert re.findall(r"hashpartitioning\(book_id#\d+L, (\d+)\), REPARTITION", capsys.readouterr().out) == ["12"]
