@@ -39,6 +39,7 @@ BOOK_JOBS = [
     "selection_vs_match",
     "duration_dispersion",
     "holding_histogram",
+    "score_selection",
 ]
 
 
