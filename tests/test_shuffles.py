@@ -27,6 +27,7 @@ BOOK_TABLES = [
     "contract_exclusion",
     "smoothing_frontier",
     "score_short_leg",
+    "cumulative_score_basis",
 ]
 BOOK_JOBS = [
     "hedge_rule_league",
