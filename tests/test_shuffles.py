@@ -28,6 +28,7 @@ BOOK_TABLES = [
     "smoothing_frontier",
     "score_short_leg",
     "cumulative_score_basis",
+    "turnover_summary",
 ]
 BOOK_JOBS = [
     "hedge_rule_league",
