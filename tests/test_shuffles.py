@@ -42,6 +42,7 @@ BOOK_JOBS = [
     "duration_dispersion",
     "holding_histogram",
     "score_selection",
+    "score_basis",
 ]
 
 
