@@ -4,6 +4,8 @@ Books share series, so their copies far outnumber the quotes. The copies therefo
 bit mask of the days and one array per column, and become daily rows only in the task that uses them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ def book_days(
     index_rows: DataFrame | None = None,
     unquoted_days: DataFrame | None = None,
     whole_books: bool = False,
+    popular: Sequence[str] | None = None,
 ) -> DataFrame:
     """Each contract's rows once for every book that lists it. No series may have two rows for one day.
 
@@ -27,9 +30,12 @@ def book_days(
 
     With ``whole_books`` each book ends up in one task, so that no later step by book shuffles again; pass it only
     for books known to be small.
+
+    ``popular`` names the contracts that very many books list, if that is known. Only their copies are then shared out
+    between tasks, and the other contracts' rows, if already `spread` by contract, are copied where they are.
     """
     values, flags = _value_columns(contract_rows, "contract"), []
-    blocks = fan_out(book_contracts, contract_rows, "contract", pack=_to_blocks)
+    blocks = _contract_blocks(book_contracts, contract_rows, popular)
     if unquoted_days is not None:
         gaps = _to_blocks(unquoted_days, *book_contracts.columns).selectExpr("*", "false AS quoted")
         blocks = blocks.selectExpr("*", "true AS quoted").unionByName(gaps, allowMissingColumns=True)
@@ -52,6 +58,18 @@ def book_days(
     )
 
 
+def _contract_blocks(book_contracts: DataFrame, contract_rows: DataFrame, popular: Sequence[str] | None) -> DataFrame:
+    if popular is None:
+        return fan_out(book_contracts, contract_rows, "contract", pack=_to_blocks)
+    is_popular = F.col("contract").isin(*popular)
+    series = _to_blocks(spread(contract_rows, "contract"), "contract")
+    blocks = spread(book_contracts.where(~is_popular), "contract").join(series, "contract")
+    if not popular:
+        return blocks
+    shared_out = fan_out(book_contracts.where(is_popular), contract_rows.where(is_popular), "contract", pack=_to_blocks)
+    return blocks.unionByName(shared_out)
+
+
 def _value_columns(rows: DataFrame, *keys: str) -> list[str]:
     return [name for name in rows.columns if name not in (*keys, "trade_date")]
 

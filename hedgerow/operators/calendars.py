@@ -4,6 +4,8 @@ It consists of the days on which any of the book's contracts is quoted. Sets of
 so finding a calendar never shuffles daily rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,12 +38,13 @@ def on_book_calendar(
     unquoted_days: DataFrame,
     index_rows: DataFrame | None = None,
     whole_books: bool = False,
+    popular: Sequence[str] | None = None,
 ) -> DataFrame:
     """Each book's contracts on every day of its calendar. Rows that are not ``quoted`` have null values.
 
-    A plain lag over the result is a lag on the book's calendar. The last two arguments are as in `book_days`.
+    A plain lag over the result is a lag on the book's calendar. The last three arguments are as in `book_days`.
     """
-    return book_days(book_contracts, contract_rows, index_rows, unquoted_days, whole_books)
+    return book_days(book_contracts, contract_rows, index_rows, unquoted_days, whole_books, popular)
 
 
 def panel_returns(aligned: DataFrame, fill: bool = True) -> DataFrame:

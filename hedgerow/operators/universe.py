@@ -33,6 +33,16 @@ def large_books(book_contracts: DataFrame, most_contracts: int) -> DataFrame:
     return book_contracts.groupBy("book_id").count().where(f"count > {most_contracts}").select("book_id")
 
 
+def popular_contracts(book_contracts: DataFrame, most_books: int, most_popular: int = 1000) -> DataFrame:
+    """Each ``contract`` that more than ``most_books`` list, and that has at least one in ``most_popular`` listings.
+
+    So there are never more than ``most_popular`` of them.
+    """
+    n_listings = book_contracts.selectExpr("count(*)").scalar()
+    widely_listed = book_contracts.groupBy("contract").count().where(f"count > {most_books}")
+    return widely_listed.where(F.col("count") * most_popular >= n_listings).select("contract")
+
+
 def contract_coverage(futures_levels: DataFrame) -> DataFrame:
     """The number and range of the days on which each contract has a duration."""
     with_duration = futures_levels.where("ctd_dur IS NOT NULL")

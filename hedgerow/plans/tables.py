@@ -41,6 +41,9 @@ LEVELS = ("book_contracts", "futures_levels", "index_returns")
 # A book with no more contracts than this has under 50,000 rows a year, which one task handles with ease.
 CONTRACTS_PER_TASK = 128
 
+# Copies of a contract's series for this many books are a few MB a year, which one task writes with ease.
+COPIES_PER_TASK = 256
+
 
 class Tables(Workspace):
     """Every table of the research, as a lazily defined attribute."""
@@ -55,6 +58,11 @@ class Tables(Workspace):
         """Whether every book is small enough to be handled in one task."""
         return self.largest_book <= CONTRACTS_PER_TASK
 
+    @cached_property
+    def popular_contracts(self):
+        """The few contracts that too many books list for one task to make all their copies."""
+        return [row.contract for row in universe.popular_contracts(self.book_contracts, COPIES_PER_TASK).collect()]
+
     # Inputs
 
     @table
@@ -320,10 +328,10 @@ class Tables(Workspace):
     @cached_property
     def _candidates_by_size(self):
         """The candidates of the books that fit in one task, and apart from them those of any larger books."""
-        days = self.contract_days
+        days, popular = self.contract_days, self.popular_contracts
 
         def of(listed, unquoted, whole_books):
-            aligned = calendars.on_book_calendar(listed, days, unquoted, self.index_returns, whole_books)
+            aligned = calendars.on_book_calendar(listed, days, unquoted, self.index_returns, whole_books, popular)
             return scores.hedge_candidates(aligned)
 
         per_book_tables = (self.book_contracts, self.unquoted_days)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hedgerow.catalog import JOBS
 from hedgerow.functions.statistics import pooled_sharpe_ratio, sample_summary
-from hedgerow.operators import curves
+from hedgerow.operators import curves, universe
 from hedgerow.operators.blocks import book_days
 from hedgerow.plans.tables import LEVELS, PANELS, Tables
 from hedgerow.session import sized_session
@@ -44,6 +44,12 @@ BOOK_JOBS = [
     "score_selection",
     "score_basis",
 ]
+COPIED_JOBS = [
+    "hedge_rule_league",
+]
+COPIED_TABLES = [
+    "candidates",
+]
 
 
 @pytest.fixture(scope="module")
@@ -146,3 +152,42 @@ def test_a_pooled_sharpe_ratio_is_that_of_all_values(spark, values):
 def test_books_are_dealt_to_more_tasks_as_the_feeds_grow(tables, feeds_of_twelve_partitions, capsys):
     JOBS["holding_periods"](tables.spark, tables.data_dir, out_dir=tables.out_dir).explain()
     assert re.findall(r"hashpartitioning\(book_id#\d+L, (\d+)\), REPARTITION", capsys.readouterr().out) == ["12"]
+
+
+def with_daily_results(shuffles):
+    """The shuffles that carry a contract's trends or returns one day to a row."""
+    return [columns for columns in shuffles if "trade_date" in columns and columns & {"trend", "rtn", "tsy_rtn"}]
+
+
+@pytest.mark.parametrize("job", COPIED_JOBS)
+def test_a_job_copies_a_series_in_the_task_that_computes_it(tables, shuffled, job):
+    assert not with_daily_results(shuffled(JOBS[job](tables.spark, tables.data_dir, out_dir=tables.out_dir)))
+
+
+@pytest.mark.parametrize("name", COPIED_TABLES)
+def test_a_table_copies_a_series_in_the_task_that_computes_it(tables, shuffled, name):
+    assert not with_daily_results(shuffled(getattr(tables, name)))
+
+
+def test_a_popular_contract_is_copied_by_several_tasks(tables):
+    listed = tables.spark.range(900).selectExpr("id AS book_id", "string(IF(id % 3 = 0, 0, id)) AS contract")
+    days = tables.spark.range(900).selectExpr(
+        "string(id) AS contract", "explode(sequence(DATE '2024-01-01', DATE '2024-01-03')) AS trade_date", "id AS px"
+    )
+    copies = book_days(listed, days, popular=["0"])
+    assert_same_rows(copies, listed.join(days, "contract").select(copies.columns))
+    placed = copies.select("contract", F.spark_partition_id()).collect()
+    assert len({task for contract, task in placed if contract == "0"}) > 2
+
+
+def test_popular_contracts_are_bounded_in_number(spark):
+    listed = spark.createDataFrame(list(enumerate("AAAAAABBBC")), "book_id bigint, contract string")
+    assert {row.contract for row in universe.popular_contracts(listed, 2).collect()} == {"A", "B"}
+    assert [row.contract for row in universe.popular_contracts(listed, 2, most_popular=2).collect()] == ["A"]
+
+
+def test_popular_contracts_leave_the_league_as_it_is(tables, monkeypatch):
+    monkeypatch.setattr("hedgerow.plans.tables.COPIES_PER_TASK", 1)
+    with_popular = Tables(tables.spark, tables.data_dir, tables.out_dir).store(*LEVELS)
+    assert with_popular.popular_contracts
+    assert_same_rows(with_popular.hedge_rule_league, defined(tables.data_dir, "hedge_rule_league"))
