@@ -13,6 +13,8 @@ DAILY_KEY = ["feed", "ticker_root", "field_name", "trade_date"]
 # The greatest of these counts: of two quotes for one day the later, and of two for one instant the correction.
 RANKED_QUOTE = "struct(quote_ts, quote_id, quote_value)"
 
+_MIDNIGHT = "CAST(trade_date AS timestamp_ntz)"
+
 # What a usable quote satisfies, under the reason for rejecting it otherwise, in the order tested.
 _REQUIREMENTS = {
     "no_time": "quote_ts IS NOT NULL",
@@ -59,11 +61,18 @@ def daily_closes(quotes: DataFrame, keys: Sequence[str], fields: Mapping[str, st
     are one aggregation. Each task reduces its own rows first, so a heavily quoted ticker is never shuffled whole.
     """
     slot = " ".join(f"WHEN {condition} THEN {number}" for number, condition in enumerate(fields.values()))
+    # The aggregation sorts by its first key. This one puts a series' days next to each other, and with times counted
+    # from midnight such neighbours differ in few bytes, so the shuffle compresses well even into many partitions.
+    series_day = f"shiftleft(bigint(hash({', '.join(keys)}) & 65535), 32) | (unix_date(trade_date) & 4294967295L)"
+    quote = f"struct(quote_ts - {_MIDNIGHT} AS time_of_day, quote_id, quote_value)"
+    close = f"struct({_MIDNIGHT} + {{0}}.time_of_day AS quote_ts, {{0}}.quote_id, {{0}}.quote_value)"
     return (
         usable_quotes(quotes, fields)
-        .selectExpr(*keys, "trade_date", f"{RANKED_QUOTE} AS _quote", f"CASE {slot} END AS _slot")
-        .groupBy("trade_date", *keys)
+        .selectExpr(*keys, f"{series_day} AS _series_day", f"{quote} AS _quote", f"CASE {slot} END AS _slot")
+        .groupBy("_series_day", *keys)
         .agg(*(F.expr(f"max(IF(_slot = {number}, _quote, NULL)) AS {name}") for number, name in enumerate(fields)))
+        .withColumn("trade_date", F.expr("date_from_unix_date(int(shiftright(shiftleft(_series_day, 32), 32)))"))
+        .selectExpr("trade_date", *keys, *(f"nvl2({name}, {close.format(name)}, NULL) AS {name}" for name in fields))
     )
 
 

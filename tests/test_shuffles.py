@@ -2,13 +2,15 @@
 
 import re
 import statistics
+from datetime import datetime
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from hedgerow.catalog import JOBS
 from hedgerow.functions.statistics import pooled_sharpe_ratio, sample_summary
-from hedgerow.operators import curves, universe
+from hedgerow.operators import curves, quotes, universe
 from hedgerow.operators.blocks import book_days
 from hedgerow.plans.tables import LEVELS, PANELS, Tables
 from hedgerow.session import sized_session
@@ -191,3 +193,16 @@ def test_popular_contracts_leave_the_league_as_it_is(tables, monkeypatch):
     with_popular = Tables(tables.spark, tables.data_dir, tables.out_dir).store(*LEVELS)
     assert with_popular.popular_contracts
     assert_same_rows(with_popular.hedge_rule_league, defined(tables.data_dir, "hedge_rule_league"))
+
+
+def test_closes_travel_series_by_series_and_keep_their_times(spark):
+    # One is before 1970, and one in the hour that the session's time zone skips.
+    times = [datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(1970, 1, 1), datetime(2024, 9, 29, 2, 30)]
+    latest = [(name, time, 2, 1.5) for name in "ABC" for time in times]
+    superseded = [(name, time.replace(hour=0), 3 if time.hour else 1, 9.0) for name, time, _, _ in latest]
+    schema = "ticker string, quote_ts timestamp_ntz, quote_id bigint, px_last double"
+    raw = spark.createDataFrame(latest + superseded, schema).selectExpr("*", "quote_ts AS received_at").coalesce(1)
+    closes = quotes.daily_closes(quotes.normalise(raw, "futures_prices"), ["ticker"], {"px": "true"}).collect()
+    assert sorted((row.ticker, *row.px) for row in closes) == latest
+    assert all(row.trade_date == row.px.quote_ts.date() for row in closes)
+    assert sorted(name for name, _ in groupby(row.ticker for row in closes)) == ["A", "B", "C"]
