@@ -50,6 +50,7 @@ COPIED_JOBS = [
     "hedge_rule_league",
     "rule_trading_costs",
     "rule_edge_bootstrap",
+    "basis_tail_risk",
 ]
 COPIED_TABLES = [
     "candidates",
