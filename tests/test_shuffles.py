@@ -53,6 +53,7 @@ COPIED_JOBS = [
     "basis_tail_risk",
     "walk_forward_span",
     "duration_tracking",
+    "rule_basis",
 ]
 COPIED_TABLES = [
     "candidates",
