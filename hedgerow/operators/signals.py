@@ -79,6 +79,20 @@ def ensemble_trend(trend_grid: DataFrame) -> DataFrame:
     return trend_grid.groupBy("contract", "trade_date").agg(F.expr("avg(lag_signal) AS trend"))
 
 
+def beside_trend(futures_levels: DataFrame, ensemble_trend: DataFrame) -> DataFrame:
+    """Add the ``trend`` of ``ensemble_trend``, null where it has no row, leaving the rows `spread` by contract.
+
+    A join would first scatter both tables by contract and day, and then have to gather each contract again.
+    """
+    levels = futures_levels.selectExpr("*", "true AS _is_level")
+    return (
+        spread(levels.unionByName(ensemble_trend, allowMissingColumns=True), "contract")
+        .withColumn("trend", F.max("trend").over(by_day("contract").rangeBetween(0, 0)))
+        .where("_is_level")
+        .drop("_is_level")
+    )
+
+
 def with_trend(futures_levels: DataFrame, pairs: Sequence[SpanPair] = DEFAULTS.grid_pairs) -> DataFrame:
     """Add the ``trend`` of `ensemble_trend`, null where it has no row, without making the grid's rows first."""
     total = " + ".join(f"lag_signal_{short}_{long}" for short, long in pairs)

@@ -165,8 +165,7 @@ class Tables(Workspace):
         """Levels, returns and trend per contract and day. The trend comes from the stored grid if there is one."""
         if self.stores("trend_grid"):
             trends = signals.ensemble_trend(self.trend_grid)
-            with_trends = self.futures_levels.join(trends, ["contract", "trade_date"], "left")
-            return panels.contract_returns(spread(with_trends, "contract"))
+            return panels.contract_returns(signals.beside_trend(self.futures_levels, trends))
         return panels.contract_returns(signals.with_trend(self.futures_levels, self.settings.grid_pairs))
 
     @table

@@ -178,7 +178,7 @@ class StoredTable:
         arranged = rows.withColumn(_YEAR, F.year("trade_date")).hint("rebalance", _YEAR) if by_year else rows
         if order:
             arranged = arranged.sortWithinPartitions(*map(F.expr, order))
-        arranged.write.parquet(path, partitionBy=_YEAR if by_year else None)
+        arranged.write.parquet(path, partitionBy=_YEAR if by_year else None, compression="zstd")
 
         name, parent = path.rpartition("/")[2], onto[-1].name if onto else None
         files = self._folder.data_files(name)

@@ -213,3 +213,13 @@ def test_closes_travel_series_by_series_and_keep_their_times(spark):
     assert sorted((row.ticker, *row.px) for row in closes) == latest
     assert all(row.trade_date == row.px.quote_ts.date() for row in closes)
     assert sorted(name for name, _ in groupby(row.ticker for row in closes)) == ["A", "B", "C"]
+
+
+def test_stored_trends_meet_the_levels_in_one_shuffle(tables, shuffled):
+    with_grid = Tables(tables.spark, tables.data_dir, tables.out_dir).store(*LEVELS, "trend_grid")
+    assert len([columns for columns in shuffled(with_grid.contract_days) if "px" in columns]) == 1
+    assert_same_rows(with_grid.contract_days, tables.contract_days)
+
+
+def test_stored_tables_are_compressed_with_zstd(tables):
+    assert {file.split(".")[-2] for file in tables.futures_levels.inputFiles()} == {"zstd"}
