@@ -133,7 +133,9 @@ class Tables(Workspace):
 
     @table_using()
     def contract_returns(self):
-        return self.contract_days if self.stores("contract_days") else panels.contract_returns(self.futures_levels)
+        if self.stores("contract_days"):
+            return self.contract_days
+        return panels.contract_returns(spread(self.futures_levels, "contract"))
 
     @table_using(lists=False)
     def index_returns(self):
@@ -146,7 +148,11 @@ class Tables(Workspace):
     @table_using()
     def panel_returns(self):
         aligned = calendars.on_book_calendar(
-            self.book_contracts, self.contract_returns, self.unquoted_days, whole_books=self.whole_books
+            self.book_contracts,
+            self.contract_returns,
+            self.unquoted_days,
+            whole_books=self.whole_books,
+            popular=self.popular_contracts,
         )
         return calendars.panel_returns(aligned)
 

@@ -58,6 +58,7 @@ COPIED_JOBS = [
 ]
 COPIED_TABLES = [
     "candidates",
+    "score_short_leg",
 ]
 
 
