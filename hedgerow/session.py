@@ -6,12 +6,16 @@ from pyspark.sql import SparkSession
 
 _PARTITION_SETTINGS = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions")
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
 
 # This much Parquet is some 400,000 quotes, and about as many rows once books have their copies. A task sorts those in
 # memory.
 _FEED_BYTES_PER_PARTITION = 4 << 20
 _FEW_PARTITIONS = 8
 
+# A task sorts all the quotes that it reads. Spark's usual 128 MB of Parquet would be gigabytes of them.
+_MOST_BYTES_PER_SCAN = 16 << 20
+
 _TUNING = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -43,14 +47,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def sized_session(spark: SparkSession, feed_bytes: int) -> SparkSession:
     """A session in which neither a task nor the disk fills up as the feeds grow.
 
-    Its shuffles have partitions in proportion to the feeds, and Spark frees their files after each write instead of at
-    some later garbage collection. It shares the context and all other settings of ``spark``, which stays as it was.
-    For small feeds it is ``spark`` itself.
+    Its scans and shuffles have partitions in proportion to the feeds, and Spark frees shuffle files after each write
+    instead of at some later garbage collection. It shares the context and all other settings of ``spark``, which stays
+    as it was. For small feeds it is ``spark`` itself.
     """
     needed = feed_bytes // _FEED_BYTES_PER_PARTITION
     if needed < _FEW_PARTITIONS:
         return spark
     sizing = dict.fromkeys(_PARTITION_SETTINGS, str(max(needed, shuffle_partitions(spark))))
+    scan_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    sizing[_SCAN_SIZE] = str(min(scan_bytes, _MOST_BYTES_PER_SCAN))
     session, settings = spark.newSession(), {_FREE_SHUFFLES: "true", **spark.conf.getAll, **sizing}
     for name, value in settings.items() - session.conf.getAll.items():
         session.conf.set(name, value)

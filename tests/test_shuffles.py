@@ -55,6 +55,7 @@ COPIED_JOBS = [
     "duration_tracking",
     "rule_basis",
     "selection_vs_match",
+    "holding_periods",
 ]
 COPIED_TABLES = [
     "candidates",
@@ -224,3 +225,10 @@ def test_stored_trends_meet_the_levels_in_one_shuffle(tables, shuffled):
 
 def test_stored_tables_are_compressed_with_zstd(tables):
     assert {file.split(".")[-2] for file in tables.futures_levels.inputFiles()} == {"zstd"}
+
+
+@pytest.mark.parametrize(("configured", "megabytes"), [("128m", 16), ("4m", 4)])
+def test_a_task_reads_a_bounded_part_of_large_feeds(spark, configured, megabytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", configured)
+    assert sized_session(session, 6 << 30).conf.get("spark.sql.files.maxPartitionBytes") == str(megabytes << 20)
