@@ -1,9 +1,11 @@
 """Sizing a long index position against a short future so that their durations cancel.
 
 "Legs" are tables with one row per book, contract and day that carry the values of both sides of the hedge.
-``whole_books`` is as in `book_days`.
+``whole_books`` and ``popular`` are as in `book_days`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +29,16 @@ def bps_legs(
 
 
 def return_legs(
-    book_contracts: DataFrame, contract_returns: DataFrame, index_returns: DataFrame, whole_books: bool = False
+    book_contracts: DataFrame,
+    contract_returns: DataFrame,
+    index_returns: DataFrame,
+    whole_books: bool = False,
+    popular: Sequence[str] | None = None,
 ) -> DataFrame:
     """Durations and percent returns of both sides, on the days both have."""
     futures = contract_returns.selectExpr("contract", "trade_date", "ctd_dur", "ctd_cnvx", "rtn AS tsy_rtn")
-    return book_days(book_contracts, futures, index_returns, whole_books=whole_books).where("indexed").drop("indexed")
+    legs = book_days(book_contracts, futures, index_returns, whole_books=whole_books, popular=popular)
+    return legs.where("indexed").drop("indexed")
 
 
 def with_neutral_weights(rows: DataFrame, hedge_dur: str = "ctd_dur", index_dur: str = "mod_dur") -> DataFrame:

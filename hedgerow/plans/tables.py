@@ -281,7 +281,9 @@ class Tables(Workspace):
 
     @table
     def return_legs(self):
-        return hedges.return_legs(self.book_contracts, self.contract_returns, self.index_returns, self.whole_books)
+        return hedges.return_legs(
+            self.book_contracts, self.contract_returns, self.index_returns, self.whole_books, self.popular_contracts
+        )
 
     @table
     def bounded_hedges(self):
