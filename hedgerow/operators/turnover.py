@@ -10,12 +10,15 @@ from hedgerow.operators.combine import fan_out
 from hedgerow.operators.ranking import OVER_BOOK_DAY
 from hedgerow.operators.selection import IS_RATIO_RULE, RATIO_PREFIX, RULE_SPAN
 
+MATCH_COLUMNS = ["match_contract", "match_dur"]
+
 _BOOK_SPAN = ["book_id", "span"]
 
 
-def duration_tracking(choices: DataFrame) -> DataFrame:
+def duration_tracking(choices: DataFrame, *more_columns: str) -> DataFrame:
     """The same-day duration of every quoted choice in `rule_choices` beside the index's."""
-    return choices.where("quoted").select("book_id", "hedge_rule", "trade_date", "contract", "ctd_dur", "mod_dur")
+    columns = ["book_id", "hedge_rule", "trade_date", "contract", "ctd_dur", "mod_dur"]
+    return choices.where("quoted").select(*columns, *more_columns)
 
 
 def duration_by_contract(duration_match: DataFrame) -> DataFrame:
@@ -40,13 +43,23 @@ def duration_columns(duration_by_contract: DataFrame, book_id: int, contracts: l
     return book.groupBy("trade_date", "mod_dur").pivot("contract", contracts).max("hedge_dur")
 
 
+def with_match(choices: DataFrame) -> DataFrame:
+    """Add the `MATCH_COLUMNS`, the 'match' rule's quoted choice that day, to `rule_choices` or `duration_tracking`."""
+    is_match = "hedge_rule = 'match' AND quoted" if "quoted" in choices.columns else "hedge_rule = 'match'"
+    match = f"max(IF({is_match}, {{}}, NULL)) {OVER_BOOK_DAY}"
+    return choices.selectExpr(
+        "*", f"{match.format('contract')} AS match_contract", f"{match.format('ctd_dur')} AS match_dur"
+    )
+
+
 def selection_vs_match(duration_tracking: DataFrame) -> DataFrame:
-    """Each ratio rule's choice and its duration beside those of the 'match' rule, on the days that have both."""
-    match = "max(IF(hedge_rule = 'match', {}, NULL)) " + OVER_BOOK_DAY
+    """Each ratio rule's choice and its duration beside those of the 'match' rule, on the days that have both.
+
+    Rows that already come `with_match` need no shuffle.
+    """
+    has_match = set(MATCH_COLUMNS) <= set(duration_tracking.columns)
     return (
-        duration_tracking.selectExpr(
-            "*", f"{match.format('contract')} AS match_contract", f"{match.format('ctd_dur')} AS match_dur"
-        )
+        (duration_tracking if has_match else with_match(duration_tracking))
         .where(f"{IS_RATIO_RULE} AND match_contract IS NOT NULL")
         .selectExpr(
             "book_id",

@@ -465,7 +465,8 @@ class Tables(Workspace):
     @table
     def span_choices(self):
         columns = ["book_id", "hedge_rule", "trade_date", "contract", "score", "quoted", "ctd_dur", "mod_dur"]
-        return self.choices("match", *self.ratio_rules).select(*columns)
+        choices = self.choices("match", *self.ratio_rules, then=[turnover.with_match])
+        return choices.select(*columns, *turnover.MATCH_COLUMNS)
 
     @table
     def score_selection(self):
@@ -474,7 +475,9 @@ class Tables(Workspace):
 
     @table
     def selection_vs_match(self):
-        return turnover.selection_vs_match(turnover.duration_tracking(self.span_choices))
+        # Choices that an earlier release stored lack these columns.
+        matched = [name for name in turnover.MATCH_COLUMNS if name in self.span_choices.columns]
+        return turnover.selection_vs_match(turnover.duration_tracking(self.span_choices, *matched))
 
     @table
     def duration_dispersion(self):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hedgerow.catalog import JOBS
 from hedgerow.functions.statistics import pooled_sharpe_ratio, sample_summary
-from hedgerow.operators import curves, quotes, universe
+from hedgerow.operators import curves, quotes, turnover, universe
 from hedgerow.operators.blocks import book_days
 from hedgerow.plans.tables import LEVELS, PANELS, Tables
 from hedgerow.session import sized_session
@@ -233,3 +233,15 @@ def test_a_task_reads_a_bounded_part_of_large_feeds(spark, configured, megabytes
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", configured)
     assert sized_session(session, 6 << 30).conf.get("spark.sql.files.maxPartitionBytes") == str(megabytes << 20)
+
+
+def test_stored_choices_are_compared_with_the_match_in_place(tables, capsys):
+    compared = Tables(tables.spark, tables.data_dir, tables.out_dir).store(*LEVELS, "span_choices").selection_vs_match
+    compared.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_same_rows(compared, defined(tables.data_dir, "selection_vs_match"))
+
+
+def test_tracked_durations_alone_give_the_same_comparison(spark, awkward_dir):
+    tracked = spark.createDataFrame(defined(awkward_dir, "duration_tracking"))
+    assert_same_rows(turnover.selection_vs_match(tracked), defined(awkward_dir, "selection_vs_match"))
