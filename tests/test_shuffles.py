@@ -58,6 +58,7 @@ COPIED_JOBS = [
     "holding_periods",
     "duration_dispersion",
     "holding_histogram",
+    "score_selection",
 ]
 COPIED_TABLES = [
     "candidates",
