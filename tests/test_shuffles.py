@@ -59,6 +59,7 @@ COPIED_JOBS = [
     "duration_dispersion",
     "holding_histogram",
     "score_selection",
+    "score_basis",
 ]
 COPIED_TABLES = [
     "candidates",
