@@ -15,6 +15,9 @@ RANKED_QUOTE = "struct(quote_ts, quote_id, quote_value)"
 
 _MIDNIGHT = "CAST(trade_date AS timestamp_ntz)"
 
+# Whole weeks, so that weekends leave the same columns empty in every run. Each quote is tested against every column.
+_DAYS_PER_RUN = 14
+
 # What a usable quote satisfies, under the reason for rejecting it otherwise, in the order tested.
 _REQUIREMENTS = {
     "no_time": "quote_ts IS NOT NULL",
@@ -59,19 +62,38 @@ def daily_closes(quotes: DataFrame, keys: Sequence[str], fields: Mapping[str, st
 
     A field's column holds the struct (``quote_ts``, ``quote_id``, ``quote_value``), or null. Choosing and pivoting
     are one aggregation. Each task reduces its own rows first, so a heavily quoted ticker is never shuffled whole.
+
+    A series is shuffled in runs of days, one run to a row. Single days would compress only beside their neighbours,
+    from which a shuffle parts them the more surely the more partitions it has.
     """
-    slot = " ".join(f"WHEN {condition} THEN {number}" for number, condition in enumerate(fields.values()))
-    # The aggregation sorts by its first key. This one puts a series' days next to each other, and with times counted
-    # from midnight such neighbours differ in few bytes, so the shuffle compresses well even into many partitions.
-    series_day = f"shiftleft(bigint(hash({', '.join(keys)}) & 65535), 32) | (unix_date(trade_date) & 4294967295L)"
-    quote = f"struct(quote_ts - {_MIDNIGHT} AS time_of_day, quote_id, quote_value)"
+    first_slots = {name: number * _DAYS_PER_RUN for number, name in enumerate(fields)}
+    cases = " ".join(f"WHEN {fields[name]} THEN {first}" for name, first in first_slots.items())
+    day_of_run = f"pmod(unix_date(trade_date), {_DAYS_PER_RUN})"
+    # The aggregation sorts by its first key. This one puts a series' runs next to each other, and with times counted
+    # from midnight neighbouring closes differ in few bytes.
+    series = f"shiftleft(bigint(hash({', '.join(keys)}) & 65535), 32)"
+    slots = range(len(fields) * _DAYS_PER_RUN)
+    runs = (
+        usable_quotes(quotes, fields)
+        .selectExpr(
+            *keys,
+            f"{series} | ((unix_date(trade_date) - {day_of_run}) & 4294967295L) AS _series_run",
+            f"struct(quote_ts - {_MIDNIGHT} AS time_of_day, quote_id, quote_value) AS _quote",
+            f"CASE {cases} END + {day_of_run} AS _slot",
+        )
+        .groupBy("_series_run", *keys)
+        .agg(*(F.expr(f"max(IF(_slot = {slot}, _quote, NULL)) AS _close_{slot}") for slot in slots))
+    )
+
+    def closes_on(day: int) -> str:
+        closes = ", ".join(f"_close_{first + day} AS {name}" for name, first in first_slots.items())
+        return f"struct({day} AS _day, {closes})"
+
     close = f"struct({_MIDNIGHT} + {{0}}.time_of_day AS quote_ts, {{0}}.quote_id, {{0}}.quote_value)"
     return (
-        usable_quotes(quotes, fields)
-        .selectExpr(*keys, f"{series_day} AS _series_day", f"{quote} AS _quote", f"CASE {slot} END AS _slot")
-        .groupBy("_series_day", *keys)
-        .agg(*(F.expr(f"max(IF(_slot = {number}, _quote, NULL)) AS {name}") for number, name in enumerate(fields)))
-        .withColumn("trade_date", F.expr("date_from_unix_date(int(shiftright(shiftleft(_series_day, 32), 32)))"))
+        runs.selectExpr("_series_run", *keys, f"inline(array({', '.join(map(closes_on, range(_DAYS_PER_RUN)))}))")
+        .where(" OR ".join(f"{name} IS NOT NULL" for name in fields))
+        .withColumn("trade_date", F.expr("date_from_unix_date(int(shiftright(shiftleft(_series_run, 32), 32)) + _day)"))
         .selectExpr("trade_date", *keys, *(f"nvl2({name}, {close.format(name)}, NULL) AS {name}" for name in fields))
     )
 

@@ -249,3 +249,42 @@ def test_stored_choices_are_compared_with_the_match_in_place(tables, capsys):
 def test_tracked_durations_alone_give_the_same_comparison(spark, awkward_dir):
     tracked = spark.createDataFrame(defined(awkward_dir, "duration_tracking"))
     assert_same_rows(turnover.selection_vs_match(tracked), defined(awkward_dir, "selection_vs_match"))
+
+
+@pytest.fixture(scope="module")
+def fixed_plans(spark):
+    """A session that runs a plan as it was made, so that its metrics are easy to find."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def measured(rows, metric):
+    """Run a plan, and add a metric up over all its steps."""
+
+    def total(step):
+        own, children = step.metrics().get(metric), step.children()
+        below = sum(total(children.apply(number)) for number in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
+def test_closes_travel_many_days_to_a_row(fixed_plans):
+    days = fixed_plans.range(-140, 140, numPartitions=2).where("id % 5 <> 0")
+    raw = days.selectExpr("id", "explode(array('A', 'B')) AS ticker").selectExpr(
+        "id AS quote_id",
+        "timestampadd(DAY, id, TIMESTAMP_NTZ '1970-01-01 15:00:00') AS quote_ts",
+        "ticker",
+        "IF(id % 3 = 0, 'x', 'y') AS field_name",
+        "id / 8 AS field_value",
+        "quote_ts AS received_at",
+    )
+    fields = {"x": "field_name = 'x'", "y": "field_name = 'y'"}
+    risk = quotes.normalise(raw, "futures_risk")
+    closes = quotes.daily_closes(risk, ["ticker"], fields)
+    assert measured(closes, "shuffleRecordsWritten") == 2 * 20
+    expected = (f"IF({condition}, {quotes.RANKED_QUOTE}, NULL)" for condition in fields.values())
+    assert sorted(closes.collect()) == sorted(risk.selectExpr("trade_date", "ticker", *expected).collect())
