@@ -11,19 +11,18 @@ from pyspark.sql import functions as F
 
 from hedgerow.functions.series import before_today, by_day, through_today
 from hedgerow.operators.blocks import DAY_MASK, PERIOD, book_days
-from hedgerow.operators.combine import fan_out, per_book
+from hedgerow.operators.combine import fan_out, per_book, spread
 
 
-def unquoted_days(book_contracts: DataFrame, contract_rows: DataFrame) -> DataFrame:
-    """The days of each book's calendar that a contract lacks in ``contract_rows``, from its first row on."""
-    masks = _contract_masks(contract_rows)
-    calendars = per_book(book_contracts, masks).groupBy("book_id", "period").agg(F.expr("bit_or(quoted) AS open"))
+def unquoted_days(book_contracts: DataFrame, contract_rows: DataFrame, whole_books: bool = False) -> DataFrame:
+    """The days of each book's calendar that a contract lacks in ``contract_rows``, from its first row on.
+
+    ``whole_books`` is as in `book_days`.
+    """
+    beside_calendar = _beside_gathered_calendar if whole_books else _beside_calendar
     quoted_by_that_day = "shiftleft(quoted, 63 - day) <> 0"
-    earlier_periods = before_today(Window.partitionBy("book_id", "contract").orderBy("period"))
     return (
-        fan_out(book_contracts, calendars, "book_id")
-        .join(masks, ["contract", "period"], "left")
-        .withColumn("started", F.count("quoted").over(earlier_periods) > 0)
+        beside_calendar(book_contracts, _contract_masks(contract_rows))
         .selectExpr("*", "open & ~coalesce(quoted, 0L) AS missing")
         .where("missing <> 0 AND (started OR quoted <> 0)")
         .selectExpr("*", "explode(sequence(0, 63)) AS day")
@@ -66,3 +65,35 @@ def panel_returns(aligned: DataFrame, fill: bool = True) -> DataFrame:
 def _contract_masks(contract_rows: DataFrame) -> DataFrame:
     """One row per contract and ``period`` of 64 days, with a bit of ``quoted`` set for each day that has a row."""
     return contract_rows.groupBy("contract", F.expr(f"{PERIOD} AS period")).agg(F.expr(f"{DAY_MASK} AS quoted"))
+
+
+def _beside_calendar(book_contracts: DataFrame, masks: DataFrame) -> DataFrame:
+    """Each contract in each period of its book: the ``open`` and ``quoted`` days, and whether it ``started`` before."""
+    calendars = per_book(book_contracts, masks).groupBy("book_id", "period").agg(F.expr("bit_or(quoted) AS open"))
+    earlier_periods = before_today(Window.partitionBy("book_id", "contract").orderBy("period"))
+    return (
+        fan_out(book_contracts, calendars, "book_id")
+        .join(masks, ["contract", "period"], "left")
+        .withColumn("started", F.count("quoted").over(earlier_periods) > 0)
+    )
+
+
+def _beside_gathered_calendar(book_contracts: DataFrame, masks: DataFrame) -> DataFrame:
+    """Like `_beside_calendar`, for small books. A contract's masks reach each book as one row, and stay there."""
+    held = spread(fan_out(book_contracts, masks, "contract", pack=_masks_by_period), "book_id")
+    either = "map_zip_with(so_far, more, (period, a, b) -> coalesce(a, 0L) | coalesce(b, 0L))"
+    calendar = f"aggregate(contracts.masks, CAST(map() AS map<int, bigint>), (so_far, more) -> {either})"
+    own = ["try_element_at(masks, period) AS quoted", "first_period < period AS started"]
+    return (
+        held.groupBy("book_id")
+        .agg(F.collect_list(F.struct(*held.drop("book_id").columns)).alias("contracts"))
+        .withColumn("calendar", F.expr(calendar))
+        .selectExpr("book_id", "calendar", "inline(contracts)")
+        .selectExpr("*", "explode_outer(calendar) AS (period, open)")
+        .selectExpr(*book_contracts.columns, "period", "open", *own)
+    )
+
+
+def _masks_by_period(masks: DataFrame, *keys: str) -> DataFrame:
+    by_period = F.expr("map_from_entries(collect_list(struct(period, quoted))) AS masks")
+    return masks.groupBy(*keys).agg(by_period, F.expr("min(period) AS first_period"))

@@ -143,7 +143,7 @@ class Tables(Workspace):
 
     @table_using()
     def unquoted_days(self):
-        return calendars.unquoted_days(self.book_contracts, self.futures_levels)
+        return calendars.unquoted_days(self.book_contracts, self.futures_levels, self.whole_books)
 
     @table_using()
     def panel_returns(self):

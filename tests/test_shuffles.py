@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hedgerow.catalog import JOBS
 from hedgerow.functions.statistics import pooled_sharpe_ratio, sample_summary
-from hedgerow.operators import curves, quotes, turnover, universe
+from hedgerow.operators import calendars, curves, quotes, turnover, universe
 from hedgerow.operators.blocks import book_days
 from hedgerow.plans.tables import LEVELS, PANELS, Tables
 from hedgerow.session import sized_session
@@ -66,6 +66,10 @@ COPIED_TABLES = [
     "score_short_leg",
     "cumulative_score_basis",
 ]
+CALENDAR_JOBS = [
+    "rule_trading_costs",
+    "rule_edge_bootstrap",
+]
 
 
 @pytest.fixture(scope="module")
@@ -288,3 +292,28 @@ def test_closes_travel_many_days_to_a_row(fixed_plans):
     assert measured(closes, "shuffleRecordsWritten") == 2 * 20
     expected = (f"IF({condition}, {quotes.RANKED_QUOTE}, NULL)" for condition in fields.values())
     assert sorted(closes.collect()) == sorted(risk.selectExpr("trade_date", "ticker", *expected).collect())
+
+
+@pytest.mark.parametrize("job", CALENDAR_JOBS)
+def test_a_job_finds_a_calendar_in_the_task_of_its_book(tables, shuffled, job):
+    rows = JOBS[job](tables.spark, tables.data_dir, out_dir=tables.out_dir)
+    assert not [columns for columns in shuffled(rows) if {"book_id", "period"} <= columns]
+
+
+@pytest.mark.parametrize("whole_books", [True, False])
+def test_gaps_are_the_same_for_small_and_large_books(spark, whole_books):
+    days = {"A": [-70, -1, 0, 63, 64, 300], "B": [-1, 1, 130], "C": [299, 301], "unquoted": []}
+    books = {1: ["A", "B", "C", "unquoted"], 2: ["B", "C"], 3: ["A"], 4: ["unquoted"]}
+    listed = [(book, name) for book, names in books.items() for name in names]
+    quoted = spark.createDataFrame([(name, day) for name in days for day in days[name]], "contract string, day int")
+    gaps = calendars.unquoted_days(
+        spark.createDataFrame(listed, "book_id bigint, contract string"),
+        quoted.selectExpr("contract", "date_from_unix_date(day) AS trade_date"),
+        whole_books,
+    )
+    assert sorted(map(tuple, gaps.selectExpr("book_id", "contract", "unix_date(trade_date)").collect())) == sorted(
+        (book, name, day)
+        for book, name in listed
+        for day in {day for other in books[book] for day in days[other]}
+        if days[name] and day > days[name][0] and day not in days[name]
+    )
