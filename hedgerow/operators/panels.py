@@ -20,6 +20,8 @@ INDEX_FIELDS = {
     name: f"feed = 'index_quotes' AND endswith(ticker_root, '{ending}')" for name, ending in INDEX_ENDINGS.items()
 }
 
+_RETURN = "try_divide(px, lag_px) - 1 AS rtn"
+
 
 def futures_panel(ticker_closes: DataFrame) -> DataFrame:
     """Price, duration, convexity and changes per contract and day, from `daily_closes` by full ticker.
@@ -77,12 +79,26 @@ def contract_returns(futures_levels: DataFrame) -> DataFrame:
     }
     return futures_levels.withColumns(earlier).selectExpr(
         *futures_levels.columns,
-        "try_divide(px, lag_px) - 1 AS rtn",
+        _RETURN,
         "try_divide(px - lag_px, ctd_dur) AS bps",
         "try_divide(px - complete_px, ctd_dur) AS bps_complete",
     )
 
 
+def returns_as_prices(contract_returns: DataFrame) -> DataFrame:
+    """All rows of `contract_returns` with the previous price in place of ``rtn``, the form in which to copy them.
+
+    A return does not compress. In a block of days the prices do, and the previous prices merely repeat them.
+    """
+    lag_px = F.lag("px").over(by_day("contract"))
+    return spread(contract_returns, "contract").withColumn("rtn", lag_px).withColumnRenamed("rtn", "lag_px")
+
+
+def returns_from_prices(copies: DataFrame) -> DataFrame:
+    """Undo `returns_as_prices`, row by row and to the last bit."""
+    return copies.selectExpr(*(_RETURN if name == "lag_px" else name for name in copies.columns))
+
+
 def index_returns(index_levels: DataFrame) -> DataFrame:
     """Each index's level and duration, with its return since its own previous row and that row's duration."""
     series = by_day("index_code")

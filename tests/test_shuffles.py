@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hedgerow.catalog import JOBS
 from hedgerow.functions.statistics import pooled_sharpe_ratio, sample_summary
-from hedgerow.operators import calendars, curves, quotes, turnover, universe
+from hedgerow.operators import calendars, curves, panels, quotes, turnover, universe
 from hedgerow.operators.blocks import book_days
 from hedgerow.plans.tables import LEVELS, PANELS, Tables
 from hedgerow.session import sized_session
@@ -69,6 +69,10 @@ COPIED_TABLES = [
 CALENDAR_JOBS = [
     "rule_trading_costs",
     "rule_edge_bootstrap",
+    "basis_tail_risk",
+]
+PRICED_JOBS = [
+    "basis_tail_risk",
 ]
 
 
@@ -317,3 +321,16 @@ def test_gaps_are_the_same_for_small_and_large_books(spark, whole_books):
         for day in {day for other in books[book] for day in days[other]}
         if days[name] and day > days[name][0] and day not in days[name]
     )
+
+
+@pytest.mark.parametrize("job", PRICED_JOBS)
+def test_a_job_copies_prices_instead_of_returns(tables, shuffled, job):
+    rows = JOBS[job](tables.spark, tables.data_dir, out_dir=tables.out_dir)
+    assert not [columns for columns in shuffled(rows) if "rtn" in columns]
+
+
+def test_returns_come_back_exactly_from_prices(spark):
+    prices = spark.createDataFrame(list(enumerate([101.3, 0.0, 99.7, -2.1, 1e-9, 7.0])), "day int, px double")
+    levels = prices.selectExpr("'A' AS contract", "date_from_unix_date(day * 50) AS trade_date", "px", "4D AS ctd_dur")
+    returns = panels.contract_returns(levels)
+    assert_same_rows(panels.returns_from_prices(panels.returns_as_prices(returns)), returns, tolerance=0)
