@@ -35,7 +35,7 @@ def book_days(
     between tasks, and the other contracts' rows, if already `spread` by contract, are copied where they are.
     """
     values, flags = _value_columns(contract_rows, "contract"), []
-    blocks = _contract_blocks(book_contracts, contract_rows, popular)
+    blocks = _contract_blocks(book_contracts, contract_rows, popular, whole_books)
     if unquoted_days is not None:
         gaps = _to_blocks(unquoted_days, *book_contracts.columns).selectExpr("*", "false AS quoted")
         blocks = blocks.selectExpr("*", "true AS quoted").unionByName(gaps, allowMissingColumns=True)
@@ -58,7 +58,9 @@ def book_days(
     )
 
 
-def _contract_blocks(book_contracts: DataFrame, contract_rows: DataFrame, popular: Sequence[str] | None) -> DataFrame:
+def _contract_blocks(
+    book_contracts: DataFrame, contract_rows: DataFrame, popular: Sequence[str] | None, whole_books: bool
+) -> DataFrame:
     if popular is None:
         return fan_out(book_contracts, contract_rows, "contract", pack=_to_blocks)
     is_popular = F.col("contract").isin(*popular)
@@ -66,8 +68,12 @@ def _contract_blocks(book_contracts: DataFrame, contract_rows: DataFrame, popula
     blocks = spread(book_contracts.where(~is_popular), "contract").join(series, "contract")
     if not popular:
         return blocks
-    shared_out = fan_out(book_contracts.where(is_popular), contract_rows.where(is_popular), "contract", pack=_to_blocks)
-    return blocks.unionByName(shared_out)
+    holders, rows = book_contracts.where(is_popular), contract_rows.where(is_popular)
+    if not whole_books:
+        return blocks.unionByName(fan_out(holders, rows, "contract", pack=_to_blocks))
+    # A block's copies for the books of one task then follow each other, and compress to little more than one copy.
+    shared_out = fan_out(holders, rows, "contract", pack=_to_blocks, bound_for="book_id")
+    return blocks.unionByName(shared_out.sortWithinPartitions("contract", "_period"))
 
 
 def _value_columns(rows: DataFrame, *keys: str) -> list[str]:

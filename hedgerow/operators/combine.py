@@ -37,7 +37,13 @@ def _largest_input(rows: DataFrame) -> int:
     return max((scan.relation().sizeInBytes() for scan in scans), default=0)
 
 
-def fan_out(holders: DataFrame, series: DataFrame, key: str, pack: Callable[..., DataFrame] | None = None) -> DataFrame:
+def fan_out(
+    holders: DataFrame,
+    series: DataFrame,
+    key: str,
+    pack: Callable[..., DataFrame] | None = None,
+    bound_for: str | None = None,
+) -> DataFrame:
     """Inner join on ``key`` that gives each row of ``holders`` its own copy of a daily series.
 
     One contract may be listed by a large share of all books. Adaptive execution cannot see that skew, because
@@ -45,6 +51,7 @@ def fan_out(holders: DataFrame, series: DataFrame, key: str, pack: Callable[...,
     about sqrt(n) parts, which keeps both the copying of its series and each part's output near sqrt(n) series.
 
     ``pack(rows, *keys)`` may condense each series, named by ``keys``, before it is copied. That takes no extra shuffle.
+    If the copies will be `spread` by the column ``bound_for``, those that go to one partition are made in one part.
     """
     n_holders = holders.selectExpr("count(*)").scalar()
     # By their definition there are at most _MOST_HOT_KEYS of these, two numbers each, so they can be broadcast.
@@ -60,7 +67,10 @@ def fan_out(holders: DataFrame, series: DataFrame, key: str, pack: Callable[...,
         with_salt = rows.join(hot_keys, is_hot, "left").selectExpr(*rows.columns, f"{salt} AS _salt")
         return spread(with_salt, key, "_salt")
 
-    one_salt = f"pmod(hash({', '.join(holders.columns)}), coalesce(_salts, 1))"
+    holder = f"hash({', '.join(holders.columns)})"
+    if bound_for:
+        holder = f"pmod(hash({bound_for}), {shuffle_partitions(holders.sparkSession)})"
+    one_salt = f"pmod({holder}, coalesce(_salts, 1))"
     every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
     keys, parts = [key, "_salt"], salted(series, every_salt)
     return salted(holders, one_salt).join(pack(parts, *keys) if pack else parts, keys).drop("_salt")

@@ -70,9 +70,11 @@ CALENDAR_JOBS = [
     "rule_trading_costs",
     "rule_edge_bootstrap",
     "basis_tail_risk",
+    "walk_forward_span",
 ]
 PRICED_JOBS = [
     "basis_tail_risk",
+    "walk_forward_span",
 ]
 
 
@@ -334,3 +336,17 @@ def test_returns_come_back_exactly_from_prices(spark):
     levels = prices.selectExpr("'A' AS contract", "date_from_unix_date(day * 50) AS trade_date", "px", "4D AS ctd_dur")
     returns = panels.contract_returns(levels)
     assert_same_rows(panels.returns_from_prices(panels.returns_as_prices(returns)), returns, tolerance=0)
+
+
+def test_copies_of_a_popular_contract_add_few_bytes_to_the_shuffle(fixed_plans):
+    n_books, n_days = 300, 6400
+    listed = fixed_plans.range(n_books).selectExpr("id AS book_id", "'A' AS contract")
+    days = fixed_plans.range(n_days).selectExpr(
+        "'A' AS contract", "date_from_unix_date(int(id)) AS trade_date", "sin(id) AS trend"
+    )
+    copies = book_days(listed.localCheckpoint(), days.localCheckpoint(), whole_books=True, popular=["A"])
+    digest = [F.count("*"), F.expr("bit_xor(xxhash64(trade_date, trend))")]
+    by_book = copies.groupBy("book_id").agg(*digest)
+    assert measured(by_book, "shuffleBytesWritten") < 2 * n_books * n_days
+    whole_series = days.agg(*digest).first()
+    assert sorted(map(tuple, by_book.collect())) == [(book, *whole_series) for book in range(n_books)]
