@@ -88,10 +88,11 @@ def contract_returns(futures_levels: DataFrame) -> DataFrame:
 def returns_as_prices(contract_returns: DataFrame) -> DataFrame:
     """All rows of `contract_returns` with the previous price in place of ``rtn``, the form in which to copy them.
 
-    A return does not compress. In a block of days the prices do, and the previous prices merely repeat them.
+    A return does not compress. In a block of days the prices do, and the previous prices merely repeat them. A step
+    that only asks whether there is a return can read ``has_rtn``, and then no price is copied at all.
     """
-    lag_px = F.lag("px").over(by_day("contract"))
-    return spread(contract_returns, "contract").withColumn("rtn", lag_px).withColumnRenamed("rtn", "lag_px")
+    flagged = spread(contract_returns, "contract").selectExpr("*", "rtn IS NOT NULL AS has_rtn")
+    return flagged.withColumn("rtn", F.lag("px").over(by_day("contract"))).withColumnRenamed("rtn", "lag_px")
 
 
 def returns_from_prices(copies: DataFrame) -> DataFrame:

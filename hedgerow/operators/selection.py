@@ -17,6 +17,7 @@ PLAIN_RULES = {
     "trend": "IF(rtn IS NULL OR ctd_dur IS NULL, NULL, trend)",
     "logistic": LOGISTIC_SCORE,
 }
+_FLAGGED_TREND = "IF(has_rtn AND ctd_dur IS NOT NULL, trend, NULL)"
 
 # A ratio rule is named by this prefix and its smoothing span, 0 meaning unsmoothed.
 RATIO_PREFIX = "ratio_"
@@ -43,7 +44,9 @@ def rule_scores(candidates: DataFrame, rules: Sequence[str]) -> tuple[DataFrame,
     scores, spans = {}, []
     for rule in rules:
         span = rule.removeprefix(RATIO_PREFIX)
-        if rule in PLAIN_RULES:
+        if rule == "trend" and "has_rtn" in candidates.columns:
+            scores[rule] = _FLAGGED_TREND
+        elif rule in PLAIN_RULES:
             scores[rule] = PLAIN_RULES[rule]
         elif span == rule or not span.isdecimal():
             raise ValueError(f"unknown rule {rule!r}; choose from {', '.join(PLAIN_RULES)} and {RATIO_PREFIX}<span>")

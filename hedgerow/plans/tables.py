@@ -430,7 +430,7 @@ class Tables(Workspace):
 
     @table
     def logistic_choices(self):
-        return self.choices("logistic").drop("px", "ctd_cnvx", "bps_complete", "trend", "lag_gap", "mbs_rtn")
+        return self.choices("logistic").drop("px", "ctd_cnvx", "bps_complete", "trend", "lag_gap", "mbs_rtn", "has_rtn")
 
     @table
     def logistic_hedges(self):

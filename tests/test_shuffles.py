@@ -71,6 +71,7 @@ CALENDAR_JOBS = [
     "rule_edge_bootstrap",
     "basis_tail_risk",
     "walk_forward_span",
+    "duration_tracking",
 ]
 PRICED_JOBS = [
     "basis_tail_risk",
@@ -350,3 +351,9 @@ def test_copies_of_a_popular_contract_add_few_bytes_to_the_shuffle(fixed_plans):
     assert measured(by_book, "shuffleBytesWritten") < 2 * n_books * n_days
     whole_series = days.agg(*digest).first()
     assert sorted(map(tuple, by_book.collect())) == [(book, *whole_series) for book in range(n_books)]
+
+
+def test_tracking_durations_copies_neither_prices_nor_returns(tables, shuffled):
+    rows = JOBS["duration_tracking"](tables.spark, tables.data_dir, out_dir=tables.out_dir)
+    assert not [columns for columns in shuffled(rows) if "book_id" in columns and columns & {"px", "lag_px", "rtn"}]
+    assert_same_rows(rows, defined(tables.data_dir, "duration_tracking"))
