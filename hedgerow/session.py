@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 _PARTITION_SETTINGS = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions")
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
+_MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 # This much Parquet is some 400,000 quotes, and about as many rows once books have their copies. A task sorts those in
 # memory.
@@ -16,6 +17,9 @@ _FEW_PARTITIONS = 8
 # A task sorts all the quotes that it reads. Spark's usual 128 MB of Parquet would be gigabytes of them.
 _MOST_BYTES_PER_SCAN = 16 << 20
 
+# Adaptive execution merges shuffle partitions by their compressed size. Its usual 64 MB of closes take 500 MB to sort.
+_MOST_BYTES_MERGED = 16 << 20
+
 _TUNING = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -55,8 +59,10 @@ def sized_session(spark: SparkSession, feed_bytes: int) -> SparkSession:
     if needed < _FEW_PARTITIONS:
         return spark
     sizing = dict.fromkeys(_PARTITION_SETTINGS, str(max(needed, shuffle_partitions(spark))))
-    scan_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    sizing[_SCAN_SIZE] = str(min(scan_bytes, _MOST_BYTES_PER_SCAN))
+    conf = spark._jsparkSession.sessionState().conf()
+    sizing[_SCAN_SIZE] = str(min(conf.filesMaxPartitionBytes(), _MOST_BYTES_PER_SCAN))
+    merged_size = getattr(spark._jvm, "org.apache.spark.sql.internal.SQLConf").ADVISORY_PARTITION_SIZE_IN_BYTES()
+    sizing[_MERGED_SIZE] = str(min(conf.getConf(merged_size), _MOST_BYTES_MERGED))
     session, settings = spark.newSession(), {_FREE_SHUFFLES: "true", **spark.conf.getAll, **sizing}
     for name, value in settings.items() - session.conf.getAll.items():
         session.conf.set(name, value)

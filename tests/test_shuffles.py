@@ -72,10 +72,12 @@ CALENDAR_JOBS = [
     "basis_tail_risk",
     "walk_forward_span",
     "duration_tracking",
+    "rule_basis",
 ]
 PRICED_JOBS = [
     "basis_tail_risk",
     "walk_forward_span",
+    "rule_basis",
 ]
 
 
@@ -357,3 +359,11 @@ def test_tracking_durations_copies_neither_prices_nor_returns(tables, shuffled):
     rows = JOBS["duration_tracking"](tables.spark, tables.data_dir, out_dir=tables.out_dir)
     assert not [columns for columns in shuffled(rows) if "book_id" in columns and columns & {"px", "lag_px", "rtn"}]
     assert_same_rows(rows, defined(tables.data_dir, "duration_tracking"))
+
+
+@pytest.mark.parametrize(("configured", "megabytes"), [(None, 16), ("256m", 16), ("8m", 8)])
+def test_a_task_reads_a_bounded_part_of_large_shuffles(spark, configured, megabytes):
+    session, setting = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    if configured:
+        session.conf.set(setting, configured)
+    assert sized_session(session, 6 << 30).conf.get(setting) == str(megabytes << 20)
