@@ -76,6 +76,7 @@ CALENDAR_JOBS = [
     "selection_vs_match",
     "duration_dispersion",
     "holding_histogram",
+    "score_selection",
 ]
 PRICED_JOBS = [
     "basis_tail_risk",
