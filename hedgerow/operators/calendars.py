@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hedgerow.functions.series import before_today, by_day, through_today
 from hedgerow.operators.blocks import DAY_MASK, PERIOD, book_days
-from hedgerow.operators.combine import fan_out, per_book, spread
+from hedgerow.operators.combine import fan_out, per_book
 
 
 def unquoted_days(book_contracts: DataFrame, contract_rows: DataFrame, whole_books: bool = False) -> DataFrame:
@@ -80,7 +80,7 @@ def _beside_calendar(book_contracts: DataFrame, masks: DataFrame) -> DataFrame:
 
 def _beside_gathered_calendar(book_contracts: DataFrame, masks: DataFrame) -> DataFrame:
     """Like `_beside_calendar`, for small books. A contract's masks reach each book as one row, and stay there."""
-    held = spread(fan_out(book_contracts, masks, "contract", pack=_masks_by_period), "book_id")
+    held = fan_out(book_contracts, masks, "contract", pack=_masks_by_period)
     either = "map_zip_with(so_far, more, (period, a, b) -> coalesce(a, 0L) | coalesce(b, 0L))"
     calendar = f"aggregate(contracts.masks, CAST(map() AS map<int, bigint>), (so_far, more) -> {either})"
     own = ["try_element_at(masks, period) AS quoted", "first_period < period AS started"]
