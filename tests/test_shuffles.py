@@ -77,11 +77,13 @@ CALENDAR_JOBS = [
     "duration_dispersion",
     "holding_histogram",
     "score_selection",
+    "score_basis",
 ]
 PRICED_JOBS = [
     "basis_tail_risk",
     "walk_forward_span",
     "rule_basis",
+    "score_basis",
 ]
 
 
@@ -342,7 +344,8 @@ def test_returns_come_back_exactly_from_prices(spark):
     prices = spark.createDataFrame(list(enumerate([101.3, 0.0, 99.7, -2.1, 1e-9, 7.0])), "day int, px double")
     levels = prices.selectExpr("'A' AS contract", "date_from_unix_date(day * 50) AS trade_date", "px", "4D AS ctd_dur")
     returns = panels.contract_returns(levels)
-    assert_same_rows(panels.returns_from_prices(panels.returns_as_prices(returns)), returns, tolerance=0)
+    flagged = returns.selectExpr("*", "rtn IS NOT NULL AS has_rtn")
+    assert_same_rows(panels.returns_from_prices(panels.returns_as_prices(returns)), flagged, tolerance=0)
 
 
 def test_copies_of_a_popular_contract_add_few_bytes_to_the_shuffle(fixed_plans):
