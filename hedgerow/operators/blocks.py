@@ -4,7 +4,7 @@ Books share series, so their copies far outnumber the quotes. The copies therefo
 bit mask of the days and one array per column, and become daily rows only in the task that uses them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ def book_days(
     unquoted_days: DataFrame | None = None,
     whole_books: bool = False,
     popular: Sequence[str] | None = None,
+    within_index: bool = False,
 ) -> DataFrame:
     """Each contract's rows once for every book that lists it. No series may have two rows for one day.
 
@@ -33,9 +34,20 @@ def book_days(
 
     ``popular`` names the contracts that very many books list, if that is known. Only their copies are then shared out
     between tasks, and the other contracts' rows, if already `spread` by contract, are copied where they are.
+
+    ``within_index`` is for steps that read only ``indexed`` rows and the row before each. A book then gets no other
+    blocks of a contract from before or after the history of its index.
     """
     values, flags = _value_columns(contract_rows, "contract"), []
-    blocks = _contract_blocks(book_contracts, contract_rows, popular, whole_books)
+    if within_index and index_rows is not None:
+        holders = book_contracts.join(_index_periods(index_rows), "index_code")
+        blocks = (
+            _contract_blocks(holders, contract_rows, popular, whole_books, _to_linked_blocks)
+            .where("_period <= _last_period AND (_next_period IS NULL OR _next_period >= _first_period)")
+            .drop("_first_period", "_last_period", "_next_period")
+        )
+    else:
+        blocks = _contract_blocks(book_contracts, contract_rows, popular, whole_books, _to_blocks)
     if unquoted_days is not None:
         gaps = _to_blocks(unquoted_days, *book_contracts.columns).selectExpr("*", "false AS quoted")
         blocks = blocks.selectExpr("*", "true AS quoted").unionByName(gaps, allowMissingColumns=True)
@@ -59,20 +71,24 @@ def book_days(
 
 
 def _contract_blocks(
-    book_contracts: DataFrame, contract_rows: DataFrame, popular: Sequence[str] | None, whole_books: bool
+    book_contracts: DataFrame,
+    contract_rows: DataFrame,
+    popular: Sequence[str] | None,
+    whole_books: bool,
+    pack: Callable[..., DataFrame],
 ) -> DataFrame:
     if popular is None:
-        return fan_out(book_contracts, contract_rows, "contract", pack=_to_blocks)
+        return fan_out(book_contracts, contract_rows, "contract", pack)
     is_popular = F.col("contract").isin(*popular)
-    series = _to_blocks(spread(contract_rows, "contract"), "contract")
+    series = pack(spread(contract_rows, "contract"), "contract")
     blocks = spread(book_contracts.where(~is_popular), "contract").join(series, "contract")
     if not popular:
         return blocks
     holders, rows = book_contracts.where(is_popular), contract_rows.where(is_popular)
     if not whole_books:
-        return blocks.unionByName(fan_out(holders, rows, "contract", pack=_to_blocks))
+        return blocks.unionByName(fan_out(holders, rows, "contract", pack))
     # A block's copies for the books of one task then follow each other, and compress to little more than one copy.
-    shared_out = fan_out(holders, rows, "contract", pack=_to_blocks, bound_for="book_id")
+    shared_out = fan_out(holders, rows, "contract", pack, bound_for="book_id")
     return blocks.unionByName(shared_out.sortWithinPartitions("contract", "_period"))
 
 
@@ -89,6 +105,16 @@ def _to_blocks(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys, F.expr(f"{PERIOD} AS _period")).agg(F.expr(f"{DAY_MASK} AS _days"), *arrays)
 
 
+def _to_linked_blocks(rows: DataFrame, *keys: str) -> DataFrame:
+    next_period = f"lead(_period) OVER (PARTITION BY {', '.join(keys)} ORDER BY _period) AS _next_period"
+    return _to_blocks(rows, *keys).selectExpr("*", next_period)
+
+
+def _index_periods(index_rows: DataFrame) -> DataFrame:
+    ends = F.expr(f"min({PERIOD}) AS _first_period"), F.expr(f"max({PERIOD}) AS _last_period")
+    return index_rows.groupBy("index_code").agg(*ends)
+
+
 def _beside_index(blocks: DataFrame, index_values: list[str]) -> DataFrame:
     """Hand a book's one copy of an index block, which has no contract, to its contracts' blocks of that period."""
     of_index = "first(IF(contract IS NULL, {}, NULL), true) OVER (PARTITION BY book_id, index_code, _period)"

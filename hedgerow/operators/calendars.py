@@ -38,12 +38,13 @@ def on_book_calendar(
     index_rows: DataFrame | None = None,
     whole_books: bool = False,
     popular: Sequence[str] | None = None,
+    **options,
 ) -> DataFrame:
     """Each book's contracts on every day of its calendar. Rows that are not ``quoted`` have null values.
 
-    A plain lag over the result is a lag on the book's calendar. The last three arguments are as in `book_days`.
+    A plain lag over the result is a lag on the book's calendar. The optional arguments are as in `book_days`.
     """
-    return book_days(book_contracts, contract_rows, index_rows, unquoted_days, whole_books, popular)
+    return book_days(book_contracts, contract_rows, index_rows, unquoted_days, whole_books, popular, **options)
 
 
 def panel_returns(aligned: DataFrame, fill: bool = True) -> DataFrame:

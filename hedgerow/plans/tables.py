@@ -335,10 +335,11 @@ class Tables(Workspace):
     @cached_property
     def _candidates_by_size(self):
         """The candidates of the books that fit in one task, and apart from them those of any larger books."""
-        days, popular = panels.returns_as_prices(self.contract_days), self.popular_contracts
+        days = panels.returns_as_prices(self.contract_days)
+        copying = {"popular": self.popular_contracts, "within_index": True}
 
         def of(listed, unquoted, whole_books):
-            aligned = calendars.on_book_calendar(listed, days, unquoted, self.index_returns, whole_books, popular)
+            aligned = calendars.on_book_calendar(listed, days, unquoted, self.index_returns, whole_books, **copying)
             return scores.hedge_candidates(panels.returns_from_prices(aligned))
 
         per_book_tables = (self.book_contracts, self.unquoted_days)

@@ -12,6 +12,7 @@ from hedgerow.catalog import JOBS
 from hedgerow.functions.statistics import pooled_sharpe_ratio, sample_summary
 from hedgerow.operators import calendars, curves, panels, quotes, turnover, universe
 from hedgerow.operators.blocks import book_days
+from hedgerow.operators.scores import hedge_candidates
 from hedgerow.plans.tables import LEVELS, PANELS, Tables
 from hedgerow.session import sized_session
 from tests.helpers import assert_same_rows, defined
@@ -374,3 +375,26 @@ def test_a_task_reads_a_bounded_part_of_large_shuffles(spark, configured, megaby
     if configured:
         session.conf.set(setting, configured)
     assert sized_session(session, 6 << 30).conf.get(setting) == str(megabytes << 20)
+
+
+@pytest.mark.parametrize(("whole_books", "popular"), [(True, ["A"]), (False, None)])
+def test_copies_within_the_index_give_the_same_candidates(spark, whole_books, popular):
+    def series(key, value, days):
+        rows = spark.createDataFrame([(name, day) for name in days for day in days[name]], f"{key} string, day int")
+        return rows.selectExpr(key, "date_from_unix_date(day) AS trade_date", f"day / 8 AS {value}")
+
+    listed = [(1, "A", "X"), (1, "B", "X"), (1, "C", "X"), (2, "B", "X"), (3, "A", "unquoted")]
+    listed = spark.createDataFrame(listed, "book_id bigint, contract string, index_code string").localCheckpoint()
+    # The calendars' last days before the index starts lie several blocks back.
+    days = {"A": [-200, -100, 10, 330, 331, 400, 900], "B": [-200, -70, 330, 400, 401, 700], "C": [-300, -200]}
+    futures = series("contract", "ctd_dur", days).localCheckpoint()
+    index = series("index_code", "mod_dur", {"X": [325, 330, 331, 400]}).localCheckpoint()
+    inputs = (listed, futures, calendars.unquoted_days(listed, futures).localCheckpoint(), index, whole_books, popular)
+    trimmed = calendars.on_book_calendar(*inputs, within_index=True).localCheckpoint()
+    copied = trimmed.where("quoted AND contract = 'A'").selectExpr("book_id", "unix_date(trade_date)").collect()
+    assert sorted(map(tuple, copied)) == [(1, 10), (1, 330), (1, 331), (1, 400)]
+    assert_same_rows(hedge_candidates(trimmed), hedge_candidates(calendars.on_book_calendar(*inputs)), tolerance=0)
+
+
+def test_the_comparison_with_the_match_copies_within_the_index(tables, shuffled):
+    assert [columns for columns in shuffled(tables.selection_vs_match) if {"book_id", "_last_period"} <= columns]
