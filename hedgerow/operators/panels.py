@@ -4,6 +4,8 @@ There are two families. `futures_panel` and `index_series` keep only complete da
 changes. `futures_levels` and `index_levels` carry levels only, for the studies that work in percent returns.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,9 +63,12 @@ def futures_levels(root_closes: DataFrame, book_contracts: DataFrame) -> DataFra
     return listed.sortWithinPartitions("contract", "trade_date")
 
 
-def index_levels(index_quotes: DataFrame) -> DataFrame:
-    """Level, duration and spread per index, on the days that have all three."""
-    return _index_days(index_quotes).dropna()
+def index_levels(index_quotes: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+    """Level, duration and spread per index, on the days that have all three.
+
+    The columns named in ``without`` are left out and their values are not shuffled. A day still needs them.
+    """
+    return _index_days(index_quotes, without).dropna().drop(*without)
 
 
 def contract_returns(futures_levels: DataFrame) -> DataFrame:
@@ -108,14 +113,15 @@ def index_returns(index_levels: DataFrame) -> DataFrame:
     ).selectExpr("index_code", "trade_date", "px AS mbs_px", "mod_dur", "lag_mod_dur", "mbs_rtn")
 
 
-def _values(closes: DataFrame, key: str, fields: dict[str, str]) -> DataFrame:
-    return closes.selectExpr(key, "trade_date", *(f"{name}.quote_value AS {name}" for name in fields))
+def _values(closes: DataFrame, key: str, fields: dict[str, str], flags: Sequence[str] = ()) -> DataFrame:
+    columns = (name if name in flags else f"{name}.quote_value AS {name}" for name in fields)
+    return closes.selectExpr(key, "trade_date", *columns)
 
 
-def _index_days(index_quotes: DataFrame) -> DataFrame:
+def _index_days(index_quotes: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
     coded = index_quotes.where(~F.col("ticker_root").isin(*INDEX_ENDINGS.values()))
-    closes = daily_closes(coded.withColumn("index_code", index_code()), ["index_code"], INDEX_FIELDS)
-    return _values(closes, "index_code", INDEX_FIELDS)
+    closes = daily_closes(coded.withColumn("index_code", index_code()), ["index_code"], INDEX_FIELDS, flags)
+    return _values(closes, "index_code", INDEX_FIELDS, flags)
 
 
 def _with_changes(days: DataFrame, key: str, duration: str) -> DataFrame:

@@ -57,7 +57,9 @@ def usable_quotes(quotes: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     return quotes.where(f"{IS_USABLE} AND ({' OR '.join(fields.values())})")
 
 
-def daily_closes(quotes: DataFrame, keys: Sequence[str], fields: Mapping[str, str]) -> DataFrame:
+def daily_closes(
+    quotes: DataFrame, keys: Sequence[str], fields: Mapping[str, str], flags: Sequence[str] = ()
+) -> DataFrame:
     """One row per ``keys`` and day, with the quote that counts for each of ``fields`` side by side.
 
     A field's column holds the struct (``quote_ts``, ``quote_id``, ``quote_value``), or null. Choosing and pivoting
@@ -65,6 +67,8 @@ def daily_closes(quotes: DataFrame, keys: Sequence[str], fields: Mapping[str, st
 
     A series is shuffled in runs of days, one run to a row. Single days would compress only beside their neighbours,
     from which a shuffle parts them the more surely the more partitions it has.
+
+    The column of a field named in ``flags`` is only true or null, for whether it is quoted. Its quotes never travel.
     """
     first_slots = {name: number * _DAYS_PER_RUN for number, name in enumerate(fields)}
     cases = " ".join(f"WHEN {fields[name]} THEN {first}" for name, first in first_slots.items())
@@ -72,7 +76,7 @@ def daily_closes(quotes: DataFrame, keys: Sequence[str], fields: Mapping[str, st
     # The aggregation sorts by its first key. This one puts a series' runs next to each other, and with times counted
     # from midnight neighbouring closes differ in few bytes.
     series = f"shiftleft(bigint(hash({', '.join(keys)}) & 65535), 32)"
-    slots = range(len(fields) * _DAYS_PER_RUN)
+    kept = ["true" if name in flags else "_quote" for name in fields for _ in range(_DAYS_PER_RUN)]
     runs = (
         usable_quotes(quotes, fields)
         .selectExpr(
@@ -82,7 +86,7 @@ def daily_closes(quotes: DataFrame, keys: Sequence[str], fields: Mapping[str, st
             f"CASE {cases} END + {day_of_run} AS _slot",
         )
         .groupBy("_series_run", *keys)
-        .agg(*(F.expr(f"max(IF(_slot = {slot}, _quote, NULL)) AS _close_{slot}") for slot in slots))
+        .agg(*(F.expr(f"max(IF(_slot = {slot}, {sql}, NULL)) AS _close_{slot}") for slot, sql in enumerate(kept)))
     )
 
     def closes_on(day: int) -> str:
@@ -90,11 +94,12 @@ def daily_closes(quotes: DataFrame, keys: Sequence[str], fields: Mapping[str, st
         return f"struct({day} AS _day, {closes})"
 
     close = f"struct({_MIDNIGHT} + {{0}}.time_of_day AS quote_ts, {{0}}.quote_id, {{0}}.quote_value)"
+    columns = [name if name in flags else f"nvl2({name}, {close.format(name)}, NULL) AS {name}" for name in fields]
     return (
         runs.selectExpr("_series_run", *keys, f"inline(array({', '.join(map(closes_on, range(_DAYS_PER_RUN)))}))")
         .where(" OR ".join(f"{name} IS NOT NULL" for name in fields))
         .withColumn("trade_date", F.expr("date_from_unix_date(int(shiftright(shiftleft(_series_run, 32), 32)) + _day)"))
-        .selectExpr("trade_date", *keys, *(f"nvl2({name}, {close.format(name)}, NULL) AS {name}" for name in fields))
+        .selectExpr("trade_date", *keys, *columns)
     )
 
 

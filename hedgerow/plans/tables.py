@@ -139,7 +139,9 @@ class Tables(Workspace):
 
     @table_using(lists=False)
     def index_returns(self):
-        return panels.index_returns(self.index_levels)
+        if self.stores("index_levels"):
+            return panels.index_returns(self.index_levels)
+        return panels.index_returns(panels.index_levels(self.index_quotes, without=["oas"]))
 
     @table_using()
     def unquoted_days(self):

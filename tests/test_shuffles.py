@@ -398,3 +398,22 @@ def test_copies_within_the_index_give_the_same_candidates(spark, whole_books, po
 
 def test_the_comparison_with_the_match_copies_within_the_index(tables, shuffled):
     assert [columns for columns in shuffled(tables.selection_vs_match) if {"book_id", "_last_period"} <= columns]
+
+
+def test_an_unread_spread_decides_the_days_but_does_not_travel(fixed_plans):
+    raw = fixed_plans.range(9000, numPartitions=2).selectExpr(
+        "id AS quote_id",
+        "timestampadd(DAY, id div 3, TIMESTAMP_NTZ '2010-01-01 15:00:00') AS quote_ts",
+        "element_at(array('XTRUU', 'XMD', 'XOAS'), int(id % 3) + 1) AS ticker",
+        "'PX_LAST' AS field_name",
+        "IF(id % 31 = 0, double('nan'), sin(id)) AS field_value",
+        "quote_ts AS received_at",
+    )
+    index_quotes = quotes.normalise(raw, "index_quotes")
+    whole, narrow = panels.index_levels(index_quotes), panels.index_levels(index_quotes, without=["oas"])
+    assert measured(narrow, "shuffleBytesWritten") < 0.8 * measured(whole, "shuffleBytesWritten")
+    assert_same_rows(narrow, whole.drop("oas"), tolerance=0)
+
+
+def test_index_returns_are_those_of_the_whole_levels(tables):
+    assert_same_rows(tables.index_returns, panels.index_returns(tables.index_levels), tolerance=0)
