@@ -102,18 +102,18 @@ def holding_histogram(holding_periods: DataFrame, n_bins: int = 20) -> DataFrame
 
     Bins are assigned in integer arithmetic, so a length on an edge always falls in the upper bin. If all
     lengths are equal, the bins cover half a day to either side.
+
+    A group has at most one holding a day. As `holding_periods` leaves them, they need neither a shuffle nor a sort.
     """
     group = Window.partitionBy(*_BOOK_SPAN)
     position = f"least((held_days - shortest) * {n_bins}L div (longest - shortest), {n_bins - 1})"
-    counts = ", ".join(f"sum(IF(position = {index}, n, 0))" for index in range(n_bins))
+    counts = ", ".join(f"count_if(position = {index})" for index in range(n_bins))
     margin = "IF(shortest = longest, 0.5D, 0D)"
     return (
-        holding_periods.groupBy(*_BOOK_SPAN, "held_days")
-        .agg(F.expr("count(*) AS n"))
+        holding_periods.select(*_BOOK_SPAN, "held_days")
         .withColumns({"shortest": F.min("held_days").over(group), "longest": F.max("held_days").over(group)})
         .selectExpr(
             *_BOOK_SPAN,
-            "n",
             f"IF(shortest = longest, {n_bins // 2}, {position}) AS position",
             f"shortest - {margin} AS lo",
             f"longest + {margin} AS hi",

@@ -486,13 +486,21 @@ class Tables(Workspace):
     def duration_dispersion(self):
         return turnover.duration_dispersion(turnover.duration_tracking(self.span_choices))
 
+    def from_score_selection(self, *steps):
+        """Like `from_candidates`, for steps that start from the choices of the ratio rules."""
+        if self.stores("span_choices") or self.stores("score_selection"):
+            return reduce(lambda rows, step: step(rows), steps, self.score_selection)
+        return self.choices(*self.ratio_rules, then=(selection.score_selection, *steps))
+
     @table
     def holding_periods(self):
-        return turnover.holding_periods(self.score_selection)
+        return self.from_score_selection(turnover.holding_periods)
 
     @table
     def holding_histogram(self):
-        return turnover.holding_histogram(self.holding_periods)
+        if self.stores("holding_periods"):
+            return turnover.holding_histogram(self.holding_periods)
+        return self.from_score_selection(turnover.holding_periods, turnover.holding_histogram)
 
     @table
     def turnover_summary(self):

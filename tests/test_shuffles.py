@@ -417,3 +417,30 @@ def test_an_unread_spread_decides_the_days_but_does_not_travel(fixed_plans):
 
 def test_index_returns_are_those_of_the_whole_levels(tables):
     assert_same_rows(tables.index_returns, panels.index_returns(tables.index_levels), tolerance=0)
+
+
+@pytest.fixture(scope="module")
+def mixed_books(tables):
+    """Tables for which the largest books are too large for one task."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("hedgerow.plans.tables.CONTRACTS_PER_TASK", tables.largest_book - 1)
+        mixed = Tables(tables.spark, tables.data_dir, tables.out_dir).store(*LEVELS)
+        assert len(mixed._candidates_by_size) == 2
+    return mixed
+
+
+def last_step(rows):
+    return rows._jdf.queryExecution().optimizedPlan().nodeName()
+
+
+def test_holdings_are_binned_without_another_sort(tables, capsys):
+    def n_sorts(rows):
+        rows.explain()
+        return capsys.readouterr().out.count("- Sort [")
+
+    assert n_sorts(tables.holding_histogram) == n_sorts(tables.holding_periods) > 0
+
+
+def test_small_and_large_books_meet_only_after_their_holdings_are_binned(mixed_books):
+    assert last_step(mixed_books.holding_histogram) == "Union"
+    assert_same_rows(mixed_books.holding_histogram, defined(mixed_books.data_dir, "holding_histogram"))
