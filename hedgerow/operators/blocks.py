@@ -23,6 +23,7 @@ def book_days(
     whole_books: bool = False,
     popular: Sequence[str] | None = None,
     within_index: bool = False,
+    n_tasks: int = 1,
 ) -> DataFrame:
     """Each contract's rows once for every book that lists it. No series may have two rows for one day.
 
@@ -30,7 +31,7 @@ def book_days(
     With ``unquoted_days``, those are added as rows that are not ``quoted`` and have no contract values.
 
     With ``whole_books`` each book ends up in one task, so that no later step by book shuffles again; pass it only
-    for books known to be small.
+    for books known to be small. They are dealt out to at least ``n_tasks``.
 
     ``popular`` names the contracts that very many books list, if that is known. Only their copies are then shared out
     between tasks, and the other contracts' rows, if already `spread` by contract, are copied where they are.
@@ -56,7 +57,7 @@ def book_days(
         books = book_contracts.select("book_id", "index_code").distinct()
         blocks = blocks.unionByName(fan_out(books, index_rows, "index_code", pack=_to_blocks), allowMissingColumns=True)
     if whole_books:
-        blocks = spread(blocks, "book_id")
+        blocks = spread(blocks, "book_id", n_tasks=n_tasks)
 
     columns = [*(_on_day(name, "_days") for name in values), *flags]
     if index_rows is not None:

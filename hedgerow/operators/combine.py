@@ -1,5 +1,6 @@
 """Ways of combining tables: stacking them, and handing shared series to everyone who holds them."""
 
+import math
 from collections.abc import Callable
 from functools import reduce
 
@@ -20,13 +21,16 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, n_tasks: int = 1) -> DataFrame:
     """Shuffle by ``keys`` into as many partitions as the size of the files behind ``rows`` calls for.
 
     There are at least as many as the session is configured for, or else as it has cores. Adaptive execution would merge
     them by their size in bytes, which leaves too few tasks for a step that multiplies its rows or works hard on each.
+
+    There are also at least ``n_tasks``, rounded up to a multiple of the session's number as `fan_out` expects.
     """
-    least = shuffle_partitions(rows.sparkSession)
+    usual = shuffle_partitions(rows.sparkSession)
+    least = usual * max(1, math.ceil(n_tasks / usual))
     return rows.repartition(max(least, _largest_input(rows) // _INPUT_BYTES_PER_PARTITION), *keys)
 
 

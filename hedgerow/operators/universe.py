@@ -24,8 +24,9 @@ def listed_names(books: DataFrame, book_contracts: DataFrame) -> DataFrame:
 
 
 def largest_book(book_contracts: DataFrame) -> DataFrame:
-    """One row with ``n_contracts``, the most contracts that any book lists."""
-    return book_contracts.groupBy("book_id").count().selectExpr("coalesce(max(count), 0) AS n_contracts")
+    """One row with ``n_contracts``, the most contracts that any book lists, and the ``n_listings`` of all books."""
+    sizes = book_contracts.groupBy("book_id").count()
+    return sizes.selectExpr("coalesce(max(count), 0) AS n_contracts", "coalesce(sum(count), 0) AS n_listings")
 
 
 def large_books(book_contracts: DataFrame, most_contracts: int) -> DataFrame:

@@ -41,6 +41,9 @@ LEVELS = ("book_contracts", "futures_levels", "index_returns")
 # A book with no more contracts than this has under 50,000 rows a year, which one task handles with ease.
 CONTRACTS_PER_TASK = 128
 
+# A task sorts its books' daily rows several times over. This many listings have under 200,000 of them a year.
+LISTINGS_PER_TASK = 512
+
 # Copies of a contract's series for this many books are a few MB a year, which one task writes with ease.
 COPIES_PER_TASK = 256
 
@@ -49,9 +52,18 @@ class Tables(Workspace):
     """Every table of the research, as a lazily defined attribute."""
 
     @cached_property
+    def _book_sizes(self):
+        return universe.largest_book(self.book_contracts).first()
+
+    @property
     def largest_book(self):
         """The most contracts that any book lists."""
-        return universe.largest_book(self.book_contracts).first().n_contracts
+        return self._book_sizes.n_contracts
+
+    @property
+    def book_tasks(self):
+        """How many tasks the books' daily rows call for. Books share series, so the size of the feeds does not tell."""
+        return math.ceil(self._book_sizes.n_listings / LISTINGS_PER_TASK)
 
     @property
     def whole_books(self):
@@ -338,7 +350,7 @@ class Tables(Workspace):
     def _candidates_by_size(self):
         """The candidates of the books that fit in one task, and apart from them those of any larger books."""
         days = panels.returns_as_prices(self.contract_days)
-        copying = {"popular": self.popular_contracts, "within_index": True}
+        copying = {"popular": self.popular_contracts, "within_index": True, "n_tasks": self.book_tasks}
 
         def of(listed, unquoted, whole_books):
             aligned = calendars.on_book_calendar(listed, days, unquoted, self.index_returns, whole_books, **copying)

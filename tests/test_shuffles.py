@@ -444,3 +444,13 @@ def test_holdings_are_binned_without_another_sort(tables, capsys):
 def test_small_and_large_books_meet_only_after_their_holdings_are_binned(mixed_books):
     assert last_step(mixed_books.holding_histogram) == "Union"
     assert_same_rows(mixed_books.holding_histogram, defined(mixed_books.data_dir, "holding_histogram"))
+
+
+def test_books_are_dealt_to_more_tasks_as_their_lists_grow(tables, monkeypatch, capsys):
+    monkeypatch.setattr("hedgerow.plans.tables.LISTINGS_PER_TASK", 1)
+    rows = JOBS["score_selection"](tables.spark, tables.data_dir, out_dir=tables.out_dir)
+    rows.explain()
+    (n_tasks,) = map(int, re.findall(r"hashpartitioning\(book_id#\d+L, (\d+)\), REPARTITION", capsys.readouterr().out))
+    assert 8 < tables.book_contracts.count() <= n_tasks
+    assert n_tasks % 8 == 0
+    assert_same_rows(rows, defined(tables.data_dir, "score_selection"))
