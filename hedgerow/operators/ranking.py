@@ -39,9 +39,11 @@ def lowest_per_rule(candidates: DataFrame, scores: Mapping[str, str]) -> DataFra
     winners = [f"_winner_{rule}" for rule in rules]
     outcomes = ", ".join(f"struct('{r}' AS hedge_rule, _score_{r} AS score, _winner_{r} AS _winner)" for r in rules)
     first_tied = f"min(IF(_score_{{0}} <= _lowest_{{0}} + {TIE_TOLERANCE}D, contract, NULL)) {OVER_BOOK_DAY}"
+    scored = candidates.selectExpr("*", *(f"{score} AS _score_{rule}" for rule, score in scores.items()))
+    # Rows without a score need no sorting. Under several rules, too few lack them all to repay the test.
+    competing = scored.where(f"_score_{rules[0]} IS NOT NULL") if len(rules) == 1 else scored
     return (
-        candidates.selectExpr("*", *(f"{score} AS _score_{rule}" for rule, score in scores.items()))
-        .selectExpr("*", *(f"min(_score_{rule}) {OVER_BOOK_DAY} AS _lowest_{rule}" for rule in rules))
+        competing.selectExpr("*", *(f"min(_score_{rule}) {OVER_BOOK_DAY} AS _lowest_{rule}" for rule in rules))
         .selectExpr("*", *(f"{first_tied.format(rule)} AS _winner_{rule}" for rule in rules))
         .where(f"contract IN ({', '.join(winners)})")
         .selectExpr(*candidates.columns, f"inline(array({outcomes}))")

@@ -457,7 +457,10 @@ class Tables(Workspace):
 
     @table
     def score_basis(self):
-        return basis.score_basis(self.logistic_hedges)
+        if self.stores("logistic_choices") or self.stores("logistic_hedges"):
+            return basis.score_basis(self.logistic_hedges)
+        size = partial(hedges.sized_hedges, min_weight=self.settings.selected_min_weight)
+        return self.choices("logistic", then=[size, basis.score_basis])
 
     @table
     def cumulative_score_basis(self):

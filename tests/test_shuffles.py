@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hedgerow.catalog import JOBS
 from hedgerow.functions.statistics import pooled_sharpe_ratio, sample_summary
-from hedgerow.operators import calendars, curves, panels, quotes, turnover, universe
+from hedgerow.operators import calendars, curves, panels, quotes, ranking, turnover, universe
 from hedgerow.operators.blocks import book_days
 from hedgerow.operators.scores import hedge_candidates
 from hedgerow.plans.tables import LEVELS, PANELS, Tables
@@ -454,3 +454,17 @@ def test_books_are_dealt_to_more_tasks_as_their_lists_grow(tables, monkeypatch,
     assert 8 < tables.book_contracts.count() <= n_tasks
     assert n_tasks % 8 == 0
     assert_same_rows(rows, defined(tables.data_dir, "score_selection"))
+
+
+def test_candidates_without_a_score_are_not_ranked(fixed_plans):
+    candidates = fixed_plans.range(1000).selectExpr(
+        "id div 100 AS book_id", "DATE '2024-01-02' AS trade_date", "string(id) AS contract", "id AS number"
+    )
+    winners = ranking.lowest_per_rule(candidates, {"sparse": "IF(number % 10 = 3, number, NULL)"})
+    assert measured(winners, "shuffleRecordsWritten") == 100
+    assert sorted(row.score for row in winners.collect()) == list(range(3, 1000, 100))
+
+
+def test_small_and_large_books_meet_only_after_their_hedges_are_priced(mixed_books):
+    assert last_step(mixed_books.score_basis) == "Union"
+    assert_same_rows(mixed_books.score_basis, defined(mixed_books.data_dir, "score_basis"))
